@@ -2,9 +2,10 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from tillproof.functions import named, with_columns
+from tillproof.session import checkpoint
 
 _COMBINE = {
     "sum": "coalesce({earlier}, 0) + coalesce({inside}, 0)",
@@ -68,3 +69,10 @@ def _scan(
     }
     joined = sliced.join(starts.select(*slice_keys, *earlier.values()), slice_keys, "left")
     return with_columns(joined, **results).drop(slice_no, *earlier.values())
+
+
+def numbered(rows: DataFrame, name: str, *order_by: Column | str) -> DataFrame:
+    """Number all rows from 1 in the given order, without bringing them together in one task."""
+    # The upper 31 bits of these ids name the range of the sort that a row fell into.
+    ordered = checkpoint(rows.orderBy(*order_by).selectExpr("*", "monotonically_increasing_id() AS _position"))
+    return running(ordered, "sum", {name: "1L"}, position="_position", slice_bits=[33]).drop("_position")
