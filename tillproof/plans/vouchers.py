@@ -7,7 +7,8 @@ Payments are allocated to them in three steps, and each row's ``basis`` says whi
 - ``exact_sum``: several payments add up to the voucher, to the cent.
 - ``in_order``: what is left fills the remaining vouchers in order of time, splitting payments as needed.
 
-``voucher_remainder`` and ``payment_remainder`` are what no step could place.
+``voucher_remainder`` and ``payment_remainder`` are what no step could place, and ``zero_amount`` marks an item
+with nothing to place.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -160,5 +161,5 @@ def _fill_in_order(items: DataFrame) -> list[DataFrame]:
 
 
 def _remainders(items: DataFrame, cents: str) -> DataFrame:
-    basis = "if(voucher IS NULL, 'payment_remainder', 'voucher_remainder')"
+    basis = f"if({cents} = 0, 'zero_amount', if(voucher IS NULL, 'payment_remainder', 'voucher_remainder'))"
     return items.select(*_ITEM, *named(basis=basis, cents=cents))

@@ -4,6 +4,8 @@ They are either the rows of a ``landing_files`` table, or real files in a landin
 ``<feed>/<sender>/[<day>/]<name>``. Both give the same columns.
 """
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillproof.functions import named
@@ -28,7 +30,7 @@ def landed_files(spark: SparkSession, location: str) -> DataFrame:
         return read_table(spark, location, "landing_files")
     found = spark.read.load(location, "binaryFile", recursiveFileLookup=True)
     # Spark lists files of zero bytes but gives them no row, and an empty delivery must be reported too.
-    listed = spark.createDataFrame([(path,) for path in found.inputFiles()], "path STRING")
+    listed = spark.createDataFrame([(unquote(uri),) for uri in found.inputFiles()], "path STRING")
     root = qualified(spark, location)
     filled, listed = _relative(found, root), _relative(listed, root)
     empty = listed.join(filled.select("file_path"), "file_path", "left_anti")
@@ -49,10 +51,10 @@ def _holds_table(spark: SparkSession, location: str) -> bool:
 
 
 def _relative(found: DataFrame, root: str) -> DataFrame:
-    """Turn each file's URI into its path below the landing folder."""
+    """Add each file's path below the landing folder."""
     levels = len([level for level in root.split("/") if level])
     below = rf"regexp_replace(path, r'\A(?:[^/]++/++){{{levels}}}', '')"
-    return found.selectExpr("*", f"url_decode(replace({below}, '+', '%2B')) AS file_path")
+    return found.selectExpr("*", f"{below} AS file_path")
 
 
 def _described(found: DataFrame) -> DataFrame:

@@ -69,21 +69,21 @@ def _read_file(content: bytes, layout: Layout, with_rows: bool) -> list[tuple]:
         for section in layout.sections:
             if section.sheet > len(book.sheets):
                 return [(f"sheet {section.sheet} is absent", [])]
-            absent, found = _read_section(book, section, with_rows)
+            absent, found = _read_section(book, section)
             missing += absent
             rows += found
     except _DAMAGE as error:
         return [(str(error) or type(error).__name__, [])]
-    return [(None, missing)] + ([] if missing else rows)
+    return [(None, missing)] + (rows if with_rows and not missing else [])
 
 
-def _read_section(book: Workbook, section: Section, with_rows: bool) -> tuple[list[str], list[tuple]]:
+def _read_section(book: Workbook, section: Section) -> tuple[list[str], list[tuple]]:
     columns, rows = {}, []
     for row_no, cells in book.rows(section.sheet):
         if row_no == section.header_row:
             for column in sorted(cells):
                 columns.setdefault(book.text(cells[column]), column)
-        elif row_no > section.header_row and with_rows:
+        elif row_no > section.header_row:
             texts = [
                 book.text(cells.get(columns.get(header)), as_date=header == section.date_header)
                 for header in section.columns
