@@ -5,16 +5,18 @@ fit ``selectExpr``, ``where``, ``F.expr`` and ``spark.sql`` alike. All of them r
 """
 
 from tillproof.functions.dates import epoch_micros, epoch_seconds, may_be_on, parse_time
-from tillproof.functions.money import money, number, plain_number, token_sum, total
+from tillproof.functions.money import cents, from_cents, money, number, plain_number, token_sum, total
 from tillproof.functions.sql import computed_once, literal, named, one_of, union_all, with_columns
 from tillproof.functions.text import blank_to_null, folded, is_blank, loose_id, without_apostrophes
 
 __all__ = [
     "blank_to_null",
+    "cents",
     "computed_once",
     "epoch_micros",
     "epoch_seconds",
     "folded",
+    "from_cents",
     "is_blank",
     "literal",
     "loose_id",

@@ -1,7 +1,7 @@
 """Reading dates from text. Nothing here depends on the session's time zone.
 
-A form such as ``"D/M/Y"`` or ``"Y-M-D h:m:s"`` says how a date is written: Y stands for four digits, from
-1900 on, and M, D, h, m and s for one or two.
+A form such as ``"D/M/Y"`` or ``"Y-M-D h:m:s"`` says how a date is written: Y, M and D in some order with one
+character between them, and perhaps `` h:m:s``. Y stands for four digits, from 1900 on, the others for one or two.
 """
 
 import re
@@ -11,23 +11,44 @@ from itertools import product
 
 from tillproof.functions.sql import literal
 
-_FIELDS = {"Y": "(19[0-9]{2}|[2-9][0-9]{3})"} | dict.fromkeys("MDhms", "([0-9]{1,2}+)")
+_YEAR = {"Y": "(19[0-9]{2}|[2-9][0-9]{3})"}
+_FIELDS = _YEAR | dict.fromkeys("MDhms", "([0-9]{1,2}+)")
+_PADDED_DATE_FIELDS = _YEAR | dict.fromkeys("MD", r"\d\d") | dict.fromkeys("hms", r"\d\d?+")
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
 def parse_time(cell: str, forms: Sequence[str]) -> str:
-    """The cell as a timestamp in the first form it fits; null unless it is wholly a real date and time."""
-    branches = []
-    for form in forms:
-        pattern = r"\A" + "".join(_FIELDS.get(symbol, re.escape(symbol)) for symbol in form) + r"\z"
-        fields = [symbol for symbol in form if symbol in _FIELDS]
-        iso_form = "Y-M-D h:m:s" if "h" in fields else "Y-M-D"
-        groups = "".join(f"${fields.index(part) + 1}" if part in fields else part for part in iso_form)
-        iso_text = cell if form == iso_form else f"regexp_replace({cell}, r'{pattern}', '{groups}')"
-        branches.append(f"WHEN {cell} RLIKE r'{pattern}' THEN {iso_text}")
+    """The cell as a timestamp in the first form it fits; null unless it is wholly a real date and time.
+
+    A pattern checks the shape, the parts are put in ISO order, and the cast checks the calendar.
+    """
+    branches = (
+        f"WHEN {cell} RLIKE r'{pattern}' THEN {iso_text}" for form in forms for pattern, iso_text in _to_iso(cell, form)
+    )
     return f"try_cast(CASE {' '.join(branches)} END AS TIMESTAMP_NTZ)"
 
 
+def _to_iso(cell: str, form: str) -> list[tuple[str, str]]:
+    """Patterns that together accept ``form``, each with SQL that puts such a cell in ISO order."""
+    pattern = _pattern(form, _FIELDS)
+    if form.startswith("Y-M-D"):
+        return [(pattern, cell)]
+    # Most dates are padded with zeros and can be cut at fixed places, which halves the cost.
+    padded = form.replace("Y", "YYYY").replace("M", "MM").replace("D", "DD")
+    year, month, day = (f"substr({cell}, {padded.index(part) + 1}, {padded.count(part)})" for part in "YMD")
+    fields = [symbol for symbol in form if symbol in _FIELDS]
+    iso_form = "Y-M-D h:m:s" if "h" in fields else "Y-M-D"
+    groups = "".join(f"${fields.index(part) + 1}" if part in fields else part for part in iso_form)
+    return [
+        (_pattern(form, _PADDED_DATE_FIELDS), f"concat({year}, '-', {month}, '-', {day}, substr({cell}, 11))"),
+        (pattern, f"regexp_replace({cell}, r'{pattern}', '{groups}')"),
+    ]
+
+
+def _pattern(form: str, fields: dict[str, str]) -> str:
+    return r"\A" + "".join(fields.get(symbol, re.escape(symbol)) for symbol in form) + r"\z"
+
+
 def may_be_on(cell: str, forms: Sequence[str], day: date) -> str:
     """A cheap test that every text naming ``day`` passes, so that other days need not be parsed.
 

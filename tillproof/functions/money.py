@@ -17,6 +17,16 @@ def money(amount: str) -> str:
     return f"CAST({amount} AS {MONEY})"
 
 
+def cents(amount: str) -> str:
+    """Money as a whole number of cents, which is as exact and several times cheaper to add and shuffle."""
+    return f"CAST(({amount}) * 100 AS BIGINT)"
+
+
+def from_cents(amount: str) -> str:
+    """A whole number of cents as money."""
+    return money(f"({amount}) * 0.01")
+
+
 def total(amount: str, where: str | None = None) -> str:
     """Aggregate: the exact sum as money, 0 if there is nothing to add."""
     only = f" FILTER (WHERE {where})" if where else ""

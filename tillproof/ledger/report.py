@@ -11,7 +11,7 @@ from typing import Literal
 
 from pyspark.sql import DataFrame
 
-from tillproof.functions import literal, money, named, union_all, with_columns
+from tillproof.functions import cents, from_cents, literal, money, named, union_all, with_columns
 from tillproof.ledger.bookings import CARD_LABELS, CardLabels, card_postings, card_tenders, site_names
 from tillproof.ledger.payments import payments
 from tillproof.ledger.providers import PROVIDERS
@@ -55,7 +55,7 @@ def booked_movements(
 
 
 def store_day_totals(moved: DataFrame, lookups: Tables, split_by: Sequence[str] = ()) -> DataFrame:
-    """Sum movements per store and day, one column per feed, null where a feed lacks the store.
+    """Sum movements per store and day, in cents: one column per feed, null where a feed lacks the store.
 
     Money that reaches no store is kept under a null store, since its day still is a business day.
     Totals of different parts of the input can be combined with ``add_up``.
@@ -64,7 +64,7 @@ def store_day_totals(moved: DataFrame, lookups: Tables, split_by: Sequence[str]
         "'pos' AS feed", "CAST(admsite_code AS STRING) AS account", "store", "1L AS times"
     )
     routes = terminal_routes(lookups["terminal_master"]).withColumnRenamed("terminal", "account")
-    accounts = moved.groupBy("feed", "account", "business_day", *split_by).agg(*named(amount="sum(amount)"))
+    accounts = moved.groupBy("feed", "account", "business_day", *split_by).agg(*named(amount=f"sum({cents('amount')})"))
     routed = with_columns(
         accounts.join(routes.unionByName(site_routes), ["feed", "account"], "left"),
         store="if(feed = 'journal', account, store)",
@@ -81,7 +81,7 @@ def add_up(totals: DataFrame) -> DataFrame:
 
 def idle_totals(master: DataFrame) -> DataFrame:
     """Totals of 0, without a day, for the stores that are reported whether or not they traded."""
-    zeros = {f"{feed}_total": money(f"if(feed = '{feed}', 0, NULL)") for feed in FEEDS}
+    zeros = {f"{feed}_total": f"if(feed = '{feed}', 0L, NULL)" for feed in FEEDS}
     return always_reported(master).select("store", *named(**zeros))
 
 
@@ -93,14 +93,14 @@ def to_report(totals: DataFrame, missing_ledger: MissingLedger = "mask", **extra
     """
     if missing_ledger not in ("mask", "zero"):
         raise ValueError(f"missing_ledger must be 'mask' or 'zero', not {missing_ledger!r}")
-    filled = {name: money(f"coalesce({name}, 0)") for name in FEED_TOTALS}
-    received = " + ".join(filled[f"{feed}_total"] for feed in PROVIDERS)
+    figures = {name: f"coalesce({name}, 0)" for name in FEED_TOTALS}
+    received = " + ".join(figures[f"{feed}_total"] for feed in PROVIDERS)
     booked = "pos_total + journal_total"
     if missing_ledger == "zero":
-        booked = f"{filled['pos_total']} + {filled['journal_total']}"
-    difference = money(f"coalesce({booked} - ({received}), 0)")
+        booked = f"{figures['pos_total']} + {figures['journal_total']}"
+    figures |= {"received_total": received, "difference": f"coalesce({booked} - ({received}), 0)"}
     return totals.where("store IS NOT NULL").select(
-        *STORE_DAY, *named(**filled, received_total=money(received), difference=difference, **extra)
+        *STORE_DAY, *named(**{name: from_cents(figure) for name, figure in figures.items()}, **extra)
     )
 
 

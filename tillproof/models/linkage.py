@@ -15,7 +15,7 @@ from tillproof.ledger.payments import payments
 from tillproof.ledger.providers import PROVIDERS
 from tillproof.ledger.terminals import TERMINAL, home_stores
 from tillproof.operators.skew import lookup
-from tillproof.session import checkpoint, concurrently
+from tillproof.session import staged
 from tillproof.sources.tables import read_tables
 
 # What describes a candidate to the model. Each takes a handful of values, so patterns are few.
@@ -31,6 +31,8 @@ _EVIDENCE = {
     "rivals": "int(least(rivals, 3))",
 }
 
+_TENDER = ["tender_id", "mopdesc", "billdate", "second", "amount", "known_ref", "wanted"]
+
 # A pattern starts from the hit rate of its route, with the weight of this many examples.
 _PRIOR_WEIGHT = 2
 
@@ -45,22 +47,21 @@ def learned_tender_linkage(
     """
     tables = read_tables(spark, data_dir, *PROVIDERS, "terminal_master", "pos_tender", "sites")
     to_link = f"business_day >= {literal(first_day)}"
-    billed = with_site_store(card_tenders(tables["pos_tender"]), tables["sites"]).selectExpr(
+    tenders = with_site_store(card_tenders(tables["pos_tender"]), tables["sites"]).selectExpr(
         "tender_id", "admsite_code", "store", "mopdesc", "billdate", "business_day", "amount",
-        f"{epoch_seconds('billdate')} AS second", f"if({to_link}, NULL, txn_ref) AS known_ref",
+        f"{epoch_seconds('billdate')} AS second", f"{to_link} AS wanted", f"if({to_link}, NULL, txn_ref) AS known_ref",
     )
     paid = payments(tables, "txn_ref", "charged").where("txn_ref IS NOT NULL").selectExpr(
         *TERMINAL, "business_day", "amount", "charged", "txn_ref", f"{epoch_seconds('paid_at')} AS second"
     )
-    tenders, settlements = concurrently(spark, lambda: checkpoint(billed), lambda: checkpoint(paid.distinct()))
-    links = link(tenders, settlements, tables["terminal_master"], to_link).where(f"confidence >= {min_confidence}")
+    links = link(tenders, staged(paid.distinct()), tables["terminal_master"]).where(f"confidence >= {min_confidence}")
     return tenders.where(to_link).select("tender_id").join(links, "tender_id", "left")
 
 
-def link(tenders: DataFrame, paid: DataFrame, master: DataFrame, to_link: str) -> DataFrame:
-    """The best ``linked_ref`` and its ``confidence`` for the tenders that meet the condition ``to_link``."""
-    pairs = checkpoint(_known_pairs(tenders, paid))
-    candidates = checkpoint(_candidates(_on_provider_clock(tenders, pairs), _at_stores(paid, pairs, master), to_link))
+def link(tenders: DataFrame, paid: DataFrame, master: DataFrame) -> DataFrame:
+    """The best ``linked_ref`` and its ``confidence`` for the tenders that are ``wanted``."""
+    pairs = staged(_known_pairs(tenders, paid))
+    candidates = _candidates(_on_provider_clock(tenders, pairs), _at_stores(paid, pairs, master))
     rated = candidates.where("wanted").join(_hit_rates(candidates), list(_EVIDENCE))
     best = rated.groupBy("tender_id").agg(*named(best="min(struct(-confidence, apart, linked_ref, confidence))"))
     return best.select("tender_id", "best.linked_ref", "best.confidence")
@@ -96,45 +97,55 @@ def _at_stores(paid: DataFrame, pairs: DataFrame, master: DataFrame) -> DataFram
     )
 
 
-def _candidates(tenders: DataFrame, paid: DataFrame, to_link: str) -> DataFrame:
+def _candidates(tenders: DataFrame, paid: DataFrame) -> DataFrame:
     """Up to six payments per tender, each with the ``route`` that found it and the other ``_EVIDENCE``."""
-    offers = paid.selectExpr("*", "struct(txn_ref, feed, second, charged AS amount) AS offer")
-    # Undated feeds close their day early, so the last tenders of an evening are settled under the next.
-    offers = offers.selectExpr("*", "explode(if(second IS NULL, array(0, 1), array(0))) AS days_late")
-    events = union_all([tenders, with_columns(offers, business_day="date_sub(business_day, days_late)")])
-
-    def neighbours(block: str) -> dict[str, str]:
-        scan = "last(if(second IS NULL, NULL, offer), true) OVER (PARTITION BY {} ORDER BY {} ROWS UNBOUNDED PRECEDING)"
-        return {"before": scan.format(block, "second, txn_ref"), "after": scan.format(block, "second DESC, txn_ref DESC")}
-
-    def beaten(one: str, other: str) -> str:
-        return f"if(abs({other}.second - second) < abs({one}.second - second), 1L, 0L)"
+    neighbours = staged(_same_amount_neighbours(tenders, paid))
+    by_amount = neighbours.selectExpr(
+        *_TENDER,
+        f"""stack(4, {_before_and_after('amount_and_time')}, 'same_day', same_day, same_day_offers - 1,
+                  'next_day', next_day, next_day_offers - 1) AS (route, payment, rivals)""",
+    )
+    # A mistyped amount leaves both the tender and its payment without a neighbour of equal amount.
+    lonely = neighbours.where("lonely").selectExpr("*", "second DIV 3600 AS hour")
+    by_time = with_columns(lonely, **_timed_neighbours("store, hour")).selectExpr(
+        *_TENDER, f"stack(2, {_before_and_after('time_only')}) AS (route, payment, rivals)"
+    )
+    found = by_amount.union(by_time).where("payment IS NOT NULL AND (wanted OR known_ref IS NOT NULL)")
+    outcome = named(linked_ref="payment.txn_ref", hit="payment.txn_ref = known_ref", apart="abs(payment.second - second)")
+    return found.select("tender_id", "wanted", *outcome, *named(**_EVIDENCE))
 
-    def both_neighbours(route: str) -> str:
-        return f"'{route}', before, {beaten('before', 'after')}, '{route}', after, {beaten('after', 'before')}"
 
-    same_amount = "store, business_day, amount"
+def _same_amount_neighbours(tenders: DataFrame, paid: DataFrame) -> DataFrame:
+    """Every tender with the nearest payments of its store, day and amount, and the ``lonely`` payments."""
+    # Undated feeds close their day early, so the last tenders of an evening are settled under the next.
+    offers = paid.selectExpr("*", "explode(if(second IS NULL, array(0, 1), array(0))) AS days_late").selectExpr(
+        "store", "date_sub(business_day, days_late) AS business_day", "amount", "second", "days_late",
+        "struct(txn_ref, feed, second, charged AS amount) AS offer",
+    )
+    block = "store, business_day, amount"
     undated = {
-        name: f"{aggregate}(if(second IS NULL AND days_late = {days_late}, offer, NULL)) OVER (PARTITION BY {same_amount})"
+        name: f"{aggregate}(if(second IS NULL AND days_late = {days_late}, offer, NULL)) OVER (PARTITION BY {block})"
         for days_late, route in enumerate(["same_day", "next_day"])
         for name, aggregate in [(route, "min"), (f"{route}_offers", "count")]
     }
-    kept = ["tender_id", "mopdesc", "billdate", "second", "amount", "known_ref", f"{to_link} AS wanted"]
-    by_amount = with_columns(events, **neighbours(same_amount), **undated).selectExpr(
-        *kept,
-        f"""stack(4, {both_neighbours('amount_and_time')}, 'same_day', same_day, same_day_offers - 1,
-                  'next_day', next_day, next_day_offers - 1) AS (route, payment, rivals)""",
+    timed_sides = f"bit_or(CASE WHEN offer IS NULL THEN 1 WHEN second IS NOT NULL THEN 2 END) OVER (PARTITION BY {block})"
+    events = with_columns(
+        union_all([tenders, offers]), **_timed_neighbours(block), **undated, lonely=f"second IS NOT NULL AND {timed_sides} < 3"
     )
-    timed = events.where("second IS NOT NULL").selectExpr("*", "second DIV 3600 AS hour")
-    by_time = with_columns(timed, **neighbours("store, hour")).selectExpr(
-        *kept, f"stack(2, {both_neighbours('time_only')}) AS (route, payment, rivals)"
-    )
-    found = by_amount.union(by_time.where("payment.amount <> amount"))
-    return found.where("tender_id IS NOT NULL AND payment IS NOT NULL AND (wanted OR known_ref IS NOT NULL)").select(
-        "tender_id",
-        "wanted",
-        *named(linked_ref="payment.txn_ref", hit="payment.txn_ref = known_ref", apart="abs(payment.second - second)"),
-        *named(**_EVIDENCE),
+    return events.where("offer IS NULL OR lonely")
+
+
+def _timed_neighbours(block: str) -> dict[str, str]:
+    window = f"IGNORE NULLS OVER (PARTITION BY {block} ORDER BY second, offer)"
+    timed = "if(second IS NULL, NULL, offer)"
+    return {"before": f"lag({timed}) {window}", "after": f"lead({timed}) {window}"}
+
+
+def _before_and_after(route: str) -> str:
+    """Two rows for ``stack``. A neighbour has a rival if the one on the other side is closer."""
+    return ", ".join(
+        f"'{route}', {one}, if(abs({other}.second - second) < abs({one}.second - second), 1L, 0L)"
+        for one, other in [("before", "after"), ("after", "before")]
     )
 
 

@@ -16,11 +16,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillproof.functions import epoch_micros, union_all
 from tillproof.operators.skew import lookup, spread
 from tillproof.operators.slices import in_slices_between
-from tillproof.session import checkpoint
+from tillproof.session import staged
 
 _MICROS = 1_000_000
 
@@ -44,7 +45,7 @@ def closest_pairs(
     reach, block = reach_seconds * _MICROS, block_seconds * _MICROS
     found = []
     while True:
-        outcome = checkpoint(_match_in_blocks(left, right, keys, left_id, time, reach, block))
+        outcome = staged(_match_in_blocks(left, right, keys, left_id, time, reach, block).drop("_at", "_block"))
         found.append(outcome.where("_settled").select(left_id, *right.columns))
         left = outcome.where("NOT _settled").select(*left.columns)
         if left.isEmpty():
@@ -61,7 +62,9 @@ def _match_in_blocks(
     events = union_all([left, right]).selectExpr("*", f"{epoch_micros(time)} AS _at")
     copies = in_slices_between(events, f"_at - {margin}", f"_at + {margin}", block, "_block")
     ties = [name for name in right.columns if name not in (*keys, time)]
-    ordered = spread(copies, *keys, "_block").sortWithinPartitions("_block", *keys, "_at", left_id, *ties)
+    # Sorting on the hash first decides most comparisons without reading the keys.
+    group = [*keys, "_block"]
+    ordered = spread(copies, *group).sortWithinPartitions(F.xxhash64(*group), *group, "_at", left_id, *ties)
     match = partial(_match_partition, keys=keys, left_id=left_id, reach=reach, block=block, margin=margin)
     return ordered.mapInArrow(match, ordered.selectExpr("*", "CAST(NULL AS BOOLEAN) AS _settled").schema)
 

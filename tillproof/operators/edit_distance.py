@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from tillproof.functions import computed_once, named
 from tillproof.operators.skew import lookup, spread
+from tillproof.session import staged
 
 MAX_EDITS = 2
 
@@ -21,9 +22,8 @@ def near_matches(left: DataFrame, right: DataFrame) -> DataFrame:
         right.toDF("text").selectExpr("text", "false")
     )
     texts = sides.dropna().groupBy("text").agg(*named(on_left="any(on_left)", on_right="any(NOT on_left)"))
-    forms = _shortened_forms(spread(texts, "text").selectExpr("*", "xxhash64(text) AS text_id"))
-    # Spark estimates the exploded forms at the size of the texts, so it is told not to broadcast them.
-    rights = forms.where("on_right").selectExpr("form", "text AS right_text").hint("merge")
+    forms = staged(_shortened_forms(spread(texts.selectExpr("*", "xxhash64(text) AS text_id"), "text_id")))
+    rights = forms.where("on_right").selectExpr("form", "text AS right_text")
     met = forms.where("on_left").selectExpr("form", "text AS left_text").join(rights, "form")
     candidates = met.select("left_text", "right_text").distinct()
     return computed_once(candidates, "edits", f"levenshtein(left_text, right_text, {MAX_EDITS})").where(
@@ -46,6 +46,7 @@ def _forks(texts: DataFrame) -> DataFrame:
         )
     )
     stems = steps.groupBy("stem").agg(*named(forked="min(next_character) <> max(next_character)"))
+    # Spark estimates the exploded steps at the size of the texts, so it is told not to broadcast them.
     at_forks = lookup(steps, stems.where("forked").hint("merge"), ["stem"], "left_semi")
     return at_forks.groupBy("text_id").agg(
         *named(
@@ -65,6 +66,6 @@ def _shortened_forms(texts: DataFrame) -> DataFrame:
             filter(concat(coalesce(last_cuts, array()), array(0, first_cut + 1)),
                    last_cut -> last_cut = 0 OR last_cut > first_cut),
             last_cut -> xxhash64({without(without("text", "last_cut"), "first_cut")}))))"""
-    return texts.join(_forks(texts), "text_id", "left").selectExpr(
+    return texts.join(_forks(texts).hint("merge"), "text_id", "left").selectExpr(
         "text", "on_left", "on_right", f"explode(array_distinct({forms})) AS form"
     )

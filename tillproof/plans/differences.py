@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillproof.functions import money, named, total
+from tillproof.functions import cents, from_cents, money, named, total
 from tillproof.ledger.payments import payments
 from tillproof.ledger.report import FEED_TOTALS, GAP, REPORT_TABLES, STORE_DAY, traded_days_report
 from tillproof.ledger.terminals import TERMINAL, home_stores
@@ -68,13 +68,13 @@ def explain_differences(report: DataFrame, tables: Tables) -> DataFrame:
     """Add the parts of ``difference_breakdown`` to the report rows that have a difference."""
     alike = (
         payments(tables, "txn_ref", "fee")
-        .groupBy(*TERMINAL, "business_day", "amount", "txn_ref")
-        .agg(*named(copies="count(*)", fees="sum(fee)"))
+        .groupBy(*TERMINAL, "business_day", "txn_ref", *named(amount=cents("amount")))
+        .agg(*named(copies="count(*)", fees=f"sum({cents('fee')})"))
     )
     per_terminal = alike.groupBy(*TERMINAL, "business_day").agg(
         *named(
             paid="sum(amount * copies)",
-            repeated="sum(amount * (copies - 1)) FILTER (WHERE copies > 1 AND txn_ref IS NOT NULL)",
+            repeated="sum(amount * (copies - 1)) FILTER (WHERE txn_ref IS NOT NULL)",
             fees="sum(fees)",
         )
     )
@@ -84,9 +84,9 @@ def explain_differences(report: DataFrame, tables: Tables) -> DataFrame:
         .agg(*named(paid="sum(paid)", repeated="sum(repeated)", fees="sum(fees)"))
     )
     parts = named(
-        listing_part=money("coalesce(paid, 0) - received_total"),
-        repeat_part=money("-coalesce(repeated, 0)"),
-        fee_part=money("coalesce(fees, 0)"),
+        listing_part=money(f"{from_cents('coalesce(paid, 0)')} - received_total"),
+        repeat_part=from_cents("-coalesce(repeated, 0)"),
+        fee_part=from_cents("coalesce(fees, 0)"),
     )
     explained = report.where("difference <> 0").join(per_store, STORE_DAY, "left").select(*report.columns, *parts)
     return explained.select("*", *named(unexplained=money("difference - listing_part - repeat_part - fee_part")))

@@ -13,7 +13,7 @@ from tillproof.ledger.payments import payments
 from tillproof.ledger.providers import PROVIDERS
 from tillproof.ledger.terminals import TERMINAL, home_stores
 from tillproof.operators.skew import lookup, salted_join
-from tillproof.session import checkpoint, concurrently
+from tillproof.session import checkpoint, staged
 from tillproof.sources.tables import read_tables
 
 _SHARE_A_DAY = "arrays_overlap(paid_on, billed_on)"
@@ -23,7 +23,7 @@ def terminal_store_evidence(spark: SparkSession, data_dir: str, crowd_size: int
     """Infer each terminal's store from shared references and compare it with the terminal lists.
 
     A reference votes once for a store if a payment of the terminal and a card tender of the store carry it
-    on the same day. ``crowd_size``, the number of stores from which a reference counts as crowded, changes
+    on the same day. ``crowd_size``, the number of terminals that makes a reference crowded, changes
     how the work is done but never the result.
     """
     tables = read_tables(spark, data_dir, *PROVIDERS, "terminal_master", "pos_tender", "sites")
@@ -46,12 +46,9 @@ def terminal_store_evidence(spark: SparkSession, data_dir: str, crowd_size: int
 
 def _votes(paid: DataFrame, billed: DataFrame, crowd_size: int) -> DataFrame:
     """Per terminal, the ``votes`` of every ``store`` that can win; ``cast_votes`` adds up to all votes."""
-    paid, billed = concurrently(
-        paid.sparkSession,
-        lambda: checkpoint(paid.select("txn_ref", "business_day", *TERMINAL).distinct()),
-        lambda: checkpoint(billed.select("txn_ref", "business_day", "store").distinct()),
-    )
-    widespread = billed.groupBy("txn_ref", "business_day").count().where(f"count >= {crowd_size}")
+    paid = staged(paid.select("txn_ref", "business_day", *TERMINAL).distinct())
+    billed = billed.select("txn_ref", "business_day", "store")
+    widespread = paid.groupBy("txn_ref", "business_day").count().where(f"count >= {crowd_size}")
     crowded = checkpoint(widespread.select("txn_ref").distinct())
     if crowded.isEmpty():
         return _ordinary_votes(paid, billed)

@@ -8,23 +8,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillproof.defaults import PUBLISHED_AT
-from tillproof.functions import literal, named, with_columns
+from tillproof.filesystem import exists
+from tillproof.functions import literal, named, one_of, with_columns
 from tillproof.ledger.payments import payments
 from tillproof.ledger.providers import PROVIDERS
 from tillproof.ledger.terminals import with_home_store
 from tillproof.plans.quarantine import set_aside_unreadable
-from tillproof.session import checkpoint, concurrently, new_folder
+from tillproof.session import concurrently, new_folder, staged
 from tillproof.sinks.tables import DayTable, overwrite_partitions, partition_values, read_partitions, write_table
 from tillproof.sources.tables import read_tables
 
-_PAYMENT = ["feed", "txn_ref"]
+_PAYMENT = ["txn_ref", "feed"]
 
-_SUMMARY = """feed STRING, txn_ref STRING, terminal STRING, business_day DATE, amount DECIMAL(18,2),
-    received_at TIMESTAMP_NTZ, versions BIGINT, lowest DECIMAL(18,2), highest DECIMAL(18,2), cohort STRING"""
+_VERSION = "feed STRING, txn_ref STRING, terminal STRING, business_day DATE, amount DECIMAL(18,2), received_at TIMESTAMP_NTZ"
+_SUMMARY = f"{_VERSION}, versions BIGINT, lowest DECIMAL(18,2), highest DECIMAL(18,2), delivery STRING, cohort STRING"
+_LATEST = f"{_VERSION}, versions BIGINT, corrected BOOLEAN"
 
 # The smallest of these wins: latest received, greatest amount, latest day, smallest terminal, nulls last.
 _PRECEDENCE = """struct(TIMESTAMP_NTZ'1970-01-01 00:00:00' - received_at, -amount, -unix_date(business_day),
     terminal IS NULL, terminal, business_day, amount, received_at)"""
+_WINNER = ["best.terminal", "best.business_day", "best.amount", "best.received_at"]
 
 
 def payment_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -61,40 +64,58 @@ class LatestPayments:
         """Apply one delivery of ``payments`` with ``txn_ref`` and ``received_at``, under its unique name."""
         if not re.fullmatch(r"[A-Za-z0-9_-]+", delivery):
             raise ValueError(f"A delivery's name takes letters, digits, '_' and '-', not {delivery!r}")
+
+        def merge() -> None:
+            if delivery not in self._recorded():
+                self._record(delivered.where("txn_ref IS NOT NULL"), delivery)
+            self._rebuild(partition_values(self.spark, f"{self.path}/deliveries/delivery={delivery}", "cohort"))
+
         unreferenced = f"{self.path}/unreferenced/delivery={delivery}"
-        concurrently(
-            self.spark,
-            lambda: self._merge(delivered.where("txn_ref IS NOT NULL"), delivery),
-            lambda: write_table(delivered.where("txn_ref IS NULL"), unreferenced),
-        )
+        concurrently(self.spark, merge, lambda: write_table(delivered.where("txn_ref IS NULL"), unreferenced))
 
     def read(self) -> DataFrame:
         """One row per feed and reference: its latest version, how many came and whether amounts differed."""
-        stored = self._read("latest")
-        return stored.selectExpr("* EXCEPT (lowest, highest, cohort)", "lowest <> highest AS corrected")
-
-    def _merge(self, referenced: DataFrame, delivery: str) -> None:
-        arrived = _best_versions(with_columns(referenced, versions="1L", lowest="amount", highest="amount"))
-        known = self._read("deliveries").select(*_PAYMENT, "cohort").distinct()
-        placed = checkpoint(arrived.join(known, _PAYMENT, "left").fillna({"cohort": delivery}))
-        cohorts = placed.agg(*named(cohorts="collect_set(cohort)")).first().cohorts
-        summary = with_columns(placed, delivery=literal(delivery))
-        overwrite_partitions(summary, f"{self.path}/deliveries", "cohort", "delivery")
-        latest = _best_versions(self._read("deliveries", cohorts), "cohort")
-        overwrite_partitions(latest, f"{self.path}/latest", "cohort")
-
-    def _read(self, table: str, cohorts: list[str] | None = None) -> DataFrame:
-        path = f"{self.path}/{table}"
-        wanted = partition_values(self.spark, path, "cohort") if cohorts is None else cohorts
-        return read_partitions(self.spark, path, StructType.fromDDL(_SUMMARY), "cohort", wanted)
-
-
-def _best_versions(summaries: DataFrame, *carried: str) -> DataFrame:
-    merged = summaries.groupBy("txn_ref", "feed", *carried).agg(
+        path = f"{self.path}/latest"
+        cohorts = partition_values(self.spark, path, "cohort")
+        return read_partitions(self.spark, path, StructType.fromDDL(_LATEST), "cohort", cohorts)
+
+    def _record(self, referenced: DataFrame, delivery: str) -> None:
+        """Store a delivery's summary per payment, divided by cohort."""
+        single = with_columns(referenced, versions="1L", lowest="amount", highest="amount")
+        arrived = _best_versions(single).select(*_PAYMENT, *_WINNER, "versions", "lowest", "highest")
+        known = self._summaries().where("delivery = cohort").select(*_PAYMENT, "cohort")
+        placed = arrived.join(known, _PAYMENT, "left").fillna({"cohort": delivery})
+        write_table(placed, f"{self.path}/deliveries/delivery={delivery}", "cohort")
+
+    def _rebuild(self, cohorts: list[str]) -> None:
+        """Lay the few payments that came again over the first versions, which need no new aggregation."""
+        summaries = self._summaries().where(one_of("cohort", cohorts))
+        first = with_columns(summaries.where("delivery = cohort"), best=_PRECEDENCE)
+        resent = _best_versions(summaries.where("delivery <> cohort")).selectExpr(*_PAYMENT, "struct(*) AS again")
+        # Once they are written, Spark knows their real size and need not shuffle the cohorts if they are few.
+        merged = with_columns(first.join(staged(resent), _PAYMENT, "left"), best="least(best, again.best)").selectExpr(
+            *_PAYMENT,
+            *_WINNER,
+            "versions + coalesce(again.versions, 0) AS versions",
+            "least(lowest, again.lowest) <> greatest(highest, again.highest) AS corrected",
+            "cohort",
+        )
+        overwrite_partitions(merged, f"{self.path}/latest", "cohort")
+
+    def _recorded(self) -> list[str]:
+        path = f"{self.path}/deliveries"
+        names = partition_values(self.spark, path, "delivery")
+        return [name for name in names if exists(self.spark, f"{path}/delivery={name}/_SUCCESS")]
+
+    def _summaries(self) -> DataFrame:
+        schema = StructType.fromDDL(_SUMMARY)
+        return read_partitions(self.spark, f"{self.path}/deliveries", schema, "delivery", self._recorded())
+
+
+def _best_versions(summaries: DataFrame) -> DataFrame:
+    return summaries.groupBy(*_PAYMENT).agg(
         *named(best=f"min({_PRECEDENCE})", versions="sum(versions)", lowest="min(lowest)", highest="max(highest)")
     )
-    winner = ("best.terminal", "best.business_day", "best.amount", "best.received_at")
-    return merged.select(*_PAYMENT, *winner, "versions", "lowest", "highest", *carried)
 
 
 def merge_resent_payments(

@@ -4,7 +4,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillproof.functions import literal, money, named
+from tillproof.functions import cents, from_cents, named
 from tillproof.ledger.bookings import card_tenders
 from tillproof.operators.running import running
 from tillproof.sources.tables import read_table
@@ -21,16 +21,16 @@ def monetary_unit_sample(
     Tenders lie end to end in the order of their ids, each as long as its absolute amount. One is drawn if
     it holds a mark; marks lie at ``first_mark`` and then at every ``interval``.
     """
-    if first_mark < 0 or interval <= 0:
-        raise ValueError("first_mark must not be negative, and interval must be positive")
-    tenders = card_tenders(read_table(spark, data_dir, "pos_tender")).select("tender_id", "amount")
+    first, step = int(first_mark * 100), int(interval * 100)
+    if first <= 0 or step <= 0 or (first, step) != (first_mark * 100, interval * 100):
+        raise ValueError("first_mark and interval must be positive amounts in whole cents")
+    tenders = card_tenders(read_table(spark, data_dir, "pos_tender")).select("tender_id", *named(cents=cents("amount")))
     # Ids are unique 64-bit integers, so no window at any level holds more than 65,536 rows.
-    laid_out = running(tenders, "sum", {"reached": "abs(amount)"}, position="tender_id", slice_bits=[16, 16, 16])
+    laid_out = running(tenders, "sum", {"reached": "abs(cents)"}, position="tender_id", slice_bits=[16, 16, 16])
 
-    def marks_up_to(amount: str) -> str:
-        beyond = f"({amount} - {literal(first_mark)})"
-        return f"if({beyond} < 0, 0, {beyond} DIV {literal(interval)} + 1)"
+    def marks_up_to(point: str) -> str:
+        return f"if({point} < {first}, 0, ({point} - {first}) DIV {step} + 1)"
 
-    marks = f"{marks_up_to('reached')} - {marks_up_to('reached - abs(amount)')}"
-    drawn = laid_out.select("tender_id", "amount", *named(running_amount=money("reached"), marks=marks))
-    return drawn.where("marks > 0")
+    marks = f"{marks_up_to('reached')} - {marks_up_to('reached - abs(cents)')}"
+    figures = named(amount=from_cents("cents"), running_amount=from_cents("reached"), marks=marks)
+    return laid_out.select("tender_id", *figures).where("marks > 0")

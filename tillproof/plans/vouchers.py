@@ -13,7 +13,7 @@ with nothing to place.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillproof.functions import epoch_seconds, money, named, union_all, with_columns
+from tillproof.functions import cents, epoch_seconds, from_cents, named, union_all, with_columns
 from tillproof.ledger.bookings import at_site_store, card_postings, card_tenders
 from tillproof.ledger.payments import payments
 from tillproof.ledger.providers import PROVIDERS
@@ -22,11 +22,12 @@ from tillproof.ledger.terminals import TERMINAL, with_home_store
 from tillproof.operators.running import running
 from tillproof.operators.skew import lookup, spread
 from tillproof.operators.subset_sum import claim_subsets
-from tillproof.session import checkpoint
+from tillproof.session import staged
 from tillproof.sources.tables import Tables, read_tables
 
 # Between the steps, a row holds a voucher, a payment, or both if the payment belongs wholly to the voucher.
 _PAIRED = "voucher IS NOT NULL AND payment IS NOT NULL"
+_OWN_CENTS = "coalesce(voucher.cents, payment.cents)"
 _ITEM = [*STORE_DAY, "voucher", "payment"]
 
 
@@ -47,28 +48,28 @@ def voucher_payment_allocation(spark: SparkSession, data_dir: str, search_size:
 
 def allocate(entries: DataFrame, search_size: int) -> DataFrame:
     """Allocate ``entries`` of the ``kind`` voucher, payment or tender; a tender cancels an equal payment."""
-    items = checkpoint(_pair_equal_amounts(entries))
-    searched = checkpoint(_pair_exact_sums(items.where(f"NOT ({_PAIRED}) AND store IS NOT NULL"), search_size))
+    items = staged(_pair_equal_amounts(entries))
+    searched = staged(_pair_exact_sums(items.where(f"NOT ({_PAIRED}) AND store IS NOT NULL"), search_size))
     shares = union_all(
         [
             items.where(_PAIRED).selectExpr("*", "'same_amount' AS basis", "payment.cents"),
             searched.where(_PAIRED).selectExpr("*", "'exact_sum' AS basis", "payment.cents"),
             *_fill_in_order(searched.where(f"NOT ({_PAIRED})")),
-            _remainders(items.where("store IS NULL"), "coalesce(voucher.cents, payment.cents)"),
+            _remainders(items.where("store IS NULL"), _OWN_CENTS),
         ]
     )
     return shares.select(
         *STORE_DAY,
-        *named(voucher_amount=money("voucher.cents * 0.01"), voucher_no="voucher.no"),
+        *named(voucher_amount=from_cents("voucher.cents"), voucher_no="voucher.no"),
         *(f"payment.{name}" for name in (*TERMINAL, "txn_ref")),
-        *named(payment_amount=money("payment.cents * 0.01"), payment_no="payment.no"),
-        *named(amount=money("cents * 0.01"), basis="basis"),
+        *named(payment_amount=from_cents("payment.cents"), payment_no="payment.no"),
+        *named(amount=from_cents("cents"), basis="basis"),
     )
 
 
 def _unmatched_by_reference(tables: Tables) -> list[DataFrame]:
     """The payments, before fees and without repeats, and the card tenders that share no reference."""
-    paid = checkpoint(
+    paid = staged(
         payments(tables, "txn_ref", "charged")
         .groupBy("txn_ref", *TERMINAL, "business_day", "paid_at", *named(amount="charged"))
         .count()
@@ -87,7 +88,7 @@ def _unmatched_by_reference(tables: Tables) -> list[DataFrame]:
 def _pair_equal_amounts(entries: DataFrame) -> DataFrame:
     """Among equal amounts, tenders cancel the first payments and the n-th voucher takes the n-th left."""
     equal = "PARTITION BY business_day, store, cents"
-    numbered = entries.selectExpr("*", "CAST(amount * 100 AS BIGINT) AS cents").selectExpr(
+    numbered = with_columns(entries, cents=cents("amount")).selectExpr(
         "*",
         f"""row_number() OVER ({equal}, kind ORDER BY paid_at, txn_ref, feed, terminal)
             - if(kind = 'payment', count_if(kind = 'tender') OVER ({equal}), 0) AS no""",
@@ -129,17 +130,16 @@ def _fill_in_order(items: DataFrame) -> list[DataFrame]:
     Refunds are set only against negative vouchers. Vouchers and untimed payments go from small to large.
     """
     line = [*STORE_DAY, "sign"]
-    cents = "coalesce(voucher.cents, payment.cents)"
     measured = with_columns(
         items,
-        sign=f"int(sign({cents}))",
-        size=f"abs({cents})",
+        sign=f"int(sign({_OWN_CENTS}))",
+        size=f"abs({_OWN_CENTS})",
         is_voucher="voucher IS NOT NULL",
-        turn=f"coalesce(pmod({epoch_seconds('payment.paid_at')}, 86400), 86400 + abs({cents}))",
+        turn=f"coalesce(pmod({epoch_seconds('payment.paid_at')}, 86400), 86400 + abs({_OWN_CENTS}))",
     )
     ties = ["size", "coalesce(voucher.no, payment.no)"]
     stretched = running(measured, "sum", {"stop": "size"}, "turn", [8], [*line, "is_voucher"], ties)
-    laid_out = checkpoint(with_columns(stretched, start="stop - size"))
+    laid_out = staged(with_columns(stretched, start="stop - size"))
 
     current = {f"last_{side}": f"if({side} IS NULL, NULL, struct(stop, {side}))" for side in ("voucher", "payment")}
     overlaps = (
@@ -160,6 +160,6 @@ def _fill_in_order(items: DataFrame) -> list[DataFrame]:
     return [overlaps, _remainders(uncovered, "sign * (stop - greatest(start, covered))")]
 
 
-def _remainders(items: DataFrame, cents: str) -> DataFrame:
-    basis = f"if({cents} = 0, 'zero_amount', if(voucher IS NULL, 'payment_remainder', 'voucher_remainder'))"
-    return items.select(*_ITEM, *named(basis=basis, cents=cents))
+def _remainders(items: DataFrame, left_over: str) -> DataFrame:
+    basis = f"if({left_over} = 0, 'zero_amount', if(voucher IS NULL, 'payment_remainder', 'voucher_remainder'))"
+    return items.select(*_ITEM, *named(basis=basis, cents=left_over))

@@ -8,11 +8,12 @@ import zipfile
 from collections.abc import Iterator
 from datetime import date, timedelta
 from decimal import Decimal
-from xml.etree.ElementTree import Element, fromstring, iterparse
+from xml.etree.ElementTree import Element, TreeBuilder, XMLParser, fromstring
 
 # Spreadsheets store a date as the number of days after this one.
 SERIAL_EPOCH = date(1899, 12, 30)
 
+_CHUNK_BYTES = 1 << 16
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 
 
@@ -29,13 +30,13 @@ class Workbook:
             _rich_text(item)
             for link in links
             if link.get("Type", "").endswith("/sharedStrings")
-            for item in self._elements(parts[link.get("Id")], "si")
+            for item in self._children(parts[link.get("Id")], "{*}sst")
         ]
 
     def rows(self, sheet: int) -> Iterator[tuple[int, dict[int, Element]]]:
         """Each stored row's number and its cells by column. Sheets, rows and columns count from 1."""
         row_no = 0
-        for row in self._elements(self.sheets[sheet - 1], "row"):
+        for row in self._children(self.sheets[sheet - 1], "*/{*}sheetData"):
             row_no = int(row.get("r", row_no + 1))
             cells, column = {}, 0
             for cell in row:
@@ -62,20 +63,27 @@ class Workbook:
             return _day_first(date.fromisoformat(value.partition("T")[0]))
         return _number_text(value, as_date) if kind == "n" else value
 
-    def _elements(self, part: str, name: str) -> Iterator[Element]:
-        qualified = "}" + name
+    def _children(self, part: str, parent_path: str) -> Iterator[Element]:
+        """The children of one element of a part, parsed chunk by chunk and dropped once they are used."""
+        builder = TreeBuilder()
+        document, parser = builder.start("document", {}), XMLParser(target=builder)
         with self._archive.open(posixpath.normpath(part).lstrip("/")) as stream:
-            for _, element in iterparse(stream):
-                if element.tag.endswith(qualified) or element.tag == name:
-                    yield element
-                    element.clear()
+            while chunk := stream.read(_CHUNK_BYTES):
+                parser.feed(chunk)
+                for parent in document.findall(parent_path):
+                    # The last child may still be open.
+                    yield from parent[:-1]
+                    del parent[:-1]
+        parser.close()
+        yield from document.findall(f"{parent_path}/*")
 
 
 def _rich_text(item: Element) -> str:
     """Join a string's formatted runs, leaving out phonetic guides."""
     namespace = item.tag[: item.tag.find("}") + 1]
-    pieces = [item, *item.findall(f"{namespace}r")]
-    text = "".join(piece.findtext(f"{namespace}t", "") for piece in pieces)
+    text = item.findtext(f"{namespace}t", "")
+    for run in item.findall(f"{namespace}r"):
+        text += run.findtext(f"{namespace}t", "")
     return _ESCAPED_CHARACTER.sub(lambda found: chr(int(found[1], 16)), text) if "_x" in text else text
 
 
@@ -88,6 +96,8 @@ def _column_number(address: str) -> int:
 
 def _number_text(value: str, as_date: bool) -> str:
     """What is no number, or no day of the calendar, stays as it is and is unreadable later on."""
+    if value.isdecimal() and not value.startswith("0") and not as_date:
+        return value
     try:
         whole = math.floor(float(value))
         if as_date:
