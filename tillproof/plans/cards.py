@@ -6,17 +6,18 @@ time rather than on all of a card's charges at once.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillproof.functions import epoch_micros, epoch_seconds, money, named
+from tillproof.functions import cents, epoch_micros, epoch_seconds, named
 from tillproof.ledger.bookings import at_site_store, card_tenders
 from tillproof.ledger.payments import charge_lines
 from tillproof.ledger.terminals import at_home_store
 from tillproof.operators.running import running
 from tillproof.operators.skew import lookup, spread
 from tillproof.operators.slices import in_slices_between, slice_of
-from tillproof.session import checkpoint
+from tillproof.session import checkpoint, staged
 from tillproof.sources.tables import read_table, read_tables
 
 _CARD = ["card_token", "terminal"]
+_NEARBY = [*_CARD, "slice"]
 _MICROS = 1_000_000
 
 
@@ -77,25 +78,31 @@ def split_payment_matches(
     of the tender. Each tender gets the number of pairs that fit and the references of the nearest.
     """
     tables = read_tables(spark, data_dir, "card_net", "terminal_master", "pos_tender", "sites")
+    width, reach = max(2 * pair_seconds, 1) * _MICROS, reach_seconds * _MICROS
     charges = charge_lines(tables["card_net"]).where("gross_amount > 0").distinct()
+    groups = staged(at_home_store(_charge_groups(charges, pair_seconds, width), tables["terminal_master"]))
+    unreferenced = at_site_store(card_tenders(tables["pos_tender"]).where("txn_ref IS NULL"), tables["sites"])
+    timed = unreferenced.select("tender_id", "store", *named(whole=cents("amount"), billed_at=epoch_micros("billdate")))
+    tenders = in_slices_between(timed, f"billed_at - {reach}", f"billed_at + {reach}", width)
+
+    charge = "struct(at, charges, txn_ref)"
+    firsts = groups.where(f"slice = {slice_of('at', width)}").selectExpr(*_NEARBY, "cents", f"{charge} AS first")
     # One row per store, sum and second, which bounds the rows that any tender can meet.
     offers = (
-        at_home_store(_charge_pairs(charges, pair_seconds), tables["terminal_master"])
-        .groupBy("store", "amount", *named(first_at=f"second * {_MICROS}"))
-        .agg(*named(pairs="sum(pairs)", refs="min(struct(first_ref, second_ref))"))
-    )
-    reach = reach_seconds * _MICROS
-    width = max(2 * reach, 1)
-    unreferenced = card_tenders(tables["pos_tender"]).where("txn_ref IS NULL")
-    tenders = at_site_store(unreferenced, tables["sites"]).selectExpr(
-        "tender_id", "store", "amount", f"{epoch_micros('billdate')} AS billed_at"
+        _ways_to_split(groups, tenders)
+        .join(firsts, [*_NEARBY, "cents"])
+        .join(groups.selectExpr(*_NEARBY, "cents AS rest", f"{charge} AS next"), [*_NEARBY, "rest"])
+        .where(f"next.at - first.at BETWEEN 1 AND {pair_seconds * _MICROS} AND first.txn_ref <> next.txn_ref")
+        .groupBy("store", "slice", *named(whole="cents + rest", first_at="first.at"))
+        .agg(
+            *named(
+                pairs="sum(first.charges * next.charges)",
+                refs="min(struct(first.txn_ref AS first_ref, next.txn_ref AS second_ref))",
+            )
+        )
     )
     return (
-        tenders.selectExpr("*", f"{slice_of('billed_at', width)} AS slice")
-        .join(
-            in_slices_between(offers, f"first_at - {reach}", f"first_at + {reach}", width),
-            ["store", "amount", "slice"],
-        )
+        lookup(tenders, offers, ["store", "slice", "whole"], "inner")
         .where(f"abs(billed_at - first_at) <= {reach}")
         .groupBy("tender_id")
         .agg(*named(nearest="min(struct(abs(billed_at - first_at), refs))", pairs="sum(pairs)"))
@@ -103,35 +110,35 @@ def split_payment_matches(
     )
 
 
-def _charge_pairs(charges: DataFrame, pair_seconds: int) -> DataFrame:
-    """Successive charges on a card: their summed ``amount``, the first one's ``second``, and ``pairs``.
+def _charge_groups(charges: DataFrame, pair_seconds: int, width: int) -> DataFrame:
+    """The charges that are not alone on their card, in each slice that could hold their pair's first charge.
 
     Charges of one amount in one second are counted together rather than paired one by one. Only those
     whose reference occurs again nearby stay apart, because a reference cannot pair with itself.
     """
-    width = max(2 * pair_seconds, 1)
-    nearby = [*_CARD, "slice"]
-    timed = charges.selectExpr("*", f"{epoch_seconds('paid_at')} AS second")
-    sliced = spread(in_slices_between(timed, f"second - {pair_seconds}", "second", width), *nearby)
-    partition = f"PARTITION BY {', '.join(nearby)}"
+    timed = charges.select(*_CARD, "txn_ref", *named(at=epoch_micros("paid_at"), cents=cents("gross_amount")))
+    sliced = in_slices_between(timed, f"at - {pair_seconds * _MICROS}", "at", width)
+    partition = f"PARTITION BY {', '.join(_NEARBY)}"
     accompanied = sliced.selectExpr("*", f"count(*) OVER ({partition}) AS company").where("company > 1")
-    groups = checkpoint(
+    return (
         accompanied.selectExpr("*", f"if(count(*) OVER ({partition}, txn_ref) > 1, txn_ref, NULL) AS reused_ref")
-        .groupBy(*nearby, "second", "gross_amount", "reused_ref")
-        .agg(*named(charges="count(*)", txn_ref="min(txn_ref)"))
-        .selectExpr(*nearby, "struct(second, gross_amount, charges, txn_ref) AS first")
+        .groupBy(*_NEARBY, "at", "cents", "reused_ref")
+        .agg(*named(feed="'card_net'", charges="count(*)", txn_ref="min(txn_ref)"))
     )
+
+
+def _ways_to_split(groups: DataFrame, tenders: DataFrame) -> DataFrame:
+    """The amounts ``cents`` and ``rest`` on one card in one slice that add up to a tender there.
+
+    Charges are then joined on these amounts, so a pair that no tender asks for is never formed. The two
+    sets hold only the distinct amounts of a few minutes.
+    """
+    charged = groups.groupBy("store", *_NEARBY).agg(*named(parts="collect_set(cents)"))
+    billed = lookup(tenders, groups.select("store", "slice").distinct(), ["store", "slice"], "left_semi")
+    asked = billed.groupBy("store", "slice").agg(*named(wholes="collect_set(whole)"))
     return (
-        groups.where(f"slice = {slice_of('first.second', width)}")
-        .join(groups.withColumnRenamed("first", "next"), nearby)
-        .where(f"next.second - first.second BETWEEN 1 AND {pair_seconds} AND first.txn_ref <> next.txn_ref")
-        .selectExpr(
-            "'card_net' AS feed",
-            "terminal",
-            "first.second",
-            f"{money('first.gross_amount + next.gross_amount')} AS amount",
-            "first.charges * next.charges AS pairs",
-            "first.txn_ref AS first_ref",
-            "next.txn_ref AS second_ref",
-        )
+        spread(charged.join(asked, ["store", "slice"]), *_NEARBY)
+        .selectExpr("*", "explode(parts) AS cents")
+        .selectExpr("*", "explode(array_intersect(parts, transform(wholes, whole -> whole - cents))) AS rest")
+        .select("store", *_NEARBY, "cents", "rest")
     )

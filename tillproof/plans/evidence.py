@@ -2,7 +2,7 @@
 
 An ordinary reference belongs to one store, so its votes are a plain join. A filler such as '0' can be typed
 at every till and every terminal, and joining on it would pair them all. The votes of such *crowded*
-references are therefore counted per pattern of days, and spelled out only for stores that can still win.
+references are therefore counted with bitmaps of stores, and spelled out only for stores that can still win.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +12,15 @@ from tillproof.ledger.bookings import at_site_store, card_tenders
 from tillproof.ledger.payments import payments
 from tillproof.ledger.providers import PROVIDERS
 from tillproof.ledger.terminals import TERMINAL, home_stores
+from tillproof.operators.running import numbered
 from tillproof.operators.skew import lookup, salted_join
 from tillproof.session import checkpoint, staged
 from tillproof.sources.tables import read_tables
 
-_SHARE_A_DAY = "arrays_overlap(paid_on, billed_on)"
+_REF_DAY = ["txn_ref", "business_day"]
+
+# One bitmap is this many 64-bit words, with one bit per store.
+_WORDS = 16
 
 
 def terminal_store_evidence(spark: SparkSession, data_dir: str, crowd_size: int = 64) -> DataFrame:
@@ -46,40 +50,34 @@ def terminal_store_evidence(spark: SparkSession, data_dir: str, crowd_size: int
 
 def _votes(paid: DataFrame, billed: DataFrame, crowd_size: int) -> DataFrame:
     """Per terminal, the ``votes`` of every ``store`` that can win; ``cast_votes`` adds up to all votes."""
-    paid = staged(paid.select("txn_ref", "business_day", *TERMINAL).distinct())
-    billed = billed.select("txn_ref", "business_day", "store")
-    widespread = paid.groupBy("txn_ref", "business_day").count().where(f"count >= {crowd_size}")
+    paid = staged(paid.select(*_REF_DAY, *TERMINAL).distinct())
+    billed = billed.select(*_REF_DAY, "store")
+    widespread = paid.groupBy(*_REF_DAY).count().where(f"count >= {crowd_size}")
     crowded = checkpoint(widespread.select("txn_ref").distinct())
     if crowded.isEmpty():
         return _ordinary_votes(paid, billed)
 
-    def only(rows: DataFrame, how: str) -> DataFrame:
-        return lookup(rows, crowded, ["txn_ref"], how)
-
-    ordinary = checkpoint(_ordinary_votes(only(paid, "left_anti"), only(billed, "left_anti")))
-    days = "sort_array(collect_set(business_day))"
-    terminal_refs = only(paid, "left_semi").groupBy("txn_ref", *TERMINAL).agg(*named(paid_on=days))
-    store_refs = only(billed, "left_semi").groupBy("txn_ref", "store").agg(*named(billed_on=days))
-    votes = union_all([ordinary, *_crowded_votes(checkpoint(terminal_refs), checkpoint(store_refs), ordinary)])
+    billed = staged(billed.distinct())
+    ordinary = checkpoint(_ordinary_votes(lookup(paid, crowded, ["txn_ref"], "left_anti"), billed))
+    crowded_tenders = staged(lookup(billed, crowded, ["txn_ref"], "left_semi"))
+    votes = union_all([ordinary, *_crowded_votes(paid, crowded_tenders, ordinary)])
     return votes.groupBy(*TERMINAL, "store").agg(*named(votes="sum(votes)", cast_votes="sum(cast_votes)"))
 
 
 def _ordinary_votes(paid: DataFrame, billed: DataFrame) -> DataFrame:
-    met = lookup(paid, billed, ["txn_ref", "business_day"], "inner")
+    met = lookup(paid, billed, _REF_DAY, "inner")
     votes = met.groupBy(*TERMINAL, "store").agg(*named(votes="count(DISTINCT txn_ref)"))
     return votes.selectExpr("*", "votes AS cast_votes")
 
 
-def _crowded_votes(terminal_refs: DataFrame, store_refs: DataFrame, ordinary: DataFrame) -> list[DataFrame]:
-    """The number of votes that crowded references cast, and those of them that can decide the winner."""
-    store_patterns = store_refs.groupBy("txn_ref", "billed_on").agg(*named(stores="count(*)", store="min(store)"))
-    reach = (
-        salted_join(terminal_refs.select("txn_ref", "paid_on").distinct(), store_patterns, ["txn_ref"])
-        .where(_SHARE_A_DAY)
-        .groupBy("txn_ref", "paid_on")
-        .agg(*named(cast_votes="sum(stores)", first_store="min(store)"))
+def _crowded_votes(paid: DataFrame, billed: DataFrame, ordinary: DataFrame) -> list[DataFrame]:
+    """How many votes the crowded references in ``billed`` cast, and those that can decide the winner."""
+    first_names = billed.groupBy(*_REF_DAY).agg(*named(first_store="min(store)"))
+    voting = checkpoint(
+        lookup(paid, first_names, _REF_DAY, "inner")
+        .groupBy("txn_ref", *TERMINAL)
+        .agg(*named(paid_on="collect_set(business_day)", first_store="min(first_store)"))
     )
-    voting = checkpoint(lookup(terminal_refs, reach, ["txn_ref", "paid_on"], "inner"))
     standing = (
         voting.groupBy(*TERMINAL)
         .agg(*named(crowded_refs="count(*)", first_store="min(first_store)"))
@@ -90,7 +88,25 @@ def _crowded_votes(terminal_refs: DataFrame, store_refs: DataFrame, ordinary: Da
     decided = standing.where("NOT open_race")
     close_behind = lookup(ordinary, decided, TERMINAL, "inner").where("votes + crowded_refs >= lead")
     contenders = close_behind.select(*TERMINAL, "store").union(decided.select(*TERMINAL, "first_store")).distinct()
+    store_refs = billed.groupBy("txn_ref", "store").agg(*named(billed_on="collect_set(business_day)"))
     checked = voting.join(contenders, TERMINAL).join(store_refs, ["txn_ref", "store"])
-    racing = voting.join(standing.where("open_race"), TERMINAL, "left_semi")
-    spelled_out = union_all([checked, salted_join(racing, store_refs, ["txn_ref"])]).where(_SHARE_A_DAY)
-    return [voting.select(*TERMINAL, "cast_votes"), spelled_out.selectExpr(*TERMINAL, "store", "1L AS votes")]
+    racing = salted_join(voting.join(standing.where("open_race"), TERMINAL, "left_semi"), store_refs, ["txn_ref"])
+    spelled_out = union_all([checked, racing]).where("arrays_overlap(paid_on, billed_on)")
+    return [_stores_reached(voting, billed), spelled_out.selectExpr(*TERMINAL, "store", "1L AS votes")]
+
+
+def _stores_reached(voting: DataFrame, billed: DataFrame) -> DataFrame:
+    """Count, as ``cast_votes``, the stores that carry a terminal's reference on any of its days."""
+    store_numbers = numbered(billed.select("store").distinct(), "no", "store")
+    words = (f"bit_or(if(no DIV 64 % {_WORDS} = {word}, shiftleft(1L, int(no % 64)), 0))" for word in range(_WORDS))
+    bitmaps = (
+        lookup(billed, store_numbers, ["store"])
+        .groupBy(*_REF_DAY, *named(bitmap_no=f"no DIV {64 * _WORDS}"))
+        .agg(*named(bitmap=f"array({', '.join(words)})"))
+        .groupBy("txn_ref", "bitmap_no")
+        .agg(*named(by_day="map_from_entries(collect_list(struct(business_day, bitmap)))"))
+    )
+    reached = f"""aggregate(paid_on, array_repeat(0L, {_WORDS}),
+        (seen, day) -> zip_with(seen, coalesce(by_day[day], seen), (one, other) -> one | other),
+        seen -> aggregate(seen, 0L, (stores, word) -> stores + bit_count(word)))"""
+    return salted_join(voting, bitmaps, ["txn_ref"]).select(*TERMINAL, *named(cast_votes=reached))
