@@ -81,7 +81,7 @@ def messy_rows(seed, sales=700):
                     "baseamt": mostly(Decimal(amount), [None, Decimal("0.01")]),
                     "billdate": mostly(billed, [None], 0.02),
                     "bill_id": sale,
-                    "txn_ref": mostly(reference, [None, "NA"]),
+                    "txn_ref": mostly(reference, [None, "NA", f"x{sale}", f"xx{sale}", f"xxx{sale}"], 0.1),
                     "received_at": billed + timedelta(hours=chance.choice([0, 0, 1, 2, 60])),
                 }
             )

@@ -3,7 +3,6 @@
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
-from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -104,7 +103,7 @@ def test_risk_ranks_tenders_at_least_as_well_as_their_delay(spark, data_dir, tmp
     ids, delays, outcomes = zip(*sorted(query(data_dir, statement)))
     found = sorted(risk.unsettled_tender_risk(spark, data_dir, str(tmp_path)).collect())
     assert [(row.tender_id, row.unsettled) for row in found] == list(zip(ids, outcomes))
-    assert all(0 <= row.risk <= 1 for row in found) and Path(tmp_path, "model", "metadata").exists()
+    assert all(0 <= row.risk <= 1 for row in found) and len(list(tmp_path.glob("model-*/metadata"))) == 1
     assert area_under_curve([row.risk for row in found], outcomes) >= area_under_curve(delays, outcomes) - 0.03
 
 

@@ -19,6 +19,7 @@ from tillproof.plans import (
     sampling,
     stores,
     terminals,
+    tills,
     totals,
     vouchers,
 )
@@ -63,6 +64,7 @@ _JOBS = (
     differences.difference_breakdown,
     patterns.discrepancy_pattern_discovery,
     controls.control_totals,
+    controls.report_drilldown,
     controls.unmapped_money,
     controls.misread_amounts,
     controls.booking_label_coverage,
@@ -82,6 +84,10 @@ _JOBS = (
     cards.double_charges,
     cards.refund_origins,
     vouchers.voucher_payment_allocation,
+    tills.double_posted_tenders,
+    tills.mislabelled_tenders,
+    tills.mistyped_references,
+    tills.till_clock_drift,
     sampling.monetary_unit_sample,
     monitoring.approx_payment_quantiles,
     monitoring.approx_active_counts,

@@ -21,6 +21,8 @@ class CardLabels:
 
 CARD_LABELS = CardLabels()
 
+_DAY_AND_AMOUNT = ("CAST(billdate AS DATE) AS business_day", f"{money('coalesce(baseamt, 0)')} AS amount")
+
 
 def card_tenders(
     pos_tender: DataFrame, day: date | None = None, labels: CardLabels = CARD_LABELS
@@ -31,9 +33,13 @@ def card_tenders(
     if day:
         midnight = datetime.combine(day, time())
         billed = f"billdate >= {literal(midnight)} AND billdate < {literal(midnight + timedelta(days=1))}"
-    return pos_tender.where(f"{one_of('mopdesc', labels.tender_types)} AND {billed}").selectExpr(
-        "*", "CAST(billdate AS DATE) AS business_day", f"{money('coalesce(baseamt, 0)')} AS amount"
-    )
+    return pos_tender.where(f"{billed} AND {one_of('mopdesc', labels.tender_types)}").selectExpr("*", *_DAY_AND_AMOUNT)
+
+
+def referenced_tenders(pos_tender: DataFrame, labels: CardLabels = CARD_LABELS) -> DataFrame:
+    """Dated till rows of any tender type that carry a reference, like ``card_tenders`` but with ``is_card``."""
+    is_card = f"{one_of('mopdesc', labels.tender_types)} IS TRUE AS is_card"
+    return pos_tender.where("billdate IS NOT NULL AND txn_ref IS NOT NULL").selectExpr("*", *_DAY_AND_AMOUNT, is_card)
 
 
 def site_names(sites: DataFrame) -> DataFrame:

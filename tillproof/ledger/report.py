@@ -54,24 +54,32 @@ def booked_movements(
     )
 
 
-def store_day_totals(moved: DataFrame, lookups: Tables, split_by: Sequence[str] = ()) -> DataFrame:
-    """Sum movements per store and day, in cents: one column per feed, null where a feed lacks the store.
+def routed_accounts(moved: DataFrame, lookups: Tables, split_by: Sequence[str] = ()) -> DataFrame:
+    """Each account's ``entries`` and ``cents`` per day, with every ``store`` it counts for and how many ``times``.
 
     Money that reaches no store is kept under a null store, since its day still is a business day.
-    Totals of different parts of the input can be combined with ``add_up``.
     """
     site_routes = site_names(lookups["sites"]).selectExpr(
         "'pos' AS feed", "CAST(admsite_code AS STRING) AS account", "store", "1L AS times"
     )
     routes = terminal_routes(lookups["terminal_master"]).withColumnRenamed("terminal", "account")
-    accounts = moved.groupBy("feed", "account", "business_day", *split_by).agg(*named(amount=f"sum({cents('amount')})"))
-    routed = with_columns(
-        accounts.join(routes.unionByName(site_routes), ["feed", "account"], "left"),
+    accounts = moved.groupBy("account", "feed", "business_day", *split_by).agg(
+        *named(entries="count(*)", cents=f"sum({cents('amount')})")
+    )
+    return with_columns(
+        accounts.join(routes.unionByName(site_routes), ["account", "feed"], "left"),
         store="if(feed = 'journal', account, store)",
-        amount="amount * coalesce(times, 1)",
+        times="coalesce(times, 1)",
     )
-    per_feed = {f"{feed}_total": f"sum(amount) FILTER (WHERE feed = '{feed}')" for feed in FEEDS}
-    return routed.groupBy(*STORE_DAY, *split_by).agg(*named(**per_feed))
+
+
+def store_day_totals(moved: DataFrame, lookups: Tables, split_by: Sequence[str] = ()) -> DataFrame:
+    """Sum movements per store and day, in cents: one column per feed, null where a feed lacks the store.
+
+    Totals of different parts of the input can be combined with ``add_up``.
+    """
+    per_feed = {f"{feed}_total": f"sum(cents * times) FILTER (WHERE feed = '{feed}')" for feed in FEEDS}
+    return routed_accounts(moved, lookups, split_by).groupBy(*STORE_DAY, *split_by).agg(*named(**per_feed))
 
 
 def add_up(totals: DataFrame) -> DataFrame:

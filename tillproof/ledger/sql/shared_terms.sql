@@ -31,27 +31,28 @@ provider_rows AS (
                 THEN try_strptime(tran_date, ['%Y-%m-%d %H:%M:%S', '%m/%d/%Y %H:%M:%S', '%Y-%m-%d'])
            END AS moment,
            coalesce(net.number, 0) AS amount, txn_ref, received_at, [net_amount] AS cells,
-           gross.number AS gross, gross.number - net.number AS fee, card_token
+           gross.number AS gross, gross.number - net.number AS fee, card_token,
+           coalesce(gross.number, net.plain, 0) AS charged
     FROM card_net
     LEFT JOIN readings net ON net.cell = net_amount
     LEFT JOIN readings gross ON gross.cell = gross_amount
     UNION ALL
     SELECT 'card_split', CASE WHEN terminal_number NOT IN (FROM blanks) THEN terminal_number END, file_day,
            coalesce(domestic.number, 0) + coalesce(abroad.number, 0), txn_ref, received_at,
-           [domestic_amt, intnl_amt], NULL, NULL, NULL
+           [domestic_amt, intnl_amt], NULL, NULL, NULL, coalesce(domestic.plain, 0) + coalesce(abroad.plain, 0)
     FROM card_split
     LEFT JOIN readings domestic ON domestic.cell = domestic_amt
     LEFT JOIN readings abroad ON abroad.cell = intnl_amt
     UNION ALL
     SELECT 'finance', CASE WHEN supplier_id NOT IN (FROM blanks) THEN supplier_id END,
            try_strptime(regexp_extract(replace(invoice_date, '''', ''), '^\d\d?/\d\d?/\d{4}$'), '%d/%m/%Y'),
-           coalesce(number, 0), txn_ref, received_at, [invoice_amt], NULL, NULL, NULL
+           coalesce(number, 0), txn_ref, received_at, [invoice_amt], NULL, NULL, NULL, coalesce(plain, 0)
     FROM finance LEFT JOIN readings ON cell = invoice_amt
     UNION ALL
     SELECT 'wallet', CASE WHEN original_mid NOT IN (FROM blanks) THEN nullif(replace(original_mid, '''', ''), '') END,
            try_strptime(regexp_extract(replace(transaction_date, '''', ''), '^\d\d?-\d\d?-\d{4} \d\d?:\d\d?:\d\d?$'),
                         '%d-%m-%Y %H:%M:%S'),
-           coalesce(token_sum, 0), txn_ref, received_at, [amount], NULL, NULL, NULL
+           coalesce(token_sum, 0), txn_ref, received_at, [amount], NULL, NULL, NULL, coalesce(plain, token_sum, 0)
     FROM wallet LEFT JOIN readings ON cell = amount
 ),
 listings AS (
@@ -72,7 +73,7 @@ payments AS (
            CASE WHEN feed IN ('card_net', 'wallet') THEN moment END AS paid_at,
            CAST(amount AS DECIMAL(18, 2)) AS amount,
            CASE WHEN txn_ref NOT IN (FROM blanks) THEN txn_ref END AS txn_ref,
-           received_at, cells, gross, fee, card_token
+           received_at, cells, gross, fee, card_token, CAST(charged AS DECIMAL(18, 2)) AS charged
     FROM provider_rows LEFT JOIN homes USING (feed, terminal)
     WHERE year(moment) >= 1900 OR feed = 'card_split'
 ),

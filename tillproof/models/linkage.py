@@ -8,6 +8,7 @@ are a tender's direct neighbours in time, found by sorting, so no store's rows a
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillproof.functions import epoch_seconds, literal, named, union_all, with_columns
 from tillproof.ledger.bookings import card_tenders, with_site_store
@@ -18,7 +19,7 @@ from tillproof.operators.skew import lookup
 from tillproof.session import staged
 from tillproof.sources.tables import read_tables
 
-# What describes a candidate to the model. Each takes a handful of values, so patterns are few.
+# What describes a candidate to the model. There are at most 4 * 4 * 2 * 12 * 3 * 4 such patterns.
 _EVIDENCE = {
     "route": "route",
     "feed": "payment.feed",
@@ -62,7 +63,7 @@ def link(tenders: DataFrame, paid: DataFrame, master: DataFrame) -> DataFrame:
     """The best ``linked_ref`` and its ``confidence`` for the tenders that are ``wanted``."""
     pairs = staged(_known_pairs(tenders, paid))
     candidates = _candidates(_on_provider_clock(tenders, pairs), _at_stores(paid, pairs, master))
-    rated = candidates.where("wanted").join(_hit_rates(candidates), list(_EVIDENCE))
+    rated = candidates.where("wanted").join(F.broadcast(_hit_rates(candidates)), list(_EVIDENCE))
     best = rated.groupBy("tender_id").agg(*named(best="min(struct(-confidence, apart, linked_ref, confidence))"))
     return best.select("tender_id", "best.linked_ref", "best.confidence")
 

@@ -1,6 +1,6 @@
 """The risk that no provider ever settles a card tender."""
 
-from datetime import date
+from datetime import UTC, date, datetime
 from math import sqrt
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -45,7 +45,7 @@ def unsettled_tender_risk(
 ) -> DataFrame:
     """Score the referenced card tenders of a range of days by how likely they are to stay unsettled.
 
-    The model learns from all earlier tenders, is saved to ``<output_dir>/model`` and is loaded from there
+    The model learns from all earlier tenders, is saved to ``<output_dir>/model-<time>`` and is loaded from there
     for scoring. ``unsettled`` is the real outcome so far, for comparison.
     """
     tables = read_tables(spark, data_dir, *PROVIDERS, "pos_tender")
@@ -56,8 +56,8 @@ def unsettled_tender_risk(
             "tender_id", "business_day", "signs", "delay", "settled IS NULL AS unsettled"
         )
     )
-    path = f"{output_dir or new_folder(spark, 'tender-risk')}/model"
-    train(outcomes.where(f"business_day < {literal(first_day)}")).write().overwrite().save(path)
+    path = f"{output_dir or new_folder(spark, 'tender-risk')}/model-{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+    train(outcomes.where(f"business_day < {literal(first_day)}")).save(path)
     scored = score(LogisticRegressionModel.load(path), outcomes.where(f"business_day >= {literal(first_day)}"))
     return scored.select("tender_id", "risk", "unsettled")
 
@@ -79,7 +79,7 @@ def train(outcomes: DataFrame) -> LogisticRegressionModel:
     cells = checkpoint(examples.groupBy("signs", "label").agg(*named(weight="sum(weight)")))
     tenders, rate = cells.selectExpr("sum(weight)", "sum(weight * label) / sum(weight)").first()
     penalty = _EVIDENCE * sqrt(rate * (1 - rate) / tenders)
-    solver = LogisticRegression(weightCol="weight", regParam=penalty, elasticNetParam=1.0, maxIter=50)
+    solver = LogisticRegression(weightCol="weight", regParam=penalty, elasticNetParam=1.0, tol=1e-4)
     return solver.fit(_with_features(cells))
 
 

@@ -9,6 +9,7 @@ from tillproof.defaults import BUSINESS_DAY
 from tillproof.functions import (
     blank_to_null,
     folded,
+    from_cents,
     literal,
     money,
     named,
@@ -20,7 +21,7 @@ from tillproof.functions import (
 from tillproof.ledger.bookings import CARD_LABELS, CardLabels, card_takings, card_tenders
 from tillproof.ledger.payments import payments, provider_payments
 from tillproof.ledger.providers import PROVIDERS, Provider
-from tillproof.ledger.report import STORE_DAY
+from tillproof.ledger.report import REPORT_TABLES, STORE_DAY, movements, routed_accounts
 from tillproof.ledger.terminals import TERMINAL, home_stores, route_counts
 from tillproof.plans.totals import till_totals
 from tillproof.sources.tables import read_tables, require_columns
@@ -52,6 +53,17 @@ def control_totals(spark: SparkSession, data_dir: str, day: date = BUSINESS_DAY)
     return accounts.groupBy("feed").agg(*named(**stages)).unpivot("feed", list(stages), "stage", "total")
 
 
+def report_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Break every figure of every day's report down to the terminals, sites and journal names behind it.
+
+    ``amount`` is what the account took, and ``reported`` what the report counts of it for that store.
+    """
+    tables = read_tables(spark, data_dir, *REPORT_TABLES)
+    figures = named(amount=from_cents("cents"), reported=from_cents("cents * times"))
+    accounts = routed_accounts(movements(tables), tables).where("store IS NOT NULL")
+    return accounts.select(*STORE_DAY, "feed", "account", "entries", *figures)
+
+
 def unmapped_money(spark: SparkSession, data_dir: str) -> DataFrame:
     """List, per terminal, the provider money that drops out of the report because it reaches no store."""
     tables = read_tables(spark, data_dir, *PROVIDERS, "terminal_master")

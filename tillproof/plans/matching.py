@@ -9,34 +9,39 @@ from tillproof.ledger.providers import PROVIDERS, TIMED_FEEDS
 from tillproof.ledger.terminals import TERMINAL, at_home_store, with_home_store
 from tillproof.operators.closest_pairs import closest_pairs
 from tillproof.operators.skew import lookup
-from tillproof.sources.tables import read_tables
+from tillproof.sources.tables import Tables, read_tables
 
 _TILL_AND_LISTS = ("pos_tender", "sites", "terminal_master")
 
 
-def match_tenders_by_reference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace every card tender to the first payment received with its reference, and judge the match.
+def settlements(tables: Tables, *details: str) -> DataFrame:
+    """Per ``txn_ref``, the first payment received: ``feed, paid_store, paid_day, paid_amount`` and ``details``.
 
-    Payments are reduced to one per reference before the join, so a filler reference cannot multiply rows.
+    With one row per reference, a filler reference cannot multiply the tenders that are joined to it.
     """
-    tables = read_tables(spark, data_dir, *PROVIDERS, *_TILL_AND_LISTS)
+    carried = ["business_day AS paid_day", *details]
+    order = ", ".join(["received_at", "feed", "amount", "terminal IS NULL AS unnamed", "terminal", *carried])
     chosen = (
-        payments(tables, "txn_ref", "received_at")
+        payments(tables, "txn_ref", "received_at", *details)
         .where("txn_ref IS NOT NULL")
         .groupBy("txn_ref")
-        .agg(*named(first="min(struct(received_at, feed, amount, terminal IS NULL, terminal))"))
-        .select("txn_ref", "first.feed", "first.terminal", "first.amount")
-    )
-    settlements = with_home_store(chosen, tables["terminal_master"]).selectExpr(
-        "txn_ref", "feed", "store AS paid_store", "amount AS paid_amount"
+        .agg(*named(first=f"min(struct({order}))"))
+        .select("txn_ref", "first.*")
     )
+    placed = with_home_store(chosen, tables["terminal_master"]).drop("received_at", "unnamed")
+    return placed.withColumnsRenamed({"store": "paid_store", "amount": "paid_amount"})
+
+
+def match_tenders_by_reference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace every card tender to the first payment received with its reference, and judge the match."""
+    tables = read_tables(spark, data_dir, *PROVIDERS, *_TILL_AND_LISTS)
     tenders = with_site_store(card_tenders(tables["pos_tender"]), tables["sites"])
     status = """CASE WHEN txn_ref IS NULL THEN 'no_reference'
                      WHEN feed IS NULL THEN 'unsettled'
                      WHEN (store = paid_store) IS NOT TRUE THEN 'other_store'
                      WHEN amount <> paid_amount THEN 'amount_differs'
                      ELSE 'matched' END"""
-    return lookup(tenders, settlements, ["txn_ref"]).select(
+    return lookup(tenders, settlements(tables), ["txn_ref"]).select(
         "tender_id", "store", *named(status=status), "feed", "paid_store", "paid_amount"
     )
 

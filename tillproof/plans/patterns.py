@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillproof.functions import named, total, union_all, with_columns
-from tillproof.ledger.bookings import at_site_store, card_tenders
-from tillproof.ledger.payments import payments
+from tillproof.functions import named, total, with_columns
+from tillproof.ledger.bookings import referenced_tenders, with_site_store
 from tillproof.ledger.providers import PROVIDERS
 from tillproof.ledger.report import REPORT_TABLES, STORE_DAY, traded_days_report
-from tillproof.ledger.terminals import at_home_store
 from tillproof.operators.running import numbered
 from tillproof.operators.skew import lookup
 from tillproof.plans.differences import explain_differences
+from tillproof.plans.matching import settlements
 from tillproof.session import checkpoint
 from tillproof.sources.tables import Tables, read_tables
 
@@ -29,11 +28,12 @@ def discrepancy_pattern_discovery(
 
     Each store day gets the first ``symptom`` that fits, with the feed or tender type as its ``channel``:
 
-    - ``timing``: the store has the opposite amount within ``within_days``.
-    - ``neighbour_offset``: another store of its office has the opposite amount that day.
-    - ``misread_amounts``: it equals what one feed's amount rule misread.
-    - ``missing_payment`` or ``extra_payment``: it equals one tender or payment without a counterpart.
     - ``silent_feed``: money is short and a feed that the store usually has reported nothing.
+    - A cause that the references point to, if it accounts for at least half of the amount:
+      ``missing_payment``, ``paid_elsewhere`` (under another store or none), ``paid_for_another_store``,
+      ``paid_another_day``, ``amount_differs`` or ``not_booked_as_card``.
+    - ``reversal``: the store has the opposite amount within ``within_days``.
+    - ``neighbour_offset``: another store of its office has the opposite amount that day.
     - ``mixed``: none of these.
 
     A symptom seen ``min_repeats`` times among an office's stores on one day is an ``office_day`` pattern.
@@ -53,11 +53,8 @@ def diagnose(tables: Tables, within_days: int) -> DataFrame:
     )
     explained = explain_differences(with_columns(report, silent_feed=f"coalesce({', '.join(silent)})"), tables)
     offices = tables["sites"].groupBy(*named(store="shrtname")).agg(*named(office="min_by(parent_code, site_code)"))
-    cases = (
-        explained.where("unexplained <> 0")
-        .join(_clues(tables), [*STORE_DAY, "unexplained"], "left")
-        .join(offices, "store", "left")
-    )
+    cases = explained.where("unexplained <> 0").join(_clues(tables), STORE_DAY, "left").join(offices, "store", "left")
+    best_clue = "array_min(transform(clues, clue -> struct(abs(unexplained - clue.effect) AS rest, clue.cause)))"
 
     def has_opposite(window: str) -> str:
         return f"min(unexplained) OVER ({window}) <> max(unexplained) OVER ({window})"
@@ -66,12 +63,12 @@ def diagnose(tables: Tables, within_days: int) -> DataFrame:
         RANGE BETWEEN {within_days} PRECEDING AND {within_days} FOLLOWING"""
     neighbours = "PARTITION BY office, business_day, abs(unexplained)"
     finding = f"""CASE
-        WHEN {has_opposite(nearby_days)} THEN array('timing', NULL)
-        WHEN office IS NOT NULL AND {has_opposite(neighbours)} THEN array('neighbour_offset', NULL)
-        WHEN clue IS NOT NULL THEN clue
         WHEN silent_feed IS NOT NULL AND unexplained > 0 THEN array('silent_feed', silent_feed)
-        ELSE array('mixed', NULL) END"""
-    return with_columns(cases, finding=finding).select(
+        WHEN 2 * best_clue.rest <= abs(unexplained) THEN best_clue.cause
+        WHEN {has_opposite(nearby_days)} THEN array('reversal', 'any')
+        WHEN office IS NOT NULL AND {has_opposite(neighbours)} THEN array('neighbour_offset', 'any')
+        ELSE array('mixed', 'any') END"""
+    return with_columns(with_columns(cases, best_clue=best_clue), finding=finding).select(
         *STORE_DAY,
         "office",
         "unexplained",
@@ -80,35 +77,38 @@ def diagnose(tables: Tables, within_days: int) -> DataFrame:
 
 
 def _clues(tables: Tables) -> DataFrame:
-    """The amounts that a single cause would leave ``unexplained`` on a store day, with that cause."""
-    paid = at_home_store(payments(tables, "charged", "fee"), tables["terminal_master"]).selectExpr(
-        *STORE_DAY, "amount", "feed", "charged - amount - coalesce(fee, 0) AS misread"
-    )
-    billed = at_site_store(card_tenders(tables["pos_tender"]), tables["sites"]).select(*STORE_DAY, "amount", "mopdesc")
-    # Every row is a clue under its amount, and a misread payment under the size of its error as well.
-    rows = union_all([paid, billed]).selectExpr(
-        "*", "explode(if(misread <> 0, array(false, true), array(false))) AS as_error"
-    )
-    tallies = rows.groupBy(*STORE_DAY, "as_error", *named(size="if(as_error, misread, amount)")).agg(
-        *named(surplus="count(mopdesc) - count(feed)", feed="min(feed)", tender_type="min(mopdesc)")
-    )
-    clues = tallies.where("surplus <> 0").select(
-        *STORE_DAY,
-        "as_error",
-        *named(
-            unexplained="if(as_error OR surplus > 0, size, -size)",
-            clue="""CASE WHEN as_error THEN array('misread_amounts', feed)
-                         WHEN surplus > 0 THEN array('missing_payment', tender_type)
-                         ELSE array('extra_payment', feed) END""",
-        ),
+    """Per store day, each cause that tracing references reveals, with its ``effect`` on the difference.
+
+    The list has at most one entry per symptom and channel.
+    """
+    traced = lookup(referenced_tenders(tables["pos_tender"]), settlements(tables, "fee"), ["txn_ref"])
+    judged = with_columns(with_site_store(traced, tables["sites"]), gross="paid_amount + coalesce(fee, 0)")
+    # A tender that strays leaves a clue where it was booked, and another where its money arrived.
+    effects = judged.selectExpr(
+        """stack(2,
+            store, business_day, coalesce(feed, mopdesc),
+            CASE WHEN NOT is_card THEN NULL
+                 WHEN feed IS NULL THEN 'missing_payment'
+                 WHEN store IS DISTINCT FROM paid_store THEN 'paid_elsewhere'
+                 WHEN business_day <> paid_day THEN 'paid_another_day'
+                 WHEN amount <> gross THEN 'amount_differs' END,
+            amount - if(store = paid_store AND business_day = paid_day, gross, 0),
+
+            paid_store, paid_day, feed,
+            CASE WHEN NOT is_card THEN 'not_booked_as_card'
+                 WHEN store IS DISTINCT FROM paid_store THEN 'paid_for_another_store'
+                 WHEN business_day <> paid_day THEN 'paid_another_day' END,
+            0 - gross
+        ) AS (store, business_day, channel, symptom, effect)"""
     )
-    return clues.groupBy(*STORE_DAY, "unexplained").agg(*named(clue="max(struct(as_error, clue)).clue"))
+    causes = effects.dropna().groupBy(*STORE_DAY, "symptom", "channel").agg(*named(effect="sum(effect)"))
+    listed = "collect_list(struct(effect, array(symptom, channel) AS cause))"
+    return causes.groupBy(*STORE_DAY).agg(*named(clues=listed))
 
 
 def rank_patterns(cases: DataFrame, min_repeats: int) -> DataFrame:
     """Put each diagnosed case into one pattern, and number the patterns from the most money down."""
     office_day = [*_SIGNATURE, "office", "business_day"]
-    cases = cases.fillna({"channel": "any"})
     outbreaks = cases.groupBy(*office_day).agg(*named(outbreak=f"count(*) >= {min_repeats}")).where("outbreak")
     scope = f"""CASE WHEN outbreak THEN 'office_day'
         WHEN count_if(outbreak IS NULL) OVER (PARTITION BY store, {', '.join(_SIGNATURE)}) >= {min_repeats}

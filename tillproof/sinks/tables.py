@@ -14,7 +14,13 @@ from tillproof.filesystem import children, exists
 
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Write ``rows`` as the whole content of a job's own table and return them as stored."""
+    """Write ``rows`` as the whole content of a job's own table and return them as stored.
+
+    A folder that holds anything but an earlier version of such a table is left alone, with an error.
+    """
+    own = ("part-", "_SUCCESS", "_temporary", ".part-", "._SUCCESS", *(f"{column}=" for column in partition_by))
+    if not all(name.startswith(own) for name in children(rows.sparkSession, path)):
+        raise FileExistsError(f"{path} holds files that this job did not write")
     rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static").parquet(path, "overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
