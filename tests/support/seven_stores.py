@@ -110,12 +110,13 @@ def delivered_files():
         lines = (separator.join(f'"{cell}"' if separator in cell else cell for cell in row) + end for row in rows)
         return "\r\n".join([header, *lines])
 
+    split_head = "TERMINAL NUMBER\tDOMESTIC AMT\tINTNL AMT"
     journal_head = "Résumé\nSource Short Name,Ledger,Entry type long,Balance SUM"
     first_lists = {feed: listings[:2] for feed, listings in LISTS.items()}
     later_lists = {feed: listings[2:] for feed, listings in LISTS.items()}
     return {
         "card_net/north/settled 100%+.csv": text("TID,Tran Date,Net Amount", CARD_NET, end=",").encode("utf-8-sig"),
-        "card_split/north/100-28122023.xlsb": text("TERMINAL NUMBER\tDOMESTIC AMT\tINTNL AMT", CARD_SPLIT, "\t").encode(),
+        "card_split/north/100-28122023.xlsb": text(split_head, CARD_SPLIT, "\t").encode(),
         "card_split/north/2023-12-27/old.xlsb": b"TERMINAL NUMBER\tDOMESTIC AMT\tINTNL AMT\n2001\t1\t1\n",
         "wallet/north/txns_20231228.csv": text("original_mid,transaction_date,amount", WALLET).encode("latin-1"),
         "journal/north/ledger 28-12-23.csv": text(journal_head, JOURNAL).encode("latin-1"),

@@ -8,6 +8,7 @@ import zipfile
 from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
@@ -106,7 +107,8 @@ def test_the_audit_gives_the_first_finding_that_applies(spark, tmp_path):
 @pytest.mark.parametrize("records_per_block", [1, 3, 10_000])
 def test_delimited_text_is_read_like_the_csv_module_however_it_is_cut(spark, tmp_path, records_per_block):
     chance, files = random.Random(records_per_block), {}
-    pieces = [b"a", b"1", b"NA", b" ", b",", b",", b"\t", b"\t", b'"', b'""', b"\n", b"\r\n", b"\xe9", b"\xc3\xa9", b"\xe2\x82"]
+    pieces = [b"a", b"1", b"NA", b" ", b",", b",", b"\t", b"\t", b'"', b'""', b"\n", b"\r\n"]
+    pieces += [b"\xe9", b"\xc3\xa9", b"\xe2\x82"]
     for number in range(300):
         layout = chance.choice(TEXT_LAYOUTS)
         headers = [*layout.sections[0].columns, "other", chance.choice(list(layout.sections[0].columns))]
@@ -255,7 +257,7 @@ def test_every_sender_owes_every_daily_feed_for_every_day(spark, tmp_path):
     landing_table(tmp_path, sent)
     landing_table(tmp_path, {"pos_export/n/a.xlsx": b""}, eve)
     landing_table(tmp_path, {"master/s/a.xlsx": b"", "card_net/s/undated.csv": CARD_HEADER}, None)
-    owed = {(sender, day, feed): ("absent", 0) for sender in "ns" for day in (eve, DAY) for feed in deliveries.DAILY_FEEDS}
+    owed = dict.fromkeys(product("ns", (eve, DAY), deliveries.DAILY_FEEDS), ("absent", 0))
     owed["n", DAY, "wallet"] = ("rejected", 2)
     del owed["n", DAY, "card_net"]
     assert bag(deliveries.missing_deliveries(spark, str(tmp_path))) == {(*key, *owed[key]): 1 for key in owed}

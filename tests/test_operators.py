@@ -18,14 +18,19 @@ from tillproof.operators.edit_distance import near_matches
 from tillproof.operators.hierarchy import subtree_sums
 from tillproof.operators.running import numbered, running
 from tillproof.operators.skew import salted_join
+from tillproof.operators.slices import for_each_number
 from tillproof.operators.subset_sum import owners
 from tillproof.session import using_settings
 
+TIMES = st.lists(st.integers(0, 30), max_size=14)
+
 
 @pytest.mark.parametrize("aggregate, combine", [("sum", int.__add__), ("min", min), ("max", max)])
 def test_running_aggregates_carry_across_slices(spark, aggregate, combine):
     chance = random.Random(1)
-    rows = sorted((chance.choice("aab"), chance.randrange(-300, 300), tie, chance.randrange(-99, 99)) for tie in range(300))
+    rows = sorted(
+        (chance.choice("aab"), chance.randrange(-300, 300), tie, chance.randrange(-99, 99)) for tie in range(300)
+    )
     frame = spark.createDataFrame(rows, "key STRING, at BIGINT, tie INT, value BIGINT")
     found = running(frame, aggregate, {"so_far": "value"}, "at", [2, 3], keys=["key"], ties=["tie"])
     expected = [total for key in "ab" for total in accumulate((row[3] for row in rows if row[0] == key), combine)]
@@ -43,6 +48,11 @@ def test_a_salted_join_equals_a_plain_one(spark):
     assert bag(salted_join(left, right, ["key"], salts=5)) == bag(left.join(right, "key"))
 
 
+def test_rows_are_repeated_for_every_number_of_their_range(spark):
+    found = for_each_number(spark.range(1, 4), "1 - id", "id * id - 1", "number", width=4)
+    assert bag(found) == {(row, number): 1 for row in (1, 2, 3) for number in range(1 - row, row * row)}
+
+
 def test_components_join_long_chains_stars_and_circles(spark):
     chance = random.Random(2)
     nodes = chance.sample(range(10_000), 700)
@@ -71,7 +81,8 @@ def test_subtree_sums_equal_a_walk_up_from_every_node(spark, shape):
             node = parents[node]
     rows = [(name, parent, 1, name) for name, parent in parents.items()]
     nodes = spark.createDataFrame(rows, "node BIGINT, parent BIGINT, covered BIGINT, weight BIGINT")
-    assert bag(subtree_sums(nodes, ["covered", "weight"])) == {(name, covered[name], weights[name]): 1 for name in names}
+    found = subtree_sums(nodes, ["covered", "weight"])
+    assert bag(found) == {(name, covered[name], weights[name]): 1 for name in names}
 
 
 @pytest.mark.parametrize("alphabet, longest", [("ab", 7), ("abcdé😀 ", 14), ("ab", 60)])
@@ -92,7 +103,7 @@ def test_near_matches_finds_exactly_the_pairs_within_two_edits(spark, alphabet,
 
 
 @settings(max_examples=1500, deadline=None, database=None)
-@given(st.lists(st.integers(0, 30), max_size=14), st.lists(st.integers(0, 30), max_size=14), st.integers(0, 6), st.data())
+@given(TIMES, TIMES, st.integers(0, 6), st.data())
 def test_what_a_block_is_sure_of_holds_on_the_whole_time_line(left_times, right_times, reach, data):
     lefts, rights = list(enumerate(left_times)), [(time, no) for no, time in enumerate(right_times)]
     truth = greedy_pairs(lefts, rights, reach)
@@ -105,8 +116,8 @@ def test_what_a_block_is_sure_of_holds_on_the_whole_time_line(left_times, right_
             assert truth.get(left_id) == (seen[outcome[row]][::2] if row in outcome else None)
 
 
-@pytest.mark.parametrize("block_seconds", [20, 10_000])
-def test_closest_pairs_do_not_depend_on_the_blocks(spark, block_seconds):
+@pytest.mark.parametrize("block_seconds, crowd_size", [(20, 50_000), (10_000, 50_000), (10_000, 2)])
+def test_closest_pairs_do_not_depend_on_the_blocks(spark, block_seconds, crowd_size):
     chance = random.Random(4)
 
     def at(seconds):
@@ -116,18 +127,21 @@ def test_closest_pairs_do_not_depend_on_the_blocks(spark, block_seconds):
     left = [("even", no, at(4 * no)) for no in range(60)]
     right = [("even", at(4 * no + 2), "x") for no in range(60)]
     left += [(chance.choice("aab"), no, at(chance.randrange(600) / 2)) for no in chance.sample(range(100, 999), 400)]
+    left += [("a", no, at(150)) for no in range(1000, 1100)] + [("alone", no, at(0)) for no in range(1100, 1110)]
     right += {(chance.choice("aab"), at(chance.randrange(300)), chance.choice("xyz")) for _ in range(450)}
     expected = {
         (left_id, key, *partner): 1
         for key in ("even", "a", "b")
         for left_id, partner in greedy_pairs(
-            [row[1:] for row in left if row[0] == key], [row[1:] for row in right if row[0] == key], timedelta(seconds=5)
+            [row[1:] for row in left if row[0] == key],
+            [row[1:] for row in right if row[0] == key],
+            timedelta(seconds=5),
         ).items()
     }
     lefts = spark.createDataFrame(left, "key STRING, id BIGINT, time TIMESTAMP_NTZ")
     rights = spark.createDataFrame(right, "key STRING, time TIMESTAMP_NTZ, name STRING")
     with using_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "17"}):
-        assert bag(closest_pairs(lefts, rights, ["key"], "id", "time", 5, block_seconds)) == expected
+        assert bag(closest_pairs(lefts, rights, ["key"], "id", "time", 5, block_seconds, crowd_size)) == expected
 
 
 @settings(deadline=None, database=None)

@@ -41,7 +41,8 @@ def test_nothing_is_broadcast_unchecked_or_paired_with_everything(spark, sample_
 
 
 def test_text_files_are_parsed_inside_the_jvm(spark, sample_dir):
-    assert not re.search("Python|Arrow|Pandas", plan(read_files(landed_files(spark, sample_dir), ["card_net", "journal"])))
+    contents = read_files(landed_files(spark, sample_dir), ["card_net", "journal"])
+    assert not re.search("Python|Arrow|Pandas", plan(contents))
 
 
 def test_the_top_ten_are_cut_before_the_shuffle(spark, sample_dir):

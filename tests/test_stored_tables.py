@@ -10,6 +10,7 @@ from tests.support.tables import assert_matches_sql, bag, write_tables
 from tillproof.ledger.payments import payments
 from tillproof.ledger.providers import PROVIDERS
 from tillproof.plans import history, payment_tables, quarantine
+from tillproof.sinks.tables import write_table
 from tillproof.sources.tables import read_tables
 
 
@@ -59,7 +60,8 @@ def test_ledger_and_quarantine_add_up_to_the_input_after_a_rerun(spark, messy, m
     payment_tables.payment_ledger(spark, messy_dir, str(tmp_path))
     ledger = payment_tables.payment_ledger(spark, messy_dir, str(tmp_path))
     set_aside = spark.read.parquet(f"{tmp_path}/unreadable_dates")
-    assert bag(ledger.select("feed").union(set_aside.select("feed"))) == {(feed,): len(messy[feed]) for feed in PROVIDERS}
+    both = ledger.select("feed").union(set_aside.select("feed"))
+    assert bag(both) == {(feed,): len(messy[feed]) for feed in PROVIDERS}
     assert not set_aside.isEmpty() and len(files_by_day(tmp_path / "ledger")) > 13
 
 
@@ -92,4 +94,12 @@ def test_accepted_and_quarantined_rows_are_the_input(spark, messy_dir, tmp_path)
     for name, raw in read_tables(spark, messy_dir, *quarantine.CHECKS).items():
         written = spark.read.parquet(f"{tmp_path}/{name}")
         assert bag(written.select(raw.columns)) == bag(raw)
-        assert set(bag(written.selectExpr("verdict", "size(problems) > 0"))) == {("accepted", False), ("quarantined", True)}
+        verdicts = written.selectExpr("verdict", "size(problems) > 0")
+        assert set(bag(verdicts)) == {("accepted", False), ("quarantined", True)}
+
+
+def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
+    (tmp_path / "settled.csv").write_text("not ours")
+    with pytest.raises(FileExistsError):
+        write_table(spark.range(1), str(tmp_path))
+    assert (tmp_path / "settled.csv").read_text() == "not ours"

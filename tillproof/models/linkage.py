@@ -11,14 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillproof.functions import epoch_seconds, literal, named, union_all, with_columns
-from tillproof.ledger.bookings import card_tenders, with_site_store
+from tillproof.ledger.bookings import at_site_store, card_tenders
 from tillproof.ledger.payments import payments
 from tillproof.ledger.providers import PROVIDERS
 from tillproof.ledger.terminals import TERMINAL, home_stores
 from tillproof.operators.skew import lookup
-from tillproof.session import staged
+from tillproof.session import concurrently, staged
 from tillproof.sources.tables import read_tables
 
+# Tenders that agree in these cannot be told apart, and are linked as one.
+_SALE = ["admsite_code", "mopdesc", "billdate", "amount"]
+
 # What describes a candidate to the model. There are at most 4 * 4 * 2 * 12 * 3 * 4 such patterns.
 _EVIDENCE = {
     "route": "route",
@@ -32,8 +35,6 @@ _EVIDENCE = {
     "rivals": "int(least(rivals, 3))",
 }
 
-_TENDER = ["tender_id", "mopdesc", "billdate", "second", "amount", "known_ref", "wanted"]
-
 # A pattern starts from the hit rate of its route, with the weight of this many examples.
 _PRIOR_WEIGHT = 2
 
@@ -44,100 +45,120 @@ def learned_tender_linkage(
     """Name the payment that most likely settles each card tender from ``first_day`` on.
 
     The references of these tenders are never looked at. ``confidence`` is how often the same evidence was
-    right for earlier tenders; below ``min_confidence`` a tender stays without a link.
+    right for earlier tenders. A payment of another amount or day is linked only from ``min_confidence`` up.
     """
     tables = read_tables(spark, data_dir, *PROVIDERS, "terminal_master", "pos_tender", "sites")
-    to_link = f"business_day >= {literal(first_day)}"
-    tenders = with_site_store(card_tenders(tables["pos_tender"]), tables["sites"]).selectExpr(
-        "tender_id", "admsite_code", "store", "mopdesc", "billdate", "business_day", "amount",
-        f"{epoch_seconds('billdate')} AS second", f"{to_link} AS wanted", f"if({to_link}, NULL, txn_ref) AS known_ref",
+    tenders = with_columns(card_tenders(tables["pos_tender"]), wanted=f"business_day >= {literal(first_day)}")
+    sales = at_site_store(tenders, tables["sites"]).selectExpr(
+        *_SALE, "store", "business_day", "wanted", "if(wanted, NULL, txn_ref) AS known_ref"
     )
-    paid = payments(tables, "txn_ref", "charged").where("txn_ref IS NOT NULL").selectExpr(
-        *TERMINAL, "business_day", "amount", "charged", "txn_ref", f"{epoch_seconds('paid_at')} AS second"
+    paid = payments(tables, "txn_ref", "charged").where("txn_ref IS NOT NULL")
+    timed_sales, timed_payments = concurrently(
+        spark,
+        lambda: staged(with_columns(sales.distinct(), second=epoch_seconds("billdate"))),
+        lambda: staged(with_columns(paid.distinct(), second=epoch_seconds("paid_at"))),
+    )
+    links = _best_links(timed_sales, timed_payments, tables["terminal_master"], min_confidence)
+    return lookup(tenders.where("wanted"), links, _SALE).select("tender_id", "linked_ref", "confidence")
+
+
+def _best_links(sales: DataFrame, paid: DataFrame, master: DataFrame, min_confidence: float) -> DataFrame:
+    pairs = staged(_known_pairs(sales, paid))
+    candidates = _candidates(_on_provider_clock(sales, pairs), _at_stores(paid, pairs, master))
+    return (
+        candidates.where("wanted")
+        .join(F.broadcast(_hit_rates(candidates)), list(_EVIDENCE))
+        .where(f"route IN ('amount_and_time', 'same_day') OR confidence >= {min_confidence}")
+        .groupBy(*_SALE)
+        .agg(*named(best="min(struct(-confidence, apart, linked_ref, confidence))"))
+        .select(*_SALE, "best.linked_ref", "best.confidence")
     )
-    links = link(tenders, staged(paid.distinct()), tables["terminal_master"]).where(f"confidence >= {min_confidence}")
-    return tenders.where(to_link).select("tender_id").join(links, "tender_id", "left")
-
-
-def link(tenders: DataFrame, paid: DataFrame, master: DataFrame) -> DataFrame:
-    """The best ``linked_ref`` and its ``confidence`` for the tenders that are ``wanted``."""
-    pairs = staged(_known_pairs(tenders, paid))
-    candidates = _candidates(_on_provider_clock(tenders, pairs), _at_stores(paid, pairs, master))
-    rated = candidates.where("wanted").join(F.broadcast(_hit_rates(candidates)), list(_EVIDENCE))
-    best = rated.groupBy("tender_id").agg(*named(best="min(struct(-confidence, apart, linked_ref, confidence))"))
-    return best.select("tender_id", "best.linked_ref", "best.confidence")
 
 
-def _known_pairs(tenders: DataFrame, paid: DataFrame) -> DataFrame:
-    """Tenders and payments that share a reference which no other tender has; fillers teach nothing."""
+def _known_pairs(sales: DataFrame, paid: DataFrame) -> DataFrame:
+    """Sales and payments that share a reference which no other sale has; fillers teach nothing."""
     own = (
-        tenders.where("known_ref IS NOT NULL AND store IS NOT NULL")
+        sales.where("known_ref IS NOT NULL")
         .groupBy(*named(txn_ref="known_ref"))
         .agg(*named(uses="count(*)", admsite_code="min(admsite_code)", store="min(store)", billed="min(second)"))
         .where("uses = 1")
     )
-    return lookup(paid, own, ["txn_ref"], "inner").selectExpr(*TERMINAL, "admsite_code", "store", "second - billed AS lag")
+    paired = lookup(paid, own, ["txn_ref"], "inner")
+    return paired.selectExpr(*TERMINAL, "admsite_code", "store", "second - billed AS lag")
 
 
-def _on_provider_clock(tenders: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Move each tender to the time at which its site's payments usually appear."""
+def _on_provider_clock(sales: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Move each sale to the time at which its site's payments usually appear."""
     offsets = pairs.groupBy("admsite_code").agg(*named(offset="percentile_approx(lag, 0.5, 1000)"))
-    placed = lookup(tenders.where("store IS NOT NULL"), offsets, ["admsite_code"])
+    placed = lookup(sales, offsets, ["admsite_code"])
     return with_columns(placed, second="second + coalesce(offset, 0)").drop("offset")
 
 
 def _at_stores(paid: DataFrame, pairs: DataFrame, master: DataFrame) -> DataFrame:
-    """Offer each payment to its terminal's listed and observed store, under its net and its gross amount."""
-    observed = (
-        pairs.groupBy(*TERMINAL, "store").count().groupBy(*TERMINAL).agg(*named(store="max(struct(count, store)).store"))
-    )
-    stores = observed.union(home_stores(master).dropna()).distinct()
-    return lookup(paid, stores, TERMINAL, "inner").selectExpr(
-        "store", "business_day", "second", "feed", "txn_ref", "charged",
-        "explode(array_distinct(array(charged, amount))) AS amount",
+    """Offer each payment to its terminal's listed and observed store, under its net and its gross amount.
+
+    Undated feeds close their day early, so their payments are offered to the evening before as well.
+    """
+    sightings = pairs.groupBy(*TERMINAL, "store").count()
+    observed = sightings.groupBy(*TERMINAL).agg(*named(store="max(struct(count, store)).store"))
+    return (
+        lookup(paid, observed.union(home_stores(master).dropna()).distinct(), TERMINAL, "inner")
+        .selectExpr("*", "explode(if(second IS NULL, array(0, 1), array(0))) AS days_late")
+        .selectExpr(
+            "store",
+            "date_sub(business_day, days_late) AS business_day",
+            "explode(if(charged = amount, array(amount), array(charged, amount))) AS amount",
+            "second",
+            "days_late",
+            "struct(txn_ref, feed, second, charged AS amount) AS offer",
+        )
     )
 
 
-def _candidates(tenders: DataFrame, paid: DataFrame) -> DataFrame:
-    """Up to six payments per tender, each with the ``route`` that found it and the other ``_EVIDENCE``."""
-    neighbours = staged(_same_amount_neighbours(tenders, paid))
+def _candidates(sales: DataFrame, offers: DataFrame) -> DataFrame:
+    """Up to six payments per sale, each with the ``route`` that found it and the other ``_EVIDENCE``."""
+    sale = [*_SALE, "second", "known_ref", "wanted"]
+    neighbours = staged(_same_amount_neighbours(union_all([sales, offers])))
     by_amount = neighbours.selectExpr(
-        *_TENDER,
+        *sale,
         f"""stack(4, {_before_and_after('amount_and_time')}, 'same_day', same_day, same_day_offers - 1,
                   'next_day', next_day, next_day_offers - 1) AS (route, payment, rivals)""",
     )
-    # A mistyped amount leaves both the tender and its payment without a neighbour of equal amount.
+    # A mistyped amount leaves both the sale and its payment without a neighbour of equal amount.
     lonely = neighbours.where("lonely").selectExpr("*", "second DIV 3600 AS hour")
     by_time = with_columns(lonely, **_timed_neighbours("store, hour")).selectExpr(
-        *_TENDER, f"stack(2, {_before_and_after('time_only')}) AS (route, payment, rivals)"
+        *sale, f"stack(2, {_before_and_after('time_only')}) AS (route, payment, rivals)"
     )
     found = by_amount.union(by_time).where("payment IS NOT NULL AND (wanted OR known_ref IS NOT NULL)")
-    outcome = named(linked_ref="payment.txn_ref", hit="payment.txn_ref = known_ref", apart="abs(payment.second - second)")
-    return found.select("tender_id", "wanted", *outcome, *named(**_EVIDENCE))
+    return found.select(
+        *_SALE,
+        "wanted",
+        *named(linked_ref="payment.txn_ref", hit="payment.txn_ref = known_ref", apart="abs(payment.second - second)"),
+        *named(**_EVIDENCE),
+    )
 
 
-def _same_amount_neighbours(tenders: DataFrame, paid: DataFrame) -> DataFrame:
-    """Every tender with the nearest payments of its store, day and amount, and the ``lonely`` payments."""
-    # Undated feeds close their day early, so the last tenders of an evening are settled under the next.
-    offers = paid.selectExpr("*", "explode(if(second IS NULL, array(0, 1), array(0))) AS days_late").selectExpr(
-        "store", "date_sub(business_day, days_late) AS business_day", "amount", "second", "days_late",
-        "struct(txn_ref, feed, second, charged AS amount) AS offer",
-    )
+def _same_amount_neighbours(events: DataFrame) -> DataFrame:
+    """Every sale with the nearest offers of its store, day and amount, and the ``lonely`` offers."""
     block = "store, business_day, amount"
-    undated = {
-        name: f"{aggregate}(if(second IS NULL AND days_late = {days_late}, offer, NULL)) OVER (PARTITION BY {block})"
-        for days_late, route in enumerate(["same_day", "next_day"])
-        for name, aggregate in [(route, "min"), (f"{route}_offers", "count")]
-    }
-    timed_sides = f"bit_or(CASE WHEN offer IS NULL THEN 1 WHEN second IS NOT NULL THEN 2 END) OVER (PARTITION BY {block})"
-    events = with_columns(
-        union_all([tenders, offers]), **_timed_neighbours(block), **undated, lonely=f"second IS NOT NULL AND {timed_sides} < 3"
-    )
-    return events.where("offer IS NULL OR lonely")
+    # With the same order as the neighbours, all of these are computed in a single pass.
+    whole_block = f"OVER ({_in_time_order(block)} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    columns = _timed_neighbours(block) | {"has_sale": f"any(offer IS NULL) {whole_block}"}
+    for days_late, route in enumerate(["same_day", "next_day"]):
+        undated = f"second IS NULL AND days_late = {days_late}"
+        columns[route] = f"min(if({undated}, offer, NULL)) {whole_block}"
+        columns[f"{route}_offers"] = f"count_if({undated}) {whole_block}"
+    other_side = "if(offer IS NULL, coalesce(before, after) IS NOT NULL, has_sale)"
+    judged = with_columns(with_columns(events, **columns), lonely=f"second IS NOT NULL AND NOT {other_side}")
+    return judged.where("offer IS NULL OR lonely")
+
+
+def _in_time_order(block: str) -> str:
+    return f"PARTITION BY {block} ORDER BY second, offer"
 
 
 def _timed_neighbours(block: str) -> dict[str, str]:
-    window = f"IGNORE NULLS OVER (PARTITION BY {block} ORDER BY second, offer)"
+    window = f"IGNORE NULLS OVER ({_in_time_order(block)})"
     timed = "if(second IS NULL, NULL, offer)"
     return {"before": f"lag({timed}) {window}", "after": f"lead({timed}) {window}"}
 
@@ -151,7 +172,8 @@ def _before_and_after(route: str) -> str:
 
 
 def _hit_rates(candidates: DataFrame) -> DataFrame:
-    """The smoothed share of known tenders for which each pattern of evidence was right."""
+    """The smoothed share of known sales for which each pattern of evidence was right."""
     patterns = candidates.groupBy(*_EVIDENCE).agg(*named(hits="count_if(hit)", tries="count(hit)"))
     prior = "(sum(hits) OVER (PARTITION BY route) + 1) / (sum(tries) OVER (PARTITION BY route) + 2)"
-    return patterns.select(*_EVIDENCE, *named(confidence=f"(hits + {_PRIOR_WEIGHT} * {prior}) / (tries + {_PRIOR_WEIGHT})"))
+    smoothed = f"(hits + {_PRIOR_WEIGHT} * {prior}) / (tries + {_PRIOR_WEIGHT})"
+    return patterns.select(*_EVIDENCE, *named(confidence=smoothed))

@@ -18,12 +18,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillproof.functions import epoch_micros, union_all
-from tillproof.operators.skew import lookup, spread
+from tillproof.functions import epoch_micros, named, union_all, with_columns
+from tillproof.operators.skew import hot_keys, lookup, spread
 from tillproof.operators.slices import in_slices_between
-from tillproof.session import staged
+from tillproof.session import checkpoint, staged
 
 _MICROS = 1_000_000
+_SALTS = 4096
 
 
 def closest_pairs(
@@ -34,14 +35,19 @@ def closest_pairs(
     time: str,
     reach_seconds: int,
     block_seconds: int = 3 * 3600,
+    crowd_size: int = 50_000,
 ) -> DataFrame:
     """The matched rows of ``right``, each with the ``left_id`` of its partner.
 
     Partners have equal ``keys`` and a ``time`` at most ``reach_seconds`` apart. Equally close pairs go by
     ``left_id``, a unique integer, then by the right row's time and then by its other columns. The rows of
-    ``right`` must be distinct, and neither side may hold nulls.
+    ``right`` must be distinct, and neither side may hold nulls. ``block_seconds`` and ``crowd_size`` change
+    how the work is divided, never the result.
     """
     left = left.select(*keys, time, left_id)
+    crowded = checkpoint(hot_keys(left, [*keys, time], crowd_size))
+    if not crowded.isEmpty():
+        left = _without_hopeless_copies(left, right, crowded, left_id, reach_seconds)
     reach, block = reach_seconds * _MICROS, block_seconds * _MICROS
     found = []
     while True:
@@ -55,6 +61,22 @@ def closest_pairs(
         block *= 2
 
 
+def _without_hopeless_copies(
+    left: DataFrame, right: DataFrame, crowded: DataFrame, left_id: str, reach_seconds: int
+) -> DataFrame:
+    """Events of one key and instant are served by id, so with n partners in reach only the first n can match."""
+    *keys, time = instant = crowded.columns
+    in_reach = f"count_if(abs({time} - _partner_time) <= INTERVAL {reach_seconds} SECONDS)"
+    partners = right.selectExpr(*keys, f"{time} AS _partner_time")
+    room = crowded.join(partners, keys, "left").groupBy(*instant).agg(*named(_room=in_reach))
+    marked = lookup(left, room, instant)
+    copies = marked.where("_room IS NOT NULL")
+    for queue in ([*instant, f"pmod(hash({left_id}), {_SALTS})"], instant):
+        place = f"row_number() OVER (PARTITION BY {', '.join(queue)} ORDER BY {left_id})"
+        copies = with_columns(copies, _place=place).where("_place <= _room")
+    return marked.where("_room IS NULL").select(*left.columns).union(copies.select(*left.columns))
+
+
 def _match_in_blocks(
     left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: str, time: str, reach: int, block: int
 ) -> DataFrame:

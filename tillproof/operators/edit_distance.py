@@ -7,41 +7,43 @@ where their common ending starts. So a text needs deletions only at its *forks*:
 from some other text, reading from the front or from the back. A text has few forks, however long it is.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from tillproof.functions import computed_once, named
+from tillproof.functions import computed_once, named, with_columns
 from tillproof.operators.skew import lookup, spread
 from tillproof.session import staged
 
 MAX_EDITS = 2
 
 
-def near_matches(left: DataFrame, right: DataFrame) -> DataFrame:
-    """All distinct ``left_text, right_text, edits`` within two edits. Each input is one column of text."""
-    sides = left.toDF("text").selectExpr("text", "true AS on_left").union(
-        right.toDF("text").selectExpr("text", "false")
-    )
-    texts = sides.dropna().groupBy("text").agg(*named(on_left="any(on_left)", on_right="any(NOT on_left)"))
-    forms = staged(_shortened_forms(spread(texts.selectExpr("*", "xxhash64(text) AS text_id"), "text_id")))
-    rights = forms.where("on_right").selectExpr("form", "text AS right_text")
-    met = forms.where("on_left").selectExpr("form", "text AS left_text").join(rights, "form")
-    candidates = met.select("left_text", "right_text").distinct()
-    return computed_once(candidates, "edits", f"levenshtein(left_text, right_text, {MAX_EDITS})").where(
-        "edits >= 0"
+def near_matches(left: DataFrame, right: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """All distinct ``keys, left_text, right_text, edits`` with equal keys and a ``text`` within two edits."""
+    sides = left.selectExpr(*keys, "text", "true AS on_left").union(right.selectExpr(*keys, "text", "false"))
+    texts = sides.dropna().groupBy(*keys, "text").agg(*named(on_left="any(on_left)", on_right="any(NOT on_left)"))
+    scope = f"xxhash64({', '.join(keys) or 0})"
+    identified = with_columns(texts, scope=scope, text_id=f"xxhash64({scope}, text)")
+    forms = staged(_shortened_forms(spread(identified, "text_id")).select(*texts.columns, "form"))
+    met = forms.where("on_left").selectExpr(*keys, "form", "text AS left_text").join(
+        forms.where("on_right").selectExpr(*keys, "form", "text AS right_text"), ["form", *keys]
     )
+    candidates = met.drop("form").distinct()
+    measured = computed_once(candidates, "edits", f"levenshtein(left_text, right_text, {MAX_EDITS})")
+    return measured.where("edits >= 0")
 
 
 def _forks(texts: DataFrame) -> DataFrame:
     """Per text, the positions (from 1) of its forks. A hash collision can only add forks."""
     steps = (
         texts.where("text <> ''")
-        .selectExpr("text_id", "stack(2, true, text, false, reverse(text)) AS (from_front, reading)")
+        .selectExpr("text_id", "scope", "stack(2, true, text, false, reverse(text)) AS (from_front, reading)")
         .selectExpr("*", "explode(sequence(0, length(reading))) AS done")
         .selectExpr(
             "text_id",
             "from_front",
             "if(from_front, done + 1, length(reading) - done) AS position",
-            "xxhash64(from_front, left(reading, done)) AS stem",
+            "xxhash64(scope, from_front, left(reading, done)) AS stem",
             "xxhash64(substring(reading, done + 1, 1)) AS next_character",
         )
     )
@@ -66,6 +68,5 @@ def _shortened_forms(texts: DataFrame) -> DataFrame:
             filter(concat(coalesce(last_cuts, array()), array(0, first_cut + 1)),
                    last_cut -> last_cut = 0 OR last_cut > first_cut),
             last_cut -> xxhash64({without(without("text", "last_cut"), "first_cut")}))))"""
-    return texts.join(_forks(texts).hint("merge"), "text_id", "left").selectExpr(
-        "text", "on_left", "on_right", f"explode(array_distinct({forms})) AS form"
-    )
+    with_forks = texts.join(_forks(texts).hint("merge"), "text_id", "left")
+    return with_forks.selectExpr("*", f"explode(array_distinct({forms})) AS form")

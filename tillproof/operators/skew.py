@@ -26,6 +26,12 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(tasks, *keys)
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """The keys with roughly ``size`` rows or more, judged from a sample. Fit for choosing a plan, not a result."""
+    sightings = min(size, 20)
+    return rows.sample(sightings / size, seed=0).groupBy(*keys).count().where(f"count >= {sightings}").drop("count")
+
+
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], salts: int = 64) -> DataFrame:
     """Inner join in which a key may have many rows on both sides.
 

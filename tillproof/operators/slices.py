@@ -12,3 +12,10 @@ def in_slices_between(rows: DataFrame, first: str, last: str, width: int, name:
     """Repeat each row for every slice that its range from ``first`` to ``last`` touches."""
     starts = f"sequence({slice_of(first, width)}, {slice_of(last, width)}, {width}L)"
     return rows.selectExpr("*", f"explode({starts}) AS {name}")
+
+
+def for_each_number(rows: DataFrame, first: str, last: str, name: str, width: int = 1 << 16) -> DataFrame:
+    """Repeat each row for every integer from ``first`` to ``last``, slice by slice rather than from one array."""
+    numbers = f"sequence(greatest(_numbers_from, {first}), least(_numbers_from + {width - 1}, {last}))"
+    sliced = in_slices_between(rows, first, last, width, "_numbers_from")
+    return sliced.selectExpr("*", f"explode({numbers}) AS {name}").drop("_numbers_from")

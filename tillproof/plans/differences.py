@@ -60,7 +60,8 @@ def hidden_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
                         WHEN pos_total IS NULL THEN 'pos'
                         WHEN journal_total IS NULL THEN 'journal' END""",
     )
-    figures = named(missing_ledger="lacking", booked=money("pos_total + journal_total"), received="received_total", gap=GAP)
+    booked = money("pos_total + journal_total")
+    figures = named(missing_ledger="lacking", booked=booked, received="received_total", gap=GAP)
     return report.select(*STORE_DAY, *figures).where("missing_ledger IS NOT NULL AND gap <> 0")
 
 

@@ -20,7 +20,8 @@ from tillproof.sources.tables import read_tables
 
 _PAYMENT = ["txn_ref", "feed"]
 
-_VERSION = "feed STRING, txn_ref STRING, terminal STRING, business_day DATE, amount DECIMAL(18,2), received_at TIMESTAMP_NTZ"
+_VERSION = """feed STRING, txn_ref STRING, terminal STRING, business_day DATE, amount DECIMAL(18,2),
+    received_at TIMESTAMP_NTZ"""
 _SUMMARY = f"{_VERSION}, versions BIGINT, lowest DECIMAL(18,2), highest DECIMAL(18,2), delivery STRING, cohort STRING"
 _LATEST = f"{_VERSION}, versions BIGINT, corrected BOOLEAN"
 

@@ -1,5 +1,8 @@
 WITH RECURSIVE named AS (FROM listings WHERE store <> '0x2a'),
-links AS (SELECT DISTINCT one.store AS member, other.store AS neighbour FROM named one JOIN named other USING (feed, terminal)),
+links AS (
+    SELECT DISTINCT one.store AS member, other.store AS neighbour
+    FROM named one JOIN named other USING (feed, terminal)
+),
 reached(store, member) AS (
     SELECT store, store FROM named
     UNION

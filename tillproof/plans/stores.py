@@ -30,15 +30,15 @@ def store_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("store")
         .agg(*named(is_site="any(is_site)", text=folded("store")))
     )
-    unknown = names.where("NOT is_site").selectExpr("store", "text AS left_text")
-    sites = names.where("is_site").groupBy(*named(right_text="text")).agg(*named(suggestion="min(store)"))
+    unknown = names.where("NOT is_site").select("store", "text")
+    sites = names.where("is_site").groupBy("text").agg(*named(suggestion="min(store)"))
     closest = (
-        near_matches(unknown.select("left_text"), sites.select("right_text"))
-        .join(sites, "right_text")
-        .groupBy("left_text")
+        near_matches(unknown, sites)
+        .join(sites.withColumnRenamed("text", "right_text"), "right_text")
+        .groupBy(*named(text="left_text"))
         .agg(*named(best="min(struct(edits, suggestion))"))
     )
-    return lookup(unknown, closest, ["left_text"]).select("store", "best.suggestion", "best.edits")
+    return lookup(unknown, closest, ["text"]).select("store", "best.suggestion", "best.edits")
 
 
 def linked_store_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from tillproof.ledger.providers import PROVIDERS, TIMED_FEEDS
 from tillproof.ledger.terminals import at_home_store
 from tillproof.operators.edit_distance import near_matches
 from tillproof.operators.skew import lookup
-from tillproof.session import checkpoint, staged
+from tillproof.session import staged
 from tillproof.sources.tables import read_tables
 
 
@@ -60,23 +60,18 @@ def mistyped_references(spark: SparkSession, data_dir: str) -> DataFrame:
     paid = staged(payments(tables, "txn_ref", "charged").where("txn_ref IS NOT NULL").drop("paid_at", "amount"))
     tenders = card_tenders(tables["pos_tender"]).where("txn_ref IS NOT NULL")
     unsettled = lookup(tenders, paid.select("txn_ref").distinct(), ["txn_ref"], "left_anti")
-
-    def spelled(amount: str) -> list[str]:
-        # With the digest of its sale in front, a reference is close only to those of the same sale.
-        sale = f"md5(concat_ws('|', business_day, {amount}, store))"
-        return ["txn_ref", f"{sale} AS sale", f"concat({sale}, txn_ref) AS text"]
-
-    typed = checkpoint(at_site_store(unsettled, tables["sites"]).selectExpr("tender_id", *spelled("amount")))
-    offered = at_home_store(paid, tables["terminal_master"]).selectExpr(*spelled("charged"))
-    alike = lookup(offered, typed.select("sale").distinct(), ["sale"], "left_semi")
-    unclaimed = checkpoint(lookup(alike, tables["pos_tender"].select("txn_ref").distinct(), ["txn_ref"], "left_anti"))
+    sale = ["store", "business_day", "charged"]
+    typed = at_site_store(unsettled, tables["sites"]).withColumnRenamed("amount", "charged")
+    typed = staged(typed.selectExpr("tender_id", *sale, "txn_ref AS text"))
+    alike = lookup(at_home_store(paid, tables["terminal_master"]), typed.select(*sale).distinct(), sale, "left_semi")
+    unclaimed = lookup(alike, tables["pos_tender"].select("txn_ref").distinct(), ["txn_ref"], "left_anti")
     closest = (
-        near_matches(typed.select("text"), unclaimed.select("text"))
-        .groupBy(*named(text="left_text"))
+        near_matches(typed, staged(unclaimed.selectExpr(*sale, "txn_ref AS text")), sale)
+        .groupBy(*sale, *named(text="left_text"))
         .agg(*named(best="min(struct(edits, right_text))"))
     )
-    return lookup(typed, closest, ["text"], "inner").selectExpr(
-        "tender_id", "txn_ref", "substr(best.right_text, length(sale) + 1) AS proposed_ref", "best.edits"
+    return lookup(typed, closest, [*sale, "text"], "inner").selectExpr(
+        "tender_id", "text AS txn_ref", "best.right_text AS proposed_ref", "best.edits"
     )
 
 

@@ -21,6 +21,7 @@ from tillproof.ledger.report import STORE_DAY
 from tillproof.ledger.terminals import TERMINAL, with_home_store
 from tillproof.operators.running import running
 from tillproof.operators.skew import lookup, spread
+from tillproof.operators.slices import for_each_number
 from tillproof.operators.subset_sum import claim_subsets
 from tillproof.session import staged
 from tillproof.sources.tables import Tables, read_tables
@@ -42,12 +43,13 @@ def voucher_payment_allocation(spark: SparkSession, data_dir: str, search_size:
     so an exact sum proves nothing. Such days go straight to allocation in order.
     """
     tables = read_tables(spark, data_dir, *PROVIDERS, "terminal_master", "pos_tender", "sites", "journal_export")
-    vouchers = card_postings(tables["journal_export"]).selectExpr("'voucher' AS kind", *STORE_DAY, "amount")
-    return allocate(union_all([vouchers, *_unmatched_by_reference(tables)]), search_size)
+    untendered, unsettled = _unmatched_by_reference(tables)
+    vouchers = _counted(card_postings(tables["journal_export"]), "voucher")
+    return allocate(union_all([vouchers, untendered, _counted(unsettled, "tender")]), search_size)
 
 
 def allocate(entries: DataFrame, search_size: int) -> DataFrame:
-    """Allocate ``entries`` of the ``kind`` voucher, payment or tender; a tender cancels an equal payment."""
+    """Allocate ``copies`` of entries of the ``kind`` voucher, payment or tender; a tender cancels a payment."""
     items = staged(_pair_equal_amounts(entries))
     searched = staged(_pair_exact_sums(items.where(f"NOT ({_PAIRED}) AND store IS NOT NULL"), search_size))
     shares = union_all(
@@ -67,34 +69,33 @@ def allocate(entries: DataFrame, search_size: int) -> DataFrame:
     )
 
 
-def _unmatched_by_reference(tables: Tables) -> list[DataFrame]:
+def _unmatched_by_reference(tables: Tables) -> tuple[DataFrame, DataFrame]:
     """The payments, before fees and without repeats, and the card tenders that share no reference."""
     paid = staged(
         payments(tables, "txn_ref", "charged")
         .groupBy("txn_ref", *TERMINAL, "business_day", "paid_at", *named(amount="charged"))
-        .count()
+        # Without a reference, equal rows cannot be told to be repeats, so all of them count.
+        .agg(*named(kind="'payment'", copies="if(txn_ref IS NULL, count(*), 1)"))
     )
-    till_refs = tables["pos_tender"].select("txn_ref").dropna().distinct()
-    untendered = lookup(paid, till_refs, ["txn_ref"], "left_anti")
-    # Without a reference, equal rows cannot be told to be repeats, so all of them count.
-    each = untendered.selectExpr("*", "explode(sequence(1, if(txn_ref IS NULL, count, 1))) AS copy")
-    unsettled = lookup(card_tenders(tables["pos_tender"]), paid.select("txn_ref").distinct(), ["txn_ref"], "left_anti")
-    return [
-        with_home_store(each, tables["terminal_master"]).selectExpr("'payment' AS kind", "* EXCEPT (count, copy)"),
-        at_site_store(unsettled, tables["sites"]).selectExpr("'tender' AS kind", *STORE_DAY, "amount"),
-    ]
+    tenders = card_tenders(tables["pos_tender"])
+    untendered = lookup(paid, tables["pos_tender"].select("txn_ref").distinct(), ["txn_ref"], "left_anti")
+    unsettled = lookup(tenders, paid.select("txn_ref").distinct(), ["txn_ref"], "left_anti")
+    return with_home_store(untendered, tables["terminal_master"]), at_site_store(unsettled, tables["sites"])
+
+
+def _counted(rows: DataFrame, kind: str) -> DataFrame:
+    return rows.groupBy(*STORE_DAY, "amount").agg(*named(kind=f"'{kind}'", copies="count(*)"))
 
 
 def _pair_equal_amounts(entries: DataFrame) -> DataFrame:
     """Among equal amounts, tenders cancel the first payments and the n-th voucher takes the n-th left."""
-    equal = "PARTITION BY business_day, store, cents"
-    numbered = with_columns(entries, cents=cents("amount")).selectExpr(
-        "*",
-        f"""row_number() OVER ({equal}, kind ORDER BY paid_at, txn_ref, feed, terminal)
-            - if(kind = 'payment', count_if(kind = 'tender') OVER ({equal}), 0) AS no""",
-    )
+    equal = "PARTITION BY cents, business_day, store"
+    last_no = f"""sum(copies) OVER ({equal}, kind ORDER BY paid_at, txn_ref, feed, terminal ROWS UNBOUNDED PRECEDING)
+        - if(kind = 'payment', sum(if(kind = 'tender', copies, 0)) OVER ({equal}), 0)"""
+    ranked = with_columns(with_columns(entries, cents=cents("amount")), last_no=last_no)
+    left_over = ranked.where("kind <> 'tender' AND last_no > 0")
     return (
-        numbered.where("kind <> 'tender' AND no > 0")
+        for_each_number(left_over, "greatest(last_no - copies + 1, 1)", "last_no", "no")
         .groupBy(*STORE_DAY, "cents", "no", *named(storeless="if(store IS NULL, kind, NULL)"))
         .agg(
             *named(
@@ -138,7 +139,9 @@ def _fill_in_order(items: DataFrame) -> list[DataFrame]:
         turn=f"coalesce(pmod({epoch_seconds('payment.paid_at')}, 86400), 86400 + abs({_OWN_CENTS}))",
     )
     ties = ["size", "coalesce(voucher.no, payment.no)"]
-    stretched = running(measured, "sum", {"stop": "size"}, "turn", [8], [*line, "is_voucher"], ties)
+    # Later copies of an item come a little later, so that a mass of them spreads over many slices.
+    turn = "turn + coalesce(voucher.no, payment.no) DIV 256"
+    stretched = running(measured, "sum", {"stop": "size"}, turn, [8], [*line, "is_voucher"], ties)
     laid_out = staged(with_columns(stretched, start="stop - size"))
 
     current = {f"last_{side}": f"if({side} IS NULL, NULL, struct(stop, {side}))" for side in ("voucher", "payment")}
