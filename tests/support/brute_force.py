@@ -1,11 +1,18 @@
 """The plainest ways to results that the library computes cleverly."""
 
+import csv
+import io
+import re
+import zipfile
+from datetime import date, timedelta
+from html import unescape
+
+from tillproof.functions.text import BLANKS
+
 
 def greedy_pairs(lefts, rights, reach):
     """Sort all pairs of ``(id, time)`` and ``(time, ...)`` within reach, and accept those still free."""
-    candidates = sorted(
-        (abs(time - right[0]), left_id, right) for left_id, time in lefts for right in rights
-    )
+    candidates = sorted((abs(time - right[0]), left_id, right) for left_id, time in lefts for right in rights)
     partners, taken = {}, set()
     for apart, left_id, right in candidates:
         if apart <= reach and left_id not in partners and right not in taken:
@@ -22,3 +29,49 @@ def edit_distance(one, other):
         for column, other_letter in enumerate(other):
             row.append(min(above[column] + (letter != other_letter), above[column + 1] + 1, row[-1] + 1))
     return row[-1]
+
+
+def file_records(layout, content):
+    """The ``(section, cells)`` of every record of a file, with absent cells empty; none if it is rejected."""
+    if layout.separator:
+        text = content.decode("utf-8-sig" if layout.encoding == "UTF-8" else layout.encoding, "replace")
+        lines = csv.reader(io.StringIO(text, newline=""), delimiter=layout.separator)
+        sheets = [{row: dict(enumerate(line)) for row, line in enumerate(lines, start=1)}]
+    else:
+        sheets = list(_sheets(content)) if zipfile.is_zipfile(io.BytesIO(content)) else []
+    records = []
+    for section in layout.sections:
+        rows = sheets[section.sheet - 1] if section.sheet <= len(sheets) else {}
+        columns = {name: column for column, name in reversed(rows.get(section.header_row, {}).items())}
+        if not section.columns.keys() <= columns.keys():
+            return []
+        for number, row in rows.items():
+            cells = [_cell_text(row.get(columns[name], ""), name == section.date_header) for name in section.columns]
+            if number > section.header_row and any(cell not in BLANKS for cell in cells):
+                records.append((section, cells))
+    return records
+
+
+def _sheets(content):
+    """The cells of plainly written workbooks, picked out with patterns rather than an XML parser."""
+    archive = zipfile.ZipFile(io.BytesIO(content))
+    parts = {name: archive.read(name).decode() for name in archive.namelist()}
+    strings = re.findall(r"(?s)<si><t[^>]*>(.*?)</t></si>", parts.get("xl/sharedStrings.xml", ""))
+    targets = dict(re.findall(r'Id="(\w+)"[^>]*Target="(?:/xl/)?([^"]+)"', parts["xl/_rels/workbook.xml.rels"]))
+    for link in re.findall(r'r:id="(\w+)"', parts["xl/workbook.xml"]):
+        rows, xml = {}, parts[f"xl/{targets[link]}"]
+        for column, row, attributes, inner in re.findall(r'(?s)<c r="([A-Z]+)(\d+)"([^>]*)>(.*?)</c>', xml):
+            value = re.sub("<[^>]*>", "", inner)
+            if 't="s"' in attributes:
+                value = strings[int(value)]
+            if 't="e"' not in attributes:
+                rows.setdefault(int(row), {})[column] = unescape(value) if " t=" in attributes else float(value)
+        yield rows
+
+
+def _cell_text(value, is_date):
+    if isinstance(value, str):
+        return value
+    if is_date:
+        return (date(1899, 12, 30) + timedelta(days=int(value))).strftime("%-d/%-m/%Y")
+    return str(value).removesuffix(".0")

@@ -1,23 +1,22 @@
 """Auditing and loading delivered files. The damaged files here are made up for the tests."""
 
-import csv
-import io
 import random
-import re
-import zipfile
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import date, datetime
 from decimal import Decimal
 from itertools import product
+from operator import itemgetter
 
 import pyarrow.parquet as pq
 import pytest
 
+from tests.support.brute_force import file_records
 from tests.support.seven_stores import DAY, delivered_files, land
-from tests.support.tables import bag, write_tables
+from tests.support.tables import assert_matches_sql, bag, write_tables
 from tests.support.workbooks import ERROR_CELL, RawCell, master_workbook, workbook
 from tillproof.functions.text import BLANKS
-from tillproof.plans import deliveries, loads
+from tillproof.plans import daily, deliveries, loads
+from tillproof.session import using_settings
 from tillproof.sinks.tables import BatchTable
 from tillproof.sources.delimited import read_delimited
 from tillproof.sources.landing import landed_files
@@ -41,18 +40,8 @@ def loaded(job, spark, folder, files):
     return bag(job(spark, landing_table(folder, files)).drop("file_path", "file_day"))
 
 
-def records_by_csv_module(path, content):
-    """The records of a text file as Python's own CSV reader sees them."""
-    layout = LAYOUTS[path.split("/")[0]]
-    section = layout.sections[0]
-    text = content.decode("utf-8-sig" if layout.encoding == "UTF-8" else layout.encoding, "replace")
-    lines = list(csv.reader(io.StringIO(text, newline=""), delimiter=layout.separator))
-    header, *body = lines[section.header_row - 1 :] or [[]]
-    if section.columns.keys() <= set(header):
-        for line in body:
-            cells = [(line + [""] * len(header))[header.index(name)] for name in section.columns]
-            if any(cell not in BLANKS for cell in cells):
-                yield (path, *cells, *[""] * (len(CELLS) - len(cells)))
+def padded(path, cells):
+    return (path, *cells, *[""] * (len(CELLS) - len(cells)))
 
 
 def raw_records(contents):
@@ -117,25 +106,38 @@ def test_delimited_text_is_read_like_the_csv_module_however_it_is_cut(spark, tmp
         body = b"".join(chance.choices(pieces, k=chance.randrange(120)))
         files[f"{layout.feed}/n/{number}"] = f"{title}{layout.separator.join(headers)}\n".encode() + body
     contents = read_delimited(landed_files(spark, landing_table(tmp_path, files)), TEXT_LAYOUTS, records_per_block)
-    assert raw_records(contents) == Counter(row for file in files.items() for row in records_by_csv_module(*file))
-
-
-def test_the_sample_deliveries_lose_no_record(spark, sample_dir):
-    contents = read_files(landed_files(spark, sample_dir)).cache()
-    accepted = {row.file_path for row in findings(contents).where("finding = 'ok'").collect()}
-    files = pq.read_table(f"{sample_dir}/landing_files.parquet").to_pylist()
-    found = raw_records(contents)
-    contents.unpersist()
-    for file in files:
-        path, layout = file["file_path"], LAYOUTS[file["feed"]]
-        own = Counter({row: times for row, times in found.items() if row[0] == path})
-        if layout.separator and path.endswith(layout.extensions):
-            assert own == Counter(records_by_csv_module(path, file["file_bytes"]))
-        elif file["feed"] == "finance" and path in accepted:
-            archive = zipfile.ZipFile(io.BytesIO(file["file_bytes"]))
-            assert own.total() + 1 in {len(re.findall(b"<row ", archive.read(name))) for name in archive.namelist()}
-        else:
-            assert bool(own) == (path in accepted)
+    assert raw_records(contents) == Counter(
+        padded(path, cells) for path in files for _, cells in file_records(LAYOUTS[path.split("/")[0]], files[path])
+    )
+
+
+@pytest.fixture(scope="module")
+def sample_records(sample_dir):
+    """Every record of the sample deliveries with its file, in the order of the paths."""
+    files = sorted(pq.read_table(f"{sample_dir}/landing_files.parquet").to_pylist(), key=itemgetter("file_path"))
+    return [
+        (file, section, cells)
+        for file in files
+        if file["file_path"].endswith(LAYOUTS[file["feed"]].extensions)
+        for section, cells in file_records(LAYOUTS[file["feed"]], file["file_bytes"])
+    ]
+
+
+def test_the_sample_deliveries_lose_no_record(spark, sample_dir, sample_records):
+    expected = Counter(padded(file["file_path"], cells) for file, _, cells in sample_records)
+    assert raw_records(read_files(landed_files(spark, sample_dir))) == expected
+
+
+def test_the_sample_deliveries_reconcile_like_tables_of_their_records(spark, sample_dir, sample_records, tmp_path):
+    tables = defaultdict(list)
+    for row_no, (file, section, cells) in enumerate(sample_records):
+        table = {"journal": "journal_export", "master": "terminal_master"}.get(file["feed"], file["feed"])
+        origin = {"file_day": file["file_day"], "row_no": row_no, "feed": section.name.removesuffix("_list")}
+        tables[table].append(dict(zip(section.columns.values(), cells)) | origin)
+    for table in daily.TILL_TABLES:
+        tables[table] = pq.read_table(f"{sample_dir}/{table}.parquet").to_pylist()
+    report = daily.reconcile_landed_files(spark, sample_dir)
+    assert_matches_sql(report, daily.daily_reconciliation, write_tables(tmp_path, **tables))
 
 
 def test_a_large_file_with_long_fields_is_read_whole(spark, tmp_path):
@@ -219,7 +221,10 @@ def test_master_workbooks_keep_their_sheet_rows(spark, tmp_path):
     }
 
 
-def test_loading_again_adds_only_new_files_even_after_a_stop(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("few_files", [0, 10])
+def test_loading_again_adds_only_new_files_even_after_a_stop(spark, tmp_path, monkeypatch, few_files):
+    monkeypatch.setattr(loads, "_FEW_FILES", few_files)
+
     def load():
         return bag(loads.load_card_net_files(spark, landing, str(tmp_path / "out")).select("terminal"))
 
@@ -242,6 +247,16 @@ def test_loading_again_adds_only_new_files_even_after_a_stop(spark, tmp_path, mo
     assert bag(register.select("finding", "records")) == {("ok", 2): 1, ("ok", 1): 1, ("missing_headers", 0): 1}
 
 
+def test_a_load_opens_neither_other_feeds_nor_files_it_has_seen(spark, tmp_path):
+    long_content, output = CARD_HEADER + b"1\n" * 100, str(tmp_path / "out")
+    landing = land(tmp_path / "in", {"card_net/n/a.csv": long_content})
+    loads.load_card_net_files(spark, landing, output)
+    land(landing, {"wallet/n/a.csv": long_content, "card_net/n/b.csv": CARD_HEADER + b"2\n"})
+    # Opening a file beyond this length is an error.
+    with using_settings(spark, {"spark.sql.sources.binaryFile.maxLength": "100"}):
+        assert loads.load_card_net_files(spark, landing, output).count() == 101
+
+
 def test_a_landing_folder_gives_feed_sender_and_day_from_the_path(spark, tmp_path):
     files = landed_files(spark, land(tmp_path, delivered_files())).select("file_path", "feed", "sender", "file_day")
     found = {row.file_path: tuple(row)[1:] for row in files.collect()}

@@ -76,21 +76,19 @@ def routed_accounts(moved: DataFrame, lookups: Tables, split_by: Sequence[str] =
 def store_day_totals(moved: DataFrame, lookups: Tables, split_by: Sequence[str] = ()) -> DataFrame:
     """Sum movements per store and day, in cents: one column per feed, null where a feed lacks the store.
 
-    Totals of different parts of the input can be combined with ``add_up``.
+    Totals of different parts of the input can be stacked and passed to ``full_report``.
     """
-    per_feed = {f"{feed}_total": f"sum(cents * times) FILTER (WHERE feed = '{feed}')" for feed in FEEDS}
-    return routed_accounts(moved, lookups, split_by).groupBy(*STORE_DAY, *split_by).agg(*named(**per_feed))
+    return _by_feed(routed_accounts(moved, lookups, split_by), *STORE_DAY, *split_by)
 
 
-def add_up(totals: DataFrame) -> DataFrame:
-    """Combine partial ``store_day_totals`` into one row per store and day."""
-    return totals.groupBy(*STORE_DAY).agg(*named(**{name: f"sum({name})" for name in FEED_TOTALS}))
+def _by_feed(accounts: DataFrame, *keys: str) -> DataFrame:
+    per_feed = {f"{feed}_total": f"sum(if(feed = '{feed}', cents * times, NULL))" for feed in FEEDS}
+    return accounts.groupBy(*keys).agg(*named(**per_feed))
 
 
-def idle_totals(master: DataFrame) -> DataFrame:
-    """Totals of 0, without a day, for the stores that are reported whether or not they traded."""
-    zeros = {f"{feed}_total": f"if(feed = '{feed}', 0L, NULL)" for feed in FEEDS}
-    return always_reported(master).select("store", *named(**zeros))
+def _idle_accounts(master: DataFrame) -> DataFrame:
+    """Accounts of 0, without a day, for the stores that are reported whether or not they traded."""
+    return always_reported(master).selectExpr("*", "0L AS cents", "1L AS times")
 
 
 def to_report(totals: DataFrame, missing_ledger: MissingLedger = "mask", **extra: str) -> DataFrame:
@@ -107,8 +105,9 @@ def to_report(totals: DataFrame, missing_ledger: MissingLedger = "mask", **extra
     if missing_ledger == "zero":
         booked = f"{figures['pos_total']} + {figures['journal_total']}"
     figures |= {"received_total": received, "difference": f"coalesce({booked} - ({received}), 0)"}
+    keys = [name for name in STORE_DAY if name in totals.columns]
     return totals.where("store IS NOT NULL").select(
-        *STORE_DAY, *named(**{name: from_cents(figure) for name, figure in figures.items()}, **extra)
+        *keys, *named(**{name: from_cents(figure) for name, figure in figures.items()}, **extra)
     )
 
 
@@ -116,14 +115,16 @@ def day_report(
     tables: Tables, day: date, missing_ledger: MissingLedger = "mask", labels: CardLabels = CARD_LABELS
 ) -> DataFrame:
     """The report of one business day: one row per store."""
-    totals = store_day_totals(movements(tables, day=day, labels=labels), tables)
-    idle = with_columns(idle_totals(tables["terminal_master"]), business_day=literal(day))
-    return to_report(add_up(totals.unionByName(idle)), missing_ledger).drop("business_day")
+    accounts = routed_accounts(movements(tables, day=day, labels=labels), tables)
+    totals = _by_feed(union_all([accounts, _idle_accounts(tables["terminal_master"])]), "store")
+    return to_report(totals, missing_ledger)
 
 
 def full_report(totals: DataFrame, master: DataFrame) -> DataFrame:
     """The report of every day in the partial ``totals``, idle stores included. Reads ``totals`` twice."""
-    return to_report(add_up(union_all([totals, on_every_day(idle_totals(master), totals)])))
+    idle = on_every_day(_by_feed(_idle_accounts(master), "store"), totals)
+    added_up = named(**{name: f"sum({name})" for name in FEED_TOTALS})
+    return to_report(union_all([totals, idle]).groupBy(*STORE_DAY).agg(*added_up))
 
 
 def all_days_report(tables: Tables) -> DataFrame:

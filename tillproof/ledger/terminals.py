@@ -54,7 +54,7 @@ def terminal_routes(master: DataFrame) -> DataFrame:
     own_route = named(own_route=f"if({EVERY_LISTING_COUNTS}, {_USABLE_STORE}, NULL)")
     return (
         _provider_listings(master)
-        .groupBy(*TERMINAL, *own_route)
+        .groupBy("terminal", "feed", *own_route)
         .agg(
             *named(store=f"min_by({_USABLE_STORE}, row_no)", times=f"if({EVERY_LISTING_COUNTS}, count(*), 1)")
         )
@@ -69,7 +69,7 @@ def route_counts(master: DataFrame) -> DataFrame:
 
 
 def always_reported(master: DataFrame) -> DataFrame:
-    """The distinct ``feed, store`` that are reported even on days without a payment."""
+    """The ``feed, store`` of the listings whose store is reported even on days without a payment."""
     feeds = [feed for feed, provider in PROVIDERS.items() if provider.reports_idle_stores]
     usable = listings(master).where(f"{one_of('feed', feeds)} AND {_USABLE_STORE} IS NOT NULL")
-    return usable.select("feed", "store").distinct()
+    return usable.select("feed", "store")

@@ -76,7 +76,8 @@ def train(outcomes: DataFrame) -> LogisticRegressionModel:
     """
     prior = outcomes.sparkSession.sql("SELECT 0 AS signs, explode(array(0, 1)) AS label, 0.5D AS weight")
     examples = outcomes.selectExpr("signs", "int(unsettled) AS label", "1D AS weight").union(prior)
-    cells = checkpoint(examples.groupBy("signs", "label").agg(*named(weight="sum(weight)")))
+    # In a fixed order, the same tenders give the same model to the last digit.
+    cells = checkpoint(examples.groupBy("signs", "label").agg(*named(weight="sum(weight)")).orderBy("signs", "label"))
     tenders, rate = cells.selectExpr("sum(weight)", "sum(weight * label) / sum(weight)").first()
     penalty = _EVIDENCE * sqrt(rate * (1 - rate) / tenders)
     solver = LogisticRegression(weightCol="weight", regParam=penalty, elasticNetParam=1.0, tol=1e-4)

@@ -22,8 +22,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out to all cores before a step that costs far more than their size suggests."""
     spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, *keys)
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
+    return rows.repartition(max(spark.sparkContext.defaultParallelism, configured), *keys)
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:

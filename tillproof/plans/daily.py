@@ -53,8 +53,12 @@ def daily_reconciliation(
     output_dir = output_dir or new_folder(spark, "report")
     with recorded_run(spark, output_dir) as status:
         tables = _read_inputs(spark, data_dir, REPORT_TABLES, tills, day, labels)
-        report = day_report(tables, day, missing_ledger, labels)
-        report, status.message = _publish(report, tables, output_dir, day, strict)
+        report, _ = concurrently(
+            spark,
+            lambda: checkpoint(day_report(tables, day, missing_ledger, labels)),
+            lambda: set_aside_unreadable(tables, output_dir, strict),
+        )
+        status.message = _publish(report, output_dir, day)
     return report
 
 
@@ -84,13 +88,14 @@ def reconcile_landed_files(
             lambda: write_table(opened, staging, "section"),
             lambda: _read_inputs(spark, data_dir, TILL_TABLES, tills, day, labels),
         )
-        files = findings(contents)
-        rejected = write_table(files.where("finding <> 'ok'"), f"{output_dir}/rejected_files")
-        if strict:
-            _require_whole_delivery(files, rejected, day)
         tables = _tables_from_files(contents) | till_tables
-        report = day_report(tables, day, missing_ledger, labels)
-        report, status.message = _publish(report, tables, output_dir, day, strict)
+        report, *_ = concurrently(
+            spark,
+            lambda: checkpoint(day_report(tables, day, missing_ledger, labels)),
+            lambda: _record_rejections(findings(contents), output_dir, day, strict),
+            lambda: set_aside_unreadable(tables, output_dir, strict),
+        )
+        status.message = _publish(report, output_dir, day)
     return report
 
 
@@ -136,7 +141,11 @@ def _tables_from_files(contents: DataFrame) -> dict[str, DataFrame]:
     return providers | {"journal_export": records(contents, "journal"), "terminal_master": master}
 
 
-def _require_whole_delivery(files: DataFrame, rejected: DataFrame, day: date) -> None:
+def _record_rejections(files: DataFrame, output_dir: str, day: date, strict: bool) -> None:
+    """Keep the findings on rejected files. With ``strict``, demand a whole and faultless delivery."""
+    rejected = write_table(files.where("finding <> 'ok'"), f"{output_dir}/rejected_files")
+    if not strict:
+        return
     if example := rejected.orderBy("file_path").first():
         raise InputError(f"{rejected.count()} file(s) rejected, such as {example.file_path}: {example.message}")
     usable = files.where(f"NOT {one_of('feed', UNDATED_FEEDS)} OR file_day = {literal(day)}")
@@ -145,19 +154,13 @@ def _require_whole_delivery(files: DataFrame, rejected: DataFrame, day: date) ->
         raise InputError(f"No files for {day} from feed(s): {', '.join(absent)}")
 
 
-def _publish(
-    report: DataFrame, tables: Tables, output_dir: str, day: date, strict: bool
-) -> tuple[DataFrame, str]:
-    """Compute and check everything first, and only then touch the published files."""
-    spark = report.sparkSession
-    computed, _ = concurrently(
-        spark, lambda: checkpoint(report), lambda: set_aside_unreadable(tables, output_dir, strict)
-    )
-    differing = unbalanced(computed)
+def _publish(report: DataFrame, output_dir: str, day: date) -> str:
+    """Write the files of a report that is already computed and checked, and return the status message."""
+    differing = unbalanced(report)
     *_, count = concurrently(
-        spark,
-        lambda: write_csv_file(computed, f"{output_dir}/report.csv", order_by="store"),
+        report.sparkSession,
+        lambda: write_csv_file(report, f"{output_dir}/report.csv", order_by="store"),
         lambda: write_csv_file(differing, f"{output_dir}/discrepancies.csv", order_by="store"),
         differing.count,
     )
-    return computed, f"Report for {day} written. " + (f"{count} store(s) differ." if count else ALL_BALANCED)
+    return f"Report for {day} written. " + (f"{count} store(s) differ." if count else ALL_BALANCED)

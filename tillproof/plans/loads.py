@@ -11,10 +11,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillproof.functions import blank_to_null, named, number
+from tillproof.functions import blank_to_null, named, number, one_of
 from tillproof.functions.money import MONEY
 from tillproof.ledger.providers import CARD_NET, CARD_SPLIT, FINANCE, WALLET
-from tillproof.session import concurrently, new_folder
+from tillproof.session import checkpoint, concurrently, new_folder
 from tillproof.sinks.tables import BatchTable
 from tillproof.sources.landing import landed_files
 from tillproof.sources.records import all_records, findings, read_files, records
@@ -64,6 +64,8 @@ _TYPED_COLUMNS = {
     },
 }
 
+_FEW_FILES = 10_000
+
 _REGISTER = """file_path STRING, feed STRING, sender STRING, file_day DATE, severity STRING, finding STRING,
     missing_headers STRING, message STRING, records BIGINT"""
 
@@ -90,15 +92,17 @@ class FileStore:
         register = self._table("files")
         if batch_id is None:
             batch_id = max(register.batches(), default=-1) + 1
+        if feeds:
+            files = files.where(one_of("feed", feeds))
         if batch_id:
-            seen = register.read(StructType.fromDDL(_REGISTER), before=batch_id)
-            files = files.join(seen, "file_path", "left_anti")
+            files = _unseen(files, register.read(StructType.fromDDL(_REGISTER), before=batch_id))
         contents = read_files(files, feeds).persist()
         try:
+            counts = all_records(contents).groupBy("file_path").agg(*named(records="count(*)"))
+            # Computing the entries first fills the cache, so the writes after it open no file again.
+            entries = checkpoint(findings(contents).join(counts, "file_path", "left").fillna({"records": 0}))
             writes = (partial(self._add_records, contents, feed, batch_id) for feed in feeds or _TYPED_COLUMNS)
             concurrently(self.spark, *writes)
-            counts = all_records(contents).groupBy("file_path").agg(*named(records="count(*)"))
-            entries = findings(contents).join(counts, "file_path", "left").fillna({"records": 0})
             register.add_batch(entries, batch_id)
         finally:
             contents.unpersist()
@@ -119,6 +123,14 @@ class FileStore:
         return BatchTable(self.spark, f"{self.path}/{name}")
 
 
+def _unseen(files: DataFrame, register: DataFrame) -> DataFrame:
+    """The files that are not in the register. If they are few, they are named, so that no other is opened."""
+    new_paths = files.select("file_path").join(register, "file_path", "left_anti").take(_FEW_FILES + 1)
+    if len(new_paths) > _FEW_FILES:
+        return files.join(register, "file_path", "left_anti")
+    return files.where(one_of("file_path", [row.file_path for row in new_paths]))
+
+
 def _load(feed: str, spark: SparkSession, landing_dir: str, output_dir: str | None) -> DataFrame:
     # Each feed has a store of its own, so that the loads of different feeds can run and fail separately.
     store = FileStore(spark, f"{output_dir or new_folder(spark, 'loads')}/{feed}_load")

@@ -11,7 +11,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from tillproof.functions import computed_once, literal, one_of
-from tillproof.operators.skew import spread
 from tillproof.sources.layouts import CELLS, FILE_COLUMNS, Layout
 
 RECORDS_PER_BLOCK = 10_000
@@ -105,7 +104,7 @@ def read_delimited(
         *carried,
         f"posexplode_outer(if(size(missing) = 0, {_per_feed(layouts, blocks_of)}, NULL)) AS (part, block)",
     )
-    lines = spread(blocks, "file_path", "part").selectExpr(
+    lines = blocks.repartition("file_path", "part").selectExpr(
         *carried, "part", f"posexplode_outer({_per_feed(layouts, lines_of)}) AS (line_no, line)"
     )
     header_row = _per_feed(layouts, lambda layout: str(layout.sections[0].header_row))

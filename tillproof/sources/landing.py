@@ -4,8 +4,6 @@ They are either the rows of a ``landing_files`` table, or real files in a landin
 ``<feed>/<sender>/[<day>/]<name>``. Both give the same columns.
 """
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillproof.functions import named
@@ -30,9 +28,9 @@ def landed_files(spark: SparkSession, location: str) -> DataFrame:
         return read_table(spark, location, "landing_files")
     found = spark.read.load(location, "binaryFile", recursiveFileLookup=True)
     # Spark lists files of zero bytes but gives them no row, and an empty delivery must be reported too.
-    listed = spark.createDataFrame([(unquote(uri),) for uri in found.inputFiles()], "path STRING")
+    listed = spark.createDataFrame([(uri,) for uri in found.inputFiles()], "uri STRING")
     root = qualified(spark, location)
-    filled, listed = _relative(found, root), _relative(listed, root)
+    filled, listed = _relative(found, root), _relative(listed, root, "uri")
     empty = listed.join(filled.select("file_path"), "file_path", "left_anti")
     return _described(filled.unionByName(empty, allowMissingColumns=True))
 
@@ -50,11 +48,14 @@ def _holds_table(spark: SparkSession, location: str) -> bool:
     return exists(spark, f"{location}/landing_files.parquet")
 
 
-def _relative(found: DataFrame, root: str) -> DataFrame:
-    """Add each file's path below the landing folder."""
+def _relative(found: DataFrame, root: str, uri: str = "_metadata.file_path") -> DataFrame:
+    """Add each file's path below the landing folder.
+
+    It comes from the file's metadata, so Spark applies filters on the path or the feed before it opens a file.
+    """
     levels = len([level for level in root.split("/") if level])
-    below = rf"regexp_replace(path, r'\A(?:[^/]++/++){{{levels}}}', '')"
-    return found.selectExpr("*", f"{below} AS file_path")
+    below = rf"regexp_replace({uri}, r'\A(?:[^/]++/++){{{levels}}}', '')"
+    return found.selectExpr("*", f"url_decode(replace({below}, '+', '%2B')) AS file_path")
 
 
 def _described(found: DataFrame) -> DataFrame:
