@@ -14,18 +14,16 @@ from tests.support.brute_force import file_records
 from tests.support.seven_stores import DAY, delivered_files, land
 from tests.support.tables import assert_matches_sql, bag, write_tables
 from tests.support.workbooks import ERROR_CELL, RawCell, master_workbook, workbook
-from tillproof.functions.text import BLANKS
 from tillproof.plans import daily, deliveries, loads
 from tillproof.session import using_settings
 from tillproof.sinks.tables import BatchTable
 from tillproof.sources.delimited import read_delimited
 from tillproof.sources.landing import landed_files
-from tillproof.sources.layouts import CELLS, LAYOUTS
-from tillproof.sources.records import all_records, findings, read_files
+from tillproof.sources.layouts import CELLS, LAYOUTS, TEXT_LAYOUTS
+from tillproof.sources.records import all_records, audit, findings, read_files
 
 CARD_HEADER = b"TID,Tran Date,Net Amount\n"
 FINANCE_HEADER = ["Supplier ID", "Invoice Date", "Invoice Amt"]
-TEXT_LAYOUTS = [layout for layout in LAYOUTS.values() if layout.separator]
 
 
 def landing_table(folder, files, file_day=DAY):
@@ -93,24 +91,54 @@ def test_the_audit_gives_the_first_finding_that_applies(spark, tmp_path):
     assert all_records(contents).isEmpty()
 
 
-@pytest.mark.parametrize("records_per_block", [1, 3, 10_000])
-def test_delimited_text_is_read_like_the_csv_module_however_it_is_cut(spark, tmp_path, records_per_block):
-    chance, files = random.Random(records_per_block), {}
+def random_text_files(seed, count, longest):
+    """Files with shuffled and repeated headers over a jumble of separators, quotes and broken UTF-8."""
+    chance, files = random.Random(seed), {}
     pieces = [b"a", b"1", b"NA", b" ", b",", b",", b"\t", b"\t", b'"', b'""', b"\n", b"\r\n"]
     pieces += [b"\xe9", b"\xc3\xa9", b"\xe2\x82"]
-    for number in range(300):
+    for number in range(count):
         layout = chance.choice(TEXT_LAYOUTS)
         headers = [*layout.sections[0].columns, "other", chance.choice(list(layout.sections[0].columns))]
         chance.shuffle(headers)
         title = chance.choice(["\n", '"a, b"\r\n', 'an "open title\n']) * (layout.sections[0].header_row - 1)
-        body = b"".join(chance.choices(pieces, k=chance.randrange(120)))
-        files[f"{layout.feed}/n/{number}"] = f"{title}{layout.separator.join(headers)}\n".encode() + body
-    contents = read_delimited(landed_files(spark, landing_table(tmp_path, files)), TEXT_LAYOUTS, records_per_block)
-    assert raw_records(contents) == Counter(
+        head = f"{title}{layout.separator.join(headers)}\n".encode()
+        body = b"".join(chance.choices(pieces, k=chance.randrange(longest)))
+        files[f"{layout.feed}/n/{number}{layout.extensions[0]}"] = head + body
+    return files
+
+
+def expected_records(files):
+    return Counter(
         padded(path, cells) for path in files for _, cells in file_records(LAYOUTS[path.split("/")[0]], files[path])
     )
 
 
+@pytest.mark.parametrize("records_per_block", [1, 3, 10_000])
+def test_delimited_text_is_read_like_the_csv_module_however_it_is_cut(spark, tmp_path, records_per_block):
+    files = random_text_files(seed=records_per_block, count=300, longest=120)
+    contents = read_delimited(landed_files(spark, landing_table(tmp_path, files)), TEXT_LAYOUTS, records_per_block)
+    assert raw_records(contents) == expected_records(files)
+
+
+def test_large_files_are_read_in_many_splits_with_the_same_outcome(spark, tmp_path, monkeypatch):
+    files = random_text_files(seed=0, count=12, longest=3000)
+    rows = b"".join(b'%d,"two\nlines",1\n' % number for number in range(200))
+    marked = b"\xef\xbb\xbf" + CARD_HEADER + rows
+    files |= {"card_net/n/a.csv": marked, "card_net/s/a.csv": marked, "card_net/s/b.csv": marked.replace(b"77", b"78")}
+    files |= {"wallet/n/headless.csv": rows, "card_net/n/small.csv": CARD_HEADER + b"1"}
+    folder = land(tmp_path, files)
+    monkeypatch.setattr("tillproof.sources.landing.LARGE_FILE_BYTES", 100)
+    with using_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        landed = landed_files(spark, folder)
+        copies = deliveries.duplicate_deliveries(spark, folder).collect()
+    assert landed.where("piece > 0").count() > 50
+    with using_settings(spark, {"spark.sql.sources.binaryFile.maxLength": "100"}):
+        assert raw_records(read_files(landed)) == expected_records(files)
+    for found in (findings(read_files(landed)), audit(landed)):
+        assert bag(found.select("finding")) == {("ok",): len(files) - 1, ("missing_headers",): 1}
+    assert copies == [("card_net/s/a.csv", "card_net", "card_net/n/a.csv", len(marked))]
+
+
 @pytest.fixture(scope="module")
 def sample_records(sample_dir):
     """Every record of the sample deliveries with its file, in the order of the paths."""
@@ -223,7 +251,7 @@ def test_master_workbooks_keep_their_sheet_rows(spark, tmp_path):
 
 @pytest.mark.parametrize("few_files", [0, 10])
 def test_loading_again_adds_only_new_files_even_after_a_stop(spark, tmp_path, monkeypatch, few_files):
-    monkeypatch.setattr(loads, "_FEW_FILES", few_files)
+    monkeypatch.setattr("tillproof.sources.landing.FEW_FILES", few_files)
 
     def load():
         return bag(loads.load_card_net_files(spark, landing, str(tmp_path / "out")).select("terminal"))

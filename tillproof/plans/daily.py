@@ -81,7 +81,7 @@ def reconcile_landed_files(
     """
     output_dir = output_dir or new_folder(spark, "report")
     with recorded_run(spark, output_dir) as status, staging_folder(spark) as staging:
-        opened = read_files(landed_files(spark, landing_dir or data_dir), REPORT_FEEDS)
+        opened = read_files(landed_files(spark, landing_dir or data_dir, REPORT_FEEDS), REPORT_FEEDS)
         # Files are opened once; from here on each feed reads only its own section.
         contents, till_tables = concurrently(
             spark,

@@ -50,9 +50,13 @@ def duplicate_deliveries(spark: SparkSession, landing_dir: str) -> DataFrame:
     Contents are compared by length and SHA-256, so the bytes themselves are never shuffled.
     """
     content = ["feed", "size_bytes", "digest"]
-    digests = landed_files(spark, landing_dir).selectExpr(
-        "file_path", "feed", "received_at", "CAST(length(file_bytes) AS BIGINT) AS size_bytes",
-        "sha2(file_bytes, 256) AS digest",
+    # Each piece is hashed with its number, so that the digests of a large file combine in any order.
+    words = (f"bit_xor(bigint(conv(substr(piece_digest, {start}, 15), 16, 10)))" for start in range(1, 65, 15))
+    digests = (
+        landed_files(spark, landing_dir)
+        .selectExpr("*", "sha2(concat(piece, ':', sha2(file_bytes, 256)), 256) AS piece_digest")
+        .groupBy("file_path", "feed", "received_at", "size_bytes")
+        .agg(*named(digest=f"array({', '.join(words)})"))
     )
     files = checkpoint(digests.where("size_bytes > 0"))
     originals = files.groupBy(*content).agg(

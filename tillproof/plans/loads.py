@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillproof.functions import blank_to_null, named, number, one_of
+from tillproof.functions import blank_to_null, named, number
 from tillproof.functions.money import MONEY
 from tillproof.ledger.providers import CARD_NET, CARD_SPLIT, FINANCE, WALLET
 from tillproof.session import checkpoint, concurrently, new_folder
@@ -64,8 +64,6 @@ _TYPED_COLUMNS = {
     },
 }
 
-_FEW_FILES = 10_000
-
 _REGISTER = """file_path STRING, feed STRING, sender STRING, file_day DATE, severity STRING, finding STRING,
     missing_headers STRING, message STRING, records BIGINT"""
 
@@ -88,14 +86,10 @@ class FileStore:
     path: str
 
     def load(self, files: DataFrame, feeds: Sequence[str] | None = None, batch_id: int | None = None) -> None:
-        """Load those files of ``feeds``, or of all feeds, whose path is not in the register yet."""
+        """Load the files of ``feeds``, or of all feeds, as the given batch or else as the next one."""
         register = self._table("files")
         if batch_id is None:
             batch_id = max(register.batches(), default=-1) + 1
-        if feeds:
-            files = files.where(one_of("feed", feeds))
-        if batch_id:
-            files = _unseen(files, register.read(StructType.fromDDL(_REGISTER), before=batch_id))
         contents = read_files(files, feeds).persist()
         try:
             counts = all_records(contents).groupBy("file_path").agg(*named(records="count(*)"))
@@ -112,9 +106,9 @@ class FileStore:
         columns = ", ".join(f"{name} {kind}" for name, (kind, _) in _TYPED_COLUMNS[feed].items())
         return self._table(feed).read(StructType.fromDDL(f"file_path STRING, {columns}"))
 
-    def register(self) -> DataFrame:
-        """Every file seen, accepted or rejected, with its finding and its number of records."""
-        return self._table("files").read(StructType.fromDDL(_REGISTER))
+    def register(self, before: int | None = None) -> DataFrame:
+        """Every file seen, or seen ``before`` a batch, with its finding and its number of records."""
+        return self._table("files").read(StructType.fromDDL(_REGISTER), before)
 
     def _add_records(self, contents: DataFrame, feed: str, batch_id: int) -> None:
         self._table(feed).add_batch(typed_records(contents, feed), batch_id)
@@ -123,18 +117,10 @@ class FileStore:
         return BatchTable(self.spark, f"{self.path}/{name}")
 
 
-def _unseen(files: DataFrame, register: DataFrame) -> DataFrame:
-    """The files that are not in the register. If they are few, they are named, so that no other is opened."""
-    new_paths = files.select("file_path").join(register, "file_path", "left_anti").take(_FEW_FILES + 1)
-    if len(new_paths) > _FEW_FILES:
-        return files.join(register, "file_path", "left_anti")
-    return files.where(one_of("file_path", [row.file_path for row in new_paths]))
-
-
 def _load(feed: str, spark: SparkSession, landing_dir: str, output_dir: str | None) -> DataFrame:
     # Each feed has a store of its own, so that the loads of different feeds can run and fail separately.
     store = FileStore(spark, f"{output_dir or new_folder(spark, 'loads')}/{feed}_load")
-    store.load(landed_files(spark, landing_dir), [feed])
+    store.load(landed_files(spark, landing_dir, [feed], skip=store.register()), [feed])
     return store.records(feed)
 
 

@@ -37,9 +37,13 @@ def _decoded(layout: Layout) -> str:
     return f"make_valid_utf8(CAST({unmarked} AS STRING))"
 
 
+def _leading_pattern(layout: Layout) -> str:
+    """All lines up to the header. Group 1 is the header itself."""
+    return rf"\A(?:{_record_pattern(layout)}){{{layout.sections[0].header_row}}}+"
+
+
 def _header_line(layout: Layout) -> str:
-    leading = rf"\A(?:{_record_pattern(layout)}){{{layout.sections[0].header_row}}}+"
-    return f"regexp_extract(text, r'{leading}', 1)"
+    return f"regexp_extract(text, r'{_leading_pattern(layout)}', 1)"
 
 
 def _fields(layout: Layout) -> str:
@@ -70,13 +74,29 @@ def _per_feed(layouts: Sequence[Layout], expression: Callable[[Layout], str]) ->
     return f"CASE {' '.join(branches)} END"
 
 
+def header_lines(text: str, layouts: Sequence[Layout]) -> str:
+    """SQL for the lines of a file's text up to and including its header."""
+    return _per_feed(layouts, lambda layout: f"regexp_extract({text}, r'{_leading_pattern(layout)}', 0)")
+
+
+def ends_inside_quotes(text: str, layouts: Sequence[Layout]) -> str:
+    """SQL for whether a text that begins with a record breaks off inside a quoted field."""
+
+    def test(layout: Layout) -> str:
+        whole_field = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^{layout.separator}\n]*+[{layout.separator}\n]'
+        return rf"""{text} RLIKE r'\A(?:{whole_field})*+"{_INSIDE_QUOTES}\z'"""
+
+    return _per_feed(layouts, test)
+
+
 def _with_headers(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     required = _per_feed(layouts, _required_headers)
-    texts = files.selectExpr(*FILE_COLUMNS, f"{_per_feed(layouts, _decoded)} AS text")
+    texts = files.selectExpr(*FILE_COLUMNS, "piece", f"{_per_feed(layouts, _decoded)} AS text")
     lines = texts.selectExpr("*", f"{_per_feed(layouts, _header_line)} AS line")
     headers = f"transform({_per_feed(layouts, _fields)}, field -> {_unquoted('field')})"
     return lines.selectExpr("*", f"{headers} AS headers").selectExpr(
         *FILE_COLUMNS,
+        "piece",
         "text",
         f"filter({required}, name -> NOT array_contains(headers, name)) AS missing",
         f"transform({required}, name -> CAST(array_position(headers, name) AS INT) - 1) AS positions",
@@ -85,7 +105,7 @@ def _with_headers(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
 
 def check_delimited(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     """One row per file, with the required headers that are ``missing`` from it."""
-    return _with_headers(files, layouts).select(*FILE_COLUMNS, "missing")
+    return _with_headers(files.where("piece = 0"), layouts).select(*FILE_COLUMNS, "missing")
 
 
 def read_delimited(
@@ -99,12 +119,12 @@ def read_delimited(
     def lines_of(layout: Layout) -> str:
         return f"regexp_extract_all(block, r'{_record_pattern(layout)}', 1)"
 
-    carried = (*FILE_COLUMNS, "missing", "positions")
+    carried = (*FILE_COLUMNS, "piece", "missing", "positions")
     blocks = _with_headers(files, layouts).selectExpr(
         *carried,
         f"posexplode_outer(if(size(missing) = 0, {_per_feed(layouts, blocks_of)}, NULL)) AS (part, block)",
     )
-    lines = blocks.repartition("file_path", "part").selectExpr(
+    lines = blocks.repartition("file_path", "piece", "part").selectExpr(
         *carried, "part", f"posexplode_outer({_per_feed(layouts, lines_of)}) AS (line_no, line)"
     )
     header_row = _per_feed(layouts, lambda layout: str(layout.sections[0].header_row))
@@ -112,7 +132,7 @@ def read_delimited(
     # The first line is never a record, so it stands for the file itself.
     numbered = lines.selectExpr(
         "*", f"coalesce(part * {records_per_block}L + line_no, 0) + 1 AS row_no"
-    ).where(f"row_no = 1 OR row_no > {header_row}")
+    ).where(f"piece = 0 AND row_no = 1 OR row_no > {header_row}")
     cells = {name: _unquoted(f"get(fields, get(positions, {at}))") for at, name in enumerate(CELLS)}
     return computed_once(numbered, "fields", _per_feed(layouts, _fields)).selectExpr(
         *FILE_COLUMNS,

@@ -1,13 +1,20 @@
 """Finding the delivered files.
 
 They are either the rows of a ``landing_files`` table, or real files in a landing folder laid out as
-``<feed>/<sender>/[<day>/]<name>``. Both give the same columns.
+``<feed>/<sender>/[<day>/]<name>``. Both give the columns of that table, ``size_bytes`` and ``piece``. A file
+is one row with piece 0, except that a large text file in a folder comes as several pieces.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillproof.functions import named
 from tillproof.filesystem import exists, qualified
+from tillproof.functions import named, one_of, union_all, with_columns
+from tillproof.operators.skew import lookup
+from tillproof.session import staged
+from tillproof.sources.layouts import TEXT_LAYOUTS
+from tillproof.sources.pieces import in_pieces
 from tillproof.sources.tables import read_table, stream_options, stream_table
 
 # How a path may name the business day, and the groups that give it as year-month-day. The first that
@@ -21,41 +28,78 @@ _DAY_PATTERNS = (
 
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
+# Text files beyond this size are not read by a single task.
+LARGE_FILE_BYTES = 128 << 20
+
+# Up to this many new files are picked by name.
+FEW_FILES = 10_000
+
 
-def landed_files(spark: SparkSession, location: str) -> DataFrame:
-    """The files in the ``landing_files`` table at ``location`` or, without one, in that folder itself."""
+def landed_files(
+    spark: SparkSession, location: str, feeds: Sequence[str] | None = None, skip: DataFrame | None = None
+) -> DataFrame:
+    """The files in the ``landing_files`` table at ``location`` or, without one, in that folder itself.
+
+    ``feeds`` narrows them to some feeds, and ``skip`` leaves out the paths in its ``file_path`` column.
+    """
     if _holds_table(spark, location):
-        return read_table(spark, location, "landing_files")
-    found = spark.read.load(location, "binaryFile", recursiveFileLookup=True)
-    # Spark lists files of zero bytes but gives them no row, and an empty delivery must be reported too.
-    listed = spark.createDataFrame([(uri,) for uri in found.inputFiles()], "uri STRING")
+        return _narrowed(_whole(read_table(spark, location, "landing_files")), feeds, skip)
     root = qualified(spark, location)
-    filled, listed = _relative(found, root), _relative(listed, root, "uri")
-    empty = listed.join(filled.select("file_path"), "file_path", "left_anti")
-    return _described(filled.unionByName(empty, allowMissingColumns=True))
+    scan = spark.read.load(location, "binaryFile", recursiveFileLookup=True)
+    found = _narrowed(with_columns(_located(scan, root), length="_metadata.file_size"), feeds, skip)
+    # Spark lists files of zero bytes but gives them no row, and an empty delivery must be reported too.
+    listed = _located(spark.createDataFrame([(uri,) for uri in scan.inputFiles()], "uri STRING"), root, "uri")
+    empty = _narrowed(listed, feeds, skip).join(found.select("file_path"), "file_path", "left_anti")
+
+    is_large = f"length > {LARGE_FILE_BYTES} AND {one_of('feed', [layout.feed for layout in TEXT_LAYOUTS])}"
+    files = with_columns(union_all([found.where(f"NOT ({is_large})"), empty]), piece="0L")
+    large = found.where(is_large).drop("content")
+    if large_paths := [row.file_path for row in large.select("file_path").collect()]:
+        lines = _located(spark.read.text(location, lineSep="\n", recursiveFileLookup=True), root).select(
+            "file_path", "feed", *named(split_start="_metadata.file_block_start", line="binary(value)")
+        )
+        pieces = in_pieces(lines.where(one_of("file_path", large_paths)), TEXT_LAYOUTS)
+        files = union_all([files, lookup(pieces, staged(large), ["file_path"])])
+    return _described(files)
 
 
 def stream_landed_files(spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:
-    """``landed_files`` as a stream. In a folder, files of zero bytes are not seen."""
+    """``landed_files`` as a stream. In a folder, every file is read whole and those of zero bytes are not seen."""
     if _holds_table(spark, location):
-        return stream_table(spark, location, "landing_files", files_per_batch)
+        return _whole(stream_table(spark, location, "landing_files", files_per_batch))
     options = stream_options(files_per_batch)
     found = spark.readStream.load(location, "binaryFile", _BINARY_FILE, recursiveFileLookup=True, **options)
-    return _described(_relative(found, qualified(spark, location)))
+    return _described(with_columns(_located(found, qualified(spark, location)), piece="0L"))
+
+
+def _narrowed(files: DataFrame, feeds: Sequence[str] | None, skip: DataFrame | None) -> DataFrame:
+    """Keep the wanted files. If few are new, they are named in a filter, so that no other is even opened."""
+    if feeds:
+        files = files.where(one_of("feed", feeds))
+    if skip is None or skip.isEmpty():
+        return files
+    new = files.join(skip, "file_path", "left_anti")
+    paths = [row.file_path for row in new.select("file_path").take(FEW_FILES + 1)]
+    return new if len(paths) > FEW_FILES else files.where(one_of("file_path", paths))
+
+
+def _whole(table: DataFrame) -> DataFrame:
+    return table.selectExpr("*", "bigint(length(file_bytes)) AS size_bytes", "0L AS piece")
 
 
 def _holds_table(spark: SparkSession, location: str) -> bool:
     return exists(spark, f"{location}/landing_files.parquet")
 
 
-def _relative(found: DataFrame, root: str, uri: str = "_metadata.file_path") -> DataFrame:
-    """Add each file's path below the landing folder.
+def _located(found: DataFrame, root: str, uri: str = "_metadata.file_path") -> DataFrame:
+    """Add each file's path below the landing folder, and its feed.
 
-    It comes from the file's metadata, so Spark applies filters on the path or the feed before it opens a file.
+    Both come from the file's metadata, so Spark applies filters on them before it opens a file.
     """
     levels = len([level for level in root.split("/") if level])
     below = rf"regexp_replace({uri}, r'\A(?:[^/]++/++){{{levels}}}', '')"
-    return found.selectExpr("*", f"url_decode(replace({below}, '+', '%2B')) AS file_path")
+    paths = found.selectExpr("*", f"url_decode(replace({below}, '+', '%2B')) AS file_path")
+    return paths.selectExpr("*", r"regexp_extract(file_path, r'\A([^/]+)/') AS feed")
 
 
 def _described(found: DataFrame) -> DataFrame:
@@ -65,11 +109,13 @@ def _described(found: DataFrame) -> DataFrame:
     ]
     return found.select(
         "file_path",
+        "feed",
+        "piece",
         *named(
-            feed=r"regexp_extract(file_path, r'\A([^/]+)/')",
             sender=r"regexp_extract(file_path, r'\A[^/]+/([^/]+)/')",
             file_day=f"if(startswith(file_path, 'master/'), NULL, coalesce({', '.join(days)}))",
             received_at="CAST(modificationTime AS TIMESTAMP_NTZ)",
             file_bytes="coalesce(content, X'')",
+            size_bytes="coalesce(length, 0)",
         ),
     )

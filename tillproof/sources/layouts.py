@@ -127,6 +127,7 @@ _LAYOUTS = (
 )
 
 LAYOUTS = {layout.feed: layout for layout in _LAYOUTS}
+TEXT_LAYOUTS = tuple(layout for layout in _LAYOUTS if layout.separator)
 
 # The readers return the required fields of every section under these names, in the section's order.
 _WIDEST = max(len(section.columns) for layout in _LAYOUTS for section in layout.sections)

@@ -23,7 +23,8 @@ def stream_file_intake(
     output_dir = output_dir or new_folder(spark, "intake")
 
     def load(files: DataFrame, batch_id: int) -> None:
-        FileStore(files.sparkSession, output_dir).load(files, batch_id=batch_id)
+        store = FileStore(files.sparkSession, output_dir)
+        store.load(files.join(store.register(before=batch_id), "file_path", "left_anti"), batch_id=batch_id)
 
     run_stream(stream_landed_files(spark, landing_dir, files_per_batch), load, output_dir, every_seconds)
     tally = named(files="count(*)", accepted_files="count_if(finding = 'ok')", records="sum(records)")
