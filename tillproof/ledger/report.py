@@ -11,7 +11,7 @@ from typing import Literal
 
 from pyspark.sql import DataFrame
 
-from tillproof.functions import cents, from_cents, literal, money, named, union_all, with_columns
+from tillproof.functions import cents, from_cents, money, named, union_all, with_columns
 from tillproof.ledger.bookings import CARD_LABELS, CardLabels, card_postings, card_tenders, site_names
 from tillproof.ledger.payments import payments
 from tillproof.ledger.providers import PROVIDERS

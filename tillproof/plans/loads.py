@@ -11,11 +11,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillproof.filesystem import staging_folder
 from tillproof.functions import blank_to_null, named, number
 from tillproof.functions.money import MONEY
 from tillproof.ledger.providers import CARD_NET, CARD_SPLIT, FINANCE, WALLET
-from tillproof.session import checkpoint, concurrently, new_folder
-from tillproof.sinks.tables import BatchTable
+from tillproof.session import concurrently, new_folder
+from tillproof.sinks.tables import BatchTable, write_table
 from tillproof.sources.landing import landed_files
 from tillproof.sources.records import all_records, findings, read_files, records
 
@@ -90,16 +91,13 @@ class FileStore:
         register = self._table("files")
         if batch_id is None:
             batch_id = max(register.batches(), default=-1) + 1
-        contents = read_files(files, feeds).persist()
-        try:
-            counts = all_records(contents).groupBy("file_path").agg(*named(records="count(*)"))
-            # Computing the entries first fills the cache, so the writes after it open no file again.
-            entries = checkpoint(findings(contents).join(counts, "file_path", "left").fillna({"records": 0}))
+        with staging_folder(self.spark) as staging:
+            # Files are opened once; from here on each feed reads only its own sections.
+            contents = write_table(read_files(files, feeds), staging, "section")
             writes = (partial(self._add_records, contents, feed, batch_id) for feed in feeds or _TYPED_COLUMNS)
             concurrently(self.spark, *writes)
-            register.add_batch(entries, batch_id)
-        finally:
-            contents.unpersist()
+            counts = all_records(contents).groupBy("file_path").agg(*named(records="count(*)"))
+            register.add_batch(findings(contents).join(counts, "file_path", "left").fillna({"records": 0}), batch_id)
 
     def records(self, feed: str) -> DataFrame:
         """All loaded records of one feed."""
