@@ -30,7 +30,9 @@ def write_tables(folder, **tables):
         table_folder = Path(folder) / f"{name}.parquet"
         table_folder.mkdir(parents=True, exist_ok=True)
         rows = pa.Table.from_pylist(tables.get(name, []), schema)
-        pq.write_table(rows, table_folder / f"{uuid.uuid4().hex}.parquet")
+        # A running stream must never see half a file.
+        pq.write_table(rows, table_folder / ".draft")
+        (table_folder / ".draft").rename(table_folder / f"{uuid.uuid4().hex}.parquet")
     return str(folder)
 
 

@@ -1,6 +1,6 @@
 """Jobs that keep tables can be repeated, resumed and fed in any order."""
 
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -89,6 +89,18 @@ def test_deliveries_merge_to_the_same_table_in_any_order_and_after_a_stop(spark,
     assert spark.read.parquet(f"{tmp_path}/unreferenced").count() == sum(row.txn_ref is None for row in rows)
 
 
+def test_merging_again_takes_only_the_rows_received_since(spark, messy, tmp_path):
+    def receive(is_due):
+        feeds = {feed: [row for row in messy[feed] if is_due(row["received_at"].date())] for feed in PROVIDERS}
+        return write_tables(tmp_path / "in", **feeds)
+
+    merge, output = payment_tables.merge_resent_payments, str(tmp_path / "out")
+    merge(spark, receive(lambda day: day.year < 2024), output)
+    data_dir = receive(lambda day: day.year >= 2024)
+    assert_matches_sql(merge(spark, data_dir, output), merge, data_dir)
+    assert_matches_sql(merge(spark, data_dir, output, cutoff=datetime(2023, 12, 25)), merge, data_dir)
+
+
 def test_accepted_and_quarantined_rows_are_the_input(spark, messy_dir, tmp_path):
     quarantine.quarantine_bad_values(spark, messy_dir, str(tmp_path))
     for name, raw in read_tables(spark, messy_dir, *quarantine.CHECKS).items():

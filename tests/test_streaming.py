@@ -1,6 +1,8 @@
 """Streams reach the same result whatever the order of arrival, the batch sizes and the stops on the way."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from decimal import Decimal
 
@@ -69,6 +71,26 @@ def test_shuffled_arrivals_and_a_replayed_batch_change_nothing(spark, messy, tmp
         assert [(spark.read.parquet(f"{output}/unreadable_dates").count(),)] == unreadable
 
 
+def test_a_running_stream_picks_up_files_as_they_arrive(spark, tmp_path):
+    def deliver():
+        tender = {"admsite_code": 1, "mopdesc": "Credit Card", "baseamt": Decimal(5), "billdate": START}
+        write_tables(data_dir, pos_tender=[tender | {"received_at": START + timedelta(hours=2)}])
+
+    data_dir = write_tables(tmp_path / "in", sites=[{"site_code": 1, "shrtname": "ALPHA"}])
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(live_totals.stream_hourly_tenders, spark, data_dir, str(tmp_path / "out"), every_seconds=1)
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (stream,) = spark.streams.active
+        try:
+            for _ in range(2):
+                deliver()
+                stream.processAllAvailable()
+        finally:
+            stream.stop()
+    assert job.result().collect() == [("ALPHA", START, 2, 10, 2)]
+
+
 def test_an_alert_waits_for_the_clock_and_can_be_withdrawn(spark, tmp_path):
     def alerts_after(**rows):
         data_dir = write_tables(tmp_path / "in", **rows)

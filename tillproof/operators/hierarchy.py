@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from tillproof.functions import named
 from tillproof.operators.skew import lookup
-from tillproof.session import checkpoint
+from tillproof.session import staged
 
 
 def subtree_sums(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -18,11 +18,12 @@ def subtree_sums(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
 
     A null or unknown parent ends a chain. The members of a circle all cover each other, once.
     """
-    nodes = checkpoint(nodes.select("node", "parent", *measures))
+    nodes = staged(nodes.select("node", "parent", *measures))
     state = nodes.selectExpr("node", "parent", "parent AS ahead", "node AS lowest", *measures)
     reached_before = None
     while True:
-        state = checkpoint(_double(state, measures))
+        # A written table has a real size. A checkpoint keeps an estimate that squares with every pass.
+        state = staged(_double(state, measures))
         reached, unsettled = state.selectExpr("count_if(reached)", "count_if(reached AND lowered)").first()
         # Ever fewer nodes can be reached in exactly 2^k steps, until only those on circles are left.
         if reached == 0 or (reached == reached_before and unsettled == 0):

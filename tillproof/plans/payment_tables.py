@@ -3,13 +3,14 @@
 import re
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillproof.defaults import PUBLISHED_AT
 from tillproof.filesystem import exists
-from tillproof.functions import literal, named, one_of, with_columns
+from tillproof.functions import literal, named, one_of, union_all, with_columns
 from tillproof.ledger.payments import payments
 from tillproof.ledger.providers import PROVIDERS
 from tillproof.ledger.terminals import with_home_store
@@ -19,6 +20,7 @@ from tillproof.sinks.tables import DayTable, overwrite_partitions, partition_val
 from tillproof.sources.tables import read_tables
 
 _PAYMENT = ["txn_ref", "feed"]
+_DELIVERY_NAME = "before-%Y%m%dT%H%M%S-%f"
 
 _VERSION = """feed STRING, txn_ref STRING, terminal STRING, business_day DATE, amount DECIMAL(18,2),
     received_at TIMESTAMP_NTZ"""
@@ -67,7 +69,7 @@ class LatestPayments:
             raise ValueError(f"A delivery's name takes letters, digits, '_' and '-', not {delivery!r}")
 
         def merge() -> None:
-            if delivery not in self._recorded():
+            if delivery not in self.deliveries():
                 self._record(delivered.where("txn_ref IS NOT NULL"), delivery)
             self._rebuild(partition_values(self.spark, f"{self.path}/deliveries/delivery={delivery}", "cohort"))
 
@@ -80,6 +82,12 @@ class LatestPayments:
         cohorts = partition_values(self.spark, path, "cohort")
         return read_partitions(self.spark, path, StructType.fromDDL(_LATEST), "cohort", cohorts)
 
+    def deliveries(self) -> list[str]:
+        """The sorted names of the deliveries that are recorded in full."""
+        path = f"{self.path}/deliveries"
+        names = partition_values(self.spark, path, "delivery")
+        return [name for name in names if exists(self.spark, f"{path}/delivery={name}/_SUCCESS")]
+
     def _record(self, referenced: DataFrame, delivery: str) -> None:
         """Store a delivery's summary per payment, divided by cohort."""
         single = with_columns(referenced, versions="1L", lowest="amount", highest="amount")
@@ -103,14 +111,9 @@ class LatestPayments:
         )
         overwrite_partitions(merged, f"{self.path}/latest", "cohort")
 
-    def _recorded(self) -> list[str]:
-        path = f"{self.path}/deliveries"
-        names = partition_values(self.spark, path, "delivery")
-        return [name for name in names if exists(self.spark, f"{path}/delivery={name}/_SUCCESS")]
-
     def _summaries(self) -> DataFrame:
         schema = StructType.fromDDL(_SUMMARY)
-        return read_partitions(self.spark, f"{self.path}/deliveries", schema, "delivery", self._recorded())
+        return read_partitions(self.spark, f"{self.path}/deliveries", schema, "delivery", self.deliveries())
 
 
 def _best_versions(summaries: DataFrame) -> DataFrame:
@@ -124,11 +127,20 @@ def merge_resent_payments(
 ) -> DataFrame:
     """Keep the latest version of each provider payment, however often it was sent.
 
-    The rows received before ``cutoff`` and the rest are upserted into ``LatestPayments`` as two deliveries.
+    The rows received before ``cutoff`` and the rest are upserted into ``LatestPayments`` as two deliveries,
+    each named after the time at which it ends. A later run goes on from there with the rows received since.
     Payments without a reference cannot be told apart and are set aside under ``unreferenced``.
     """
     table = LatestPayments(spark, output_dir or new_folder(spark, "latest-payments"))
-    delivered = payments(read_tables(spark, data_dir, *PROVIDERS), "txn_ref", "received_at")
-    table.upsert(delivered.where(f"received_at < {literal(cutoff)}"), f"before-{cutoff:%Y%m%dT%H%M%S}")
-    table.upsert(delivered.where(f"received_at >= {literal(cutoff)}"), f"from-{cutoff:%Y%m%dT%H%M%S}")
+    tables = read_tables(spark, data_dir, *PROVIDERS)
+    delivered = payments(tables, "txn_ref", "received_at")
+    latest = union_all(raw.select("received_at") for raw in tables.values()).selectExpr("max(received_at)").first()[0]
+    now = latest + datetime.resolution if latest else datetime.min
+
+    ends = [datetime.min, *(datetime.strptime(name, _DELIVERY_NAME) for name in table.deliveries())]
+    new_ends = sorted(end for end in {min(cutoff, now), now} if end > ends[-1])
+    # The last recorded delivery is applied once more, in case its run was stopped half way.
+    for start, end in pairwise([*ends[-2:], *new_ends]):
+        received = f"received_at >= {literal(start)} AND received_at < {literal(end)}"
+        table.upsert(delivered.where(received), end.strftime(_DELIVERY_NAME))
     return table.read()
