@@ -12,13 +12,13 @@ from tillproof.session import build_session
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
-    quick_compiler = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    short_run = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
     session = build_session(
         "tillproof tests",
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"{quick_compiler} -Dderby.stream.error.file={scratch}/derby.log",
+            "spark.driver.extraJavaOptions": f"{short_run} -Dderby.stream.error.file={scratch}/derby.log",
             "spark.default.parallelism": "3",
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),

@@ -33,7 +33,7 @@ def settlements(tables: Tables, *details: str) -> DataFrame:
 
 
 def match_tenders_by_reference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace every card tender to the first payment received with its reference, and judge the match."""
+    """Trace every card tender to the first payment received with its reference, and say how well they agree."""
     tables = read_tables(spark, data_dir, *PROVIDERS, *_TILL_AND_LISTS)
     tenders = with_site_store(card_tenders(tables["pos_tender"]), tables["sites"])
     status = """CASE WHEN txn_ref IS NULL THEN 'no_reference'

@@ -48,7 +48,7 @@ class _SettlementWatch:
         return DayTable(self.spark, f"{self.path}/alerts", "due_day")
 
     def update(self, rows: DataFrame, batch_id: int) -> None:
-        """Add one batch, and judge anew the due days that its rows or the advancing clock can affect."""
+        """Add one batch, and rebuild the due days that its rows or the advancing clock can affect."""
         all_tenders = DayTable(self.spark, f"{self.path}/tenders", "due_day")
         all_arrivals = DayTable(self.spark, f"{self.path}/arrivals", "received_day")
         tenders = rows.where("due_day IS NOT NULL").select(*_ALERT, "billdate", "due_day")
