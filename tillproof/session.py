@@ -17,9 +17,6 @@ SETTINGS = {
     # Adaptive execution sizes broadcasts from measured bytes and splits hot join keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Jobs and micro-batches share most of their generated code. These two let Spark compile it only once.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
     "spark.ui.enabled": "false",
