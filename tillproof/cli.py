@@ -15,6 +15,7 @@ from types import NoneType, UnionType
 from typing import Any, Literal, get_args, get_origin
 
 from tillproof.errors import InputError
+from tillproof.filesystem import scratch_space
 from tillproof.jobs import JOBS
 from tillproof.session import build_session
 
@@ -27,15 +28,17 @@ def main(argv: Sequence[str] | None = None) -> int:
     job, result_dir, shown = JOBS[arguments.pop("job")], arguments.pop("save_result"), arguments.pop("show")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
-    try:
-        result = job(build_session(f"tillproof {job.__name__}"), **arguments)
-    except InputError as error:
-        logger.error("%s stopped: %s", job.__name__, error)
-        return 1
-    if result_dir:
-        result.write.parquet(result_dir)
-    else:
-        result.show(shown, truncate=40)
+    spark = build_session(f"tillproof {job.__name__}")
+    with scratch_space(spark):
+        try:
+            result = job(spark, **arguments)
+        except InputError as error:
+            logger.error("%s stopped: %s", job.__name__, error)
+            return 1
+        if result_dir:
+            result.write.parquet(result_dir)
+        else:
+            result.show(shown, truncate=40)
     return 0
 
 

@@ -1,13 +1,15 @@
 """Single files and folder listings on any file system that Spark can reach."""
 
+import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from contextvars import copy_context
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from tillproof.session import new_folder
+from tillproof.session import SCRATCH_FOLDER, new_folder, staged
 
 _COPY_BUFFER_BYTES = 1 << 20
 
@@ -37,6 +39,34 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def files_matching(spark: SparkSession, folder: str, name_glob: str) -> Iterator[str]:
+    """The paths below ``folder`` of the files whose name, or that of a folder on the way, fits the glob."""
+    system, root = _locate(spark, qualified(spark, folder))
+    level = re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", root.toString())
+    while system.globStatus(_locate(spark, f"{level}/*")[1]):
+        for match in system.globStatus(_locate(spark, f"{level}/{name_glob}")[1]):
+            found = system.listFiles(match.getPath(), True)
+            while found.hasNext():
+                yield found.next().getPath().toString().removeprefix(f"{root.toString()}/")
+        level += "/*"
+
+
+def scanned_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of every file in the listing that Spark made for a scan, which stays inside the JVM."""
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("uri")
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Copy one file, with its modification time."""
+    (old_system, old), (new_system, new) = _locate(spark, source), _locate(spark, target)
+    copy = spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+    copy(old_system, old, new_system, new, False, spark._jsc.hadoopConfiguration())
+    new_system.setTimes(new, old_system.getFileStatus(old).getModificationTime(), -1)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)
@@ -89,3 +119,21 @@ def staging_folder(spark: SparkSession) -> Iterator[str]:
         yield folder
     finally:
         system.delete(location, True)
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Remove all tables staged inside the block when it ends. Results that read them must be used up by then."""
+    with staging_folder(spark) as folder:
+        outer = SCRATCH_FOLDER.set(folder)
+        try:
+            yield
+        finally:
+            SCRATCH_FOLDER.reset(outer)
+
+
+def staged_alone(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage the result of ``compute`` and remove the tables that were staged on the way to it."""
+    outside = copy_context()
+    with scratch_space(spark):
+        return outside.run(staged, compute())

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from tillproof.filesystem import staged_alone
 from tillproof.functions import named
 from tillproof.operators.skew import lookup
 from tillproof.session import staged
@@ -18,6 +19,10 @@ def subtree_sums(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
 
     A null or unknown parent ends a chain. The members of a circle all cover each other, once.
     """
+    return staged_alone(nodes.sparkSession, lambda: _summed_by_doubling(nodes, measures))
+
+
+def _summed_by_doubling(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
     nodes = staged(nodes.select("node", "parent", *measures))
     state = nodes.selectExpr("node", "parent", "parent AS ahead", "node AS lowest", *measures)
     reached_before = None

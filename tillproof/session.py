@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -22,6 +23,9 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# The folder of the innermost ``filesystem.scratch_space``, which owns the tables staged inside it.
+SCRATCH_FOLDER: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
 
 def build_session(app_name: str = "tillproof", settings: dict[str, str] | None = None) -> SparkSession:
     """Return a session with the settings the jobs rely on. Master and sizing come from ``spark-submit``."""
@@ -65,6 +69,12 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Like ``new_folder``, for content that may go when the enclosing ``scratch_space``, if any, ends."""
+    owner = SCRATCH_FOLDER.get()
+    return f"{owner}/{purpose}-{uuid.uuid4().hex}" if owner else new_folder(spark, purpose)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
@@ -73,7 +83,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def staged(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: dearer to start, far smaller, and readers skip unused columns."""
-    path = new_folder(rows.sparkSession, "staged")
+    path = scratch_folder(rows.sparkSession, "staged")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -83,5 +93,5 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     if len(actions) <= 1:
         return [action() for action in actions]
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
