@@ -1,6 +1,7 @@
-"""Running sums, minima and maxima over groups that are too large for one window."""
+"""Running sums, minima, maxima and neighbours over groups that are too large for one window."""
 
 from collections.abc import Mapping, Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 
@@ -12,6 +13,7 @@ _COMBINE = {
     "min": "least({earlier}, {inside})",
     "max": "greatest({earlier}, {inside})",
 }
+_SIDES = (("before", "lag", "max"), ("after", "lead", "min"))
 
 
 def running(
@@ -71,6 +73,30 @@ def _scan(
     return with_columns(joined, **results).drop(slice_no, *earlier.values())
 
 
+def with_neighbours(
+    rows: DataFrame, values: Mapping[str, str], position: str, slice_bits: int, keys: Sequence[str], ties: str
+) -> DataFrame:
+    """Add ``<name>_before`` and ``<name>_after``: the nearest non-null value of other rows on either side.
+
+    Each of ``values`` must sort like ``position`` and ``ties``. A slice that has no such value takes it from
+    the summaries of the other slices, so a neighbour is found however far away it is. ``rows`` is read twice.
+    """
+
+    def nearest(shift: str, value: str, partition: Sequence[str], order: str) -> str:
+        return f"{shift}({value}) IGNORE NULLS OVER (PARTITION BY {', '.join(partition)} ORDER BY {order})"
+
+    slice_keys = [*keys, "_slice"]
+    edges, beyond, found = {}, {}, {}
+    for (name, value), (side, shift, edge) in product(values.items(), _SIDES):
+        outside = f"_{name}_{side}"
+        edges[outside] = f"{edge}({value})"
+        beyond[outside] = nearest(shift, outside, keys, "_slice")
+        found[f"{name}_{side}"] = f"coalesce({nearest(shift, value, slice_keys, f'{position}, {ties}')}, {outside})"
+    sliced = with_columns(rows, _slice=f"shiftright({position}, {slice_bits})")
+    summaries = with_columns(sliced.groupBy(*slice_keys).agg(*named(**edges)), **beyond)
+    return with_columns(sliced.join(summaries, slice_keys), **found).drop("_slice", *edges)
+
+
 def numbered(rows: DataFrame, name: str, *order_by: Column | str) -> DataFrame:
     """Number all rows from 1 in the given order, without bringing them together in one task."""
     # The upper 31 bits of these ids name the range of the sort that a row fell into.

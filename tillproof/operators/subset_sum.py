@@ -1,58 +1,99 @@
-"""Explaining totals as exact sums of a few amounts each."""
+"""Explaining totals as exact sums of amounts that lie close together.
 
-import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+Each amount starts a fixed number of sums with the amounts that follow it, and these sums are joined to the totals
+by value. The work per amount therefore has the same bound in a group of any size, and no task holds a whole group.
+"""
 
-UNCLAIMED = -1
+from collections.abc import Sequence
+from itertools import combinations
 
+from pyspark.sql import DataFrame
 
-def claim_subsets(totals: Column | str, amounts: Column | str) -> Column:
-    """For each of ``amounts``, the index of the one of ``totals`` that it helps to make up, or ``UNCLAIMED``.
+from tillproof.functions import literal, named, union_all, with_columns
+from tillproof.operators.running import running
+from tillproof.operators.skew import lookup, spread
+from tillproof.operators.slices import in_slices_between
+from tillproof.session import staged
 
-    Both are arrays of integers. The search doubles with every second amount, so keep them to about thirty.
+# A sum takes any of this many consecutive amounts; a pair or an unbroken run may stretch over the longer reach.
+REACH, LONG_REACH = 9, 32
+
+# The offsets of a sum's parts from its first. Unbroken runs are the likeliest, then those with the fewest parts.
+SHAPES = sorted(
+    {(0, *others) for count in range(1, REACH) for others in combinations(range(1, REACH), count)}
+    | {shape for last in range(1, LONG_REACH) for shape in [(0, last), tuple(range(last + 1))]},
+    key=lambda shape: (shape[-1] >= len(shape), len(shape), shape[-1], shape),
+)
+
+_AMOUNTS_PER_SLICE = 256
+_MAGNITUDE = "length(bin(abs(cents))) DIV 2"
+
+
+def exact_sums(totals: DataFrame, amounts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``keys, cents, no`` of each amount that helps to make up a ``total``, a struct of ``cents`` and ``no``.
+
+    On both sides, ``no`` numbers the rows of equal keys and cents without gaps. Amounts follow each other by the
+    integer ``turn``. Those of a higher power of four than a total are passed over for it, however many there are,
+    so they do not keep its parts apart. No amount or total is used twice, and none of the ``SHAPES`` is left that
+    would explain a free total by free amounts. Zeros and null keys match nothing.
     """
+    wanted = staged(
+        totals.where("cents <> 0")
+        .groupBy(*keys, "cents", *named(magnitude=_MAGNITUDE))
+        .agg(*named(copies="count(*)", first_no="min(no)"))
+    )
+    value = [*keys, "magnitude", "cents"]
+    sums = _nearby_sums(_lined_up(amounts.where("cents <> 0"), wanted, keys), [*keys, "magnitude"])
+    fitting = staged(lookup(sums, wanted, value, "inner").selectExpr("*", "struct(shape, lot, parts) AS claim"))
+    accepted = []
+    while True:
+        accepted.append(staged(_unbeaten(fitting, keys)))
+        fitting = staged(_still_possible(fitting, accepted[-1], keys))
+        if fitting.isEmpty():
+            return union_all(accepted).selectExpr(*keys, "struct(cents, no) AS total", "inline(parts)")
+
+
+def _lined_up(amounts: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each ``magnitude`` among a group's totals, give the amounts up to it their ``place`` in line."""
+    magnitudes = wanted.groupBy(*keys).agg(*named(magnitudes="collect_set(magnitude)"))
+    offered = lookup(amounts, magnitudes, keys, "inner").selectExpr(
+        *keys, "cents", "no", "turn", f"explode(filter(magnitudes, each -> each >= {_MAGNITUDE})) AS magnitude"
+    )
+    return running(offered, "sum", {"place": "1L"}, "turn", [8], [*keys, "magnitude"], ["cents", "no"])
+
+
+def _nearby_sums(lined_up: DataFrame, line: Sequence[str]) -> DataFrame:
+    """Every ``shape`` at every place, with its ``parts``, their sum in ``cents``, and a ``lot`` for breaking ties."""
+    by_reach = sorted(enumerate(SHAPES), key=lambda numbered: numbered[1][-1])
+    listed = ", ".join(f'{{"shape": {number}, "offsets": {list(shape)}}}' for number, shape in by_reach)
+    shapes = f"from_json({literal(f'[{listed}]')}, 'ARRAY<STRUCT<shape: INT, offsets: ARRAY<INT>>>')"
+    fit_into = ", ".join(str(sum(shape[-1] < size for shape in SHAPES)) for size in range(LONG_REACH + 1))
+    overlapping = in_slices_between(lined_up, f"greatest(place - {LONG_REACH - 1}, 1)", "place", _AMOUNTS_PER_SLICE)
+    following = f"""collect_list(struct(cents, no)) OVER (PARTITION BY {", ".join(line)}, slice ORDER BY place
+        ROWS BETWEEN CURRENT ROW AND {LONG_REACH - 1} FOLLOWING)"""
+    return (
+        with_columns(spread(overlapping, *line, "slice"), following=following)
+        .where(f"place < slice + {_AMOUNTS_PER_SLICE}")
+        .selectExpr(*line, "following", f"inline(slice({shapes}, 1, array({fit_into})[size(following)]))")
+        .selectExpr(*line, "shape", "transform(offsets, step -> following[step]) AS parts")
+        .selectExpr("*", "aggregate(parts, 0L, (so_far, part) -> so_far + part.cents) AS cents", "hash(parts) AS lot")
+    )
+
+
+def _unbeaten(fitting: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The sums with the best ``claim`` on each of their parts, each with the ``no`` of a total that is still free."""
+    best = fitting.selectExpr(*keys, "claim", "explode(parts) AS part").groupBy(*keys, "part")
+    held = best.agg(*named(claim="min(claim)")).groupBy(*keys, "claim").count().where("count = size(claim.parts)")
+    turn = "shiftleft(bigint(shape), 32) + lot"
+    holders = fitting.join(held, [*keys, "claim"])
+    queue = running(holders, "sum", {"place": "1L"}, turn, [24], [*keys, "cents"], ["parts"])
+    return queue.where("place <= copies").selectExpr(*keys, "cents", "first_no + place - 1 AS no", "parts")
+
 
-    @F.arrow_udf("array<int>")
-    def claim(totals: pa.Array, amounts: pa.Array) -> pa.Array:
-        return pa.array(map(owners, totals.to_pylist(), amounts.to_pylist()), pa.list_(pa.int32()))
-
-    return claim(totals, amounts)
-
-
-def owners(totals: list[int], amounts: list[int]) -> list[int]:
-    """Let each total in turn claim free amounts that add up to it exactly, if there are any."""
-    owner = [UNCLAIMED] * len(amounts)
-    for index, wanted in enumerate(totals):
-        free = [(place, amount) for place, amount in enumerate(amounts) if amount and owner[place] == UNCLAIMED]
-        for place in _unbroken_run(free, wanted) or _fewest(free, wanted):
-            owner[place] = index
-    return owner
-
-
-def _unbroken_run(free: list[tuple[int, int]], wanted: int) -> list[int]:
-    """Neighbouring amounts are the likeliest to have been summed together, so they are tried first."""
-    starts, reached = {0: 0}, 0
-    for end, (_, amount) in enumerate(free, start=1):
-        reached += amount
-        if reached - wanted in starts:
-            return [place for place, _ in free[starts[reached - wanted] : end]]
-        starts[reached] = end
-    return []
-
-
-def _fewest(free: list[tuple[int, int]], wanted: int) -> tuple[int, ...]:
-    """The smallest subset with the wanted sum, by meeting in the middle (Horowitz and Sahni, 1974)."""
-    middle = len(free) // 2
-    front, back = _subsets_by_sum(free[:middle]), _subsets_by_sum(free[middle:])
-    found = (places + back[wanted - part] for part, places in front.items() if wanted - part in back)
-    return min(found, key=len, default=())
-
-
-def _subsets_by_sum(free: list[tuple[int, int]]) -> dict[int, tuple[int, ...]]:
-    smallest = {0: ()}
-    for place, amount in free:
-        for part, places in list(smallest.items()):
-            if part + amount not in smallest or len(places) + 1 < len(smallest[part + amount]):
-                smallest[part + amount] = (*places, place)
-    return smallest
+def _still_possible(fitting: DataFrame, accepted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The sums whose parts are all still free and whose value still has a free total."""
+    used = accepted.selectExpr(*keys, "explode(parts) AS part")
+    spoiled = fitting.selectExpr(*keys, "claim", "explode(parts) AS part").join(used, [*keys, "part"], "left_semi")
+    served = accepted.groupBy(*keys, "cents").agg(*named(served="count(*)"))
+    left = lookup(fitting.join(spoiled, [*keys, "claim"], "left_anti"), served, [*keys, "cents"]).fillna({"served": 0})
+    return with_columns(left, copies="copies - served", first_no="first_no + served").where("copies > 0").drop("served")

@@ -1,18 +1,19 @@
 """Which provider payments make up each summed journal voucher.
 
 Trade outside the till database is booked as vouchers that each sum several payments of a store and day.
-Payments are allocated to them in three steps, and each row's ``basis`` says which one placed it:
+Payments are allocated to them whole, by the same rules in a store day of any size, and each row's ``basis`` says
+which rule placed it:
 
 - ``same_amount``: one payment equals the voucher.
-- ``exact_sum``: several payments add up to the voucher, to the cent.
-- ``in_order``: what is left fills the remaining vouchers in order of time, splitting payments as needed.
+- ``exact_sum``: several payments that were made close together add up to the voucher, to the cent.
 
-``voucher_remainder`` and ``payment_remainder`` are what no step could place, and ``zero_amount`` marks an item
-with nothing to place.
+``voucher_remainder`` and ``payment_remainder`` are what neither rule explains, and ``zero_amount`` marks an item
+with nothing to explain.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillproof.filesystem import staged_alone
 from tillproof.functions import cents, epoch_seconds, from_cents, named, union_all, with_columns
 from tillproof.ledger.bookings import at_site_store, card_postings, card_tenders
 from tillproof.ledger.payments import payments
@@ -20,52 +21,56 @@ from tillproof.ledger.providers import PROVIDERS
 from tillproof.ledger.report import STORE_DAY
 from tillproof.ledger.terminals import TERMINAL, with_home_store
 from tillproof.operators.running import running
-from tillproof.operators.skew import lookup, spread
+from tillproof.operators.skew import lookup
 from tillproof.operators.slices import for_each_number
-from tillproof.operators.subset_sum import claim_subsets
+from tillproof.operators.subset_sum import exact_sums
 from tillproof.session import staged
 from tillproof.sources.tables import Tables, read_tables
 
-# Between the steps, a row holds a voucher, a payment, or both if the payment belongs wholly to the voucher.
-_PAIRED = "voucher IS NOT NULL AND payment IS NOT NULL"
-_OWN_CENTS = "coalesce(voucher.cents, payment.cents)"
-_ITEM = [*STORE_DAY, "voucher", "payment"]
+# Payments go in order of time, and those without one last, from small to large. Later copies of a payment come
+# a little later, so that a mass of them spreads over many slices.
+_TURN = f"""coalesce(pmod({epoch_seconds("payment.paid_at")}, 86400), 86400 + abs(payment.cents))
+    + payment.no DIV 256"""
 
 
-def voucher_payment_allocation(spark: SparkSession, data_dir: str, search_size: int = 30) -> DataFrame:
+def voucher_payment_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allocate the payments that have no till tender to the journal's vouchers, and list the remainders.
 
-    Each row puts an ``amount`` of one payment on one voucher, or names a remainder of either. The rows of
-    every voucher and of every payment add up to its amount. ``voucher_no`` and ``payment_no`` tell apart
-    those of equal amount within a store and day.
-
-    With more than ``search_size`` open items in a store day, some subset fits almost any voucher by chance,
-    so an exact sum proves nothing. Such days go straight to allocation in order.
+    Each row puts one payment on one voucher, or names a remainder of either. The rows of every voucher add up to
+    its amount, and every payment has one row. ``voucher_no`` and ``payment_no`` tell apart those of equal amount
+    within a store and day. The busier the day, the likelier it is that an exact sum fits by chance.
     """
     tables = read_tables(spark, data_dir, *PROVIDERS, "terminal_master", "pos_tender", "sites", "journal_export")
-    untendered, unsettled = _unmatched_by_reference(tables)
-    vouchers = _counted(card_postings(tables["journal_export"]), "voucher")
-    return allocate(union_all([vouchers, untendered, _counted(unsettled, "tender")]), search_size)
+    return staged_alone(spark, lambda: allocate(tables))
 
 
-def allocate(entries: DataFrame, search_size: int) -> DataFrame:
-    """Allocate ``copies`` of entries of the ``kind`` voucher, payment or tender; a tender cancels a payment."""
-    items = staged(_pair_equal_amounts(entries))
-    searched = staged(_pair_exact_sums(items.where(f"NOT ({_PAIRED}) AND store IS NOT NULL"), search_size))
-    shares = union_all(
+def allocate(tables: Tables) -> DataFrame:
+    """The rows of ``voucher_payment_allocation``."""
+    untendered, unsettled = _unmatched_by_reference(tables)
+    vouchers = _counted(card_postings(tables["journal_export"]), "voucher")
+    items = staged(_pair_equal_amounts(union_all([vouchers, untendered, _counted(unsettled, "tender")])))
+    open_vouchers = items.where("payment IS NULL").selectExpr(*STORE_DAY, "voucher", "voucher.cents", "voucher.no")
+    open_payments = items.where("voucher IS NULL").selectExpr(
+        *STORE_DAY, "payment", "payment.cents", "payment.no", f"{_TURN} AS turn"
+    )
+    summed = exact_sums(open_vouchers, open_payments, STORE_DAY).withColumnRenamed("total", "voucher")
+    rows = union_all(
         [
-            items.where(_PAIRED).selectExpr("*", "'same_amount' AS basis", "payment.cents"),
-            searched.where(_PAIRED).selectExpr("*", "'exact_sum' AS basis", "payment.cents"),
-            *_fill_in_order(searched.where(f"NOT ({_PAIRED})")),
-            _remainders(items.where("store IS NULL"), _OWN_CENTS),
+            items.where("voucher IS NOT NULL AND payment IS NOT NULL").selectExpr("*", "true AS same_amount"),
+            open_payments.join(summed, [*STORE_DAY, "cents", "no"], "left"),
+            open_vouchers.join(summed, [*STORE_DAY, "voucher"], "left_anti"),
         ]
     )
-    return shares.select(
+    own_cents = "coalesce(payment.cents, voucher.cents)"
+    basis = f"""CASE WHEN same_amount THEN 'same_amount' WHEN {own_cents} = 0 THEN 'zero_amount'
+                     WHEN voucher IS NULL THEN 'payment_remainder' WHEN payment IS NULL THEN 'voucher_remainder'
+                     ELSE 'exact_sum' END"""
+    return rows.select(
         *STORE_DAY,
         *named(voucher_amount=from_cents("voucher.cents"), voucher_no="voucher.no"),
         *(f"payment.{name}" for name in (*TERMINAL, "txn_ref")),
         *named(payment_amount=from_cents("payment.cents"), payment_no="payment.no"),
-        *named(amount=from_cents("cents"), basis="basis"),
+        *named(amount=from_cents(own_cents), basis=basis),
     )
 
 
@@ -88,11 +93,18 @@ def _counted(rows: DataFrame, kind: str) -> DataFrame:
 
 
 def _pair_equal_amounts(entries: DataFrame) -> DataFrame:
-    """Among equal amounts, tenders cancel the first payments and the n-th voucher takes the n-th left."""
-    equal = "PARTITION BY cents, business_day, store"
-    last_no = f"""sum(copies) OVER ({equal}, kind ORDER BY paid_at, txn_ref, feed, terminal ROWS UNBOUNDED PRECEDING)
-        - if(kind = 'payment', sum(if(kind = 'tender', copies, 0)) OVER ({equal}), 0)"""
-    ranked = with_columns(with_columns(entries, cents=cents("amount")), last_no=last_no)
+    """Among equal amounts, tenders cancel the first payments and the n-th voucher takes the n-th left.
+
+    A row then holds a ``voucher``, a ``payment`` or both. Equal payments are counted in the order of a hash,
+    which spreads even the commonest amount of the busiest store over 4,096 slices.
+    """
+    queued = with_columns(
+        with_columns(entries, cents=cents("amount")),
+        queue="struct(cents, business_day, store, kind = 'voucher')",
+        lot=f"if(kind = 'tender', {-(1 << 32)}L, hash(paid_at, txn_ref, feed, terminal))",
+    )
+    counted = {"last_no": "if(kind = 'tender', -copies, copies)"}
+    ranked = running(staged(queued), "sum", counted, "lot", [20], ["queue"], ["paid_at", "txn_ref", *TERMINAL])
     left_over = ranked.where("kind <> 'tender' AND last_no > 0")
     return (
         for_each_number(left_over, "greatest(last_no - copies + 1, 1)", "last_no", "no")
@@ -103,66 +115,5 @@ def _pair_equal_amounts(entries: DataFrame) -> DataFrame:
                 payment="max(if(kind = 'payment', struct(paid_at, cents, no, feed, terminal, txn_ref), NULL))",
             )
         )
-        .select(*_ITEM)
-    )
-
-
-def _pair_exact_sums(items: DataFrame, search_size: int) -> DataFrame:
-    sizes = items.groupBy(*STORE_DAY).agg(
-        *named(searchable=f"count(*) <= {search_size} AND count(voucher) > 0 AND count(payment) > 1")
+        .select(*STORE_DAY, "voucher", "payment")
     )
-    sized = lookup(items, sizes, STORE_DAY)
-    days = (
-        spread(sized.where("searchable"), *STORE_DAY)
-        .groupBy(*STORE_DAY)
-        .agg(*named(vouchers="sort_array(collect_list(voucher))", payments="sort_array(collect_list(payment))"))
-        .withColumn("owners", claim_subsets("vouchers.cents", "payments.cents"))
-    )
-    regrouped = """concat(
-        transform(payments, (payment, place) -> struct(get(vouchers, owners[place]) AS voucher, payment)),
-        transform(filter(vouchers, (voucher, place) -> NOT array_contains(owners, place)),
-                  voucher -> struct(voucher, NULL AS payment)))"""
-    return days.selectExpr(*STORE_DAY, f"inline({regrouped})").union(sized.where("NOT searchable").select(*_ITEM))
-
-
-def _fill_in_order(items: DataFrame) -> list[DataFrame]:
-    """Lay a store day's payments and its vouchers end to end side by side, and read off the overlaps.
-
-    Refunds are set only against negative vouchers. Vouchers and untimed payments go from small to large.
-    """
-    line = [*STORE_DAY, "sign"]
-    measured = with_columns(
-        items,
-        sign=f"int(sign({_OWN_CENTS}))",
-        size=f"abs({_OWN_CENTS})",
-        is_voucher="voucher IS NOT NULL",
-        turn=f"coalesce(pmod({epoch_seconds('payment.paid_at')}, 86400), 86400 + abs({_OWN_CENTS}))",
-    )
-    ties = ["size", "coalesce(voucher.no, payment.no)"]
-    # Later copies of an item come a little later, so that a mass of them spreads over many slices.
-    turn = "turn + coalesce(voucher.no, payment.no) DIV 256"
-    stretched = running(measured, "sum", {"stop": "size"}, turn, [8], [*line, "is_voucher"], ties)
-    laid_out = staged(with_columns(stretched, start="stop - size"))
-
-    current = {f"last_{side}": f"if({side} IS NULL, NULL, struct(stop, {side}))" for side in ("voucher", "payment")}
-    overlaps = (
-        running(laid_out, "max", current, "start", [24], line, ["is_voucher"])
-        .where("last_voucher.stop > start AND last_payment.stop > start")
-        .selectExpr(
-            *STORE_DAY,
-            "last_voucher.voucher",
-            "last_payment.payment",
-            "'in_order' AS basis",
-            "sign * (least(last_voucher.stop, last_payment.stop) - start) AS cents",
-        )
-    )
-    shorter_side = laid_out.groupBy(*line).agg(
-        *named(covered="least(sum(if(is_voucher, size, 0)), sum(if(is_voucher, 0, size)))")
-    )
-    uncovered = lookup(laid_out, shorter_side, line).where("stop > covered OR size = 0")
-    return [overlaps, _remainders(uncovered, "sign * (stop - greatest(start, covered))")]
-
-
-def _remainders(items: DataFrame, left_over: str) -> DataFrame:
-    basis = f"if({left_over} = 0, 'zero_amount', if(voucher IS NULL, 'payment_remainder', 'voucher_remainder'))"
-    return items.select(*_ITEM, *named(basis=basis, cents=left_over))
