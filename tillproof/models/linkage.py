@@ -6,6 +6,7 @@ are a tender's direct neighbours in time, found by sorting, so no store's rows a
 """
 
 from datetime import date
+from itertools import permutations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from tillproof.ledger.bookings import at_site_store, card_tenders
 from tillproof.ledger.payments import payments
 from tillproof.ledger.providers import PROVIDERS
 from tillproof.ledger.terminals import TERMINAL, home_stores
+from tillproof.operators.running import with_neighbours
 from tillproof.operators.skew import lookup
 from tillproof.session import concurrently, staged
 from tillproof.sources.tables import read_tables
@@ -38,6 +40,12 @@ _EVIDENCE = {
 # A pattern starts from the hit rate of its route, with the weight of this many examples.
 _PRIOR_WEIGHT = 2
 
+# Neighbours are searched in slices of 2 ** 8 seconds and carried from one slice to the next.
+_SLICE_BITS = 8
+
+# Without an equal amount this close, neighbours of any amount become candidates as well.
+_CLOSE_SECONDS = 1800
+
 
 def learned_tender_linkage(
     spark: SparkSession, data_dir: str, first_day: date = date(2024, 1, 1), min_confidence: float = 0.1
@@ -68,7 +76,7 @@ def _best_links(sales: DataFrame, paid: DataFrame, master: DataFrame, min_confid
     return (
         candidates.where("wanted")
         .join(F.broadcast(_hit_rates(candidates)), list(_EVIDENCE))
-        .where(f"route IN ('amount_and_time', 'same_day') OR confidence >= {min_confidence}")
+        .where(f"plain OR confidence >= {min_confidence}")
         .groupBy(*_SALE)
         .agg(*named(best="min(struct(-confidence, apart, linked_ref, confidence))"))
         .select(*_SALE, "best.linked_ref", "best.confidence")
@@ -110,7 +118,7 @@ def _at_stores(paid: DataFrame, pairs: DataFrame, master: DataFrame) -> DataFram
             "explode(if(charged = amount, array(amount), array(charged, amount))) AS amount",
             "second",
             "days_late",
-            "struct(txn_ref, feed, second, charged AS amount) AS offer",
+            "struct(second, txn_ref, feed, business_day, charged AS amount) AS offer",
         )
     )
 
@@ -118,57 +126,53 @@ def _at_stores(paid: DataFrame, pairs: DataFrame, master: DataFrame) -> DataFram
 def _candidates(sales: DataFrame, offers: DataFrame) -> DataFrame:
     """Up to six payments per sale, each with the ``route`` that found it and the other ``_EVIDENCE``."""
     sale = [*_SALE, "second", "known_ref", "wanted"]
-    neighbours = staged(_same_amount_neighbours(union_all([sales, offers])))
-    by_amount = neighbours.selectExpr(
-        *sale,
-        f"""stack(4, {_before_and_after('amount_and_time')}, 'same_day', same_day, same_day_offers - 1,
-                  'next_day', next_day, next_day_offers - 1) AS (route, payment, rivals)""",
-    )
-    # A mistyped amount leaves both the sale and its payment without a neighbour of equal amount.
-    lonely = neighbours.where("lonely").selectExpr("*", "second DIV 3600 AS hour")
-    by_time = with_columns(lonely, **_timed_neighbours("store, hour")).selectExpr(
-        *sale, f"stack(2, {_before_and_after('time_only')}) AS (route, payment, rivals)"
+    events = staged(union_all([sales, offers]))
+    neighbours = staged(_same_amount_neighbours(events.where("second IS NOT NULL")))
+    # A mistyped amount leaves both the sale and its payment without a close neighbour of equal amount.
+    lonely = with_neighbours(neighbours.where("lonely"), {"offer": "offer"}, "second", _SLICE_BITS, ["store"], "offer")
+    found = union_all(
+        [
+            neighbours.selectExpr(*sale, _before_and_after("amount_and_time")),
+            lonely.selectExpr(*sale, _before_and_after("time_only")),
+            _undated_offers(events),
+        ]
     )
-    found = by_amount.union(by_time).where("payment IS NOT NULL AND (wanted OR known_ref IS NOT NULL)")
-    return found.select(
+    return found.where("payment IS NOT NULL AND (wanted OR known_ref IS NOT NULL)").select(
         *_SALE,
         "wanted",
         *named(linked_ref="payment.txn_ref", hit="payment.txn_ref = known_ref", apart="abs(payment.second - second)"),
-        *named(**_EVIDENCE),
+        *named(plain="route <> 'time_only' AND payment.business_day = CAST(billdate AS DATE)", **_EVIDENCE),
     )
 
 
-def _same_amount_neighbours(events: DataFrame) -> DataFrame:
-    """Every sale with the nearest offers of its store, day and amount, and the ``lonely`` offers."""
-    block = "store, business_day, amount"
-    # With the same order as the neighbours, all of these are computed in a single pass.
-    whole_block = f"OVER ({_in_time_order(block)} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-    columns = _timed_neighbours(block) | {"has_sale": f"any(offer IS NULL) {whole_block}"}
-    for days_late, route in enumerate(["same_day", "next_day"]):
-        undated = f"second IS NULL AND days_late = {days_late}"
-        columns[route] = f"min(if({undated}, offer, NULL)) {whole_block}"
-        columns[f"{route}_offers"] = f"count_if({undated}) {whole_block}"
-    other_side = "if(offer IS NULL, coalesce(before, after) IS NOT NULL, has_sale)"
-    judged = with_columns(with_columns(events, **columns), lonely=f"second IS NOT NULL AND NOT {other_side}")
-    return judged.where("offer IS NULL OR lonely")
+def _same_amount_neighbours(timed: DataFrame) -> DataFrame:
+    """Every sale with the nearest offers of its store and amount, on whatever day, and the ``lonely`` offers."""
+    sides = {"offer": "offer", "sold": "if(offer IS NULL, second, NULL)"}
+    placed = with_neighbours(timed, sides, "second", _SLICE_BITS, ["store", "amount"], "offer")
+    to_other_side = """if(offer IS NULL, least(second - offer_before.second, offer_after.second - second),
+                                         least(second - sold_before, sold_after - second))"""
+    judged = with_columns(placed, lonely=f"({to_other_side} <= {_CLOSE_SECONDS}) IS NOT TRUE")
+    return judged.where("offer IS NULL OR lonely").drop("sold_before", "sold_after")
 
 
-def _in_time_order(block: str) -> str:
-    return f"PARTITION BY {block} ORDER BY second, offer"
-
-
-def _timed_neighbours(block: str) -> dict[str, str]:
-    window = f"IGNORE NULLS OVER ({_in_time_order(block)})"
-    timed = "if(second IS NULL, NULL, offer)"
-    return {"before": f"lag({timed}) {window}", "after": f"lead({timed}) {window}"}
+def _undated_offers(events: DataFrame) -> DataFrame:
+    """Every sale with the first offer without a time, of its store and amount, on its day and on the next."""
+    block = ["store", "business_day", "amount"]
+    firsts = (
+        events.where("second IS NULL")
+        .groupBy(*block, *named(route="if(days_late = 0, 'same_day', 'next_day')"))
+        .agg(*named(payment="min(offer)", rivals="count(*) - 1"))
+    )
+    return lookup(events.where("offer IS NULL"), firsts, block, "inner")
 
 
 def _before_and_after(route: str) -> str:
-    """Two rows for ``stack``. A neighbour has a rival if the one on the other side is closer."""
-    return ", ".join(
+    """A row for each neighbour. It has a rival if the one on the other side is closer."""
+    rows = (
         f"'{route}', {one}, if(abs({other}.second - second) < abs({one}.second - second), 1L, 0L)"
-        for one, other in [("before", "after"), ("after", "before")]
+        for one, other in permutations(["offer_before", "offer_after"])
     )
+    return f"stack(2, {', '.join(rows)}) AS (route, payment, rivals)"
 
 
 def _hit_rates(candidates: DataFrame) -> DataFrame:

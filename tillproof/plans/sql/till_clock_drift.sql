@@ -6,8 +6,8 @@ offsets AS (
     SELECT admsite_code, store, date_diff('second', paid_at, billdate) AS ahead
     FROM lone_tenders JOIN lone_times USING (txn_ref)
 )
-SELECT admsite_code, store, count(*) AS pairs, quantile_disc(ahead, 0.1)::INTEGER AS ahead_p10,
-       quantile_disc(ahead, 0.5)::INTEGER AS ahead_p50, quantile_disc(ahead, 0.9)::INTEGER AS ahead_p90
+SELECT admsite_code, store, count(*) AS pairs, quantile_disc(ahead, 0.1) AS ahead_p10,
+       quantile_disc(ahead, 0.5) AS ahead_p50, quantile_disc(ahead, 0.9) AS ahead_p90
 FROM offsets
-WHERE admsite_code IS NOT NULL AND abs(ahead) <= 3600
+WHERE admsite_code IS NOT NULL
 GROUP BY ALL

@@ -75,11 +75,11 @@ def mistyped_references(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def till_clock_drift(spark: SparkSession, data_dir: str, within_seconds: int = 3600) -> DataFrame:
+def till_clock_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far each site's till clock runs ahead of the providers', which moves sales across midnight.
 
-    Each reference that one tender shares with payments of a single time, ``within_seconds`` of it, gives one
-    offset. The result has each site's 10th, 50th and 90th percentile. They are exact, and taken from counts
+    Each reference that one tender shares with payments of a single time gives one offset, however
+    large. The result has each site's 10th, 50th and 90th percentile. They are exact, and taken from counts
     per offset, so the busiest site needs no more memory than any other.
     """
     tables = read_tables(spark, data_dir, *TIMED_FEEDS, "pos_tender", "sites")
@@ -96,10 +96,10 @@ def till_clock_drift(spark: SparkSession, data_dir: str, within_seconds: int = 3
                 unambiguous="count(billdate) = 1 AND min(paid_at) = max(paid_at)",
             )
         )
-        .where(f"unambiguous AND admsite_code IS NOT NULL AND abs(ahead) <= {within_seconds}")
+        .where("unambiguous AND admsite_code IS NOT NULL")
     )
     figures = {"pairs": "count(*)"} | {
-        f"ahead_p{percent}": f"int(percentile_disc({percent / 100}) WITHIN GROUP (ORDER BY ahead))"
+        f"ahead_p{percent}": f"bigint(percentile_disc({percent / 100}) WITHIN GROUP (ORDER BY ahead))"
         for percent in (10, 50, 90)
     }
     drift = offsets.groupBy("admsite_code").agg(*named(**figures))
