@@ -19,7 +19,7 @@ from tillproof.operators.hierarchy import subtree_sums
 from tillproof.operators.running import numbered, running
 from tillproof.operators.skew import salted_join
 from tillproof.operators.slices import for_each_number
-from tillproof.operators.subset_sum import owners
+from tillproof.operators.subset_sum import REACH, exact_sums
 from tillproof.session import using_settings
 
 TIMES = st.lists(st.integers(0, 30), max_size=14)
@@ -144,13 +144,28 @@ def test_closest_pairs_do_not_depend_on_the_blocks(spark, block_seconds, crowd_s
         assert bag(closest_pairs(lefts, rights, ["key"], "id", "time", 5, block_seconds, crowd_size)) == expected
 
 
-@settings(deadline=None, database=None)
-@given(st.lists(st.integers(-20, 60).filter(bool), min_size=1, max_size=3), st.lists(st.integers(-9, 20), max_size=9))
-def test_totals_claim_exact_subsets_and_leave_none_unfound(totals, amounts):
-    owner = owners(totals, amounts)
-    free = [amount for amount, claimed_by in zip(amounts, owner) if claimed_by < 0]
-    for index, total in enumerate(totals):
-        if index in owner:
-            assert sum(amount for amount, claimed_by in zip(amounts, owner) if claimed_by == index) == total
-        else:
-            assert all(sum(subset) != total for size in range(len(free) + 1) for subset in combinations(free, size))
+def test_totals_claim_exact_subsets_and_leave_none_unfound(spark):
+    def numbered_rows(group, values):
+        return [(group, cents, values[: turn + 1].count(cents), turn) for turn, cents in enumerate(values)]
+
+    chance = random.Random(6)
+    groups = [
+        (chance.choices([-9, *range(8, 30)], k=chance.randint(1, 4)), chance.choices(range(-9, 20), k=REACH))
+        for _ in range(150)
+    ]
+    # One long line of copies, whose sums cross the slices, and one unbroken run beyond the short reach.
+    groups += [([20] * 400, [10] * 900), ([2**30 - 1], [2**power for power in range(30)])]
+    totals, amounts = ([row for line in enumerate(side) for row in numbered_rows(*line)] for side in zip(*groups))
+    frames = (spark.createDataFrame(rows, "key INT, cents LONG, no LONG, turn LONG") for rows in (totals, amounts))
+    found = exact_sums(*frames, ["key"]).collect()
+
+    used, explained = Counter((row.key, row.cents, row.no) for row in found), Counter()
+    for row in found:
+        explained[row.key, *row.total] += row.cents
+    assert set(used.values()) == {1} and used.keys() <= {row[:3] for row in amounts}
+    assert explained.items() <= {row[:3]: row[1] for row in totals}.items()
+    for group, total, no, _ in totals:
+        if (group, total, no) not in explained:
+            free = [row[1] for row in amounts if row[0] == group and row[1] and row[:3] not in used]
+            assert len(free) <= REACH
+            assert all(sum(subset) != total for size in range(2, len(free) + 1) for subset in combinations(free, size))

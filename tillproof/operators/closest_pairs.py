@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillproof.functions import epoch_micros, named, union_all, with_columns
 from tillproof.operators.skew import hot_keys, lookup, spread
-from tillproof.operators.slices import in_slices_between
+from tillproof.operators.slices import in_slices_between, slice_of
 from tillproof.session import checkpoint, staged
 
 _MICROS = 1_000_000
@@ -34,21 +34,21 @@ def closest_pairs(
     left_id: str,
     time: str,
     reach_seconds: int,
-    block_seconds: int = 3 * 3600,
+    block_seconds: int | None = None,
     crowd_size: int = 50_000,
 ) -> DataFrame:
     """The matched rows of ``right``, each with the ``left_id`` of its partner.
 
     Partners have equal ``keys`` and a ``time`` at most ``reach_seconds`` apart. Equally close pairs go by
     ``left_id``, a unique integer, then by the right row's time and then by its other columns. The rows of
-    ``right`` must be distinct, and neither side may hold nulls. ``block_seconds`` and ``crowd_size`` change
-    how the work is divided, never the result.
+    ``right`` must be distinct, and neither side may hold nulls. ``block_seconds``, by default four times
+    the reach, and ``crowd_size`` change how the work is divided, never the result.
     """
     left = left.select(*keys, time, left_id)
     crowded = checkpoint(hot_keys(left, [*keys, time], crowd_size))
     if not crowded.isEmpty():
         left = _without_hopeless_copies(left, right, crowded, left_id, reach_seconds)
-    reach, block = reach_seconds * _MICROS, block_seconds * _MICROS
+    reach, block = reach_seconds * _MICROS, (block_seconds or 4 * reach_seconds or 1) * _MICROS
     found = []
     while True:
         outcome = staged(_match_in_blocks(left, right, keys, left_id, time, reach, block).drop("_at", "_block"))
@@ -56,19 +56,36 @@ def closest_pairs(
         left = outcome.where("NOT _settled").select(*left.columns)
         if left.isEmpty():
             return union_all(found)
-        contested = lookup(right, left.select(*keys).distinct(), keys, "left_semi")
+        nearby = _reached_slices(left, time, reach).select(*keys, "_slice").distinct()
+        contested = lookup(_own_slice(right, time, reach), nearby, [*keys, "_slice"], "left_semi")
         right = contested.join(found[-1], right.columns, "left_anti").select(*right.columns)
         block *= 2
 
 
+def _own_slice(events: DataFrame, time: str, reach: int) -> DataFrame:
+    return with_columns(events, _slice=slice_of(epoch_micros(time), reach + 1))
+
+
+def _reached_slices(events: DataFrame, time: str, reach: int) -> DataFrame:
+    """Repeat each event for the up to three slices that can hold a partner."""
+    at = epoch_micros(time)
+    return in_slices_between(events, f"{at} - {reach}", f"{at} + {reach}", reach + 1, "_slice")
+
+
 def _without_hopeless_copies(
     left: DataFrame, right: DataFrame, crowded: DataFrame, left_id: str, reach_seconds: int
 ) -> DataFrame:
     """Events of one key and instant are served by id, so with n partners in reach only the first n can match."""
     *keys, time = instant = crowded.columns
-    in_reach = f"count_if(abs({time} - _partner_time) <= INTERVAL {reach_seconds} SECONDS)"
-    partners = right.selectExpr(*keys, f"{time} AS _partner_time")
-    room = crowded.join(partners, keys, "left").groupBy(*instant).agg(*named(_room=in_reach))
+    reach = reach_seconds * _MICROS
+    partners = _own_slice(right.groupBy(*instant).agg(*named(_partners="count(*)")), time, reach)
+    in_reach = f"sum(if(abs({time} - _partner_time) <= INTERVAL {reach_seconds} SECONDS, _partners, 0))"
+    room = (
+        _reached_slices(crowded, time, reach)
+        .join(partners.withColumnRenamed(time, "_partner_time"), [*keys, "_slice"], "left")
+        .groupBy(*instant)
+        .agg(*named(_room=in_reach))
+    )
     marked = lookup(left, room, instant)
     copies = marked.where("_room IS NOT NULL")
     for queue in ([*instant, f"pmod(hash({left_id}), {_SALTS})"], instant):
@@ -124,14 +141,17 @@ def _whole_chains(
 ) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Regroup sorted batches so that no chain of events within reach of each other is cut in two."""
     unfinished = []
-    for batch in batches:
-        events = pa.Table.from_batches([*unfinished, batch])
-        breaks = np.diff(events["_at"].to_numpy()) > reach
+    for batch in filter(len, batches):
+        # The unfinished chain has no breaks, so only its last event is looked at again.
+        fresh = pa.Table.from_batches([*(earlier[-1:] for earlier in unfinished[-1:]), batch])
+        breaks = np.diff(fresh["_at"].to_numpy()) > reach
         for key in keys:
-            breaks |= pc.not_equal(events[key][1:], events[key][:-1]).to_numpy().astype(bool)
-        starts = np.append(0, np.flatnonzero(breaks) + 1)
-        unfinished = events.slice(starts[-1]).to_batches()
-        if len(starts) > 1:
+            breaks |= pc.not_equal(fresh[key][1:], fresh[key][:-1]).to_numpy().astype(bool)
+        unfinished.append(batch)
+        if breaks.any():
+            events = pa.Table.from_batches(unfinished)
+            starts = np.append(0, np.flatnonzero(breaks) + 1 + len(events) - len(fresh))
+            unfinished = events.slice(starts[-1]).to_batches()
             yield events.slice(0, starts[-1]), starts[:-1]
     if unfinished:
         yield pa.Table.from_batches(unfinished), np.array([0])

@@ -6,12 +6,12 @@ time rather than on all of a card's charges at once.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillproof.functions import cents, epoch_micros, epoch_seconds, named
+from tillproof.functions import cents, epoch_micros, epoch_seconds, named, union_all
 from tillproof.ledger.bookings import at_site_store, card_tenders
 from tillproof.ledger.payments import charge_lines
 from tillproof.ledger.terminals import at_home_store
 from tillproof.operators.running import running
-from tillproof.operators.skew import lookup, spread
+from tillproof.operators.skew import lookup, salted_join
 from tillproof.operators.slices import in_slices_between, slice_of
 from tillproof.session import checkpoint, staged
 from tillproof.sources.tables import read_table, read_tables
@@ -20,6 +20,9 @@ _CARD = ["card_token", "terminal"]
 _NEARBY = [*_CARD, "slice"]
 _MICROS = 1_000_000
 
+# A card with up to this many distinct amounts in a slice always forms its own sums.
+_FEW_AMOUNTS = 8
+
 
 def double_charges(spark: SparkSession, data_dir: str, within_seconds: int = 120) -> DataFrame:
     """Find cards that were charged the same amount again, under another reference, within moments."""
@@ -83,7 +86,7 @@ def split_payment_matches(
     groups = staged(at_home_store(_charge_groups(charges, pair_seconds, width), tables["terminal_master"]))
     unreferenced = at_site_store(card_tenders(tables["pos_tender"]).where("txn_ref IS NULL"), tables["sites"])
     timed = unreferenced.select("tender_id", "store", *named(whole=cents("amount"), billed_at=epoch_micros("billdate")))
-    tenders = in_slices_between(timed, f"billed_at - {reach}", f"billed_at + {reach}", width)
+    tenders = in_slices_between(staged(timed), f"billed_at - {reach}", f"billed_at + {reach}", width)
 
     charge = "struct(at, charges, txn_ref)"
     firsts = groups.where(f"slice = {slice_of('at', width)}").selectExpr(*_NEARBY, "cents", f"{charge} AS first")
@@ -130,15 +133,25 @@ def _charge_groups(charges: DataFrame, pair_seconds: int, width: int) -> DataFra
 def _ways_to_split(groups: DataFrame, tenders: DataFrame) -> DataFrame:
     """The amounts ``cents`` and ``rest`` on one card in one slice that add up to a tender there.
 
-    Charges are then joined on these amounts, so a pair that no tender asks for is never formed. The two
-    sets hold only the distinct amounts of a few minutes.
+    Charges are then joined on these amounts, so a pair that no tender asks for is never formed. A card adds up its
+    own few amounts and looks the sums up among the tenders. Only a card with more amounts than its store's tenders
+    have in that slice, such as a default token, is probed with each of theirs instead, which finds the same.
     """
+    place = ["store", "slice"]
+    asked = tenders.select(*place, "whole").distinct()
     charged = groups.groupBy("store", *_NEARBY).agg(*named(parts="collect_set(cents)"))
-    billed = lookup(tenders, groups.select("store", "slice").distinct(), ["store", "slice"], "left_semi")
-    asked = billed.groupBy("store", "slice").agg(*named(wholes="collect_set(whole)"))
-    return (
-        spread(charged.join(asked, ["store", "slice"]), *_NEARBY)
+    cards = lookup(charged, asked.groupBy(*place).agg(*named(wholes="count(*)")), place, "inner")
+    is_busy = f"size(parts) > greatest(wholes, {_FEW_AMOUNTS})"
+    own_sums = (
+        cards.where(f"NOT {is_busy}")
         .selectExpr("*", "explode(parts) AS cents")
-        .selectExpr("*", "explode(array_intersect(parts, transform(wholes, whole -> whole - cents))) AS rest")
-        .select("store", *_NEARBY, "cents", "rest")
+        .selectExpr("*", "explode(parts) AS rest")
+        .selectExpr("*", "cents + rest AS whole")
+    )
+    probed = (
+        salted_join(asked, cards.where(is_busy), place)
+        .selectExpr("*", "explode(array_intersect(parts, transform(parts, part -> whole - part))) AS cents")
+        .selectExpr("*", "whole - cents AS rest")
     )
+    ways = [lookup(own_sums, asked, [*place, "whole"], "inner"), probed]
+    return union_all(found.select("store", *_NEARBY, "cents", "rest") for found in ways)

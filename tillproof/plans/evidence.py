@@ -3,6 +3,7 @@
 An ordinary reference belongs to one store, so its votes are a plain join. A filler such as '0' can be typed
 at every till and every terminal, and joining on it would pair them all. The votes of such *crowded*
 references are therefore counted with bitmaps of stores, and spelled out only for stores that can still win.
+Terminals, and stores, that carry the same crowded references on the same days are worked out once for all.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from tillproof.session import checkpoint, staged
 from tillproof.sources.tables import read_tables
 
 _REF_DAY = ["txn_ref", "business_day"]
+_SAME_DAY = "arrays_overlap(paid_on, billed_on)"
 
 # One bitmap is this many 64-bit words, with one bit per store.
 _WORDS = 16
@@ -76,7 +78,7 @@ def _crowded_votes(paid: DataFrame, billed: DataFrame, ordinary: DataFrame) -> l
     voting = checkpoint(
         lookup(paid, first_names, _REF_DAY, "inner")
         .groupBy("txn_ref", *TERMINAL)
-        .agg(*named(paid_on="collect_set(business_day)", first_store="min(first_store)"))
+        .agg(*named(paid_on="sort_array(collect_set(business_day))", first_store="min(first_store)"))
     )
     standing = (
         voting.groupBy(*TERMINAL)
@@ -85,14 +87,35 @@ def _crowded_votes(paid: DataFrame, billed: DataFrame, ordinary: DataFrame) -> l
         .selectExpr("*", "crowded_refs > 1 AND coalesce(lead, 0) <= crowded_refs AS open_race")
     )
     # A store with crowded votes alone can win only in an open race, or as the first name on a single one.
-    decided = standing.where("NOT open_race")
-    close_behind = lookup(ordinary, decided, TERMINAL, "inner").where("votes + crowded_refs >= lead")
-    contenders = close_behind.select(*TERMINAL, "store").union(decided.select(*TERMINAL, "first_store")).distinct()
-    store_refs = billed.groupBy("txn_ref", "store").agg(*named(billed_on="collect_set(business_day)"))
-    checked = voting.join(contenders, TERMINAL).join(store_refs, ["txn_ref", "store"])
-    racing = salted_join(voting.join(standing.where("open_race"), TERMINAL, "left_semi"), store_refs, ["txn_ref"])
-    spelled_out = union_all([checked, racing]).where("arrays_overlap(paid_on, billed_on)")
-    return [_stores_reached(voting, billed), spelled_out.selectExpr(*TERMINAL, "store", "1L AS votes")]
+    store_refs = billed.groupBy("txn_ref", "store").agg(*named(billed_on="sort_array(collect_set(business_day))"))
+    close_behind = lookup(ordinary, standing, TERMINAL, "inner").where("votes + crowded_refs >= lead")
+    first_named = standing.where("NOT open_race").selectExpr(*TERMINAL, "first_store AS store")
+    favourites = _favourites(voting.join(standing.where("open_race"), TERMINAL, "left_semi"), store_refs)
+    contenders = union_all([close_behind.select(*TERMINAL, "store"), first_named, favourites]).distinct()
+    checked = lookup(voting.join(contenders, TERMINAL), store_refs, ["txn_ref", "store"], "inner").where(_SAME_DAY)
+    return [_stores_reached(voting, billed), checked.selectExpr(*TERMINAL, "store", "1L AS votes")]
+
+
+def _favourites(voting: DataFrame, store_refs: DataFrame) -> DataFrame:
+    """Each terminal's ``store`` by crowded votes alone. One terminal and one store stand for each habit."""
+    terminals = staged(voting.groupBy(*TERMINAL).agg(*named(habit=_habit("paid_on"))))
+    delegates = terminals.groupBy("habit").agg(*named(one="min(struct(feed, terminal))")).select("habit", "one.*")
+    stores = store_refs.groupBy("store").agg(*named(habit=_habit("billed_on")))
+    candidates = store_refs.join(stores.groupBy("habit").agg(*named(store="min(store)")), "store", "left_semi")
+    winners = (
+        salted_join(voting.join(delegates, TERMINAL), candidates, ["txn_ref"])
+        .where(_SAME_DAY)
+        .groupBy("habit", "store")
+        .count()
+        .groupBy("habit")
+        .agg(*named(store="min(struct(-count, store)).store"))
+    )
+    return lookup(terminals, winners, ["habit"], "inner").drop("habit")
+
+
+def _habit(days: str) -> str:
+    """Aggregate: a 128-bit digest of a group's references and their days, in any order."""
+    return f"struct(bit_xor(xxhash64(1, txn_ref, {days})), bit_xor(xxhash64(2, txn_ref, {days})))"
 
 
 def _stores_reached(voting: DataFrame, billed: DataFrame) -> DataFrame:
@@ -109,4 +132,6 @@ def _stores_reached(voting: DataFrame, billed: DataFrame) -> DataFrame:
     reached = f"""aggregate(paid_on, array_repeat(0L, {_WORDS}),
         (seen, day) -> zip_with(seen, coalesce(by_day[day], seen), (one, other) -> one | other),
         seen -> aggregate(seen, 0L, (stores, word) -> stores + bit_count(word)))"""
-    return salted_join(voting, bitmaps, ["txn_ref"]).select(*TERMINAL, *named(cast_votes=reached))
+    usage = ["txn_ref", "paid_on"]
+    counts = salted_join(voting.select(*usage).distinct(), bitmaps, ["txn_ref"]).groupBy(*usage)
+    return lookup(voting, counts.agg(*named(cast_votes=f"sum({reached})")), usage).select(*TERMINAL, "cast_votes")
