@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillproof.filesystem import children, exists
-from tillproof.operators.days import distinct_days
 from tillproof.session import checkpoint
 
 
@@ -30,6 +29,25 @@ def overwrite_partitions(rows: DataFrame, path: str, *partition_by: str) -> None
     rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite")
 
 
+def replace_partitions(rows: DataFrame, path: str, column: str, values: Iterable = ()) -> None:
+    """Replace the partitions that occur in ``rows``, and empty those of ``values`` that do not."""
+    spark = rows.sparkSession
+    emptied = set(partition_values(spark, path, column)).intersection(map(str, values))
+    if emptied:
+        rows = checkpoint(rows)
+        emptied.difference_update(map(str, rows.agg(F.collect_set(column)).first()[0]))
+    # Rebalancing gives a small partition one file and splits a large one over many tasks.
+    overwrite_partitions(rows.hint("rebalance", column), path, column)
+    for value in emptied:
+        _no_rows(spark, rows.drop(column).schema).write.parquet(f"{path}/{column}={value}", "overwrite")
+
+
+def add_partitioned_batch(rows: DataFrame, path: str, column: str, batch_id: int) -> None:
+    """Store rows under ``<column>=.../batch_id=...``, in place of an earlier attempt at that batch."""
+    numbered = rows.withColumn("batch_id", F.lit(batch_id))
+    overwrite_partitions(numbered.hint("rebalance", column), path, column, "batch_id")
+
+
 def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
     return spark.range(0).select(*nulls).where("false")
@@ -70,28 +88,17 @@ class DayTable:
 
     def replace(self, rows: DataFrame, days: Iterable[date] = ()) -> None:
         """Replace the days that occur in ``rows``, and empty those of ``days`` that do not."""
-        emptied = self.days().intersection(days)
-        if emptied:
-            rows = checkpoint(rows)
-            emptied.difference_update(distinct_days(rows, self.day_column))
-        self._write(rows, self.day_column)
-        for day in emptied:
-            nothing = _no_rows(self.spark, rows.drop(self.day_column).schema)
-            nothing.write.parquet(f"{self.path}/{self.day_column}={day}", "overwrite")
+        replace_partitions(rows, self.path, self.day_column, days)
 
     def add_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add rows to their days under ``batch_id``. Adding the same batch again changes nothing."""
-        self._write(rows.withColumn("batch_id", F.lit(batch_id)), self.day_column, "batch_id")
+        add_partitioned_batch(rows, self.path, self.day_column, batch_id)
 
     def read_before(self, schema: StructType, days: Iterable[date], batch_id: int) -> DataFrame:
         """The rows of ``days`` that batches before ``batch_id`` added."""
         numbered = StructType(list(schema.fields)).add("batch_id", "long")
         return self.read(numbered, days).where(f"batch_id < {batch_id}").drop("batch_id")
 
-    def _write(self, rows: DataFrame, *columns: str) -> None:
-        # Rebalancing gives a small day one file and splits a large one over many tasks.
-        overwrite_partitions(rows.hint("rebalance", self.day_column), self.path, *columns)
-
 
 @dataclass(frozen=True)
 class BatchTable:

@@ -5,6 +5,7 @@ default it takes in what has arrived and returns its table; run it again with th
 on from there, or pass ``every_seconds`` to keep it running.
 
 Rows may come any number of days late and must still count, so no watermark may drop them. What grows with
-the rows is therefore kept in tables divided by day rather than in the state store: a micro-batch adds its
-share under its own batch number and rebuilds only the days that it touches. Replaying it changes nothing.
+the rows is therefore kept in tables divided by day or by terminal rather than in the state store: a
+micro-batch is read once, adds its share under its own batch number and rebuilds only the parts that it touches.
+Replaying it changes nothing.
 """

@@ -9,17 +9,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillproof.filesystem import read_text, write_file
-from tillproof.functions import literal, named, union_all
+from tillproof.functions import epoch_seconds, literal, named, union_all, with_columns
 from tillproof.ledger.bookings import card_tenders
 from tillproof.ledger.payments import payments
 from tillproof.ledger.providers import PROVIDERS, TIMED_FEEDS
 from tillproof.ledger.terminals import TERMINAL
-from tillproof.session import concurrently, new_folder, using_settings
-from tillproof.sinks.tables import DayTable, partition_values, read_partitions, write_table
+from tillproof.operators.slices import slice_of
+from tillproof.session import concurrently, new_folder, staged
+from tillproof.sinks.tables import (
+    DayTable,
+    add_partitioned_batch,
+    partition_values,
+    read_partitions,
+    replace_partitions,
+)
 from tillproof.streaming.runner import run_stream, stream_tables
 
 _ALERT = ["tender_id", "admsite_code", "txn_ref", "amount", "due_at"]
 _SILENCE = "feed STRING, terminal STRING, silent_from TIMESTAMP_NTZ, silent_until TIMESTAMP_NTZ"
+_IN_ORDER = "PARTITION BY feed, terminal ORDER BY first_at"
+
+# Part of the stored layout. A bucket is a folder, which any number of tasks write.
+_TERMINAL_BUCKETS = 32
 
 
 def unconfirmed(tenders: DataFrame, arrivals: DataFrame) -> DataFrame:
@@ -51,6 +62,7 @@ class _SettlementWatch:
         """Add one batch, and rebuild the due days that its rows or the advancing clock can affect."""
         all_tenders = DayTable(self.spark, f"{self.path}/tenders", "due_day")
         all_arrivals = DayTable(self.spark, f"{self.path}/arrivals", "received_day")
+        rows = staged(rows)
         tenders = rows.where("due_day IS NOT NULL").select(*_ALERT, "billdate", "due_day")
         arrivals = rows.select("txn_ref", "received_at", "received_day").dropna()
         seen = rows.selectExpr("collect_set(due_day)", "collect_set(received_day)", "max(received_at)")
@@ -115,6 +127,60 @@ def stream_unsettled_tenders(
     return watch.alerts.read(tenders.select(*_ALERT).schema)
 
 
+@dataclass(frozen=True)
+class _SilenceWatch:
+    """The tables behind ``stream_terminal_silences``, divided into buckets of terminals.
+
+    The state is one row per spell of activity, however long it lasted. A batch writes a new version of the buckets
+    that it touches and starts from the version before, so a replay finds the same state.
+    """
+
+    spark: SparkSession
+    path: str
+    silent_hours: int
+
+    def update(self, paid: DataFrame, batch_id: int) -> None:
+        """Merge one batch into the spells of its buckets and publish the silences between them."""
+        # No silence fits into one slice of time, so the first and last payment of each are enough.
+        in_slice = named(slice=slice_of(epoch_seconds("paid_at"), 3600 * self.silent_hours))
+        seen = paid.groupBy("bucket", *TERMINAL, *in_slice).agg(*named(first_at="min(paid_at)", last_at="max(paid_at)"))
+        seen = staged(seen.drop("slice"))
+        buckets = seen.selectExpr("collect_set(bucket)").first()[0]
+        spells = staged(self._merged(seen.unionByName(self._spells(seen.schema, buckets, batch_id))))
+        gaps = spells.selectExpr(
+            "bucket", *TERMINAL, f"lag(last_at) OVER ({_IN_ORDER}) AS silent_from", "first_at AS silent_until"
+        )
+        concurrently(
+            self.spark,
+            lambda: add_partitioned_batch(spells, f"{self.path}/spells", "bucket", batch_id),
+            lambda: replace_partitions(gaps.dropna(), f"{self.path}/silences", "bucket", buckets),
+        )
+
+    def silences(self) -> DataFrame:
+        path = f"{self.path}/silences"
+        buckets = partition_values(self.spark, path, "bucket")
+        return read_partitions(self.spark, path, StructType.fromDDL(_SILENCE), "bucket", buckets)
+
+    def _spells(self, schema: StructType, buckets: Iterable[int], before: int) -> DataFrame:
+        path, latest = f"{self.path}/spells", []
+        for bucket in buckets:
+            versions = map(int, partition_values(self.spark, f"{path}/bucket={bucket}", "batch_id"))
+            if earlier := [version for version in versions if version < before]:
+                latest.append(f"{bucket}/batch_id={max(earlier)}")
+        return read_partitions(self.spark, path, schema, "bucket", latest)
+
+    def _merged(self, spells: DataFrame) -> DataFrame:
+        """Join the spells that overlap or have no silence between them."""
+        active_until = f"max(last_at) OVER ({_IN_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        marked = with_columns(spells, resumes=f"first_at - {active_until} > INTERVAL {self.silent_hours} HOURS")
+        return (
+            with_columns(marked, spell=f"count_if(resumes) OVER ({_IN_ORDER})")
+            .groupBy("bucket", *TERMINAL, "spell")
+            .agg(*named(first_at="min(first_at)", last_at="max(last_at)"))
+            .drop("spell")
+        )
+
+
 def stream_terminal_silences(
     spark: SparkSession,
     data_dir: str,
@@ -125,28 +191,13 @@ def stream_terminal_silences(
 ) -> DataFrame:
     """Track in ``<output_dir>/silences`` when a terminal reported nothing for over ``silent_hours``.
 
-    The state is one session per spell of activity, and a silence is the gap between two of them. A late
-    payment extends, adds or joins sessions, and so shortens, splits or removes the silence around it.
+    A silence is the gap between two spells of activity. A late payment extends, adds or joins spells, and so
+    shortens, splits or removes the silence around it. Only the buckets of a batch's terminals are rewritten.
     """
-    output_dir = output_dir or new_folder(spark, "terminal-silences")
-    path = f"{output_dir}/silences"
-
-    def publish(spells: DataFrame, _batch_id: int) -> None:
-        gaps = spells.selectExpr(
-            *TERMINAL,
-            "lag(last_at) OVER (PARTITION BY feed, terminal ORDER BY last_at) AS silent_from",
-            "session_window.start AS silent_until",
-        )
-        write_table(gaps.where("silent_from IS NOT NULL"), path, "feed")
-
-    spells = (
-        payments(stream_tables(spark, data_dir, files_per_batch, *TIMED_FEEDS))
-        .where("terminal IS NOT NULL")
-        .groupBy(*TERMINAL, F.session_window("paid_at", f"{silent_hours} hours"))
-        .agg(*named(last_at="max(paid_at)"))
-    )
-    # Merging sessions before the shuffle reduces even the busiest terminal to a few rows per task.
-    with using_settings(spark, {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}):
-        run_stream(spells, publish, output_dir, every_seconds, "complete")
-    feeds = partition_values(spark, path, "feed")
-    return read_partitions(spark, path, StructType.fromDDL(_SILENCE), "feed", feeds)
+    if silent_hours < 1:
+        raise ValueError("silent_hours must be at least 1")
+    watch = _SilenceWatch(spark, output_dir or new_folder(spark, "terminal-silences"), silent_hours)
+    paid = payments(stream_tables(spark, data_dir, files_per_batch, *TIMED_FEEDS)).where("terminal IS NOT NULL")
+    bucket = f"int(crc32(concat(feed, terminal)) % {_TERMINAL_BUCKETS}) AS bucket"
+    run_stream(paid.selectExpr(*TERMINAL, "paid_at", bucket), watch.update, watch.path, every_seconds)
+    return watch.silences()

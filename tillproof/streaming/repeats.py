@@ -7,7 +7,7 @@ from tillproof.functions import named, total
 from tillproof.ledger.payments import payments
 from tillproof.ledger.providers import PROVIDERS
 from tillproof.operators.days import distinct_days
-from tillproof.session import new_folder
+from tillproof.session import new_folder, staged
 from tillproof.sinks.tables import DayTable
 from tillproof.streaming.runner import run_stream, stream_tables
 
@@ -43,6 +43,7 @@ def stream_drop_repeated_payments(
     kept = DayTable(spark, f"{output_dir}/payments")
 
     def append(arrived: DataFrame, batch_id: int) -> None:
+        arrived = staged(arrived)
         days = distinct_days(arrived) if batch_id else []
         kept.add_batch(first_arrivals(arrived, kept.read_before(arrived.schema, days, batch_id)), batch_id)
 

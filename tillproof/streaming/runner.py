@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillproof.filesystem import scratch_space
 from tillproof.sources.tables import stream_table
 
 
@@ -15,17 +16,20 @@ def stream_tables(
 
 
 def run_stream(
-    rows: DataFrame,
-    apply_batch: Callable[[DataFrame, int], None],
-    output_dir: str,
-    every_seconds: int | None,
-    output_mode: str = "append",
+    rows: DataFrame, apply_batch: Callable[[DataFrame, int], None], output_dir: str, every_seconds: int | None
 ) -> None:
-    """Pass each micro-batch to ``apply_batch``, until the input is used up or, with an interval, for good."""
+    """Pass each micro-batch to ``apply_batch``, until the input is used up or, with an interval, for good.
+
+    Whatever a batch stages is removed when it ends.
+    """
+
+    def apply_in_scratch_space(batch: DataFrame, batch_id: int) -> None:
+        with scratch_space(rows.sparkSession):
+            apply_batch(batch, batch_id)
+
     trigger = {"processingTime": f"{every_seconds} seconds"} if every_seconds else {"availableNow": True}
     query = (
-        rows.writeStream.outputMode(output_mode)
-        .foreachBatch(apply_batch)
+        rows.writeStream.foreachBatch(apply_in_scratch_space)
         .option("checkpointLocation", f"{output_dir}/_progress")
         .trigger(**trigger)
         .start()
