@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tests.support.seven_stores import DAY, delivered_files, land
 from tests.support.tables import assert_matches_sql, bag, query, write_tables
+from tillproof.plans import deliveries
 from tillproof.streaming import alerts, intake, live_totals, repeats
 
 START = datetime(2024, 1, 1)
@@ -113,6 +114,31 @@ def test_late_payments_split_and_remove_a_silence(spark, tmp_path):
     assert silences_after(2, 98) == []
 
 
+def test_a_batch_with_one_terminal_leaves_the_files_of_others_untouched(spark, tmp_path):
+    def files_after(payments):
+        data_dir = write_tables(tmp_path / "in", card_net=payments)
+        silences = alerts.stream_terminal_silences(spark, data_dir, str(tmp_path / "out")).count()
+        return silences, set((tmp_path / "out").rglob("*.parquet"))
+
+    silences, before = files_after([card_payment(hour) | {"tid": str(tid)} for tid in range(40) for hour in (0, 90)])
+    fewer_silences, after = files_after([card_payment(45)])
+    assert (silences, fewer_silences) == (40, 39)
+    touched = {part for path in before ^ after for part in path.parts if part.startswith("bucket=")}
+    assert len(touched) == 1 and len(before & after) > 20
+
+
+@pytest.mark.parametrize("files_per_batch", [None, 4])
+def test_batch_and_stream_see_every_file_whatever_its_name_or_size(spark, tmp_path, files_per_batch):
+    content = b"TID,Tran Date,Net Amount\n1,2023-12-28,1\n"
+    findings = dict.fromkeys(["n/a.csv", "n/_b 1%+.csv", "n/_c=~.csv", "_old/.sub/d.csv"], "ok")
+    findings |= {"n/empty.csv": "missing_headers", "n/.empty.csv": "missing_headers", "n/e._COPYING_": "bad_extension"}
+    files = {f"card_net/{name}": b"" if "empty" in name else content for name in findings}
+    landing, output = land(tmp_path / "drop zone", files), str(tmp_path / "out")
+    assert intake.stream_file_intake(spark, landing, output, files_per_batch).collect() == [("card_net", None, 7, 4, 4)]
+    for found in (deliveries.audit_feed_files(spark, landing), spark.read.parquet(f"{output}/files")):
+        assert sorted(found.select("file_path", "finding").collect()) == sorted(zip(files, findings.values()))
+
+
 def test_file_intake_loads_each_file_once(spark, tmp_path, run_and_stop):
     files, output = delivered_files(), str(tmp_path / "out")
     journal = files.pop("journal/north/ledger 28-12-23.csv")

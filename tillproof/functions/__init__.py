@@ -4,7 +4,7 @@ Each takes a column name or Spark SQL expression and returns Spark SQL text, so
 fit ``selectExpr``, ``where``, ``F.expr`` and ``spark.sql`` alike. All of them run inside the JVM.
 """
 
-from tillproof.functions.dates import epoch_micros, epoch_seconds, may_be_on, parse_time
+from tillproof.functions.dates import day_in_name, epoch_micros, epoch_seconds, may_be_on, parse_time
 from tillproof.functions.money import cents, from_cents, money, number, plain_number, token_sum, total
 from tillproof.functions.sql import computed_once, literal, named, one_of, union_all, with_columns
 from tillproof.functions.text import blank_to_null, folded, is_blank, loose_id, without_apostrophes
@@ -13,6 +13,7 @@ __all__ = [
     "blank_to_null",
     "cents",
     "computed_once",
+    "day_in_name",
     "epoch_micros",
     "epoch_seconds",
     "folded",

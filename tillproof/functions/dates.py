@@ -15,6 +15,10 @@ _YEAR = {"Y": "(19[0-9]{2}|[2-9][0-9]{3})"}
 _FIELDS = _YEAR | dict.fromkeys("MDhms", "([0-9]{1,2}+)")
 _PADDED_DATE_FIELDS = _YEAR | dict.fromkeys("MD", r"\d\d") | dict.fromkeys("hms", r"\d\d?+")
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+_MONTHS = "array('JAN', 'FEB', 'MAR', 'APR', 'MAY', 'JUN', 'JUL', 'AUG', 'SEP', 'OCT', 'NOV', 'DEC')"
+
+# What may be a date in a file's name. A lookahead finds those that overlap as well.
+_NAMED_DATE = r"(?<!\d)(?=(\d{8}|\d\d-\d\d-\d\d|\d\d [A-Za-z]{3} \d\d)(?!\d))"
 
 
 def parse_time(cell: str, forms: Sequence[str]) -> str:
@@ -49,13 +53,14 @@ def _pattern(form: str, fields: dict[str, str]) -> str:
     return r"\A" + "".join(fields.get(symbol, re.escape(symbol)) for symbol in form) + r"\z"
 
 
-def may_be_on(cell: str, forms: Sequence[str], day: date) -> str:
-    """A cheap test that every text naming ``day`` passes, so that other days need not be parsed.
+def may_be_on(cell: str, forms: Sequence[str], *days: date) -> str:
+    """A cheap test that every text naming one of ``days`` passes, so that other days need not be parsed.
 
     On a bare column it reaches the Parquet scan, which can then skip row groups.
     """
     spellings = {
         form.split(" ")[0].replace("Y", str(day.year)).replace("M", month).replace("D", day_of_month)
+        for day in days
         for form, month, day_of_month in product(forms, _paddings(day.month), _paddings(day.day))
     }
     return "(" + " OR ".join(f"startswith({cell}, {literal(text)})" for text in sorted(spellings)) + ")"
@@ -65,6 +70,23 @@ def _paddings(value: int) -> tuple[str, str]:
     return str(value), f"{value:02}"
 
 
+def day_in_name(path: str) -> str:
+    """The leftmost real date of 2000 to 2099 in a file's name: 20231228, 28122023, 28-12-23 or 28 DEC 23."""
+
+    def read(pattern: str, year_at: int, month: str, day_at: int) -> str:
+        iso_text = f"concat('20', substr(text, {year_at}, 2), '-', {month}, '-', substr(text, {day_at}, 2))"
+        return rf"if(text RLIKE r'\A{pattern}\z', try_cast({iso_text} AS DATE), NULL)"
+
+    readings = (
+        read(r"20\d{6}", 3, "substr(text, 5, 2)", 7),
+        read(r"\d{4}20\d\d", 7, "substr(text, 3, 2)", 1),
+        read("..-..-..", 7, "substr(text, 4, 2)", 1),
+        read(".. ... ..", 8, f"array_position({_MONTHS}, upper(substr(text, 4, 3)))", 1),
+    )
+    found = f"regexp_extract_all(substring_index({path}, '/', -1), r'{_NAMED_DATE}', 1)"
+    return f"get(array_compact(transform({found}, text -> coalesce({', '.join(readings)}))), 0)"
+
+
 def epoch_seconds(time: str) -> str:
     """Whole seconds since 1970 on the wall clock."""
     return f"CAST({time} - {_EPOCH} AS BIGINT)"

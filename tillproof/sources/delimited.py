@@ -109,9 +109,12 @@ def check_delimited(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
 
 
 def read_delimited(
-    files: DataFrame, layouts: Sequence[Layout], records_per_block: int = RECORDS_PER_BLOCK
+    files: DataFrame, layouts: Sequence[Layout], records_per_block: int = RECORDS_PER_BLOCK, rows_of: str = "true"
 ) -> DataFrame:
-    """The rows of ``check_delimited``, with a null ``section``, and the lines below each complete header."""
+    """The rows of ``check_delimited``, with a null ``section``, and the lines below each complete header.
+
+    Only the files that meet the SQL condition ``rows_of`` give lines.
+    """
 
     def blocks_of(layout: Layout) -> str:
         return f"regexp_extract_all(text, r'(?:{_record_pattern(layout)}){{1,{records_per_block}}}+', 0)"
@@ -120,9 +123,10 @@ def read_delimited(
         return f"regexp_extract_all(block, r'{_record_pattern(layout)}', 1)"
 
     carried = (*FILE_COLUMNS, "piece", "missing", "positions")
+    wanted = f"size(missing) = 0 AND ({rows_of})"
     blocks = _with_headers(files, layouts).selectExpr(
         *carried,
-        f"posexplode_outer(if(size(missing) = 0, {_per_feed(layouts, blocks_of)}, NULL)) AS (part, block)",
+        f"posexplode_outer(if({wanted}, {_per_feed(layouts, blocks_of)}, NULL)) AS (part, block)",
     )
     lines = blocks.repartition("file_path", "piece", "part").selectExpr(
         *carried, "part", f"posexplode_outer({_per_feed(layouts, lines_of)}) AS (line_no, line)"

@@ -2,31 +2,28 @@
 
 They are either the rows of a ``landing_files`` table, or real files in a landing folder laid out as
 ``<feed>/<sender>/[<day>/]<name>``. Both give the columns of that table, ``size_bytes`` and ``piece``. A file
-is one row with piece 0, except that a large text file in a folder comes as several pieces.
+is one row with piece 0, except that a large text file in a folder comes as several pieces. No file of a folder
+is left out, whatever its name or size.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillproof.filesystem import exists, qualified
-from tillproof.functions import named, one_of, union_all, with_columns
+from tillproof.errors import InputError
+from tillproof.filesystem import copy_file, exists, files_matching, qualified, scanned_files
+from tillproof.functions import day_in_name, named, one_of, union_all, with_columns
 from tillproof.operators.skew import lookup
-from tillproof.session import staged
+from tillproof.session import scratch_folder, staged
 from tillproof.sources.layouts import TEXT_LAYOUTS
 from tillproof.sources.pieces import in_pieces
-from tillproof.sources.tables import read_table, stream_options, stream_table
+from tillproof.sources.tables import read_table, require_columns
 
-# How a path may name the business day, and the groups that give it as year-month-day. The first that
-# names a real day counts: a day folder, then 20231228, 28122023 or 28-12-23 in the file's name.
-_DAY_PATTERNS = (
-    (r"[/=]([0-9]{4})-([0-9]{2})-([0-9]{2})/.*", "$1-$2-$3"),
-    (r"[^0-9](20[0-9]{2})([0-9]{2})([0-9]{2})(?![0-9])[^/]*", "$1-$2-$3"),
-    (r"[^0-9]([0-9]{2})([0-9]{2})(20[0-9]{2})(?![0-9])[^/]*", "$3-$2-$1"),
-    (r"[^0-9]([0-9]{2})-([0-9]{2})-([0-9]{2})(?![0-9])[^/]*", "20$3-$2-$1"),
-)
+_FOLDER_DAY = r"try_cast(regexp_extract(file_path, r'.*[/=]([0-9]{4}-[0-9]{2}-[0-9]{2})/') AS DATE)"
 
-_BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+# The names that Spark's readers pass over, as a glob and as a pattern for a path that holds one.
+_HIDDEN_GLOB = "{[_.]*,*._COPYING_}"
+_HIDDEN_PATH = r"(?:\A|/)[_.]|\._COPYING_(?:/|\z)"
 
 # Text files beyond this size are not read by a single task.
 LARGE_FILE_BYTES = 128 << 20
@@ -36,86 +33,129 @@ FEW_FILES = 10_000
 
 
 def landed_files(
-    spark: SparkSession, location: str, feeds: Sequence[str] | None = None, skip: DataFrame | None = None
+    spark: SparkSession,
+    location: str,
+    feeds: Sequence[str] | None = None,
+    skip: DataFrame | None = None,
+    file_days: str | None = None,
+    days_from_names: bool = True,
 ) -> DataFrame:
     """The files in the ``landing_files`` table at ``location`` or, without one, in that folder itself.
 
-    ``feeds`` narrows them to some feeds, and ``skip`` leaves out the paths in its ``file_path`` column.
+    ``feeds`` narrows them to some feeds, and ``skip`` leaves out the paths in its ``file_path`` column. The
+    ``file_day`` is the one that the list ``file_days`` states, else that of the table or of the file's day folder,
+    else, in a folder and with ``days_from_names``, the one in the file's name.
     """
-    if _holds_table(spark, location):
-        return _narrowed(_whole(read_table(spark, location, "landing_files")), feeds, skip)
-    root = qualified(spark, location)
-    scan = spark.read.load(location, "binaryFile", recursiveFileLookup=True)
-    found = _narrowed(with_columns(_located(scan, root), length="_metadata.file_size"), feeds, skip)
+    if holds_table(spark, location):
+        files = _narrowed(whole_files(read_table(spark, location, "landing_files")), feeds, skip)
+    else:
+        root = qualified(spark, location)
+        found = [_folder_files(spark, root, feeds, skip)]
+        if copies := _copies_of_hidden_files(spark, root):
+            found.append(_folder_files(spark, copies, feeds, skip, copied=True))
+        files = _described(union_all(found), days_from_names)
+    if not file_days:
+        return files
+    stated = files.join(_stated_days(spark, file_days), "file_path", "left")
+    return with_columns(stated, file_day="coalesce(stated_day, file_day)").drop("stated_day")
+
+
+def holds_table(spark: SparkSession, location: str) -> bool:
+    """Whether the files at ``location`` are the rows of a table."""
+    return exists(spark, f"{location}/landing_files.parquet")
+
+
+def whole_files(table: DataFrame) -> DataFrame:
+    """The rows of a ``landing_files`` table as files of one piece each."""
+    return table.selectExpr("*", "bigint(length(file_bytes)) AS size_bytes", "0L AS piece")
+
+
+def _folder_files(
+    spark: SparkSession, root: str, feeds: Sequence[str] | None, skip: DataFrame | None, copied: bool = False
+) -> DataFrame:
+    scan = spark.read.load(root, "binaryFile", recursiveFileLookup=True)
+    found = _narrowed(_located(with_columns(scan, length="_metadata.file_size"), root, copied), feeds, skip)
     # Spark lists files of zero bytes but gives them no row, and an empty delivery must be reported too.
-    listed = _located(spark.createDataFrame([(uri,) for uri in scan.inputFiles()], "uri STRING"), root, "uri")
-    empty = _narrowed(listed, feeds, skip).join(found.select("file_path"), "file_path", "left_anti")
+    listed = _narrowed(_located(scanned_files(scan), root, copied, "uri"), feeds, skip)
+    empty = listed.join(found.select("file_path"), "file_path", "left_anti")
 
     is_large = f"length > {LARGE_FILE_BYTES} AND {one_of('feed', [layout.feed for layout in TEXT_LAYOUTS])}"
     files = with_columns(union_all([found.where(f"NOT ({is_large})"), empty]), piece="0L")
     large = found.where(is_large).drop("content")
-    if large_paths := [row.file_path for row in large.select("file_path").collect()]:
-        lines = _located(spark.read.text(location, lineSep="\n", recursiveFileLookup=True), root).select(
-            "file_path", "feed", *named(split_start="_metadata.file_block_start", line="binary(value)")
-        )
-        pieces = in_pieces(lines.where(one_of("file_path", large_paths)), TEXT_LAYOUTS)
-        files = union_all([files, lookup(pieces, staged(large), ["file_path"])])
-    return _described(files)
+    if large.isEmpty():
+        return files
+    text = spark.read.text(root, lineSep="\n", recursiveFileLookup=True)
+    sized = with_columns(text, length="_metadata.file_size", split_start="_metadata.file_block_start")
+    lines = _among(_located(sized, root, copied).where(is_large), large)
+    large_lines = lines.selectExpr("file_path", "feed", "split_start", "binary(value) AS line")
+    return union_all([files, lookup(in_pieces(large_lines, TEXT_LAYOUTS), staged(large), ["file_path"], "inner")])
 
 
-def stream_landed_files(spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:
-    """``landed_files`` as a stream. In a folder, every file is read whole and those of zero bytes are not seen."""
-    if _holds_table(spark, location):
-        return _whole(stream_table(spark, location, "landing_files", files_per_batch))
-    options = stream_options(files_per_batch)
-    found = spark.readStream.load(location, "binaryFile", _BINARY_FILE, recursiveFileLookup=True, **options)
-    return _described(with_columns(_located(found, qualified(spark, location)), piece="0L"))
+def _copies_of_hidden_files(spark: SparkSession, root: str) -> str | None:
+    """Copy the files that Spark refuses to open, if any, to a folder where every name stands between two '~'."""
+    folder = None
+    for path in files_matching(spark, root, _HIDDEN_GLOB):
+        folder = folder or qualified(spark, scratch_folder(spark, "hidden-files"))
+        copy_file(spark, f"{root}/{path}", f"{folder}/~{path.replace('/', '~/~')}~")
+    return folder
 
 
 def _narrowed(files: DataFrame, feeds: Sequence[str] | None, skip: DataFrame | None) -> DataFrame:
-    """Keep the wanted files. If few are new, they are named in a filter, so that no other is even opened."""
     if feeds:
         files = files.where(one_of("feed", feeds))
     if skip is None or skip.isEmpty():
         return files
-    new = files.join(skip, "file_path", "left_anti")
-    paths = [row.file_path for row in new.select("file_path").take(FEW_FILES + 1)]
-    return new if len(paths) > FEW_FILES else files.where(one_of("file_path", paths))
+    return _among(files, files.join(skip, "file_path", "left_anti"))
 
 
-def _whole(table: DataFrame) -> DataFrame:
-    return table.selectExpr("*", "bigint(length(file_bytes)) AS size_bytes", "0L AS piece")
+def _among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Keep the rows of the wanted files. If these are few, they are named in a filter, and no other is opened."""
+    paths = [row.file_path for row in wanted.select("file_path").take(FEW_FILES + 1)]
+    if len(paths) > FEW_FILES:
+        return rows.join(wanted.select("file_path"), "file_path", "left_semi")
+    return rows.where(one_of("file_path", paths))
 
 
-def _holds_table(spark: SparkSession, location: str) -> bool:
-    return exists(spark, f"{location}/landing_files.parquet")
-
-
-def _located(found: DataFrame, root: str, uri: str = "_metadata.file_path") -> DataFrame:
+def _located(found: DataFrame, root: str, copied: bool, uri: str = "_metadata.file_path") -> DataFrame:
     """Add each file's path below the landing folder, and its feed.
 
     Both come from the file's metadata, so Spark applies filters on them before it opens a file.
     """
     levels = len([level for level in root.split("/") if level])
     below = rf"regexp_replace({uri}, r'\A(?:[^/]++/++){{{levels}}}', '')"
+    if copied:
+        below = f"regexp_replace({below}, '~([^/]*)~', '$1')"
     paths = found.selectExpr("*", f"url_decode(replace({below}, '+', '%2B')) AS file_path")
-    return paths.selectExpr("*", r"regexp_extract(file_path, r'\A([^/]+)/') AS feed")
+    own = paths if copied else paths.where(f"file_path NOT RLIKE r'{_HIDDEN_PATH}'")
+    return own.selectExpr("*", r"regexp_extract(file_path, r'\A([^/]+)/') AS feed")
 
 
-def _described(found: DataFrame) -> DataFrame:
-    days = [
-        rf"try_cast(regexp_replace(file_path, r'\A.*{pattern}\z', '{groups}') AS DATE)"
-        for pattern, groups in _DAY_PATTERNS
-    ]
+def _described(found: DataFrame, days_from_names: bool) -> DataFrame:
+    day = f"coalesce({_FOLDER_DAY}, {day_in_name('file_path')})" if days_from_names else _FOLDER_DAY
     return found.select(
         "file_path",
         "feed",
         "piece",
         *named(
             sender=r"regexp_extract(file_path, r'\A[^/]+/([^/]+)/')",
-            file_day=f"if(startswith(file_path, 'master/'), NULL, coalesce({', '.join(days)}))",
+            file_day=f"if(startswith(file_path, 'master/'), NULL, {day})",
             received_at="CAST(modificationTime AS TIMESTAMP_NTZ)",
             file_bytes="coalesce(content, X'')",
             size_bytes="coalesce(length, 0)",
         ),
     )
+
+
+def _stated_days(spark: SparkSession, path: str) -> DataFrame:
+    """Read a list of ``file_path`` and ``business_day``: a CSV file with that header, or a Parquet table."""
+    listed = spark.read.csv(path, header=True, escape='"') if path.endswith(".csv") else spark.read.parquet(path)
+    days = staged(
+        require_columns(listed, path, ["file_path", "business_day"])
+        .where("business_day IS NOT NULL")
+        .selectExpr("file_path", "try_cast(business_day AS DATE) AS day")
+        .groupBy("file_path")
+        .agg(*named(stated_day="if(count(day) = count(*) AND min(day) = max(day), min(day), NULL)"))
+    )
+    if unclear := days.where("stated_day IS NULL").first():
+        raise InputError(f"{path} must state one day, as YYYY-MM-DD, for {unclear.file_path}")
+    return days

@@ -129,6 +129,9 @@ _LAYOUTS = (
 LAYOUTS = {layout.feed: layout for layout in _LAYOUTS}
 TEXT_LAYOUTS = tuple(layout for layout in _LAYOUTS if layout.separator)
 
+# The records of these feeds carry no date; they belong to the day that their file was sent for.
+UNDATED_FEEDS = ("card_split", "journal", "pos_export")
+
 # The readers return the required fields of every section under these names, in the section's order.
 _WIDEST = max(len(section.columns) for layout in _LAYOUTS for section in layout.sections)
 CELLS = tuple(f"cell_{position}" for position in range(_WIDEST))

@@ -20,8 +20,11 @@ _RIGHT_EXTENSION = " OR ".join(
 )
 
 
-def read_files(files: DataFrame, feeds: Iterable[str] | None = None, with_rows: bool = True) -> DataFrame:
-    """The contents of the files of ``feeds``, or of all files, those of unknown feeds included."""
+def read_files(files: DataFrame, feeds: Iterable[str] | None = None, rows_of: str | None = "true") -> DataFrame:
+    """The contents of the files of ``feeds``, or of all files, those of unknown feeds included.
+
+    Rows are extracted from the files that meet the SQL condition ``rows_of``. The others are only checked.
+    """
     layouts = [LAYOUTS[feed] for feed in feeds or LAYOUTS]
     delimited = [layout for layout in layouts if layout.separator]
     workbooks = [layout for layout in layouts if not layout.separator]
@@ -33,13 +36,13 @@ def read_files(files: DataFrame, feeds: Iterable[str] | None = None, with_rows:
     parts = []
     if delimited:
         texts = files.where(f"NOT {is_workbook}")
-        if with_rows:
-            found = read_delimited(texts, delimited)
+        if rows_of:
+            found = read_delimited(texts, delimited, rows_of=rows_of)
         else:
             found = with_columns(check_delimited(texts, delimited), section="CAST(NULL AS STRING)")
         parts.append(with_columns(found, damage="CAST(NULL AS STRING)"))
     if workbooks:
-        parts.append(read_workbooks(files.where(is_workbook), workbooks, with_rows))
+        parts.append(read_workbooks(files.where(is_workbook), workbooks, rows_of or "false"))
     return union_all(parts)
 
 
@@ -70,7 +73,7 @@ def findings(contents: DataFrame) -> DataFrame:
 
 def audit(files: DataFrame, feeds: Iterable[str] | None = None) -> DataFrame:
     """The ``findings`` alone, without extracting any records."""
-    return findings(read_files(files, feeds, with_rows=False))
+    return findings(read_files(files, feeds, rows_of=None))
 
 
 def all_records(contents: DataFrame) -> DataFrame:

@@ -35,24 +35,22 @@ _SCHEMA = pa.schema(
 _DAMAGE = (BadZipFile, zlib.error, ParseError, EOFError, OSError, LookupError, ValueError, TypeError, RuntimeError)
 
 
-def read_workbooks(files: DataFrame, layouts: Sequence[Layout], with_rows: bool = True) -> DataFrame:
+def read_workbooks(files: DataFrame, layouts: Sequence[Layout], rows_of: str = "true") -> DataFrame:
     """One row per file, with a null ``section``, its ``damage`` and its ``missing`` headers.
 
-    ``with_rows`` adds the rows below the headers of every workbook that has neither. The needed sheets are
-    read to the end either way, because that is the only way to learn that they are whole.
+    A workbook that has neither and meets the SQL condition ``rows_of`` also gives the rows below its headers. The
+    needed sheets are read to the end either way, because that is the only way to learn that they are whole.
     """
-    read = partial(_read_batches, layouts={layout.feed: layout for layout in layouts}, with_rows=with_rows)
-    dealt = spread(files.select(*FILE_COLUMNS, "file_bytes"), "file_path")
+    read = partial(_read_batches, layouts={layout.feed: layout for layout in layouts})
+    dealt = spread(files.selectExpr(*FILE_COLUMNS, "file_bytes", f"({rows_of}) IS TRUE AS with_rows"), "file_path")
     return dealt.mapInArrow(read, from_arrow_schema(_SCHEMA))
 
 
-def _read_batches(
-    batches: Iterator[pa.RecordBatch], layouts: dict[str, Layout], with_rows: bool
-) -> Iterator[pa.RecordBatch]:
+def _read_batches(batches: Iterator[pa.RecordBatch], layouts: dict[str, Layout]) -> Iterator[pa.RecordBatch]:
     def all_rows() -> Iterator[tuple]:
         for batch in batches:
             for values in zip(*batch.columns):
-                path, feed, sender, day, content = (value.as_py() for value in values)
+                path, feed, sender, day, content, with_rows = (value.as_py() for value in values)
                 for row in _read_file(content, layouts[feed], with_rows):
                     filled = (path, feed, sender, day, *row)
                     yield filled + (None,) * (len(_SCHEMA) - len(filled))
@@ -69,15 +67,15 @@ def _read_file(content: bytes, layout: Layout, with_rows: bool) -> list[tuple]:
         for section in layout.sections:
             if section.sheet > len(book.sheets):
                 return [(f"sheet {section.sheet} is absent", [])]
-            absent, found = _read_section(book, section)
+            absent, found = _read_section(book, section, with_rows)
             missing += absent
             rows += found
     except _DAMAGE as error:
         return [(str(error) or type(error).__name__, [])]
-    return [(None, missing)] + (rows if with_rows and not missing else [])
+    return [(None, missing)] + ([] if missing else rows)
 
 
-def _read_section(book: Workbook, section: Section) -> tuple[list[str], list[tuple]]:
+def _read_section(book: Workbook, section: Section, with_rows: bool) -> tuple[list[str], list[tuple]]:
     columns, rows = {}, []
     for row_no, cells in book.rows(section.sheet):
         if row_no == section.header_row:
@@ -88,5 +86,6 @@ def _read_section(book: Workbook, section: Section) -> tuple[list[str], list[tup
                 book.text(cells.get(columns.get(header)), as_date=header == section.date_header)
                 for header in section.columns
             ]
-            rows.append((None, None, section.name, row_no, *texts))
+            if with_rows:
+                rows.append((None, None, section.name, row_no, *texts))
     return [header for header in section.columns if header not in columns], rows

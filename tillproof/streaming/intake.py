@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillproof.functions import named
+from tillproof.filesystem import staging_folder
+from tillproof.functions import named, one_of
 from tillproof.plans.loads import FileStore
 from tillproof.session import new_folder
-from tillproof.sources.landing import stream_landed_files
+from tillproof.sources.landing import holds_table, landed_files, whole_files
+from tillproof.sources.tables import stream_table
 from tillproof.streaming.runner import run_stream
 
 
@@ -19,13 +21,31 @@ def stream_file_intake(
     """Validate each new file, load its records once, and tally files and records per feed and day.
 
     ``output_dir`` gets a table of typed records per feed and ``files``, with the finding on every file.
+
+    Spark's file stream would miss the empty and hidden files of a folder and fail on very large ones. So in a
+    folder each trigger holds the batch jobs' own listing against ``files``, which is also the record of progress.
     """
     output_dir = output_dir or new_folder(spark, "intake")
+    store = FileStore(spark, output_dir)
+
+    def load_rows(files: DataFrame, batch_id: int) -> None:
+        in_batch = FileStore(files.sparkSession, output_dir)
+        in_batch.load(files.join(in_batch.register(before=batch_id), "file_path", "left_anti"), batch_id=batch_id)
 
-    def load(files: DataFrame, batch_id: int) -> None:
-        store = FileStore(files.sparkSession, output_dir)
-        store.load(files.join(store.register(before=batch_id), "file_path", "left_anti"), batch_id=batch_id)
+    def load_folder(_tick: DataFrame, _batch_id: int) -> None:
+        while not (new := landed_files(spark, landing_dir, skip=store.register())).isEmpty():
+            if not files_per_batch:
+                store.load(new)
+                break
+            first = new.where("piece = 0").select("file_path").take(files_per_batch)
+            store.load(new.where(one_of("file_path", [file.file_path for file in first])))
 
-    run_stream(stream_landed_files(spark, landing_dir, files_per_batch), load, output_dir, every_seconds)
+    if holds_table(spark, landing_dir):
+        arriving = whole_files(stream_table(spark, landing_dir, "landing_files", files_per_batch))
+        run_stream(arriving, load_rows, output_dir, every_seconds)
+    else:
+        ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+        with staging_folder(spark) as tick_counts:
+            run_stream(ticks, load_folder, tick_counts, every_seconds)
     tally = named(files="count(*)", accepted_files="count_if(finding = 'ok')", records="sum(records)")
-    return FileStore(spark, output_dir).register().groupBy("feed", "file_day").agg(*tally)
+    return store.register().groupBy("feed", "file_day").agg(*tally)
