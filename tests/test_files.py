@@ -12,7 +12,7 @@ import pytest
 
 from tests.support.brute_force import file_records
 from tests.support.seven_stores import DAY, delivered_files, land
-from tests.support.tables import assert_matches_sql, bag, write_tables
+from tests.support.tables import assert_matches_sql, bag, query, write_tables
 from tests.support.workbooks import ERROR_CELL, RawCell, master_workbook, workbook
 from tillproof.plans import daily, deliveries, loads
 from tillproof.session import using_settings
@@ -165,7 +165,19 @@ def test_the_sample_deliveries_reconcile_like_tables_of_their_records(spark, sam
     for table in daily.TILL_TABLES:
         tables[table] = pq.read_table(f"{sample_dir}/{table}.parquet").to_pylist()
     report = daily.reconcile_landed_files(spark, sample_dir)
-    assert_matches_sql(report, daily.daily_reconciliation, write_tables(tmp_path, **tables))
+    data_dir = write_tables(tmp_path, **tables)
+    assert_matches_sql(report, daily.daily_reconciliation, data_dir)
+    from_exports = daily.reconcile_till_exports(spark, sample_dir)
+    assert bag(from_exports) == bag(daily.daily_reconciliation(spark, data_dir, from_export=True))
+    booked = "SELECT store, sum(amount) FROM takings WHERE business_day = '2023-12-28' GROUP BY store"
+    assert set(query(data_dir, booked)) <= set(bag(from_exports.select("store", "pos_total")))
+
+
+def test_files_whose_rows_are_not_wanted_are_only_checked(spark, tmp_path):
+    files = landed_files(spark, land(tmp_path, delivered_files()))
+    contents = read_files(files, rows_of="file_day = DATE'2023-12-27'")
+    assert bag(all_records(contents).select("file_path")) == {("card_split/north/2023-12-27/old.xlsb",): 1}
+    assert bag(findings(contents).select("finding")) == {("ok",): len(delivered_files())}
 
 
 def test_a_large_file_with_long_fields_is_read_whole(spark, tmp_path):

@@ -5,11 +5,15 @@ from types import SimpleNamespace
 
 import pytest
 
+from tillproof.defaults import BUSINESS_DAY
+from tillproof.filesystem import exists, scratch_space, staged_alone
 from tillproof.jobs import JOBS
+from tillproof.ledger.report import REPORT_TABLES, day_report
 from tillproof.operators.skew import lookup
-from tillproof.session import concurrently, new_folder, shared_folder, using_settings
+from tillproof.session import concurrently, new_folder, shared_folder, staged, using_settings
 from tillproof.sources.landing import landed_files
 from tillproof.sources.records import read_files
+from tillproof.sources.tables import read_tables
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -22,7 +26,8 @@ def plan(frame):
 def test_the_day_and_the_columns_reach_the_scans(spark, sample_dir):
     tills = plan(JOBS["pos_totals"](spark, sample_dir))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(billdate", tills) and "txn_ref" not in tills
-    assert "StringStartsWith(tran_date,2023-12-28)" in plan(JOBS["card_net_totals"](spark, sample_dir))
+    one_day = day_report(read_tables(spark, sample_dir, *REPORT_TABLES), BUSINESS_DAY)
+    assert "StringStartsWith(tran_date,2023-12-28)" in plan(one_day)
     assert "narration" not in plan(JOBS["hidden_gaps"](spark, sample_dir))
 
 
@@ -73,6 +78,21 @@ def test_scratch_space_is_the_folder_that_the_cluster_names():
         shared_folder(cluster({}))
 
 
+def test_staged_tables_go_with_the_scratch_space_that_owns_them(spark):
+    def stage():
+        return staged(spark.range(3)).inputFiles()[0]
+
+    def in_two_steps():
+        on_the_way.extend(concurrently(spark, stage, stage))
+        return staged(spark.range(5)).where("id > 1")
+
+    unowned, on_the_way = stage(), []
+    with scratch_space(spark):
+        result = staged_alone(spark, in_two_steps)
+        assert result.count() == 3 and not any(exists(spark, path) for path in on_the_way)
+    assert exists(spark, unowned) and not exists(spark, result.inputFiles()[0])
+
+
 def test_concurrent_actions_all_end_before_a_failure_is_raised(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):

@@ -1,5 +1,6 @@
 """Jobs that keep tables can be repeated, resumed and fed in any order."""
 
+import random
 from datetime import date, datetime
 from pathlib import Path
 
@@ -101,6 +102,15 @@ def test_merging_again_takes_only_the_rows_received_since(spark, messy, tmp_path
     assert_matches_sql(merge(spark, data_dir, output, cutoff=datetime(2023, 12, 25)), merge, data_dir)
 
 
+def test_rows_that_arrive_with_earlier_or_equal_times_are_merged_too(spark, messy, tmp_path):
+    merge = payment_tables.merge_resent_payments
+    shuffled = {feed: random.Random(8).sample(messy[feed], len(messy[feed])) for feed in PROVIDERS}
+    for part in (0, 1, 2, 1):
+        data_dir = write_tables(tmp_path / "in", **{feed: rows[part::3] for feed, rows in shuffled.items()})
+        merged = merge(spark, data_dir, str(tmp_path / "out"))
+    assert_matches_sql(merged, merge, data_dir)
+
+
 def test_accepted_and_quarantined_rows_are_the_input(spark, messy_dir, tmp_path):
     quarantine.quarantine_bad_values(spark, messy_dir, str(tmp_path))
     for name, raw in read_tables(spark, messy_dir, *quarantine.CHECKS).items():

@@ -7,15 +7,20 @@ from pyspark.sql import DataFrame
 
 from tillproof.functions import (
     blank_to_null,
+    cents,
     computed_once,
+    from_cents,
     literal,
     may_be_on,
     money,
+    named,
     number,
     plain_number,
     union_all,
 )
 from tillproof.ledger.providers import CARD_NET, PROVIDERS, Provider
+from tillproof.operators.slices import for_each_number
+from tillproof.session import checkpoint
 from tillproof.sources.tables import Tables, require_columns
 
 _RAW_JSON = "map('ignoreNullFields', 'false', 'timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"
@@ -67,8 +72,11 @@ def provider_payments(provider: Provider, raw: DataFrame, day: date | None = Non
     return _cleaned(provider, raw, extra).where(wanted)
 
 
-def provider_rows(tables: Tables) -> DataFrame:
-    """Every provider row. Those with an unreadable date have no ``business_day`` but keep their cells."""
+def provider_rows(tables: Tables, day: date | None = None) -> DataFrame:
+    """The payments of ``day`` or of all days, and the rows with an unreadable date.
+
+    The latter have no ``business_day`` but keep their cells.
+    """
     frames = []
     for feed, provider in PROVIDERS.items():
         if feed in tables:
@@ -79,7 +87,8 @@ def provider_rows(tables: Tables) -> DataFrame:
                 "raw_row": f"if(_time IS NULL, to_json(struct({cells}), {_RAW_JSON}), NULL)",
             }
             frames.append(_cleaned(provider, raw, kept))
-    return union_all(frames)
+    rows = union_all(frames)
+    return rows.where(f"business_day IS NULL OR business_day = {literal(day)}") if day else rows
 
 
 def unreadable(rows: DataFrame) -> DataFrame:
@@ -87,6 +96,15 @@ def unreadable(rows: DataFrame) -> DataFrame:
     return rows.where("business_day IS NULL").select("feed", "raw_date", "raw_row")
 
 
+def sums_and_unreadable(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """From one pass over ``provider_rows``: the ``amount`` per feed, ``key`` and day, and the ``unreadable`` rows."""
+    account = ["feed", key, "business_day"]
+    sums = named(amount=from_cents(f"sum({cents('amount')})"), copies="count(*)")
+    both = checkpoint(rows.groupBy(*account, "raw_date", "raw_row").agg(*sums))
+    set_aside = for_each_number(both.where("business_day IS NULL"), "1L", "copies", "copy")
+    return both.where("business_day IS NOT NULL").select(*account, "amount"), unreadable(set_aside)
+
+
 def _cleaned(provider: Provider, raw: DataFrame, extra: dict[str, str]) -> DataFrame:
     if provider.date_forms:
         dated = computed_once(raw, "_time", provider.time())

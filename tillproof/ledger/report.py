@@ -11,9 +11,9 @@ from typing import Literal
 
 from pyspark.sql import DataFrame
 
-from tillproof.functions import cents, from_cents, money, named, union_all, with_columns
-from tillproof.ledger.bookings import CARD_LABELS, CardLabels, card_postings, card_tenders, site_names
-from tillproof.ledger.payments import payments
+from tillproof.functions import cents, from_cents, money, named, one_of, union_all, with_columns
+from tillproof.ledger.bookings import CARD_LABELS, CardLabels, card_postings, card_takings, card_tenders, site_names
+from tillproof.ledger.payments import payments, provider_rows
 from tillproof.ledger.providers import PROVIDERS
 from tillproof.ledger.terminals import always_reported, terminal_routes
 from tillproof.operators.days import on_every_day
@@ -42,14 +42,23 @@ def movements(
     return received.unionByName(booked_movements(tables, *details, day=day, labels=labels))
 
 
+def scanned_movements(tables: Tables, day: date | None = None, labels: CardLabels = CARD_LABELS) -> DataFrame:
+    """The ``movements`` together with the provider rows whose date is unreadable, for ``sums_and_unreadable``."""
+    received = provider_rows(tables, day).withColumnRenamed("terminal", "account").drop("paid_at")
+    return union_all([received, booked_movements(tables, day=day, labels=labels)])
+
+
 def booked_movements(
     tables: Tables, *details: str, day: date | None = None, labels: CardLabels = CARD_LABELS
 ) -> DataFrame:
-    """The movements of the two ledgers."""
+    """The movements of the two ledgers. If ``tables`` has the tills' export, it takes the place of their database."""
     shared = ("business_day", "amount", *details)
-    tenders = card_tenders(tables["pos_tender"], day, labels)
+    if "pos_export" in tables:
+        tills = card_takings(tables["pos_export"], day, labels).withColumnRenamed("store", "account")
+    else:
+        tills = with_columns(card_tenders(tables["pos_tender"], day, labels), account="CAST(admsite_code AS STRING)")
     postings = card_postings(tables["journal_export"], day, labels)
-    return tenders.selectExpr("'pos' AS feed", "CAST(admsite_code AS STRING) AS account", *shared).union(
+    return tills.selectExpr("'pos' AS feed", "account", *shared).union(
         postings.selectExpr("'journal' AS feed", "store AS account", *shared)
     )
 
@@ -59,16 +68,19 @@ def routed_accounts(moved: DataFrame, lookups: Tables, split_by: Sequence[str] =
 
     Money that reaches no store is kept under a null store, since its day still is a business day.
     """
-    site_routes = site_names(lookups["sites"]).selectExpr(
-        "'pos' AS feed", "CAST(admsite_code AS STRING) AS account", "store", "1L AS times"
-    )
     routes = terminal_routes(lookups["terminal_master"]).withColumnRenamed("terminal", "account")
+    if "pos_export" in lookups:
+        kept_by_name = ["journal", "pos"]
+    else:
+        kept_by_name = ["journal"]
+        site_route = ("'pos' AS feed", "CAST(admsite_code AS STRING) AS account", "store", "1L AS times")
+        routes = routes.unionByName(site_names(lookups["sites"]).selectExpr(*site_route))
     accounts = moved.groupBy("account", "feed", "business_day", *split_by).agg(
         *named(entries="count(*)", cents=f"sum({cents('amount')})")
     )
     return with_columns(
-        accounts.join(routes.unionByName(site_routes), ["account", "feed"], "left"),
-        store="if(feed = 'journal', account, store)",
+        accounts.join(routes, ["account", "feed"], "left"),
+        store=f"if({one_of('feed', kept_by_name)}, account, store)",
         times="coalesce(times, 1)",
     )
 
@@ -115,9 +127,13 @@ def day_report(
     tables: Tables, day: date, missing_ledger: MissingLedger = "mask", labels: CardLabels = CARD_LABELS
 ) -> DataFrame:
     """The report of one business day: one row per store."""
-    accounts = routed_accounts(movements(tables, day=day, labels=labels), tables)
-    totals = _by_feed(union_all([accounts, _idle_accounts(tables["terminal_master"])]), "store")
-    return to_report(totals, missing_ledger)
+    return report_of(movements(tables, day=day, labels=labels), tables, missing_ledger)
+
+
+def report_of(moved: DataFrame, lookups: Tables, missing_ledger: MissingLedger = "mask") -> DataFrame:
+    """The report of one day's movements."""
+    accounts = union_all([routed_accounts(moved, lookups), _idle_accounts(lookups["terminal_master"])])
+    return to_report(_by_feed(accounts, "store"), missing_ledger)
 
 
 def full_report(totals: DataFrame, master: DataFrame) -> DataFrame:

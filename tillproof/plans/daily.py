@@ -1,6 +1,8 @@
 """The daily reconciliation: does each store's booked card money equal what the providers report?"""
 
 import logging
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +12,9 @@ from tillproof.errors import InputError
 from tillproof.filesystem import staging_folder
 from tillproof.functions import literal, named, one_of, with_columns
 from tillproof.ledger.bookings import CARD_LABELS, CardLabels
+from tillproof.ledger.payments import sums_and_unreadable
 from tillproof.ledger.providers import PROVIDERS
-from tillproof.ledger.report import REPORT_TABLES, MissingLedger, day_report, unbalanced
+from tillproof.ledger.report import REPORT_TABLES, MissingLedger, day_report, report_of, scanned_movements, unbalanced
 from tillproof.plans.quarantine import set_aside_unreadable
 from tillproof.session import checkpoint, concurrently, new_folder
 from tillproof.sinks.csv_file import read_csv_file, write_csv_file
@@ -19,17 +22,15 @@ from tillproof.sinks.status import recorded_run
 from tillproof.sinks.tables import write_table
 from tillproof.sources.database import TillDatabase
 from tillproof.sources.landing import landed_files
+from tillproof.sources.layouts import UNDATED_FEEDS
 from tillproof.sources.records import findings, read_files, records
-from tillproof.sources.tables import read_tables
+from tillproof.sources.tables import Tables, read_tables
 
 logger = logging.getLogger(__name__)
 
 TILL_TABLES = ("pos_tender", "sites")
 REPORT_FEEDS = (*PROVIDERS, "journal", "master")
 
-# The records of these feeds carry no date; they belong to the day that their file was sent for.
-UNDATED_FEEDS = ("card_split", "journal")
-
 ALL_BALANCED = "No store differs."
 
 
@@ -42,23 +43,27 @@ def daily_reconciliation(
     missing_ledger: MissingLedger = "mask",
     labels: CardLabels = CARD_LABELS,
     tills: TillDatabase | None = None,
+    from_export: bool = False,
+    terminal_list: str | None = None,
 ) -> DataFrame:
     """Reconcile one business day from the input tables and publish the report.
 
     ``output_dir`` gets ``report.csv``, ``discrepancies.csv``, the rows with ``unreadable_dates`` and
     ``status.json``. If any feed fails, an earlier report stays as it is and the status says why. With
     ``strict``, an unreadable date that is not blank is such a failure. With ``tills``, tenders and sites
-    come from the till database instead of the tables.
+    come from the till database instead of the tables, and ``from_export`` takes ``pos_export`` in their place.
+    ``terminal_list`` names a table to use instead of ``terminal_master``.
     """
-    output_dir = output_dir or new_folder(spark, "report")
-    with recorded_run(spark, output_dir) as status:
-        tables = _read_inputs(spark, data_dir, REPORT_TABLES, tills, day, labels)
-        report, _ = concurrently(
-            spark,
-            lambda: checkpoint(day_report(tables, day, missing_ledger, labels)),
-            lambda: set_aside_unreadable(tables, output_dir, strict),
-        )
-        status.message = _publish(report, output_dir, day)
+    run = _ReportRun(spark, output_dir or new_folder(spark, "report"), day, strict, missing_ledger, labels)
+    with recorded_run(spark, run.output_dir) as status:
+        if tills and from_export:
+            raise InputError("Take the tills from their database or from their export, not from both.")
+        given = run.database_tables(tills) if tills else {}
+        if terminal_list:
+            given["terminal_master"] = spark.read.parquet(terminal_list)
+        needed = (*PROVIDERS, "journal_export", "terminal_master", *(["pos_export"] if from_export else TILL_TABLES))
+        report = run.compute(read_tables(spark, data_dir, *(name for name in needed if name not in given)) | given)
+        status.message = run.publish(report)
     return report
 
 
@@ -72,31 +77,41 @@ def reconcile_landed_files(
     missing_ledger: MissingLedger = "mask",
     labels: CardLabels = CARD_LABELS,
     tills: TillDatabase | None = None,
+    file_days: str | None = None,
 ) -> DataFrame:
     """Reconcile one business day straight from the delivered files and publish the report.
 
     Provider rows, journal rows and terminal lists come from the accepted files in ``landing_dir``, which
-    defaults to ``data_dir``. The outputs are those of ``daily_reconciliation`` and ``rejected_files``. With
-    ``strict``, a rejected file or a feed without files stops the run too.
+    defaults to ``data_dir``. ``file_days`` states the days of files, as a CSV file of ``file_path`` and
+    ``business_day`` or as the register of ``assign_file_days``. The outputs are those of ``daily_reconciliation``
+    and ``rejected_files``, which also lists the files left out for lack of a day; the status tells of both. With
+    ``strict``, any such file or a feed without files stops the run too.
     """
-    output_dir = output_dir or new_folder(spark, "report")
-    with recorded_run(spark, output_dir) as status, staging_folder(spark) as staging:
-        opened = read_files(landed_files(spark, landing_dir or data_dir, REPORT_FEEDS), REPORT_FEEDS)
-        # Files are opened once; from here on each feed reads only its own section.
-        contents, till_tables = concurrently(
-            spark,
-            lambda: write_table(opened, staging, "section"),
-            lambda: _read_inputs(spark, data_dir, TILL_TABLES, tills, day, labels),
-        )
-        tables = _tables_from_files(contents) | till_tables
-        report, *_ = concurrently(
-            spark,
-            lambda: checkpoint(day_report(tables, day, missing_ledger, labels)),
-            lambda: _record_rejections(findings(contents), output_dir, day, strict),
-            lambda: set_aside_unreadable(tables, output_dir, strict),
-        )
-        status.message = _publish(report, output_dir, day)
-    return report
+    run = _ReportRun(spark, output_dir or new_folder(spark, "report"), day, strict, missing_ledger, labels)
+
+    def till_tables() -> Tables:
+        return run.database_tables(tills) if tills else read_tables(spark, data_dir, *TILL_TABLES)
+
+    return run.from_files(landing_dir or data_dir, REPORT_FEEDS, file_days, till_tables)
+
+
+def reconcile_till_exports(
+    spark: SparkSession,
+    landing_dir: str,
+    output_dir: str | None = None,
+    day: date = BUSINESS_DAY,
+    strict: bool = False,
+    missing_ledger: MissingLedger = "mask",
+    labels: CardLabels = CARD_LABELS,
+    file_days: str | None = None,
+) -> DataFrame:
+    """Reconcile one business day from delivered files alone, with the tills' export in place of their database.
+
+    The export names its stores itself, so a misspelt name is a store of its own. Options and outputs are those of
+    ``reconcile_landed_files``.
+    """
+    run = _ReportRun(spark, output_dir or new_folder(spark, "report"), day, strict, missing_ledger, labels)
+    return run.from_files(landing_dir, (*REPORT_FEEDS, "pos_export"), file_days, other_tables=dict)
 
 
 def discrepancies(
@@ -120,47 +135,91 @@ def report_csv_export(
     return read_csv_file(spark, path, report.schema).select("store", "record_no", *report.columns[1:])
 
 
-def _read_inputs(
-    spark: SparkSession,
-    data_dir: str,
-    names: tuple[str, ...],
-    tills: TillDatabase | None,
-    day: date,
-    labels: CardLabels,
-) -> dict[str, DataFrame]:
-    if not tills:
-        return read_tables(spark, data_dir, *names)
-    tables = read_tables(spark, data_dir, *(name for name in names if name not in TILL_TABLES))
-    return tables | {"pos_tender": tills.tender_totals(spark, day, labels.tender_types), "sites": tills.sites(spark)}
-
-
-def _tables_from_files(contents: DataFrame) -> dict[str, DataFrame]:
+@dataclass(frozen=True)
+class _ReportRun:
+    """The steps that all ways to a published report share."""
+
+    spark: SparkSession
+    output_dir: str
+    day: date
+    strict: bool
+    missing_ledger: MissingLedger
+    labels: CardLabels
+
+    def database_tables(self, tills: TillDatabase) -> dict[str, DataFrame]:
+        tenders = tills.tender_totals(self.spark, self.day, self.labels.tender_types)
+        return {"pos_tender": tenders, "sites": tills.sites(self.spark)}
+
+    def compute(self, tables: Tables) -> DataFrame:
+        """Compute the report and set the rows with unreadable dates aside, scanning each feed once."""
+        moved, unreadable = sums_and_unreadable(scanned_movements(tables, self.day, self.labels), "account")
+        report, _ = concurrently(
+            self.spark,
+            lambda: checkpoint(report_of(moved, tables, self.missing_ledger)),
+            lambda: set_aside_unreadable(unreadable, self.output_dir, self.strict),
+        )
+        return report
+
+    def publish(self, report: DataFrame) -> str:
+        """Write the files of a report that is already computed and checked, and return the status message."""
+        differing = unbalanced(report)
+        *_, count = concurrently(
+            self.spark,
+            lambda: write_csv_file(report, f"{self.output_dir}/report.csv", order_by="store"),
+            lambda: write_csv_file(differing, f"{self.output_dir}/discrepancies.csv", order_by="store"),
+            differing.count,
+        )
+        return f"Report for {self.day} written. " + (f"{count} store(s) differ." if count else ALL_BALANCED)
+
+    def from_files(
+        self, landing_dir: str, feeds: Sequence[str], file_days: str | None, other_tables: Callable[[], Tables]
+    ) -> DataFrame:
+        """The whole run from the files of ``feeds`` and any further tables."""
+        may_count = f"NOT {one_of('feed', UNDATED_FEEDS)} OR file_day = {literal(self.day)}"
+        with recorded_run(self.spark, self.output_dir) as status, staging_folder(self.spark) as staging:
+            opened = read_files(landed_files(self.spark, landing_dir, feeds, file_days=file_days), feeds, may_count)
+            # Files are opened once; from here on each feed reads only its own section.
+            contents, others = concurrently(self.spark, lambda: write_table(opened, staging, "section"), other_tables)
+            report, left_out = concurrently(
+                self.spark,
+                lambda: self.compute(_tables_from_files(contents, feeds) | others),
+                lambda: self._record_left_out(findings(contents)),
+            )
+            if self.strict:
+                self._require_feeds(findings(contents).where(may_count), feeds)
+            status.message = f"{self.publish(report)} {left_out}".strip()
+        return report
+
+    def _record_left_out(self, files: DataFrame) -> str:
+        """Keep the findings on rejected and undated files, and tell of them. With ``strict``, raise that instead."""
+        undated = f"finding = 'ok' AND file_day IS NULL AND {one_of('feed', UNDATED_FEEDS)}"
+        left_out = with_columns(
+            files.where(f"finding <> 'ok' OR {undated}"),
+            severity="'error'",
+            finding=f"if({undated}, 'undated', finding)",
+            message=f"if({undated}, 'Its business day is not known.', message)",
+        )
+        count, without_day, example = (
+            write_table(left_out, f"{self.output_dir}/rejected_files")
+            .selectExpr("count(*)", "count_if(finding = 'undated')", "min(concat(file_path, ': ', message))")
+            .first()
+        )
+        if not count:
+            return ""
+        told = f"{count - without_day} file(s) rejected and {without_day} without a day, such as {example}"
+        if self.strict:
+            raise InputError(told)
+        return f"Left out: {told}"
+
+    def _require_feeds(self, files: DataFrame, feeds: Sequence[str]) -> None:
+        delivered = files.agg(*named(feeds="collect_set(feed)")).first().feeds
+        if absent := [feed for feed in feeds if feed not in delivered]:
+            raise InputError(f"No files for {self.day} from feed(s): {', '.join(absent)}")
+
+
+def _tables_from_files(contents: DataFrame, feeds: Sequence[str]) -> dict[str, DataFrame]:
+    tables = {feed: records(contents, feed) for feed in feeds}
     # All master workbooks together are one list, in the order of their paths and then of their rows.
-    master = with_columns(records(contents, "master"), row_no="struct(file_path, row_no)")
-    providers = {feed: records(contents, feed) for feed in PROVIDERS}
-    return providers | {"journal_export": records(contents, "journal"), "terminal_master": master}
-
-
-def _record_rejections(files: DataFrame, output_dir: str, day: date, strict: bool) -> None:
-    """Keep the findings on rejected files. With ``strict``, demand a whole and faultless delivery."""
-    rejected = write_table(files.where("finding <> 'ok'"), f"{output_dir}/rejected_files")
-    if not strict:
-        return
-    if example := rejected.orderBy("file_path").first():
-        raise InputError(f"{rejected.count()} file(s) rejected, such as {example.file_path}: {example.message}")
-    usable = files.where(f"NOT {one_of('feed', UNDATED_FEEDS)} OR file_day = {literal(day)}")
-    delivered = usable.agg(*named(feeds="collect_set(feed)")).first().feeds
-    if absent := [feed for feed in REPORT_FEEDS if feed not in delivered]:
-        raise InputError(f"No files for {day} from feed(s): {', '.join(absent)}")
-
-
-def _publish(report: DataFrame, output_dir: str, day: date) -> str:
-    """Write the files of a report that is already computed and checked, and return the status message."""
-    differing = unbalanced(report)
-    *_, count = concurrently(
-        report.sparkSession,
-        lambda: write_csv_file(report, f"{output_dir}/report.csv", order_by="store"),
-        lambda: write_csv_file(differing, f"{output_dir}/discrepancies.csv", order_by="store"),
-        differing.count,
-    )
-    return f"Report for {day} written. " + (f"{count} store(s) differ." if count else ALL_BALANCED)
+    master = with_columns(tables.pop("master"), row_no="struct(file_path, row_no)")
+    journal = tables.pop("journal")
+    return tables | {"journal_export": journal, "terminal_master": master}

@@ -3,24 +3,23 @@
 import re
 from dataclasses import dataclass
 from datetime import datetime
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillproof.defaults import PUBLISHED_AT
 from tillproof.filesystem import exists
-from tillproof.functions import literal, named, one_of, union_all, with_columns
-from tillproof.ledger.payments import payments
+from tillproof.functions import literal, named, one_of, with_columns
+from tillproof.ledger.payments import payments, provider_rows, unreadable
 from tillproof.ledger.providers import PROVIDERS
 from tillproof.ledger.terminals import with_home_store
 from tillproof.plans.quarantine import set_aside_unreadable
 from tillproof.session import concurrently, new_folder, staged
 from tillproof.sinks.tables import DayTable, overwrite_partitions, partition_values, read_partitions, write_table
 from tillproof.sources.tables import read_tables
+from tillproof.streaming.runner import run_stream, stream_tables
 
 _PAYMENT = ["txn_ref", "feed"]
-_DELIVERY_NAME = "before-%Y%m%dT%H%M%S-%f"
 
 _VERSION = """feed STRING, txn_ref STRING, terminal STRING, business_day DATE, amount DECIMAL(18,2),
     received_at TIMESTAMP_NTZ"""
@@ -46,7 +45,9 @@ def payment_ledger(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
     stored = DayTable(spark, f"{output_dir}/ledger")
     concurrently(
-        spark, lambda: stored.replace(ledger, stored.days()), lambda: set_aside_unreadable(tables, output_dir)
+        spark,
+        lambda: stored.replace(ledger, stored.days()),
+        lambda: set_aside_unreadable(unreadable(provider_rows(tables)), output_dir),
     )
     return stored.read(ledger.schema)
 
@@ -127,20 +128,20 @@ def merge_resent_payments(
 ) -> DataFrame:
     """Keep the latest version of each provider payment, however often it was sent.
 
-    The rows received before ``cutoff`` and the rest are upserted into ``LatestPayments`` as two deliveries,
-    each named after the time at which it ends. A later run goes on from there with the rows received since.
-    Payments without a reference cannot be told apart and are set aside under ``unreferenced``.
+    A file stream remembers which input files were applied, so a later run reads just the new ones, whatever their
+    rows' ``received_at``. As for the streams, input tables must grow by new files, not by changing old ones. The
+    rows received before ``cutoff`` and the rest are upserted into ``LatestPayments`` as two deliveries. Payments
+    without a reference cannot be told apart and are set aside under ``unreferenced``.
     """
-    table = LatestPayments(spark, output_dir or new_folder(spark, "latest-payments"))
-    tables = read_tables(spark, data_dir, *PROVIDERS)
-    delivered = payments(tables, "txn_ref", "received_at")
-    latest = union_all(raw.select("received_at") for raw in tables.values()).selectExpr("max(received_at)").first()[0]
-    now = latest + datetime.resolution if latest else datetime.min
-
-    ends = [datetime.min, *(datetime.strptime(name, _DELIVERY_NAME) for name in table.deliveries())]
-    new_ends = sorted(end for end in {min(cutoff, now), now} if end > ends[-1])
-    # The last recorded delivery is applied once more, in case its run was stopped half way.
-    for start, end in pairwise([*ends[-2:], *new_ends]):
-        received = f"received_at >= {literal(start)} AND received_at < {literal(end)}"
-        table.upsert(delivered.where(received), end.strftime(_DELIVERY_NAME))
-    return table.read()
+    output_dir = output_dir or new_folder(spark, "latest-payments")
+    in_time = f"received_at < {literal(cutoff)}"
+
+    def upsert(arrived: DataFrame, batch_id: int) -> None:
+        table, arrived = LatestPayments(arrived.sparkSession, output_dir), staged(arrived)
+        for part, received in {"early": in_time, "late": f"({in_time}) IS NOT TRUE"}.items():
+            if not arrived.where(received).isEmpty():
+                table.upsert(arrived.where(received), f"batch-{batch_id:08}-{part}")
+
+    arriving = payments(stream_tables(spark, data_dir, None, *PROVIDERS), "txn_ref", "received_at")
+    run_stream(arriving, upsert, output_dir, every_seconds=None)
+    return LatestPayments(spark, output_dir).read()

@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tillproof.errors import InputError
 from tillproof.functions import computed_once, is_blank, named, union_all, without_apostrophes
 from tillproof.functions.money import NUMBER_PATTERN, TOKEN_PATTERN
-from tillproof.ledger.payments import provider_rows, unreadable
 from tillproof.ledger.providers import PROVIDERS, Provider
 from tillproof.session import concurrently, new_folder
 from tillproof.sinks.tables import write_table
-from tillproof.sources.tables import Tables, read_table, require_columns
+from tillproof.sources.tables import read_table, require_columns
 
 
 @dataclass(frozen=True)
@@ -78,15 +77,11 @@ def quarantine_bad_values(spark: SparkSession, data_dir: str, output_dir: str |
     return found.groupBy(*found.columns).agg(*named(cells="count(*)"))
 
 
-def set_aside_unreadable(tables: Tables, output_dir: str | None, strict: bool = False) -> None:
-    """Keep the provider rows whose date is unreadable in ``<output_dir>/unreadable_dates``.
+def set_aside_unreadable(unreadable: DataFrame, output_dir: str, strict: bool = False) -> None:
+    """Keep the provider rows whose date is ``unreadable`` in ``<output_dir>/unreadable_dates``.
 
     With ``strict``, raise an error if the date of one of them is not merely blank.
     """
-    if not (output_dir or strict):
-        return
-    rows = unreadable(provider_rows(tables))
-    if output_dir:
-        rows = write_table(rows, f"{output_dir}/unreadable_dates")
+    rows = write_table(unreadable, f"{output_dir}/unreadable_dates")
     if strict and (example := rows.where(f"NOT {is_blank('raw_date')}").first()):
         raise InputError(f"Feed {example.feed} has an unreadable date: {example.raw_date!r}")

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillproof.functions import named, total, union_all
+from tillproof.functions import named, total
 from tillproof.ledger.bookings import card_tenders, site_names
-from tillproof.ledger.payments import provider_rows, unreadable
+from tillproof.ledger.payments import sums_and_unreadable
 from tillproof.ledger.report import (
     FEED_TOTALS,
     LOOKUP_TABLES,
     MOVEMENT_TABLES,
-    booked_movements,
     full_report,
+    scanned_movements,
     store_day_totals,
 )
 from tillproof.operators.days import distinct_days
@@ -44,10 +44,11 @@ def stream_reconciliation(
     lookups = read_tables(spark, data_dir, *LOOKUP_TABLES)
 
     def update(rows: DataFrame, batch_id: int) -> None:
+        moved, unreadable = sums_and_unreadable(rows, "account")
         totals, _ = concurrently(
             spark,
-            lambda: checkpoint(store_day_totals(rows.where("business_day IS NOT NULL"), lookups)),
-            lambda: set_aside.add_batch(unreadable(rows), batch_id),
+            lambda: checkpoint(store_day_totals(moved, lookups)),
+            lambda: set_aside.add_batch(unreadable, batch_id),
         )
         so_far = totals.unionByName(subtotals.read_before(totals.schema, distinct_days(totals), batch_id))
         concurrently(
@@ -57,8 +58,7 @@ def stream_reconciliation(
         )
 
     streams = stream_tables(spark, data_dir, files_per_batch, *MOVEMENT_TABLES)
-    received = provider_rows(streams).withColumnRenamed("terminal", "account").drop("paid_at")
-    run_stream(union_all([received, booked_movements(streams)]), update, output_dir, every_seconds)
+    run_stream(scanned_movements(streams), update, output_dir, every_seconds)
     return report.read(StructType.fromDDL(_REPORT))
 
 
