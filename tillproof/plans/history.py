@@ -1,15 +1,19 @@
 """The stored report of all business days: backfilling it and restating it when rows come late."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillproof.defaults import BUSINESS_DAY, PUBLISHED_AT
-from tillproof.functions import literal, named, one_of, with_columns
+from tillproof.functions import literal, may_be_on, named, one_of, with_columns
+from tillproof.ledger.providers import PROVIDERS
 from tillproof.ledger.report import REPORT_TABLES, STORE_DAY, full_report, movements, store_day_totals
 from tillproof.session import checkpoint, new_folder
 from tillproof.sinks.tables import DayTable
-from tillproof.sources.tables import read_tables
+from tillproof.sources.tables import Tables, read_tables
+
+# For up to this many days, testing how a date begins is cheaper than parsing it.
+_FEW_DAYS = 14
 
 
 def reconcile_all_days(
@@ -32,12 +36,23 @@ def reconcile_all_days(
     kept, replaced = (stored_days, []) if resume else ([], stored_days)
 
     tables = read_tables(spark, data_dir, *REPORT_TABLES)
-    wanted = movements(tables).where(f"{in_range} AND NOT {one_of('business_day', kept)}")
+    moved = movements(_near_days(tables, first_day, last_day))
+    wanted = moved.where(f"{in_range} AND NOT {one_of('business_day', kept)}")
     report = full_report(checkpoint(store_day_totals(wanted, tables)), tables["terminal_master"])
     stored.replace(report, replaced)
     return stored.read(report.schema).where(in_range)
 
 
+def _near_days(tables: Tables, first_day: date, last_day: date) -> Tables:
+    """For a short range, drop the provider rows whose date cannot lie in it, before they are parsed."""
+    if not 0 <= (last_day - first_day).days < _FEW_DAYS:
+        return tables
+    days = [first_day + timedelta(step) for step in range((last_day - first_day).days + 1)]
+    dated = (provider for provider in PROVIDERS.values() if provider.date_forms)
+    narrowed = {p.name: tables[p.name].where(may_be_on(p.date_text(), p.date_forms, *days)) for p in dated}
+    return {**tables, **narrowed}
+
+
 def late_data_restatement(
     spark: SparkSession,
     data_dir: str,
