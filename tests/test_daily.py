@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support.seven_stores import (
+    DAY,
     DISCREPANCIES_CSV,
     REPORT_CSV,
     SITES,
@@ -20,6 +21,7 @@ from tests.support.seven_stores import (
     table_rows,
 )
 from tests.support.tables import bag, write_tables
+from tests.support.workbooks import workbook
 from tillproof.cli import build_parser, main
 from tillproof.errors import InputError
 from tillproof.jobs import JOBS
@@ -121,6 +123,26 @@ def test_missing_columns_are_named_and_leave_no_report(spark, day_dir, tmp_path)
     assert not (tmp_path / "out" / "report.csv").exists()
 
 
+@pytest.mark.parametrize(
+    "feed, date_column", [("card_net", "tran_date"), ("finance", "invoice_date"), ("wallet", "transaction_date")]
+)
+def test_a_total_sets_unreadable_rows_aside_unasked(spark, tmp_path, monkeypatch, feed, date_column):
+    job, rows = JOBS[f"{feed}_totals"], table_rows()
+    rows[feed] += [rows[feed][0] | {date_column: text} for text in ("soon", "soon", "N/A")]
+    data_dir = write_tables(tmp_path / "in", **rows)
+    monkeypatch.setattr(totals, "new_folder", lambda spark, purpose: str(tmp_path / "default"))
+    assert dict(job(spark, data_dir).collect())["ALPHA"] == {"card_net": 100, "finance": 300, "wallet": 74.5}[feed]
+    set_aside = spark.read.parquet(f"{tmp_path}/default/unreadable_dates")
+    assert bag(set_aside.select("feed", "raw_date")) == {(feed, "soon"): 2, (feed, "N/A"): 1}
+    with pytest.raises(InputError, match=f"Feed {feed} has an unreadable date: 'soon'"):
+        job(spark, data_dir, strict=True)
+
+    (path,) = (tmp_path / "in" / f"{feed}.parquet").iterdir()
+    pq.write_table(pq.read_table(path).drop_columns(date_column), path)
+    with pytest.raises(InputError, match=f"{feed} lacks required column.s.: {date_column}"):
+        job(spark, data_dir)
+
+
 def test_ledger_labels_are_parameters(spark, day_dir):
     manual = totals.journal_totals(spark, day_dir, labels=CardLabels(entry_type="Manual"))
     assert bag(manual) == {("BRAVO", 66): 1}
@@ -150,6 +172,40 @@ def test_rejected_files_are_recorded_or_stop_a_strict_run(spark, day_dir, tmp_pa
     assert dict(rejected.collect()) == dict(zip(broken, ["bad_extension", "missing_headers"]))
 
 
+def test_a_journal_without_a_day_is_told_of_until_its_day_is_known(spark, day_dir, tmp_path):
+    def landed_as(name):
+        files = {path.replace("ledger 28-12-23", name): content for path, content in delivered_files().items()}
+        return land(tmp_path / name, files)
+
+    undated, output = landed_as("ledger"), tmp_path / "out"
+    with pytest.raises(InputError, match="1 without a day, such as journal/north/ledger.csv"):
+        daily.reconcile_landed_files(spark, day_dir, undated, str(output), strict=True)
+    daily.reconcile_landed_files(spark, day_dir, undated, str(output))
+    assert "No store differs. Left out: 0 file(s) rejected and 1 without a day" in status(output)["message"]
+    left_out = spark.read.parquet(f"{output}/rejected_files").select("file_path", "finding")
+    assert left_out.collect() == [("journal/north/ledger.csv", "undated")]
+    daily.reconcile_landed_files(spark, day_dir, landed_as("ledger 28 DEC 23"), str(output), strict=True)
+    assert report_text(output) == REPORT_CSV
+
+
+def test_the_export_of_the_tills_can_replace_their_database(spark, tmp_path):
+    takings = [("ALPHA", "Credit Card", 300), ("ALPHA", "Paytm_EDC_1", 100), ("ALPHA", "Cash", 50)]
+    takings += [(store, "Credit Card", amount) for store, amount in [("BRAVO", 250), ("CHARLIE", 30), ("DELTA", 90)]]
+    export = workbook([[], [], [], ["Site Name", "MOP", "COLLECTION"], *takings])
+    landing = land(tmp_path / "in", delivered_files() | {"pos_export/north/2023-12-27/tills.xlsx": export})
+    with pytest.raises(InputError, match="No files for 2023-12-28 from feed.s.: pos_export"):
+        daily.reconcile_till_exports(spark, landing, str(tmp_path), strict=True)
+    land(landing, {"pos_export/north/2023-12-28/tills.xlsx": export})
+    assert main(["reconcile_till_exports", landing, "--output-dir", str(tmp_path), "--strict"]) == 0
+    assert report_text(tmp_path) == REPORT_CSV
+    assert (tmp_path / "discrepancies.csv").read_text() == DISCREPANCIES_CSV
+
+    rows = [dict(site_name=row[0], mop=row[1], collection_amt=str(row[2]), file_day=DAY) for row in takings]
+    data_dir = write_tables(tmp_path / "tables", **table_rows() | {"pos_export": rows, "pos_tender": [], "sites": []})
+    daily.daily_reconciliation(spark, data_dir, str(tmp_path / "from tables"), from_export=True)
+    assert report_text(tmp_path / "from tables") == REPORT_CSV
+
+
 def test_a_feed_without_files_stops_a_strict_run(spark, day_dir, tmp_path):
     files = {name: content for name, content in delivered_files().items() if "28122023" not in name}
     with pytest.raises(InputError, match="No files for 2023-12-28 from feed.s.: card_split"):

@@ -1,16 +1,18 @@
 """Plain SQL statements of what the jobs return, for checking them with DuckDB on small data.
 
 A job's statement lies in the ``sql`` folder beside its module and assumes the job's default parameters. It
-takes the most literal way to the result and shares no code with the job.
+takes the most literal way to the result and shares no code with the job. ``(@name)`` stands for the result of
+another statement in that folder.
 """
 
+import re
 from collections.abc import Callable
 from importlib.resources import files
 from importlib.resources.abc import Traversable
 
 
-def _statement_file(job: Callable) -> Traversable:
-    return files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
+def _statement_file(job: Callable, name: str | None = None) -> Traversable:
+    return files(job.__module__.rpartition(".")[0]) / "sql" / f"{name or job.__name__}.sql"
 
 
 def has_cross_check(job: Callable) -> bool:
@@ -26,4 +28,9 @@ def with_shared_terms(statement: str) -> str:
 
 def cross_check_sql(job: Callable) -> str:
     """The complete statement for ``job``, over views named like the input tables."""
-    return with_shared_terms(_statement_file(job).read_text(encoding="utf-8"))
+
+    def statement(name: str) -> str:
+        text = _statement_file(job, name).read_text(encoding="utf-8")
+        return re.sub(r"\(@(\w+)\)", lambda used: f"({statement(used[1])})", text)
+
+    return with_shared_terms(statement(job.__name__))

@@ -3,12 +3,15 @@
 from tillproof.models import fees, forecast, linkage, risk, segments
 from tillproof.plans import (
     cards,
+    clearing,
     close,
     controls,
+    corrected_lists,
     daily,
     deliveries,
     differences,
     evidence,
+    file_days,
     history,
     loads,
     matching,
@@ -28,6 +31,7 @@ from tillproof.streaming import alerts, intake, live_totals, repeats
 _JOBS = (
     daily.daily_reconciliation,
     daily.reconcile_landed_files,
+    daily.reconcile_till_exports,
     daily.discrepancies,
     daily.report_csv_export,
     totals.card_net_totals,
@@ -39,6 +43,7 @@ _JOBS = (
     totals.pos_export_totals,
     totals.pos_database_extract,
     deliveries.audit_feed_files,
+    file_days.assign_file_days,
     deliveries.missing_deliveries,
     deliveries.duplicate_deliveries,
     deliveries.delivery_lag,
@@ -57,6 +62,7 @@ _JOBS = (
     close.period_close,
     close.running_store_balance,
     close.receivable_aging,
+    clearing.post_clearing_entries,
     differences.discrepancy_streaks,
     differences.timing_reversals,
     differences.worst_discrepancies,
@@ -74,6 +80,7 @@ _JOBS = (
     terminals.terminal_activity,
     terminals.terminal_id_repairs,
     evidence.terminal_store_evidence,
+    corrected_lists.rebuild_terminal_master,
     stores.store_name_suggestions,
     stores.linked_store_groups,
     stores.site_hierarchy_totals,
