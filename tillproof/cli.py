@@ -7,7 +7,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import is_dataclass
 from datetime import date, datetime
 from pathlib import Path
@@ -22,10 +22,10 @@ from tillproof.session import build_session
 logger = logging.getLogger("tillproof")
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> int:
     """Run one job and return the exit code: 0 on success, 1 if the input is not fit for it."""
-    arguments = vars(build_parser().parse_args(argv))
-    job, result_dir, shown = JOBS[arguments.pop("job")], arguments.pop("save_result"), arguments.pop("show")
+    arguments = vars(build_parser(jobs).parse_args(argv))
+    job, result_dir, shown = jobs[arguments.pop("job")], arguments.pop("save_result"), arguments.pop("show")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
     spark = build_session(f"tillproof {job.__name__}")
@@ -42,11 +42,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """One sub-command per job."""
-    parser = argparse.ArgumentParser(prog="tillproof", description="Card payment reconciliation on Spark.")
+    parser = argparse.ArgumentParser(prog="tillproof", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name,

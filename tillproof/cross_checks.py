@@ -17,7 +17,8 @@ def _statement_file(job: Callable, name: str | None = None) -> Traversable:
 
 def has_cross_check(job: Callable) -> bool:
     """Whether SQL can state the result of ``job``."""
-    return _statement_file(job).is_file()
+    in_package = "." in job.__module__
+    return in_package and _statement_file(job).is_file()
 
 
 def with_shared_terms(statement: str) -> str:
