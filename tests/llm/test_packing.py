@@ -9,8 +9,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support.tables import bag
-from tillproof.llm.packing import PackingSettings, best_fit, pack
+from tillproof.llm.packing import PackingSettings, best_fit, fill_bins, pack, pack_texts
 
 SCHEMA = "doc_id LONG, source STRING, cluster_id LONG, n_tokens LONG"
 
@@ -82,5 +83,16 @@ def test_nulls_repeats_and_clashing_columns(spark):
     assert bag(plan.select("doc_id", "n_tokens", "bin_id", "bin_offset")) == Counter(unplaced + placed)
 
 
+def test_filled_bins_hold_the_planned_slices_of_the_texts(spark, vocabulary, tokenizer):
+    texts = dict(enumerate([*ODD_TEXTS, *(prose(Random(words), words) for words in range(1, 90, 4))])) | {None: "no id"}
+    docs = documents(spark, [*texts.values(), texts[9]], [*texts, 9])
+    plan, expected = pack_texts(docs, vocabulary, PackingSettings(64)), defaultdict(lambda: ([], []))
+    for piece in plan.dropna(subset="bin_id").orderBy("bin_offset").collect():
+        ids, starts = expected[piece.bin_id]
+        starts.append(len(ids))
+        ids += tokenizer.encode_ordinary(texts[piece.doc_id])[piece.token_start :][: piece.n_tokens]
+    assert {row.bin_id: row[1:] for row in fill_bins(plan, docs, vocabulary).collect()} == expected
+
+
 def test_an_empty_table_has_no_bins(spark):
     assert pack(spark.createDataFrame([], SCHEMA)).collect() == []

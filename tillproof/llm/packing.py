@@ -9,7 +9,7 @@ the bin packing problem with conflicts", 2010). By size alone, the short pieces
 and need bins of their own.
 
 Pieces are dealt by hash into shards of a set size, whose number grows with the corpus. Every piece draws its own
-lot, so a hot source or cluster spreads over all shards. Only lengths and ids are shuffled, never text.
+lot, so a hot source or cluster spreads over all shards. Planning shuffles only lengths and ids, no text.
 """
 
 from bisect import bisect_left, insort
@@ -23,8 +23,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillproof.llm.bpe import with_token_count
+from tillproof.llm.bpe import with_token_count, with_token_ids
 from tillproof.llm.vocabulary import Vocabulary
+from tillproof.operators.skew import lookup
 from tillproof.operators.slices import for_each_number
 from tillproof.session import staged
 
@@ -60,6 +61,24 @@ def pack_texts(docs: DataFrame, vocabulary: Vocabulary, settings: PackingSetting
     return pack(counted.withColumn("cluster_id", F.xxhash64("text")), settings)
 
 
+def fill_bins(plan: DataFrame, docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Carry out a plan of ``pack_texts``: per ``bin_id``, its ``token_ids`` and the ``piece_starts`` among them.
+
+    Each distinct document is encoded once and cut where it is, so only its pieces travel on. A bin's size bounds
+    what is gathered for it. Rows without tokens add nothing, and repeated rows fill each of their places.
+    """
+    key = F.struct(F.coalesce("doc_id", F.lit(0)).alias("id"), "cluster_id").alias("document")
+    places = plan.dropna(subset="bin_id").select(key, F.struct("token_start", "n_tokens").alias("cut"), "*")
+    cuts = places.groupBy("document").agg(F.collect_set("cut").alias("cuts"))
+    texts = docs.withColumn("cluster_id", F.xxhash64("text")).select(key, "text").distinct()
+    pieces = with_token_ids(texts.join(cuts, "document"), vocabulary).selectExpr(
+        "document", "inline(transform(cuts, cut -> (cut, slice(token_ids, cut.token_start + 1, cut.n_tokens) AS ids)))"
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("bin_offset", "ids"))).alias("pieces")
+    bins = lookup(places, pieces, ["document", "cut"], "inner").groupBy("bin_id").agg(in_order)
+    return bins.selectExpr("bin_id", "flatten(pieces.ids) AS token_ids", "pieces.bin_offset AS piece_starts")
+
+
 def pack(documents: DataFrame, settings: PackingSettings = PackingSettings()) -> DataFrame:
     """Place every token of ``documents`` (``doc_id``, ``source``, ``cluster_id``, ``n_tokens``) in exactly one bin.
 
