@@ -1,17 +1,20 @@
 """From raw documents to a plan of training sequences: filter, deduplicate, redact and pack.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. Its result is
-written as Parquet to the shared folder and read again, so a lost executor repeats part of one stage at most.
+written as Parquet to shared storage and read again, so a lost executor repeats part of one stage at most.
 
 All stages but the last return the columns they were given, untouched by any result column of the same name. An
 empty table stays empty. Null ids, languages and sources are no reason to drop a document.
 """
 
+import sys
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillproof.cli import main
+from tillproof.filesystem import scratch_space
 from tillproof.llm.credentials import redact_secrets
 from tillproof.llm.labels import known_labels
 from tillproof.llm.packing import pack_texts
@@ -20,7 +23,8 @@ from tillproof.llm.queries import QUALITY_HOLD_OUT, QUALITY_THRESHOLD
 from tillproof.llm.repetition import with_repetition_verdict
 from tillproof.llm.simhash import drop_near_duplicates
 from tillproof.llm.vocabulary import read_vocabulary
-from tillproof.session import staged
+from tillproof.session import new_folder
+from tillproof.sinks.tables import write_table
 from tillproof.sources.tables import read_table
 
 
@@ -64,14 +68,23 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table and return the packing plan."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` table and return the packing plan.
+
+    Each stage's result stays in ``<output_dir>/<stage>``. The plan refers to the texts of ``secret_scan``.
+    """
+    output_dir = output_dir or new_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        with scratch_space(spark):
+            docs = write_table(stage(spark, docs, sf_dir), f"{output_dir}/{name}")
     return docs
 
 
 def _beside_text(docs: DataFrame) -> DataFrame:
     """Wrap each row as ``document``, where no result column can replace one of its own."""
     return docs.select("text", F.struct("*").alias("document"))
+
+
+if __name__ == "__main__":
+    sys.exit(main(jobs={"run": run}))
