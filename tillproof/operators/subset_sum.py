@@ -4,12 +4,13 @@ Each amount starts a fixed number of sums with the amounts that follow it, and t
 by value. The work per amount therefore has the same bound in a group of any size, and no task holds a whole group.
 """
 
+import json
 from collections.abc import Sequence
 from itertools import combinations
 
 from pyspark.sql import DataFrame
 
-from tillproof.functions import literal, named, union_all, with_columns
+from tillproof.functions import computed_once, named, union_all, with_columns
 from tillproof.operators.running import running
 from tillproof.operators.skew import lookup, spread
 from tillproof.operators.slices import in_slices_between
@@ -42,9 +43,11 @@ def exact_sums(totals: DataFrame, amounts: DataFrame, keys: Sequence[str]) -> Da
         .groupBy(*keys, "cents", *named(magnitude=_MAGNITUDE))
         .agg(*named(copies="count(*)", first_no="min(no)"))
     )
-    value = [*keys, "magnitude", "cents"]
-    sums = _nearby_sums(_lined_up(amounts.where("cents <> 0"), wanted, keys), [*keys, "magnitude"])
-    fitting = staged(lookup(sums, wanted, value, "inner").selectExpr("*", "struct(shape, lot, parts) AS claim"))
+    line = [*keys, "magnitude"]
+    lined_up = staged(_lined_up(amounts.where("cents <> 0"), wanted, keys))
+    matches = lookup(_nearby_sums(lined_up, line), wanted, [*line, "cents"], "inner")
+    ranked = ("hash(parts) AS lot", "struct(shape, lot, parts) AS claim")
+    fitting = staged(_with_parts(matches, lined_up, line).selectExpr("*", *ranked))
     accepted = []
     while True:
         accepted.append(staged(_unbeaten(fitting, keys)))
@@ -63,21 +66,36 @@ def _lined_up(amounts: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Dat
 
 
 def _nearby_sums(lined_up: DataFrame, line: Sequence[str]) -> DataFrame:
-    """Every ``shape`` at every place, with its ``parts``, their sum in ``cents``, and a ``lot`` for breaking ties."""
-    by_reach = sorted(enumerate(SHAPES), key=lambda numbered: numbered[1][-1])
-    listed = ", ".join(f'{{"shape": {number}, "offsets": {list(shape)}}}' for number, shape in by_reach)
-    shapes = f"from_json({literal(f'[{listed}]')}, 'ARRAY<STRUCT<shape: INT, offsets: ARRAY<INT>>>')"
-    fit_into = ", ".join(str(sum(shape[-1] < size for shape in SHAPES)) for size in range(LONG_REACH + 1))
+    """The sum in ``cents`` of every ``shape`` from every ``start``, if it has the magnitude of its line."""
+    by_span = sorted(range(len(SHAPES)), key=lambda number: SHAPES[number][-1])
+    fit_into = [sum(shape[-1] < size for shape in SHAPES) for size in range(LONG_REACH + 1)]
+    shapes = f"slice({_constant(by_span)}, 1, {_constant(fit_into)}[size(following)])"
     overlapping = in_slices_between(lined_up, f"greatest(place - {LONG_REACH - 1}, 1)", "place", _AMOUNTS_PER_SLICE)
-    following = f"""collect_list(struct(cents, no)) OVER (PARTITION BY {", ".join(line)}, slice ORDER BY place
+    following = f"""collect_list(cents) OVER (PARTITION BY {", ".join(line)}, slice ORDER BY place
         ROWS BETWEEN CURRENT ROW AND {LONG_REACH - 1} FOLLOWING)"""
-    return (
+    starts = (
         with_columns(spread(overlapping, *line, "slice"), following=following)
         .where(f"place < slice + {_AMOUNTS_PER_SLICE}")
-        .selectExpr(*line, "following", f"inline(slice({shapes}, 1, array({fit_into})[size(following)]))")
-        .selectExpr(*line, "shape", "transform(offsets, step -> following[step]) AS parts")
-        .selectExpr("*", "aggregate(parts, 0L, (so_far, part) -> so_far + part.cents) AS cents", "hash(parts) AS lot")
+        .selectExpr(*line, "place AS start", "following", f"explode({shapes}) AS shape")
     )
+    summed = computed_once(starts, "cents", f"aggregate({_offsets()}, 0L, (so_far, step) -> so_far + following[step])")
+    return summed.where(f"{_MAGNITUDE} = magnitude").drop("following")
+
+
+def _with_parts(sums: DataFrame, lined_up: DataFrame, line: Sequence[str]) -> DataFrame:
+    """Look up the ``parts`` of the few sums that met a total."""
+    places = sums.selectExpr("*", f"explode(transform({_offsets()}, step -> start + step)) AS place")
+    amounts = lined_up.selectExpr(*line, "place", "struct(cents, no) AS part")
+    parts = named(parts="sort_array(collect_list(part))")
+    return places.join(amounts, [*line, "place"]).groupBy(*sums.columns).agg(*parts)
+
+
+def _offsets() -> str:
+    return f"{_constant(SHAPES, 'ARRAY<INT>')}[shape]"
+
+
+def _constant(values: Sequence, element_type: str = "INT") -> str:
+    return f"from_json('{json.dumps(values)}', 'ARRAY<{element_type}>')"
 
 
 def _unbeaten(fitting: DataFrame, keys: Sequence[str]) -> DataFrame:
