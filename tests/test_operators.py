@@ -5,6 +5,8 @@ from collections import Counter
 from datetime import datetime, timedelta
 from itertools import accumulate, combinations
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,11 +14,11 @@ from pyspark.sql import functions as F
 
 from tests.support.brute_force import edit_distance, greedy_pairs
 from tests.support.tables import bag
-from tillproof.operators.closest_pairs import closest_pairs, match_chain
+from tillproof.operators.closest_pairs import _whole_chains, closest_pairs, match_chain
 from tillproof.operators.components import connected_components
 from tillproof.operators.edit_distance import near_matches
 from tillproof.operators.hierarchy import subtree_sums
-from tillproof.operators.running import numbered, running
+from tillproof.operators.running import numbered, running, with_neighbours
 from tillproof.operators.skew import salted_join
 from tillproof.operators.slices import for_each_number
 from tillproof.operators.subset_sum import REACH, exact_sums
@@ -37,6 +39,16 @@ def test_running_aggregates_carry_across_slices(spark, aggregate, combine):
     assert [row.so_far for row in found.orderBy("key", "at", "tie").collect()] == expected
 
 
+def test_neighbours_are_found_across_empty_and_unmarked_slices(spark):
+    rows = spark.range(-40, 200, 3).selectExpr("id", "pmod(id, 2) AS key", "if(id % 25 = 0, id, NULL) AS mark")
+    found = with_neighbours(rows, {"mark": "mark"}, "id", 3, ["key"], "mark").collect()
+    assert len(found) == 80
+    for row in found:
+        marks = [other.mark for other in found if other.key == row.key and other.mark is not None]
+        assert row.mark_before == max((mark for mark in marks if mark < row.id), default=None)
+        assert row.mark_after == min((mark for mark in marks if mark > row.id), default=None)
+
+
 def test_numbering_runs_through_all_partitions(spark):
     with using_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         found = numbered(spark.range(500), "place", F.desc("id"))
@@ -144,6 +156,14 @@ def test_closest_pairs_do_not_depend_on_the_blocks(spark, block_seconds, crowd_s
         assert bag(closest_pairs(lefts, rights, ["key"], "id", "time", 5, block_seconds, crowd_size)) == expected
 
 
+def test_a_long_chain_is_searched_for_breaks_only_once(monkeypatch):
+    compared, not_equal = [], pc.not_equal
+    monkeypatch.setattr(pc, "not_equal", lambda left, right: compared.append(len(left)) or not_equal(left, right))
+    events = pa.table({"key": [0] * 995 + [1] * 5, "_at": [0, *range(5, 1004)]})
+    chains = [(len(part), starts.tolist()) for part, starts in _whole_chains(events.to_batches(10), ["key"], reach=1)]
+    assert chains == [(1, [0]), (994, [0]), (5, [0])] and sum(compared) == 999
+
+
 def test_totals_claim_exact_subsets_and_leave_none_unfound(spark):
     def numbered_rows(group, values):
         return [(group, cents, values[: turn + 1].count(cents), turn) for turn, cents in enumerate(values)]

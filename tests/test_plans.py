@@ -8,7 +8,7 @@ import pytest
 from tillproof.defaults import BUSINESS_DAY
 from tillproof.filesystem import exists, scratch_space, staged_alone
 from tillproof.jobs import JOBS
-from tillproof.ledger.report import REPORT_TABLES, day_report
+from tillproof.ledger.report import REPORT_TABLES, day_report, scanned_movements
 from tillproof.operators.skew import lookup
 from tillproof.session import concurrently, new_folder, shared_folder, staged, using_settings
 from tillproof.sources.landing import landed_files
@@ -34,6 +34,8 @@ def test_the_day_and_the_columns_reach_the_scans(spark, sample_dir):
 def test_the_report_scans_each_feed_and_parses_each_date_once(spark, sample_dir):
     report = plan(JOBS["hidden_gaps"](spark, sample_dir))
     assert report.count("FileScan") == 8 and report.count("try_cast(") == 3
+    with_unreadable = plan(scanned_movements(read_tables(spark, sample_dir, *REPORT_TABLES), BUSINESS_DAY))
+    assert with_unreadable.count("FileScan") == 6 and with_unreadable.count("try_cast(") == 3
 
 
 @pytest.mark.parametrize(

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tests.support.seven_stores import DAY, delivered_files, land
 from tests.support.tables import assert_matches_sql, bag, query, write_tables
@@ -92,6 +92,27 @@ def test_a_running_stream_picks_up_files_as_they_arrive(spark, tmp_path):
     assert job.result().collect() == [("ALPHA", START, 2, 10, 2)]
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        live_totals.stream_reconciliation,
+        repeats.stream_drop_repeated_payments,
+        alerts.stream_unsettled_tenders,
+        alerts.stream_terminal_silences,
+    ],
+)
+def test_a_batch_is_read_once(spark, tmp_path, monkeypatch, job):
+    rows_read, stop = [], StreamingQuery.stop
+
+    def count_and_stop(stream):
+        rows_read.append(sum(progress.numInputRows for progress in stream.recentProgress))
+        stop(stream)
+
+    monkeypatch.setattr(StreamingQuery, "stop", count_and_stop)
+    job(spark, write_tables(tmp_path, card_net=[card_payment(hour, f"r{hour}") for hour in range(10)]))
+    assert rows_read == [10]
+
+
 def test_an_alert_waits_for_the_clock_and_can_be_withdrawn(spark, tmp_path):
     def alerts_after(**rows):
         data_dir = write_tables(tmp_path / "in", **rows)
@@ -139,6 +160,10 @@ def test_batch_and_stream_see_every_file_whatever_its_name_or_size(spark, tmp_pa
         assert sorted(found.select("file_path", "finding").collect()) == sorted(zip(files, findings.values()))
 
 
+def test_an_empty_landing_folder_has_no_files(spark, tmp_path):
+    assert intake.stream_file_intake(spark, str(tmp_path)).collect() == []
+
+
 def test_file_intake_loads_each_file_once(spark, tmp_path, run_and_stop):
     files, output = delivered_files(), str(tmp_path / "out")
     journal = files.pop("journal/north/ledger 28-12-23.csv")
