@@ -3,10 +3,12 @@
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillproof.llm.batches import chunks
+from tillproof.llm.batches import CHUNK_SIZE, chunks
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def column(name: str) -> Column:
@@ -30,7 +32,14 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
 
 
 def in_chunks(compute: Callable[[pa.Array], pa.Array], result_type: str, values: Column) -> Column:
-    """Compute a column in Python from non-null texts or lists, a few megabytes of whole values at a time."""
+    """Compute a column in Python from non-null texts or lists, a few megabytes of whole values at a time.
+
+    Unless the session has a setting of its own, Spark is also told to send batches of that order instead of 64 MB,
+    which both the executor and its worker would have to hold.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, 2 * CHUNK_SIZE)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
