@@ -15,8 +15,8 @@ from tillproof.llm.columns import column
 from tillproof.operators.running import running
 from tillproof.session import staged
 
-# Suffix sums run over slices of 2 ** 14 lengths, so no window holds the whole histogram.
-_SLICE_BITS = (14,)
+# Suffix sums run over slices of 256 lengths, and then of 256 slices, so no window holds the whole histogram.
+_SLICE_BITS = (8, 8)
 
 
 def length_histogram(rows: DataFrame, length: str = "n_tokens") -> DataFrame:
