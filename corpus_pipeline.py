@@ -24,7 +24,6 @@ from tillproof.llm.repetition import with_repetition_verdict
 from tillproof.llm.simhash import drop_near_duplicates
 from tillproof.llm.vocabulary import read_vocabulary
 from tillproof.session import new_folder
-from tillproof.sinks.tables import write_table
 from tillproof.sources.tables import read_table
 
 
@@ -71,13 +70,15 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply all stages to the ``documents`` table and return the packing plan.
 
-    Each stage's result stays in ``<output_dir>/<stage>``. The plan refers to the texts of ``secret_scan``.
+    Each stage's result stays in the new folder ``<output_dir>/<stage>``. The plan refers to the texts of
+    ``secret_scan``.
     """
     output_dir = output_dir or new_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         with scratch_space(spark):
-            docs = write_table(stage(spark, docs, sf_dir), f"{output_dir}/{name}")
+            stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}")
+        docs = spark.read.parquet(f"{output_dir}/{name}")
     return docs
 
 

@@ -50,6 +50,7 @@ def test_odd_and_very_long_texts_make_the_round_trip_in_spark(spark, vocabulary,
 
 
 def test_bytes_that_are_not_utf8_are_encoded_as_the_replacement_character(spark, vocabulary, tokenizer):
+    # The corrupted text is made up for the test.
     broken = spark.sql("SELECT CAST(X'61FF62' AS STRING) AS text")
     assert with_token_ids(broken, vocabulary).select("token_ids").first()[0] == tokenizer.encode_ordinary("a\ufffdb")
 
