@@ -8,6 +8,7 @@ import pytest
 
 from tests.support.seven_stores import DAY, table_rows
 from tests.support.tables import assert_matches_sql, bag, write_tables
+from tillproof.errors import InputError
 from tillproof.ledger.payments import payments
 from tillproof.ledger.providers import PROVIDERS
 from tillproof.plans import history, payment_tables, quarantine
@@ -111,6 +112,15 @@ def test_rows_that_arrive_with_earlier_or_equal_times_are_merged_too(spark, mess
     assert_matches_sql(merged, merge, data_dir)
 
 
+def test_a_file_that_grew_after_it_was_merged_stops_the_run(spark, messy_dir, tmp_path):
+    data_dir, output = write_tables(tmp_path / "in"), str(tmp_path / "out")
+    payment_tables.merge_resent_payments(spark, data_dir, output)
+    (merged,), (grown,) = (Path(folder, "wallet.parquet").iterdir() for folder in (data_dir, messy_dir))
+    merged.write_bytes(grown.read_bytes())
+    with pytest.raises(InputError, match="has changed since it was merged"):
+        payment_tables.merge_resent_payments(spark, data_dir, output)
+
+
 def test_accepted_and_quarantined_rows_are_the_input(spark, messy_dir, tmp_path):
     quarantine.quarantine_bad_values(spark, messy_dir, str(tmp_path))
     for name, raw in read_tables(spark, messy_dir, *quarantine.CHECKS).items():

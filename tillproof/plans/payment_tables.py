@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillproof.defaults import PUBLISHED_AT
+from tillproof.errors import InputError
 from tillproof.filesystem import exists
 from tillproof.functions import literal, named, one_of, with_columns
 from tillproof.ledger.payments import payments, provider_rows, unreadable
@@ -15,7 +16,14 @@ from tillproof.ledger.providers import PROVIDERS
 from tillproof.ledger.terminals import with_home_store
 from tillproof.plans.quarantine import set_aside_unreadable
 from tillproof.session import concurrently, new_folder, staged
-from tillproof.sinks.tables import DayTable, overwrite_partitions, partition_values, read_partitions, write_table
+from tillproof.sinks.tables import (
+    BatchTable,
+    DayTable,
+    overwrite_partitions,
+    partition_values,
+    read_partitions,
+    write_table,
+)
 from tillproof.sources.tables import read_tables
 from tillproof.streaming.runner import run_stream, stream_tables
 
@@ -129,7 +137,7 @@ def merge_resent_payments(
     """Keep the latest version of each provider payment, however often it was sent.
 
     A file stream remembers which input files were applied, so a later run reads just the new ones, whatever their
-    rows' ``received_at``. As for the streams, input tables must grow by new files, not by changing old ones. The
+    rows' ``received_at``. Input tables must therefore grow by new files; one that was changed stops the run. The
     rows received before ``cutoff`` and the rest are upserted into ``LatestPayments`` as two deliveries. Payments
     without a reference cannot be told apart and are set aside under ``unreferenced``.
     """
@@ -142,6 +150,17 @@ def merge_resent_payments(
             if not arrived.where(received).isEmpty():
                 table.upsert(arrived.where(received), f"batch-{batch_id:08}-{part}")
 
+    _require_unchanged_files(spark, data_dir, BatchTable(spark, f"{output_dir}/input_files"))
     arriving = payments(stream_tables(spark, data_dir, None, *PROVIDERS), "txn_ref", "received_at")
     run_stream(arriving, upsert, output_dir, every_seconds=None)
     return LatestPayments(spark, output_dir).read()
+
+
+def _require_unchanged_files(spark: SparkSession, data_dir: str, seen: BatchTable) -> None:
+    """Note the size of each new input file, and raise an error if a known one has another size now."""
+    tables = [f"{data_dir}/{feed}.parquet" for feed in PROVIDERS]
+    files = spark.read.load(tables, "binaryFile", recursiveFileLookup=True).select("path", "length")
+    known = seen.read(files.schema).withColumnRenamed("length", "known_length")
+    if changed := files.join(known, "path").where("length <> known_length").first():
+        raise InputError(f"{changed.path} has changed since it was merged. Merge the tables into a new output folder.")
+    seen.add_batch(files.join(known, "path", "left_anti"), max(seen.batches(), default=-1) + 1)
