@@ -14,7 +14,7 @@ from tests.support.brute_force import file_records
 from tests.support.seven_stores import DAY, delivered_files, land
 from tests.support.tables import assert_matches_sql, bag, query, write_tables
 from tests.support.workbooks import ERROR_CELL, RawCell, master_workbook, workbook
-from tillproof.plans import daily, deliveries, loads
+from tillproof.plans import daily, deliveries, file_days, loads
 from tillproof.session import using_settings
 from tillproof.sinks.tables import BatchTable
 from tillproof.sources.delimited import read_delimited
@@ -180,6 +180,13 @@ def test_files_whose_rows_are_not_wanted_are_only_checked(spark, tmp_path):
     assert bag(findings(contents).select("finding")) == {("ok",): len(delivered_files())}
 
 
+def test_a_file_in_pieces_gets_one_day(spark, tmp_path, monkeypatch):
+    folder = land(tmp_path, {"card_net/n/a.csv": CARD_HEADER + b"1,2023-12-27,1\n" * 999 + b"1,2023-12-28,1\n" * 1000})
+    monkeypatch.setattr("tillproof.sources.landing.LARGE_FILE_BYTES", 100)
+    with using_settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
+        assert file_days.assign_file_days(spark, folder).select("business_day").collect() == [(DAY,)]
+
+
 def test_a_large_file_with_long_fields_is_read_whole(spark, tmp_path):
     note = b'"' + b'a ""quoted"" line\n' * 20_000 + b'"'
     content = b"Note,TID,Tran Date,Net Amount\n" + b",1,2023-12-28,1\n" * 35_000 + note + b",2,2023-12-28,2"

@@ -45,10 +45,11 @@ def assign_file_days(
     """
     output_dir = output_dir or new_folder(spark, "file-days")
     lags = (f"if(feed = {literal(feed)}, {int(days)}, 0)" for feed, days in naming_lags.days.items())
+    named_day = f"date_sub({day_in_name('file_path')}, {' + '.join(lags) or 0})"
     with recorded_run(spark, output_dir) as status, staging_folder(spark) as staging:
         files = landed_files(spark, landing_dir, file_days=stated_days, days_from_names=False).where("feed <> 'master'")
         contents = write_table(read_files(files, _DATED_FEEDS), staging, "section")
-        by_name = with_columns(files, named_day=f"date_sub({day_in_name('file_path')}, {' + '.join(lags) or 0})")
+        by_name = with_columns(files.where("piece = 0"), named_day=named_day)
         assigned = by_name.join(_content_days(contents), "file_path", "left").selectExpr(
             "file_path",
             "feed",
