@@ -15,6 +15,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, words_of
 from tests.support.tables import bag
 from tillproof.llm import simhash
 from tillproof.llm.simhash import SimHashSettings, close_pairs, drop_near_duplicates, near_duplicate_groups
+from tillproof.session import using_settings
 
 
 def signed(bits):
@@ -97,5 +98,11 @@ def test_null_and_repeated_ids_and_clashing_columns(spark):
     assert bag(kept.select("doc_id", "text")) == {(7, "a"): 1, (7, "b"): 1, (None, "c"): 1, (8, long_text): 1}
 
 
+def test_texts_are_shuffled_only_once(spark):
+    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = drop_near_duplicates(documents(spark, ["a", "b"]))._jdf.queryExecution().executedPlan().toString()
+    assert plan.partition("LocalTableScan")[0].count("Exchange") == 1
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []

@@ -63,11 +63,17 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHashSettings = SimHashSet
     It is the one with the smallest ``doc_id``, null ids last. Among rows with the same id a hash of the text
     decides, and of rows equal in both any one stays.
     """
+
+    def identity(row: Column) -> list[Column]:
+        """Plain non-null columns, on which the window and the join can share one shuffle of the texts."""
+        return [row.unnamed.alias("unnamed"), F.coalesce(row.doc_id, F.lit(0)).alias("id"), row.text_hash.alias("hash")]
+
     leaders = _group_leaders(_signed(docs, settings), settings).where("leader = first_row")
-    rows = docs.select(_row_key().alias("leader"), F.struct("*").alias("document"))
-    place = F.row_number().over(Window.partitionBy("leader").orderBy("leader"))
+    wanted = leaders.select(*identity(F.col("leader")))
+    rows = docs.select(*identity(_row_key()), F.struct("*").alias("document"))
+    place = F.row_number().over(Window.partitionBy(*wanted.columns).orderBy("id"))
     once = rows.withColumn("place", place).where("place = 1")
-    return once.join(leaders, "leader", "left_semi").select("document.*")
+    return once.join(wanted, wanted.columns, "left_semi").select("document.*")
 
 
 def fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
