@@ -160,6 +160,23 @@ def test_batch_and_stream_see_every_file_whatever_its_name_or_size(spark, tmp_pa
         assert sorted(found.select("file_path", "finding").collect()) == sorted(zip(files, findings.values()))
 
 
+def test_a_running_intake_notices_a_hidden_file_that_lands_alone(spark, tmp_path, monkeypatch):
+    landing, output, list_files = tmp_path / "in", str(tmp_path / "out"), intake.landed_files
+    arrivals = [{}, {"card_net/n/_a.csv": b"TID,Tran Date,Net Amount\n1,2023-12-28,1\n"}, {}]
+
+    def land_and_list(*arguments, **options):
+        if not arrivals:
+            raise OSError("stopped on purpose")
+        land(landing, arrivals.pop(0))
+        return list_files(*arguments, **options)
+
+    landing.mkdir()
+    monkeypatch.setattr(intake, "landed_files", land_and_list)
+    with pytest.raises(StreamingQueryException, match="stopped on purpose"):
+        intake.stream_file_intake(spark, str(landing), output, every_seconds=1)
+    assert spark.read.parquet(f"{output}/files").select("file_path", "records").collect() == [("card_net/n/_a.csv", 1)]
+
+
 def test_an_empty_landing_folder_has_no_files(spark, tmp_path):
     assert intake.stream_file_intake(spark, str(tmp_path)).collect() == []
 
