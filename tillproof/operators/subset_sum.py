@@ -78,8 +78,11 @@ def _nearby_sums(lined_up: DataFrame, line: Sequence[str]) -> DataFrame:
         .where(f"place < slice + {_AMOUNTS_PER_SLICE}")
         .selectExpr(*line, "place AS start", "following", f"explode({shapes}) AS shape")
     )
-    summed = computed_once(starts, "cents", f"aggregate({_offsets()}, 0L, (so_far, step) -> so_far + following[step])")
-    return summed.where(f"{_MAGNITUDE} = magnitude").drop("following")
+    # Written out over a bitmap of the offsets, the sum compiles to JVM code; a lambda over them would be interpreted.
+    bitmaps = _constant([sum(1 << step for step in shape) for shape in SHAPES], "BIGINT")
+    terms = (f"if(taken & {1 << step}L = 0, 0L, following[{step}])" for step in range(LONG_REACH))
+    summed = computed_once(with_columns(starts, taken=f"{bitmaps}[shape]"), "cents", " + ".join(terms))
+    return summed.where(f"{_MAGNITUDE} = magnitude").drop("following", "taken")
 
 
 def _with_parts(sums: DataFrame, lined_up: DataFrame, line: Sequence[str]) -> DataFrame:

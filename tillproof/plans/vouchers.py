@@ -76,15 +76,14 @@ def allocate(tables: Tables) -> DataFrame:
 
 def _unmatched_by_reference(tables: Tables) -> tuple[DataFrame, DataFrame]:
     """The payments, before fees and without repeats, and the card tenders that share no reference."""
-    paid = staged(
-        payments(tables, "txn_ref", "charged")
+    paid = payments(tables, "txn_ref", "charged")
+    untendered = (
+        lookup(paid, tables["pos_tender"].select("txn_ref").distinct(), ["txn_ref"], "left_anti")
         .groupBy("txn_ref", *TERMINAL, "business_day", "paid_at", *named(amount="charged"))
         # Without a reference, equal rows cannot be told to be repeats, so all of them count.
         .agg(*named(kind="'payment'", copies="if(txn_ref IS NULL, count(*), 1)"))
     )
-    tenders = card_tenders(tables["pos_tender"])
-    untendered = lookup(paid, tables["pos_tender"].select("txn_ref").distinct(), ["txn_ref"], "left_anti")
-    unsettled = lookup(tenders, paid.select("txn_ref").distinct(), ["txn_ref"], "left_anti")
+    unsettled = lookup(card_tenders(tables["pos_tender"]), paid.select("txn_ref").distinct(), ["txn_ref"], "left_anti")
     return with_home_store(untendered, tables["terminal_master"]), at_site_store(unsettled, tables["sites"])
 
 
@@ -100,15 +99,17 @@ def _pair_equal_amounts(entries: DataFrame) -> DataFrame:
     """
     queued = with_columns(
         with_columns(entries, cents=cents("amount")),
-        queue="struct(cents, business_day, store, kind = 'voucher')",
+        queue="struct(business_day, store, kind = 'voucher')",
         lot=f"if(kind = 'tender', {-(1 << 32)}L, hash(paid_at, txn_ref, feed, terminal))",
     )
     counted = {"last_no": "if(kind = 'tender', -copies, copies)"}
-    ranked = running(staged(queued), "sum", counted, "lot", [20], ["queue"], ["paid_at", "txn_ref", *TERMINAL])
+    # With the amount as the first key, sorts decide most comparisons without reading the other keys.
+    keys, ties = ["cents", "queue"], ["paid_at", "txn_ref", *TERMINAL]
+    ranked = running(staged(queued), "sum", counted, "lot", [20], keys, ties)
     left_over = ranked.where("kind <> 'tender' AND last_no > 0")
     return (
         for_each_number(left_over, "greatest(last_no - copies + 1, 1)", "last_no", "no")
-        .groupBy(*STORE_DAY, "cents", "no", *named(storeless="if(store IS NULL, kind, NULL)"))
+        .groupBy("cents", *STORE_DAY, "no", *named(storeless="if(store IS NULL, kind, NULL)"))
         .agg(
             *named(
                 voucher="max(if(kind = 'voucher', struct(cents, no), NULL))",
