@@ -1,14 +1,18 @@
 """Encoding against tiktoken, and decoding by round trip."""
 
+from itertools import pairwise, product
 from random import Random
+from string import ascii_letters
 
 import pyarrow as pa
 import pytest
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 from tillproof.errors import InputError
+from tillproof.llm import bpe
 from tillproof.llm.bpe import decode, encode, with_decoded_bytes, with_token_count, with_token_ids
 from tillproof.llm.vocabulary import build_vocabulary, read_vocabulary
 
@@ -28,11 +32,44 @@ def test_ids_equal_tiktoken_and_decode_to_the_text(vocabulary, tokenizer, texts)
 
 def test_pieces_of_every_bucket_and_beyond_merge_alike(vocabulary, tokenizer):
     random = Random(3)
-    lengths = [*range(1, 35), 63, 64, 65, 256, 257, 1023, 1024, 1025, 5000]
+    lengths = [*range(1, 35), 63, 64, 65, 256, 257, 511, 512, 513, 1023, 1024, 1025, 5000]
     texts = ["".join(random.choices(letters, k=length)) for length in lengths for letters in ("a", "=-", "etaonsé")]
     assert encode(pa.array(texts), vocabulary).to_pylist() == [tokenizer.encode_ordinary(text) for text in texts]
 
 
+def assert_encoded_like_tiktoken(texts, merged_tokens):
+    tokens = [*ALL_BYTES, *merged_tokens]
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    expected = tiktoken.Encoding("letters", pat_str=r"\p{L}+", mergeable_ranks=ranks, special_tokens={})
+    assert encode(pa.array(texts), build_vocabulary(tokens)).to_pylist() == list(map(expected.encode_ordinary, texts))
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_seams_between_rows_leave_no_trace_whatever_the_ranks(monkeypatch, seed):
+    monkeypatch.setattr(bpe, "_BUCKET_WIDTHS", (2, 5 + 2 * seed))
+    monkeypatch.setattr(bpe, "_MATRIX_CELLS", 100)
+    random = Random(seed)
+    candidates = [bytes(letters) for length in range(2, 6) for letters in product(b"ab", repeat=length)]
+    texts = ["".join(random.choices("ab", k=length)) for length in range(1, 120)]
+    texts += [start + period * 40 for start in ("", "a", "b") for period in ("a", "ab", "aab")]
+    assert_encoded_like_tiktoken(texts, random.sample(candidates, 45))
+
+
+def test_a_last_letter_can_change_the_tokens_of_all_earlier_rows(monkeypatch):
+    monkeypatch.setattr(bpe, "_BUCKET_WIDTHS", (4,))
+    from_the_right = [bytes(pair) for pair in pairwise(ascii_letters.encode())][::-1]
+    assert_encoded_like_tiktoken([ascii_letters[:length] for length in (48, 49)], from_the_right)
+
+
+def test_matrices_stay_bounded_however_long_a_piece_is(vocabulary, tokenizer, monkeypatch):
+    shapes, merge_rows = [], bpe._merge_rows
+    monkeypatch.setattr(bpe, "_merge_rows", lambda ids, pairs: shapes.append(ids.shape) or merge_rows(ids, pairs))
+    monkeypatch.setattr(bpe, "_MATRIX_CELLS", 10 * 512)
+    texts = [" " + "ab" * 10_000, "".join(Random(4).choices(ascii_letters + "中文", k=20_000))]
+    assert encode(pa.array(texts), vocabulary).to_pylist() == [tokenizer.encode_ordinary(text) for text in texts]
+    assert [max(side) for side in zip(*shapes)] == [10, 513]
+
+
 def test_the_lowest_rank_merges_first_and_then_the_leftmost():
     small = build_vocabulary([*ALL_BYTES, b"bc", b"ab", b"aa", b"xyz"])
     encoded = encode(pa.array(["abc", "aaa", "xyz", "xyzz"]), small).to_pylist()

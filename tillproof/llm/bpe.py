@@ -4,10 +4,13 @@ The distinct pieces of a chunk of texts are put into buckets by length, and each
 ids. In every pass each row merges its leftmost pair of lowest rank, the matrix loses a column, and finished rows
 leave it. Texts are encoded where they are read. The vocabulary travels with the tasks; its size is fixed by the
 rank file, at about 8 MB for 50,000 tokens.
+
+A row takes time quadratic in its width, so a longer piece fills several rows, whose seams are mended afterwards.
 """
 
-import heapq
-from functools import cache, partial
+from array import array
+from collections.abc import Callable, Iterator
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,12 +18,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillproof.llm.batches import bounds_of, byte_strings, flat_bytes, lists, sums
+from tillproof.llm.batches import bounds_of, byte_strings, flat_bytes, lists, owners, sums
 from tillproof.llm.columns import column, in_chunks, text_of, with_fields
 from tillproof.llm.vocabulary import NO_TOKEN, PairRanks, Vocabulary, split_pieces
 
-# The longest piece of each bucket, in bytes.
-_BUCKET_WIDTHS = (4, 6, 8, 10, 12, 16, 24, 32, 64, 128, 256, 512, 1024)
+# The longest row of each bucket, in bytes.
+_BUCKET_WIDTHS = (4, 6, 8, 10, 12, 16, 24, 32, 64, 128, 256, 512)
+_MATRIX_CELLS = 1 << 19
+_REMEMBERED_SEAMS = 4096
 
 
 def with_token_ids(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
@@ -82,21 +87,35 @@ def _encode_distinct_pieces(texts: pa.Array, vocabulary: Vocabulary) -> tuple[pa
     # A piece's ids are written over the start of its bytes. One that is a token already needs no merging.
     ids = np.full(len(content), NO_TOKEN, np.int32)
     ids[starts] = pc.index_in(distinct.dictionary, vocabulary.tokens).fill_null(NO_TOKEN).to_numpy()
-    buckets = np.where(ids[starts] == NO_TOKEN, np.searchsorted(_BUCKET_WIDTHS, lengths), -1)
-    for bucket in range(len(_BUCKET_WIDTHS)):
-        members = np.flatnonzero(buckets == bucket)
-        columns = np.arange(lengths[members].max(initial=0) + 1)
-        positions, filled = starts[members, None] + columns, columns < lengths[members, None]
+    widest = _BUCKET_WIDTHS[-1]
+    row_bounds = bounds_of(np.where(ids[starts] == NO_TOKEN, (lengths + widest - 1) // widest, 0))
+    owner = owners(row_bounds)
+    row_starts = starts[owner] + widest * (np.arange(len(owner)) - row_bounds[owner])
+    row_lengths = np.minimum(bounds[owner + 1] - row_starts, widest)
+    for rows in _buckets(row_lengths):
+        columns = np.arange(row_lengths[rows].max() + 1)
+        positions, filled = row_starts[rows, None] + columns, columns < row_lengths[rows, None]
         matrix = np.where(filled, byte_ids.take(positions, mode="clip"), NO_TOKEN)
         ids[positions[filled]] = _merge_rows(matrix, vocabulary.pairs)[filled]
-    for piece in np.flatnonzero(buckets == len(_BUCKET_WIDTHS)):
+
+    merge_anew = lru_cache(_REMEMBERED_SEAMS)(partial(_merge_anew, vocabulary=vocabulary))
+    for piece in np.flatnonzero(np.diff(row_bounds) > 1):
         place = slice(bounds[piece], bounds[piece + 1])
-        ids[place] = _merge_long_piece(byte_ids[place], vocabulary.pairs)
+        ids[place] = _mend_seams(ids[place], widest, merge_anew)
 
     used = ids != NO_TOKEN
     return lists(ids[used], bounds_of(used)[bounds]), distinct.indices, text_bounds
 
 
+def _buckets(lengths: np.ndarray) -> Iterator[np.ndarray]:
+    """The numbers of rows with similar lengths, as many at a time as fit into one matrix."""
+    bucket_of = np.searchsorted(_BUCKET_WIDTHS, lengths)
+    for bucket, width in enumerate(_BUCKET_WIDTHS):
+        rows, height = np.flatnonzero(bucket_of == bucket), _MATRIX_CELLS // width
+        for first in range(0, len(rows), height):
+            yield rows[first : first + height]
+
+
 def _merge_rows(ids: np.ndarray, pairs: PairRanks) -> np.ndarray:
     """Merge every row of a matrix as far as it goes. Its last column must be padding."""
     merged = np.full_like(ids, NO_TOKEN)
@@ -119,26 +138,28 @@ def _merge_rows(ids: np.ndarray, pairs: PairRanks) -> np.ndarray:
     return merged
 
 
-def _merge_long_piece(byte_ids: np.ndarray, pairs: PairRanks) -> list[int]:
-    """The same merges for a piece too long for any bucket, where passes would take quadratic time.
+def _mend_seams(ids: np.ndarray, width: int, merge_anew: Callable[[tuple[int, ...]], list[int]]) -> np.ndarray:
+    """Turn the merged and padded rows of one piece into the ids of the whole piece, padded at the end.
 
-    Ids stay at their positions, and those that were merged away become padding.
+    Tokens are the encoding of their bytes exactly if every two neighbours are the encoding of theirs: the first
+    merge across a boundary would also happen between those two alone. So the tokens around a seam are merged anew,
+    twice as many each time, until the outermost ones come back unchanged and still suit their neighbours.
     """
-
-    @cache
-    def rank_of(left: int, right: int) -> int:
-        return pairs.lookup(np.array([left]), np.array([right])).item()
-
-    size = len(byte_ids)
-    ids = [*byte_ids.tolist(), NO_TOKEN]
-    before, after = list(range(-1, size)), list(range(1, size + 2))
-    waiting = sorted((rank_of(ids[at], ids[at + 1]), at) for at in range(size))
-    while waiting[0][0] != NO_TOKEN:
-        rank, at = heapq.heappop(waiting)
-        if rank == rank_of(ids[at], ids[after[at]]):
-            ids[at], ids[after[at]] = rank, NO_TOKEN
-            after[at] = after[after[at]]
-            before[after[at]] = at
-            heapq.heappush(waiting, (rank_of(ids[before[at]], rank), before[at]))
-            heapq.heappush(waiting, (rank_of(rank, ids[after[at]]), at))
-    return ids[:-1]
+    done = array("i")
+    for row in np.split(ids, range(width, len(ids), width)):
+        fresh, reach = row[row != NO_TOKEN].tolist(), 2
+        while True:
+            around = (*done[-reach:], *fresh[:reach])
+            mended = merge_anew(around)
+            if (reach >= len(done) or mended[0] == around[0]) and (reach >= len(fresh) or mended[-1] == around[-1]):
+                break
+            reach *= 2
+        done[-reach:] = array("i", mended + fresh[reach:])
+    return np.pad(done, (0, len(ids) - len(done)), constant_values=NO_TOKEN)
+
+
+def _merge_anew(ids: tuple[int, ...], vocabulary: Vocabulary) -> list[int]:
+    """Take tokens apart into their bytes and merge these as one row."""
+    content = np.frombuffer(b"".join(vocabulary.tokens[token].as_py() for token in ids), np.uint8)
+    merged = _merge_rows(np.append(vocabulary.byte_ids[content], NO_TOKEN)[None], vocabulary.pairs)
+    return merged[merged != NO_TOKEN].tolist()
