@@ -12,11 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillproof.operators.skew import spread
-from tillproof.sources.layouts import CELLS, FILE_COLUMNS, Layout, Section
+from tillproof.sources.layouts import CELLS, FILE_COLUMNS, Layout
 from tillproof.sources.xlsx import Workbook
 
 _ROWS_PER_BATCH = 10_000
 
+# No row may leave before its workbook has proved whole. One with more rows than this is read twice instead of held.
+_ROWS_HELD = 100_000
+
 _SCHEMA = pa.schema(
     {
         "file_path": pa.string(),
@@ -60,32 +63,36 @@ def _read_batches(batches: Iterator[pa.RecordBatch], layouts: dict[str, Layout])
         yield pa.record_batch([list(column) for column in zip(*chunk)], schema=_SCHEMA)
 
 
-def _read_file(content: bytes, layout: Layout, with_rows: bool) -> list[tuple]:
-    missing, rows = [], []
+def _read_file(content: bytes, layout: Layout, with_rows: bool) -> Iterator[tuple]:
+    """The file's damage and missing headers, and then, if it has neither, its rows."""
+    missing = []
     try:
         book = Workbook(content)
-        for section in layout.sections:
-            if section.sheet > len(book.sheets):
-                return [(f"sheet {section.sheet} is absent", [])]
-            absent, found = _read_section(book, section, with_rows)
-            missing += absent
-            rows += found
+        rows = _section_rows(book, layout, missing)
+        held = list(islice(rows, _ROWS_HELD if with_rows else 0))
+        further = sum(1 for _ in rows)
     except _DAMAGE as error:
-        return [(str(error) or type(error).__name__, [])]
-    return [(None, missing)] + ([] if missing else rows)
-
-
-def _read_section(book: Workbook, section: Section, with_rows: bool) -> tuple[list[str], list[tuple]]:
-    columns, rows = {}, []
-    for row_no, cells in book.rows(section.sheet):
-        if row_no == section.header_row:
-            for column in sorted(cells):
-                columns.setdefault(book.text(cells[column]), column)
-        elif row_no > section.header_row:
-            texts = [
-                book.text(cells.get(columns.get(header)), as_date=header == section.date_header)
-                for header in section.columns
-            ]
-            if with_rows:
-                rows.append((None, None, section.name, row_no, *texts))
-    return [header for header in section.columns if header not in columns], rows
+        yield str(error) or type(error).__name__, []
+        return
+    yield None, missing
+    if with_rows and not missing:
+        yield from _section_rows(book, layout, []) if further else held
+
+
+def _section_rows(book: Workbook, layout: Layout, missing: list[str]) -> Iterator[tuple]:
+    """The rows below the headers of each section in turn. Headers that are not found are added to ``missing``."""
+    for section in layout.sections:
+        if section.sheet > len(book.sheets):
+            raise LookupError(f"sheet {section.sheet} is absent")
+        columns = {}
+        for row_no, cells in book.rows(section.sheet):
+            if row_no == section.header_row:
+                for column in sorted(cells):
+                    columns.setdefault(book.text(cells[column]), column)
+            elif row_no > section.header_row:
+                texts = [
+                    book.text(cells.get(columns.get(header)), as_date=header == section.date_header)
+                    for header in section.columns
+                ]
+                yield None, None, section.name, row_no, *texts
+        missing += [header for header in section.columns if header not in columns]
