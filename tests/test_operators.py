@@ -21,6 +21,7 @@ from tillproof.operators.hierarchy import subtree_sums
 from tillproof.operators.running import numbered, running, with_neighbours
 from tillproof.operators.skew import salted_join
 from tillproof.operators.slices import for_each_number
+from tillproof.operators.subset_search import search_subsets
 from tillproof.operators.subset_sum import REACH, exact_sums
 from tillproof.session import using_settings
 
@@ -189,3 +190,33 @@ def test_totals_claim_exact_subsets_and_leave_none_unfound(spark):
             free = [row[1] for row in amounts if row[0] == group and row[1] and row[:3] not in used]
             assert len(free) <= REACH
             assert all(sum(subset) != total for size in range(2, len(free) + 1) for subset in combinations(free, size))
+
+
+def left_by_search(totals, amounts):
+    pairs, sums = list(search_subsets(totals, amounts)), Counter()
+    for total, part in pairs:
+        sums[total] += amounts[part]
+    used = {part for _, part in pairs}
+    assert len(used) == len(pairs) and all(totals[total] == found for total, found in sums.items())
+    free_totals = [total for number, total in enumerate(totals) if number not in sums]
+    return free_totals, [amount for number, amount in enumerate(amounts) if number not in used]
+
+
+@pytest.mark.parametrize("largest", [5, 60, 5000, 10**18])
+def test_the_search_leaves_no_total_that_any_free_amounts_add_up_to(largest):
+    chance = random.Random(largest)
+    for _ in range(500):
+        amounts = [chance.randint(-largest // 2, largest) or 1 for _ in range(chance.randint(0, 12))]
+        planted = [sum(amount for amount in amounts if chance.random() < 0.4) for _ in range(chance.randint(1, 3))]
+        totals, free = left_by_search([total + chance.choice([0, 0, 1]) or 1 for total in planted], amounts)
+        reachable = {0}
+        for amount in free:
+            reachable |= {partial + amount for partial in reachable}
+        assert reachable.isdisjoint(totals)
+
+
+def test_the_search_finds_thousands_of_scattered_parts_and_prefers_a_long_run():
+    chance = random.Random(8)
+    amounts = [100 * chance.randrange(100, 3000) for _ in range(5000)] + [49_937]
+    assert left_by_search([sum(amounts[::2]), sum(amounts[::2]) + 1], amounts)[0] == [sum(amounts[::2]) + 1]
+    assert [part for _, part in search_subsets([sum(amounts[-300:])], amounts)] == list(range(4701, 5001))

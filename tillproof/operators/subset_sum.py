@@ -1,22 +1,25 @@
-"""Explaining totals as exact sums of amounts that lie close together.
+"""Explaining totals as exact sums of amounts, in two passes that are the same for a group of any size.
 
-Each amount starts a fixed number of sums with the amounts that follow it, and these sums are joined to the totals
-by value. The work per amount therefore has the same bound in a group of any size, and no task holds a whole group.
+Amounts that lie close together go first. Each starts a fixed number of sums with the amounts that follow it, and
+these sums are joined to the totals by value, so no task holds a whole group. What is then still free in a group
+comes together in one task, which searches it completely.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillproof.functions import computed_once, named, union_all, with_columns
 from tillproof.operators.running import running
 from tillproof.operators.skew import lookup, spread
 from tillproof.operators.slices import in_slices_between
+from tillproof.operators.subset_search import search_subsets
 from tillproof.session import staged
 
-# A sum takes any of this many consecutive amounts; a pair or an unbroken run may stretch over the longer reach.
+# A nearby sum takes any of this many consecutive amounts; a pair or an unbroken run may stretch over the longer reach.
 REACH, LONG_REACH = 9, 32
 
 # The offsets of a sum's parts from its first. Unbroken runs are the likeliest, then those with the fewest parts.
@@ -34,17 +37,53 @@ def exact_sums(totals: DataFrame, amounts: DataFrame, keys: Sequence[str]) -> Da
     """The ``keys, cents, no`` of each amount that helps to make up a ``total``, a struct of ``cents`` and ``no``.
 
     On both sides, ``no`` numbers the rows of equal keys and cents without gaps. Amounts follow each other by the
-    integer ``turn``. Those of a higher power of four than a total are passed over for it, however many there are,
-    so they do not keep its parts apart. No amount or total is used twice, and none of the ``SHAPES`` is left that
-    would explain a free total by free amounts. Zeros and null keys match nothing.
+    integer ``turn``. No amount or total is used twice, and no total is left free that is the sum of any of its
+    group's free amounts. A sum that was accepted is not undone to serve another total. Zeros and null keys match
+    nothing.
+    """
+    totals, amounts = (side.where("cents <> 0").dropna(subset=list(keys)) for side in (totals, amounts))
+    nearby = _nearby_matches(totals, amounts, keys)
+    item = [*keys, "cents", "no"]
+    free_totals = totals.join(nearby.select(*keys, "total.*"), item, "left_anti")
+    free_amounts = amounts.join(nearby, item, "left_anti")
+    return union_all([nearby, staged(_other_matches(free_totals, free_amounts, keys))])
+
+
+def _other_matches(totals: DataFrame, amounts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sums of any number of amounts, however far apart."""
+    wanted = totals.groupBy(*keys).agg(*named(totals="sort_array(collect_list(struct(cents, no)))"))
+    offered = lookup(amounts, totals.select(*keys).distinct(), keys, "left_semi").groupBy(*keys)
+    groups = wanted.join(offered.agg(*named(amounts="sort_array(collect_list(struct(turn, cents, no)))")), list(keys))
+    schema = totals.selectExpr(*keys, "struct(bigint(cents) AS cents, bigint(no) AS no) AS total")
+    schema = schema.select("*", "total.*").schema.toNullable()
+    return spread(groups).mapInArrow(_search_groups, schema)
+
+
+def _search_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    item_type = pa.struct({"cents": pa.int64(), "no": pa.int64()})
+    for batch in batches:
+        found = []
+        for row in range(len(batch)):
+            totals, amounts = (batch[side][row].as_py() for side in ("totals", "amounts"))
+            pairs = search_subsets(*([item["cents"] for item in side] for side in (totals, amounts)))
+            found += [(row, totals[total], amounts[part]) for total, part in pairs]
+        if found:
+            rows, served, parts = zip(*found)
+            keys = batch.drop_columns(["totals", "amounts"]).take(list(rows))
+            columns = [*keys.columns, pa.array(served, item_type), *pa.array(parts, item_type).flatten()]
+            yield pa.record_batch(columns, [*keys.schema.names, "total", "cents", "no"])
+
+
+def _nearby_matches(totals: DataFrame, amounts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sums in one of the ``SHAPES``.
+
+    Amounts of a higher power of four than a total are passed over for it, so they do not keep its parts apart.
     """
     wanted = staged(
-        totals.where("cents <> 0")
-        .groupBy(*keys, "cents", *named(magnitude=_MAGNITUDE))
-        .agg(*named(copies="count(*)", first_no="min(no)"))
+        totals.groupBy(*keys, "cents", *named(magnitude=_MAGNITUDE)).agg(*named(copies="count(*)", first_no="min(no)"))
     )
     line = [*keys, "magnitude"]
-    lined_up = staged(_lined_up(amounts.where("cents <> 0"), wanted, keys))
+    lined_up = staged(_lined_up(amounts, wanted, keys))
     matches = lookup(_nearby_sums(lined_up, line), wanted, [*line, "cents"], "inner")
     ranked = ("hash(parts) AS lot", "struct(shape, lot, parts) AS claim")
     fitting = staged(_with_parts(matches, lined_up, line).selectExpr("*", *ranked))

@@ -5,10 +5,10 @@ Payments are allocated to them whole, by the same rules in a store day of any si
 which rule placed it:
 
 - ``same_amount``: one payment equals the voucher.
-- ``exact_sum``: several payments that were made close together add up to the voucher, to the cent.
+- ``exact_sum``: several payments add up to the voucher, to the cent. Those made close together go first.
 
-``voucher_remainder`` and ``payment_remainder`` are what neither rule explains, and ``zero_amount`` marks an item
-with nothing to explain.
+``voucher_remainder`` and ``payment_remainder`` are what neither rule explains: no choice of a store day's remaining
+payments adds up to one of its remaining vouchers. ``zero_amount`` marks an item with nothing to explain.
 """
 
 from pyspark.sql import DataFrame, SparkSession
