@@ -87,6 +87,20 @@ def test_the_reach_is_inclusive_and_the_earlier_of_two_partners_wins():
     assert [span.partner_start for span in spans] == [21, 0, 21]
 
 
+def test_parts_link_across_their_whole_scope_and_no_further(spark):
+    # A made-up credentials file: the session token keeps the secret key far from its identifier.
+    profile = "aws_access_key_id = {}\naws_session_token = {}\naws_secret_access_key = {}"
+    prose = " and so on" * 5000
+    redactions = {
+        profile.format(ACCESS_ID, RANDOM_WORD * 30, RANDOM_WORD): profile.format(*["[REDACTED]"] * 3),
+        f"user=sam{prose}\npwd=abc": f"user=[REDACTED]{prose}\npwd=[REDACTED]",
+        f"user=sam{prose}\n\npwd=abc": f"user=sam{prose}\n\npwd=abc",
+    }
+    rows = by_id(redact_secrets(with_secret_spans(documents(spark, list(redactions)))))
+    assert [len(rows[doc_id].secret_spans) for doc_id in sorted(rows)] == [3, 2, 0]
+    assert [rows[doc_id].text for doc_id in sorted(rows)] == list(redactions.values())
+
+
 def test_a_very_long_text_full_of_parts_is_scanned_whole(spark):
     spans = with_secret_spans(documents(spark, ["\U0001f600 user=sam pwd=abc " * 30_000]))
     assert spans.selectExpr("size(secret_spans)", "element_at(secret_spans, -1).end").first() == (60_000, 569_999)

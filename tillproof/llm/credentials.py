@@ -2,7 +2,7 @@
 
 A credential has up to three parts: an identifier, a secret and the endpoint where they are valid. Strong
 candidates are always reported. Weak ones, such as a user name, a URL or a random-looking word, are harmless alone
-and are reported only if an interval join finds a complementary part nearby in the same scope. A scope is a block
+and are reported only if an interval join finds a complementary part anywhere in the same scope. A scope is a block
 of lines between blank lines. It never leaves its document, so the join runs where the text is read.
 """
 
@@ -95,12 +95,13 @@ class Span(NamedTuple):
 
 
 def with_secret_spans(
-    docs: DataFrame, reach: int = 200, detectors: tuple[Detector, ...] = DETECTORS, text: str = "text"
+    docs: DataFrame, reach: int | None = None, detectors: tuple[Detector, ...] = DETECTORS, text: str = "text"
 ) -> DataFrame:
     """Add ``secret_spans``: each ``Span`` to report in the whole text, by start and then in detector order.
 
-    Two parts link if at most ``reach`` code points lie between them. ``partner_start`` names the nearest linked
-    part, the earlier of two equally near; it is null for a strong candidate that stands alone.
+    Two parts of a scope link however far apart they are, unless the caller gives a ``reach``: the most code points
+    that may lie between them. ``partner_start`` names the nearest linked part, the earlier of two equally near; it
+    is null for a strong candidate that stands alone.
 
     A null or empty text has no spans. Repeated rows get equal results and an empty table none. Other columns
     pass through, nulls included, unless named ``secret_spans``.
@@ -112,7 +113,7 @@ def with_secret_spans(
 def redact_secrets(
     docs: DataFrame,
     mask: str = "[REDACTED]",
-    reach: int = 200,
+    reach: int | None = None,
     detectors: tuple[Detector, ...] = DETECTORS,
     text: str = "text",
 ) -> DataFrame:
@@ -124,7 +125,7 @@ def redact_secrets(
     return docs.withColumn(text, F.coalesce(in_chunks(redact, "STRING", text_of(text)), column(text)))
 
 
-def scan(texts: pa.Array, reach: int, detectors: tuple[Detector, ...] = DETECTORS) -> list[list[Span]]:
+def scan(texts: pa.Array, reach: int | None, detectors: tuple[Detector, ...] = DETECTORS) -> list[list[Span]]:
     """The spans of each text. RE2 first tells which texts a pattern occurs in, so most never become Python strings."""
     occurring: dict[int, list[Detector]] = {}
     for detector in detectors:
@@ -135,7 +136,7 @@ def scan(texts: pa.Array, reach: int, detectors: tuple[Detector, ...] = DETECTOR
         text = texts[row].as_py()
         candidates = sorted((span for each in present for span in _candidates(text, each)), key=lambda s: s.start)
         scope_ends = [blank.start() for blank in _BLANK_LINE.finditer(text)]
-        linked = _link(_without_echoes(candidates), scope_ends, reach)
+        linked = _link(_without_echoes(candidates), scope_ends, len(text) if reach is None else reach)
         found[row] = [span for span in linked if span.strong or span.partner_start is not None]
     return found
 
@@ -185,7 +186,7 @@ def _link(candidates: list[Span], scope_ends: list[int], reach: int) -> list[Spa
     return [span._replace(partner_start=nearest(span)) for span in candidates]
 
 
-def _redact(texts: pa.Array, mask: str, reach: int, detectors: tuple[Detector, ...]) -> pa.Array:
+def _redact(texts: pa.Array, mask: str, reach: int | None, detectors: tuple[Detector, ...]) -> pa.Array:
     """The redacted texts; null for those that need no change, which then need not be sent back."""
     found = scan(texts, reach, detectors)
     redacted = [_masked(text.as_py(), spans, mask) if spans else None for text, spans in zip(texts, found)]
