@@ -14,6 +14,7 @@ from tests.support.brute_force import file_records
 from tests.support.seven_stores import DAY, delivered_files, land
 from tests.support.tables import assert_matches_sql, bag, query, write_tables
 from tests.support.workbooks import ERROR_CELL, RawCell, master_workbook, workbook
+from tillproof.filesystem import scratch_space
 from tillproof.plans import daily, deliveries, file_days, loads
 from tillproof.session import using_settings
 from tillproof.sinks.tables import BatchTable
@@ -313,6 +314,29 @@ def test_a_landing_folder_gives_feed_sender_and_day_from_the_path(spark, tmp_pat
     assert found["master/south/lists.xlsb"] == ("master", "south", None)
 
 
+@pytest.mark.parametrize("more", [0, 300])
+def test_only_wanted_hidden_files_are_read_and_from_where_they_lie(spark, tmp_path, more):
+    names = ["n/_a 1%+.csv", "_n/.é#?${x}[1].csv", *(f"_many/{number}.csv" for number in range(more))]
+    wanted = {f"card_net/{name}": name.encode() for name in names}
+    landing = land(tmp_path / "drop zone", wanted | {"card_net/n/_loaded.csv": b"old", "wallet/_n/a.csv": b"other"})
+    loaded = spark.createDataFrame([("card_net/n/_loaded.csv",)], "file_path STRING")
+    # A copy would be gone once the scratch space ends.
+    with scratch_space(spark):
+        files = landed_files(spark, landing, ["card_net"], skip=loaded)
+    assert len(files.inputFiles()) == len(wanted)
+    assert sorted(files.select("file_path", "file_bytes").collect()) == sorted(wanted.items())
+
+
+def test_a_large_hidden_file_comes_in_the_same_pieces_as_a_visible_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillproof.sources.landing.LARGE_FILE_BYTES", 100)
+    paths = ["card_net/n/a.csv", "card_net/n/_a.csv"]
+    landing = land(tmp_path, dict.fromkeys(paths, CARD_HEADER + b"1,2023-12-28,1\n" * 200))
+    with using_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        rows = landed_files(spark, landing).collect()
+    visible, hidden = ({row.piece: row.file_bytes for row in rows if row.file_path == path} for path in paths)
+    assert hidden == visible and len(hidden) > 1
+
+
 def test_every_sender_owes_every_daily_feed_for_every_day(spark, tmp_path):
     eve = date(2023, 12, 27)
     sent = {"card_net/n/ok.csv": CARD_HEADER, "card_net/n/bad.csv": b"", "wallet/n/a.txt": b"", "wallet/n/b.csv": b""}

@@ -2,9 +2,10 @@
 
 import re
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import copy_context
+from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillproof.session import SCRATCH_FOLDER, new_folder, staged
 
 _COPY_BUFFER_BYTES = 1 << 20
+_SMALL_VIEW_FILES = 256
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -59,12 +61,19 @@ def scanned_files(scan: DataFrame) -> DataFrame:
     return DataFrame(listed.toDF(), spark).toDF("uri")
 
 
-def copy_file(spark: SparkSession, source: str, target: str) -> None:
-    """Copy one file, with its modification time."""
-    (old_system, old), (new_system, new) = _locate(spark, source), _locate(spark, target)
-    copy = spark._jvm.org.apache.hadoop.fs.FileUtil.copy
-    copy(old_system, old, new_system, new, False, spark._jsc.hadoopConfiguration())
-    new_system.setTimes(new, old_system.getFileStatus(old).getModificationTime(), -1)
+def aliases(spark: SparkSession, folder: str, paths: Sequence[str]) -> tuple[list[str], dict[str, str]]:
+    """Other URIs for files below ``folder``, and the reader options with which every task can open them.
+
+    Each file is mounted in a Hadoop view under the hex digits of its path. Nothing is copied or written.
+    """
+    view = uuid.uuid4().hex
+    base = _locate(spark, qualified(spark, folder))[1].toUri().toString().rstrip("/")
+    targets = {path.encode().hex(): f"{base}/{quote(path)}" for path in paths}
+    options = {f"fs.viewfs.mounttable.{view}.link./{name}": target for name, target in targets.items()}
+    # Hadoop never evicts a cached view, so the many small ones of a long-running stream are built anew on each use.
+    options["fs.viewfs.impl.disable.cache"] = str(len(paths) <= _SMALL_VIEW_FILES).lower()
+    options["fs.viewfs.enable.inner.cache"] = "false"
+    return [f"viewfs://{view}/{name}" for name in targets], options
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -11,14 +11,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillproof.errors import InputError
-from tillproof.filesystem import copy_file, exists, files_matching, qualified, scanned_files
+from tillproof.filesystem import aliases, exists, files_matching, qualified, scanned_files
 from tillproof.functions import day_in_name, named, one_of, union_all, with_columns
 from tillproof.operators.skew import lookup
-from tillproof.session import scratch_folder, staged
+from tillproof.session import staged
 from tillproof.sources.layouts import TEXT_LAYOUTS
 from tillproof.sources.pieces import in_pieces
 from tillproof.sources.tables import read_table, require_columns
 
+_FEED = r"regexp_extract(file_path, r'\A([^/]+)/')"
 _FOLDER_DAY = r"try_cast(regexp_extract(file_path, r'.*[/=]([0-9]{4}-[0-9]{2}-[0-9]{2})/') AS DATE)"
 
 # The names that Spark's readers pass over, as a glob and as a pattern for a path that holds one.
@@ -51,8 +52,8 @@ def landed_files(
     else:
         root = qualified(spark, location)
         found = [_folder_files(spark, root, feeds, skip)]
-        if copies := _copies_of_hidden_files(spark, root):
-            found.append(_folder_files(spark, copies, feeds, skip, copied=True))
+        if hidden := _hidden_paths(spark, root, feeds, skip):
+            found.append(_folder_files(spark, root, feeds=None, skip=None, hidden=hidden))
         files = _described(union_all(found), days_from_names)
     if not file_days:
         return files
@@ -71,12 +72,15 @@ def whole_files(table: DataFrame) -> DataFrame:
 
 
 def _folder_files(
-    spark: SparkSession, root: str, feeds: Sequence[str] | None, skip: DataFrame | None, copied: bool = False
+    spark: SparkSession, root: str, feeds: Sequence[str] | None, skip: DataFrame | None, hidden: Sequence[str] = ()
 ) -> DataFrame:
-    scan = spark.read.load(root, "binaryFile", recursiveFileLookup=True)
-    found = _narrowed(_located(with_columns(scan, length="_metadata.file_size"), root, copied), feeds, skip)
+    """The files that Spark sees in the folder or, if given, the ``hidden`` ones, which tasks open by an alias."""
+    aliased = bool(hidden)
+    source, options = aliases(spark, root, hidden) if aliased else (root, {})
+    scan = spark.read.options(**options).load(source, "binaryFile", recursiveFileLookup=True)
+    found = _narrowed(_located(with_columns(scan, length="_metadata.file_size"), root, aliased), feeds, skip)
     # Spark lists files of zero bytes but gives them no row, and an empty delivery must be reported too.
-    listed = _narrowed(_located(scanned_files(scan), root, copied, "uri"), feeds, skip)
+    listed = _narrowed(_located(scanned_files(scan), root, aliased, "uri"), feeds, skip)
     empty = listed.join(found.select("file_path"), "file_path", "left_anti")
 
     is_large = f"length > {LARGE_FILE_BYTES} AND {one_of('feed', [layout.feed for layout in TEXT_LAYOUTS])}"
@@ -84,20 +88,20 @@ def _folder_files(
     large = found.where(is_large).drop("content")
     if large.isEmpty():
         return files
-    text = spark.read.text(root, lineSep="\n", recursiveFileLookup=True)
+    text = spark.read.options(**options).text(source, lineSep="\n", recursiveFileLookup=True)
     sized = with_columns(text, length="_metadata.file_size", split_start="_metadata.file_block_start")
-    lines = _among(_located(sized, root, copied).where(is_large), large)
+    lines = _among(_located(sized, root, aliased).where(is_large), large)
     large_lines = lines.selectExpr("file_path", "feed", "split_start", "binary(value) AS line")
     return union_all([files, lookup(in_pieces(large_lines, TEXT_LAYOUTS), staged(large), ["file_path"], "inner")])
 
 
-def _copies_of_hidden_files(spark: SparkSession, root: str) -> str | None:
-    """Copy the files that Spark refuses to open, if any, to a folder where every name stands between two '~'."""
-    folder = None
-    for path in files_matching(spark, root, _HIDDEN_GLOB):
-        folder = folder or qualified(spark, scratch_folder(spark, "hidden-files"))
-        copy_file(spark, f"{root}/{path}", f"{folder}/~{path.replace('/', '~/~')}~")
-    return folder
+def _hidden_paths(spark: SparkSession, root: str, feeds: Sequence[str] | None, skip: DataFrame | None) -> list[str]:
+    """The wanted files that Spark refuses to open under their own names."""
+    paths = [(path,) for path in files_matching(spark, root, _HIDDEN_GLOB)]
+    if not paths:
+        return []
+    hidden = with_columns(spark.createDataFrame(paths, "file_path STRING"), feed=_FEED)
+    return sorted({row.file_path for row in _narrowed(hidden, feeds, skip).collect()})
 
 
 def _narrowed(files: DataFrame, feeds: Sequence[str] | None, skip: DataFrame | None) -> DataFrame:
@@ -116,18 +120,17 @@ def _among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.where(one_of("file_path", paths))
 
 
-def _located(found: DataFrame, root: str, copied: bool, uri: str = "_metadata.file_path") -> DataFrame:
+def _located(found: DataFrame, root: str, aliased: bool, uri: str = "_metadata.file_path") -> DataFrame:
     """Add each file's path below the landing folder, and its feed.
 
     Both come from the file's metadata, so Spark applies filters on them before it opens a file.
     """
     levels = len([level for level in root.split("/") if level])
     below = rf"regexp_replace({uri}, r'\A(?:[^/]++/++){{{levels}}}', '')"
-    if copied:
-        below = f"regexp_replace({below}, '~([^/]*)~', '$1')"
-    paths = found.selectExpr("*", f"url_decode(replace({below}, '+', '%2B')) AS file_path")
-    own = paths if copied else paths.where(f"file_path NOT RLIKE r'{_HIDDEN_PATH}'")
-    return own.selectExpr("*", r"regexp_extract(file_path, r'\A([^/]+)/') AS feed")
+    path = f"string(unhex(substring_index({uri}, '/', -1)))" if aliased else f"url_decode(replace({below}, '+', '%2B'))"
+    paths = found.selectExpr("*", f"{path} AS file_path")
+    own = paths if aliased else paths.where(f"file_path NOT RLIKE r'{_HIDDEN_PATH}'")
+    return with_columns(own, feed=_FEED)
 
 
 def _described(found: DataFrame, days_from_names: bool) -> DataFrame:
