@@ -8,6 +8,8 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
+from tillproof.operators.sum_sets import ScatteredWords, SortedSums
+
 _UNIT = 100
 
 
@@ -59,7 +61,7 @@ def _any_subset(total: int, values: np.ndarray) -> np.ndarray | None:
     boundary = np.argmin(abs(prefix - total))
     places = np.arange(len(usable))
     taken = places < boundary
-    moves, gap = np.where(taken, -values[usable], values[usable]), total - prefix[boundary]
+    moves, gap = np.where(taken, -values[usable], values[usable]), total - int(prefix[boundary])
     order = _odd_cents_first(gap, moves, np.argsort(abs(places - boundary), kind="stable"))
     chosen = None if order is None else _meet(gap, moves[order])
     if chosen is None:
@@ -85,29 +87,27 @@ def _odd_cents_first(gap: int, moves: np.ndarray, order: np.ndarray) -> np.ndarr
 
 
 class _PartialSums:
-    """The sorted sums of some of the moves, each with the position of the move that first led to it."""
+    """The sums of some of the moves, and for each of these moves the sums that it first led to."""
 
     def __init__(self, moves: np.ndarray) -> None:
-        self.moves, self.sums, self.last = moves, np.zeros(1, moves.dtype), np.array([-1])
-
-    def holds(self, wanted: np.ndarray) -> np.ndarray:
-        return self.sums.take(np.searchsorted(self.sums, wanted), mode="clip") == wanted
-
-    def extend(self, position: int, low: int, high: int) -> np.ndarray:
-        """Add one more move, and return the new sums from ``low`` to ``high`` that it leads to."""
-        fresh = self.sums + self.moves[position]
-        fresh = fresh[np.searchsorted(fresh, low) : np.searchsorted(fresh, high, "right")]
-        fresh = fresh[~self.holds(fresh)]
-        if len(fresh):
-            at = np.searchsorted(self.sums, fresh)
-            self.sums, self.last = np.insert(self.sums, at, fresh), np.insert(self.last, at, position)
+        self.moves, self.sums, self.steps = moves, SortedSums(np.zeros(1, moves.dtype)), []
+
+    def extend(self, position: int, low: int, high: int) -> SortedSums | ScatteredWords | None:
+        """Add one more move, and return the new sums from ``low`` to ``high`` that it leads to, if any."""
+        move, lowest, highest = int(self.moves[position]), self.sums.lowest, self.sums.highest
+        low, high = max(low, lowest + move), min(high, highest + move)
+        if low > high:
+            return None
+        self.sums, fresh = self.sums.suited_to(max(high, highest) - min(low, lowest)).moved(move, low, high)
+        if fresh:
+            self.steps.append((position, fresh))
         return fresh
 
     def parts(self, value: int) -> Iterator[int]:
-        while value:
-            position = self.last[np.searchsorted(self.sums, value)]
-            yield position
-            value -= self.moves[position]
+        for position, fresh in reversed(self.steps):
+            if len(fresh.between(value, value)):
+                yield position
+                value -= self.moves[position]
 
 
 def _meet(gap: int, moves: np.ndarray) -> list[int] | None:
@@ -115,11 +115,13 @@ def _meet(gap: int, moves: np.ndarray) -> list[int] | None:
     if not gap:
         return []
     sides = _PartialSums(moves), _PartialSums(moves)
-    down, up = moves[moves < 0].sum(), moves[moves > 0].sum()
-    for position, move in enumerate(moves):
+    down, up = int(moves[moves < 0].sum()), int(moves[moves > 0].sum())
+    for position, move in enumerate(map(int, moves)):
         down, up = down - min(move, 0), up - max(move, 0)
-        own, other = sorted(sides, key=lambda side: len(side.sums))
-        fresh = own.extend(position, gap - other.sums[-1] - up, gap - other.sums[0] - down)
-        if len(met := fresh[other.holds(gap - fresh)]):
-            return [*own.parts(met[0]), *other.parts(gap - met[0])]
+        own, other = sorted(sides, key=lambda side: side.sums.size)
+        low, high = gap - other.sums.highest, gap - other.sums.lowest
+        if fresh := own.extend(position, low - up, high - down):
+            in_reach = fresh.between(low, high)
+            if len(met := in_reach[other.sums.holds(gap - in_reach)]):
+                return [*own.parts(met[0]), *other.parts(gap - met[0])]
     return None

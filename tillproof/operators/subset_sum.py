@@ -1,36 +1,27 @@
 """Explaining totals as exact sums of amounts, in two passes that are the same for a group of any size.
 
-Amounts that lie close together go first. Each starts a fixed number of sums with the amounts that follow it, and
-these sums are joined to the totals by value, so no task holds a whole group. What is then still free in a group
-comes together in one task, which searches it completely.
+Amounts that lie close together go first. What is then still free in a group is searched completely. Each total and
+amount is shuffled once, to the task of its group; the sums tried, hundreds per amount, never leave that task.
 """
 
-import json
 from collections.abc import Iterator, Sequence
-from itertools import combinations
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tillproof.functions import computed_once, named, union_all, with_columns
-from tillproof.operators.running import running
-from tillproof.operators.skew import lookup, spread
-from tillproof.operators.slices import in_slices_between
+from tillproof.functions import union_all
+from tillproof.operators.nearby_sums import LONG_REACH, REACH, SHAPES, Items, nearby_matches
+from tillproof.operators.skew import spread
 from tillproof.operators.subset_search import search_subsets
 from tillproof.session import staged
 
-# A nearby sum takes any of this many consecutive amounts; a pair or an unbroken run may stretch over the longer reach.
-REACH, LONG_REACH = 9, 32
+__all__ = ["LONG_REACH", "REACH", "SHAPES", "exact_sums"]
 
-# The offsets of a sum's parts from its first. Unbroken runs are the likeliest, then those with the fewest parts.
-SHAPES = sorted(
-    {(0, *others) for count in range(1, REACH) for others in combinations(range(1, REACH), count)}
-    | {shape for last in range(1, LONG_REACH) for shape in [(0, last), tuple(range(last + 1))]},
-    key=lambda shape: (shape[-1] >= len(shape), len(shape), shape[-1], shape),
-)
-
-_AMOUNTS_PER_SLICE = 256
-_MAGNITUDE = "length(bin(abs(cents))) DIV 2"
+# Small groups are worked on together, until they have this many rows.
+_ROWS_AT_ONCE = 100_000
 
 
 def exact_sums(totals: DataFrame, amounts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -41,119 +32,51 @@ def exact_sums(totals: DataFrame, amounts: DataFrame, keys: Sequence[str]) -> Da
     group's free amounts. A sum that was accepted is not undone to serve another total. Zeros and null keys match
     nothing.
     """
-    totals, amounts = (side.where("cents <> 0").dropna(subset=list(keys)) for side in (totals, amounts))
-    nearby = _nearby_matches(totals, amounts, keys)
-    item = [*keys, "cents", "no"]
-    free_totals = totals.join(nearby.select(*keys, "total.*"), item, "left_anti")
-    free_amounts = amounts.join(nearby, item, "left_anti")
-    return union_all([nearby, staged(_other_matches(free_totals, free_amounts, keys))])
-
-
-def _other_matches(totals: DataFrame, amounts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Sums of any number of amounts, however far apart."""
-    wanted = totals.groupBy(*keys).agg(*named(totals="sort_array(collect_list(struct(cents, no)))"))
-    offered = lookup(amounts, totals.select(*keys).distinct(), keys, "left_semi").groupBy(*keys)
-    groups = wanted.join(offered.agg(*named(amounts="sort_array(collect_list(struct(turn, cents, no)))")), list(keys))
-    schema = totals.selectExpr(*keys, "struct(bigint(cents) AS cents, bigint(no) AS no) AS total")
-    schema = schema.select("*", "total.*").schema.toNullable()
-    return spread(groups).mapInArrow(_search_groups, schema)
-
-
-def _search_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    item_type = pa.struct({"cents": pa.int64(), "no": pa.int64()})
-    for batch in batches:
-        found = []
-        for row in range(len(batch)):
-            totals, amounts = (batch[side][row].as_py() for side in ("totals", "amounts"))
-            pairs = search_subsets(*([item["cents"] for item in side] for side in (totals, amounts)))
-            found += [(row, totals[total], amounts[part]) for total, part in pairs]
-        if found:
-            rows, served, parts = zip(*found)
-            keys = batch.drop_columns(["totals", "amounts"]).take(list(rows))
-            columns = [*keys.columns, pa.array(served, item_type), *pa.array(parts, item_type).flatten()]
-            yield pa.record_batch(columns, [*keys.schema.names, "total", "cents", "no"])
-
-
-def _nearby_matches(totals: DataFrame, amounts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Sums in one of the ``SHAPES``.
-
-    Amounts of a higher power of four than a total are passed over for it, so they do not keep its parts apart.
-    """
-    wanted = staged(
-        totals.groupBy(*keys, "cents", *named(magnitude=_MAGNITUDE)).agg(*named(copies="count(*)", first_no="min(no)"))
-    )
-    line = [*keys, "magnitude"]
-    lined_up = staged(_lined_up(amounts, wanted, keys))
-    matches = lookup(_nearby_sums(lined_up, line), wanted, [*line, "cents"], "inner")
-    ranked = ("hash(parts) AS lot", "struct(shape, lot, parts) AS claim")
-    fitting = staged(_with_parts(matches, lined_up, line).selectExpr("*", *ranked))
-    accepted = []
-    while True:
-        accepted.append(staged(_unbeaten(fitting, keys)))
-        fitting = staged(_still_possible(fitting, accepted[-1], keys))
-        if fitting.isEmpty():
-            return union_all(accepted).selectExpr(*keys, "struct(cents, no) AS total", "inline(parts)")
-
-
-def _lined_up(amounts: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For each ``magnitude`` among a group's totals, give the amounts up to it their ``place`` in line."""
-    magnitudes = wanted.groupBy(*keys).agg(*named(magnitudes="collect_set(magnitude)"))
-    offered = lookup(amounts, magnitudes, keys, "inner").selectExpr(
-        *keys, "cents", "no", "turn", f"explode(filter(magnitudes, each -> each >= {_MAGNITUDE})) AS magnitude"
-    )
-    return running(offered, "sum", {"place": "1L"}, "turn", [8], [*keys, "magnitude"], ["cents", "no"])
-
-
-def _nearby_sums(lined_up: DataFrame, line: Sequence[str]) -> DataFrame:
-    """The sum in ``cents`` of every ``shape`` from every ``start``, if it has the magnitude of its line."""
-    by_span = sorted(range(len(SHAPES)), key=lambda number: SHAPES[number][-1])
-    fit_into = [sum(shape[-1] < size for shape in SHAPES) for size in range(LONG_REACH + 1)]
-    shapes = f"slice({_constant(by_span)}, 1, {_constant(fit_into)}[size(following)])"
-    overlapping = in_slices_between(lined_up, f"greatest(place - {LONG_REACH - 1}, 1)", "place", _AMOUNTS_PER_SLICE)
-    following = f"""collect_list(cents) OVER (PARTITION BY {", ".join(line)}, slice ORDER BY place
-        ROWS BETWEEN CURRENT ROW AND {LONG_REACH - 1} FOLLOWING)"""
-    starts = (
-        with_columns(spread(overlapping, *line, "slice"), following=following)
-        .where(f"place < slice + {_AMOUNTS_PER_SLICE}")
-        .selectExpr(*line, "place AS start", "following", f"explode({shapes}) AS shape")
-    )
-    # Written out over a bitmap of the offsets, the sum compiles to JVM code; a lambda over them would be interpreted.
-    bitmaps = _constant([sum(1 << step for step in shape) for shape in SHAPES], "BIGINT")
-    terms = (f"if(taken & {1 << step}L = 0, 0L, following[{step}])" for step in range(LONG_REACH))
-    summed = computed_once(with_columns(starts, taken=f"{bitmaps}[shape]"), "cents", " + ".join(terms))
-    return summed.where(f"{_MAGNITUDE} = magnitude").drop("following", "taken")
-
-
-def _with_parts(sums: DataFrame, lined_up: DataFrame, line: Sequence[str]) -> DataFrame:
-    """Look up the ``parts`` of the few sums that met a total."""
-    places = sums.selectExpr("*", f"explode(transform({_offsets()}, step -> start + step)) AS place")
-    amounts = lined_up.selectExpr(*line, "place", "struct(cents, no) AS part")
-    parts = named(parts="sort_array(collect_list(part))")
-    return places.join(amounts, [*line, "place"]).groupBy(*sums.columns).agg(*parts)
-
-
-def _offsets() -> str:
-    return f"{_constant(SHAPES, 'ARRAY<INT>')}[shape]"
-
-
-def _constant(values: Sequence, element_type: str = "INT") -> str:
-    return f"from_json('{json.dumps(values)}', 'ARRAY<{element_type}>')"
-
-
-def _unbeaten(fitting: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The sums with the best ``claim`` on each of their parts, each with the ``no`` of a total that is still free."""
-    best = fitting.selectExpr(*keys, "claim", "explode(parts) AS part").groupBy(*keys, "part")
-    held = best.agg(*named(claim="min(claim)")).groupBy(*keys, "claim").count().where("count = size(claim.parts)")
-    turn = "shiftleft(bigint(shape), 32) + lot"
-    holders = fitting.join(held, [*keys, "claim"])
-    queue = running(holders, "sum", {"place": "1L"}, turn, [24], [*keys, "cents"], ["parts"])
-    return queue.where("place <= copies").selectExpr(*keys, "cents", "first_no + place - 1 AS no", "parts")
-
-
-def _still_possible(fitting: DataFrame, accepted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The sums whose parts are all still free and whose value still has a free total."""
-    used = accepted.selectExpr(*keys, "explode(parts) AS part")
-    spoiled = fitting.selectExpr(*keys, "claim", "explode(parts) AS part").join(used, [*keys, "part"], "left_semi")
-    served = accepted.groupBy(*keys, "cents").agg(*named(served="count(*)"))
-    left = lookup(fitting.join(spoiled, [*keys, "claim"], "left_anti"), served, [*keys, "cents"]).fillna({"served": 0})
-    return with_columns(left, copies="copies - served", first_no="first_no + served").where("copies > 0").drop("served")
+    item = [*keys, "bigint(cents) AS cents", "bigint(no) AS no"]
+    sides = [totals.selectExpr(*item, "true AS is_total"), amounts.selectExpr(*item, "false AS is_total", "turn")]
+    items = union_all(sides).where("cents <> 0").dropna(subset=list(keys))
+    in_order = spread(items, *keys).sortWithinPartitions(*keys, "turn", "cents", "no").drop("turn")
+    schema = items.selectExpr(*keys, "struct(cents, no) AS total", "cents", "no").schema.toNullable()
+    return staged(in_order.mapInArrow(partial(_match_groups, keys=list(keys)), schema))
+
+
+def _match_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
+    for rows in _whole_groups(batches, keys):
+        columns = (_group_numbers(rows, keys), rows["cents"].to_numpy(), rows["no"].to_numpy())
+        is_total = rows["is_total"].to_numpy()
+        totals, amounts = (Items(*(column[side] for column in columns)) for side in (is_total, ~is_total))
+        served = _with_other_matches(totals, amounts, nearby_matches(totals, amounts))
+        parts, served = rows.take(np.flatnonzero(~is_total)[served >= 0]), served[served >= 0]
+        total = pa.StructArray.from_arrays([totals.cents[served], totals.no[served]], ["cents", "no"])
+        yield from parts.select([*keys, "cents", "no"]).add_column(len(keys), "total", total).to_batches()
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+    """Cut rows that are sorted by ``keys`` anew, so that no group is torn apart."""
+    held = []
+    for batch in filter(len, batches):
+        if sum(map(len, held)) >= _ROWS_AT_ONCE and (cut := _group_numbers(batch, keys).argmax()):
+            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
+            held, batch = [], batch.slice(cut)
+        held.append(batch)
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _group_numbers(rows: pa.Table | pa.RecordBatch, keys: list[str]) -> np.ndarray:
+    changes = [pc.not_equal(rows[key][1:], rows[key][:-1]).to_numpy(zero_copy_only=False) for key in keys]
+    return np.cumsum(np.append(False, np.any(changes, axis=0)))
+
+
+def _with_other_matches(totals: Items, amounts: Items, served: np.ndarray) -> np.ndarray:
+    """Add sums of any number of the amounts that serve no total yet, however far apart."""
+    served = served.copy()
+    free_totals, free_amounts = np.setdiff1d(np.arange(len(totals.cents)), served), np.flatnonzero(served < 0)
+    owners = totals.group[free_totals], amounts.group[free_amounts]
+    groups = np.intersect1d(*owners)
+    spans = (map(slice, np.searchsorted(side, groups), np.searchsorted(side, groups, "right")) for side in owners)
+    for own_totals, own_amounts in zip(*spans):
+        wanted, offered = free_totals[own_totals], free_amounts[own_amounts]
+        for total, part in search_subsets(totals.cents[wanted].tolist(), amounts.cents[offered].tolist()):
+            served[offered[part]] = wanted[total]
+    return served

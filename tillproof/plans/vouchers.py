@@ -21,7 +21,7 @@ from tillproof.ledger.providers import PROVIDERS
 from tillproof.ledger.report import STORE_DAY
 from tillproof.ledger.terminals import TERMINAL, with_home_store
 from tillproof.operators.running import running
-from tillproof.operators.skew import lookup
+from tillproof.operators.skew import hot_keys, lookup
 from tillproof.operators.slices import for_each_number
 from tillproof.operators.subset_sum import exact_sums
 from tillproof.session import staged
@@ -32,6 +32,9 @@ from tillproof.sources.tables import Tables, read_tables
 _TURN = f"""coalesce(pmod({epoch_seconds("payment.paid_at")}, 86400), 86400 + abs(payment.cents))
     + payment.no DIV 256"""
 
+# One window numbers the equal amounts of a store day, unless they are about this many or more.
+_ROWS_PER_WINDOW = 100_000
+
 
 def voucher_payment_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allocate the payments that have no till tender to the journal's vouchers, and list the remainders.
@@ -95,7 +98,7 @@ def _pair_equal_amounts(entries: DataFrame) -> DataFrame:
     """Among equal amounts, tenders cancel the first payments and the n-th voucher takes the n-th left.
 
     A row then holds a ``voucher``, a ``payment`` or both. Equal payments are counted in the order of a hash,
-    which spreads even the commonest amount of the busiest store over 4,096 slices.
+    which can spread even the commonest amount of the busiest store over 4,096 slices.
     """
     queued = with_columns(
         with_columns(entries, cents=cents("amount")),
@@ -105,7 +108,9 @@ def _pair_equal_amounts(entries: DataFrame) -> DataFrame:
     counted = {"last_no": "if(kind = 'tender', -copies, copies)"}
     # With the amount as the first key, sorts decide most comparisons without reading the other keys.
     keys, ties = ["cents", "queue"], ["paid_at", "txn_ref", *TERMINAL]
-    ranked = running(staged(queued), "sum", counted, "lot", [20], keys, ties)
+    stored = staged(queued)
+    slice_bits = [] if hot_keys(stored, keys, _ROWS_PER_WINDOW).isEmpty() else [20]
+    ranked = running(stored, "sum", counted, "lot", slice_bits, keys, ties)
     left_over = ranked.where("kind <> 'tender' AND last_no > 0")
     return (
         for_each_number(left_over, "greatest(last_no - copies + 1, 1)", "last_no", "no")
