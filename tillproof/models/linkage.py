@@ -3,6 +3,9 @@
 Earlier tenders, whose references are known, teach three things: how far each till's clock is off, which
 store really uses each terminal, and how often each kind of evidence points to the right payment. Candidates
 are a tender's direct neighbours in time, found by sorting, so no store's rows are ever paired with each other.
+
+The rows of an ordinary store are shuffled once, and all searches run where they land. Those of a busy store are cut
+into slices for each search.
 """
 
 from datetime import date
@@ -17,7 +20,7 @@ from tillproof.ledger.payments import payments
 from tillproof.ledger.providers import PROVIDERS
 from tillproof.ledger.terminals import TERMINAL, home_stores
 from tillproof.operators.running import with_neighbours
-from tillproof.operators.skew import lookup
+from tillproof.operators.skew import hot_keys, lookup
 from tillproof.session import concurrently, staged
 from tillproof.sources.tables import read_tables
 
@@ -40,12 +43,24 @@ _EVIDENCE = {
 # A pattern starts from the hit rate of its route, with the weight of this many examples.
 _PRIOR_WEIGHT = 2
 
-# Neighbours are searched in slices of 2 ** 8 seconds and carried from one slice to the next.
+# A task searches about this many sales and payments. A store that has more on its own is busy.
+_ROWS_PER_TASK = 200_000
+
+# In a busy store, neighbours are searched in slices of 2 ** 8 seconds and carried from one slice to the next.
 _SLICE_BITS = 8
 
 # Without an equal amount this close, neighbours of any amount become candidates as well.
 _CLOSE_SECONDS = 1800
 
+# Of the offers without a time that agree with a sale in these, the first of its day and of the next are candidates.
+_BLOCK = ["store", "business_day", "amount"]
+_UNDATED_ROUTES = ["same_day", "next_day"]
+_UNDATED = {
+    f"{route}_{name}": f"{aggregate}(if(second IS NULL AND days_late = {days_late}, offer, NULL))"
+    for days_late, route in enumerate(_UNDATED_ROUTES)
+    for name, aggregate in [("first", "min"), ("offers", "count")]
+}
+
 
 def learned_tender_linkage(
     spark: SparkSession, data_dir: str, first_day: date = date(2024, 1, 1), min_confidence: float = 0.1
@@ -58,24 +73,25 @@ def learned_tender_linkage(
     tables = read_tables(spark, data_dir, *PROVIDERS, "terminal_master", "pos_tender", "sites")
     tenders = with_columns(card_tenders(tables["pos_tender"]), wanted=f"business_day >= {literal(first_day)}")
     sales = at_site_store(tenders, tables["sites"]).selectExpr(
-        *_SALE, "store", "business_day", "wanted", "if(wanted, NULL, txn_ref) AS known_ref"
+        *_SALE, "store", "wanted", "if(wanted, NULL, txn_ref) AS known_ref"
     )
     paid = payments(tables, "txn_ref", "charged").where("txn_ref IS NOT NULL")
-    timed_sales, timed_payments = concurrently(
-        spark,
-        lambda: staged(with_columns(sales.distinct(), second=epoch_seconds("billdate"))),
-        lambda: staged(with_columns(paid.distinct(), second=epoch_seconds("paid_at"))),
-    )
-    links = _best_links(timed_sales, timed_payments, tables["terminal_master"], min_confidence)
+    stored_sales, stored_payments = concurrently(spark, lambda: staged(sales), lambda: staged(paid))
+    links = _best_links(stored_sales, stored_payments, tables["terminal_master"], min_confidence)
     return lookup(tenders.where("wanted"), links, _SALE).select("tender_id", "linked_ref", "confidence")
 
 
 def _best_links(sales: DataFrame, paid: DataFrame, master: DataFrame, min_confidence: float) -> DataFrame:
+    """The link of each wanted sale. Repeated rows of ``sales`` and ``paid`` count once."""
     pairs = staged(_known_pairs(sales, paid))
-    candidates = _candidates(_on_provider_clock(sales, pairs), _at_stores(paid, pairs, master))
+    offsets, stores = concurrently(
+        pairs.sparkSession, lambda: staged(_clock_offsets(pairs)), lambda: staged(_terminal_stores(pairs, master))
+    )
+    candidates = staged(_candidates(_with_offers(sales, paid, offsets, stores)))
     return (
-        candidates.where("wanted")
+        candidates.where("link IS NOT NULL")
         .join(F.broadcast(_hit_rates(candidates)), list(_EVIDENCE))
+        .select("link.*", "confidence")
         .where(f"plain OR confidence >= {min_confidence}")
         .groupBy(*_SALE)
         .agg(*named(best="min(struct(-confidence, apart, linked_ref, confidence))"))
@@ -85,94 +101,130 @@ def _best_links(sales: DataFrame, paid: DataFrame, master: DataFrame, min_confid
 
 def _known_pairs(sales: DataFrame, paid: DataFrame) -> DataFrame:
     """Sales and payments that share a reference which no other sale has; fillers teach nothing."""
+    sale = f"struct({', '.join(_SALE)}, store)"
     own = (
         sales.where("known_ref IS NOT NULL")
         .groupBy(*named(txn_ref="known_ref"))
-        .agg(*named(uses="count(*)", admsite_code="min(admsite_code)", store="min(store)", billed="min(second)"))
-        .where("uses = 1")
+        .agg(*named(sale=f"min({sale})", last_sale=f"max({sale})"))
+        .where("sale = last_sale")
+        .select("txn_ref", "sale.admsite_code", "sale.store", *named(billed=epoch_seconds("sale.billdate")))
+    )
+    # A plain join shares its shuffle with the steps on either side, but cannot split a very common reference.
+    evenly_spread = hot_keys(paid, ["txn_ref"], _ROWS_PER_TASK).isEmpty()
+    paired = paid.join(own, "txn_ref") if evenly_spread else lookup(paid, own, ["txn_ref"], "inner")
+    lag = f"{epoch_seconds('paid_at')} - billed AS lag"
+    return paired.distinct().selectExpr(*TERMINAL, "admsite_code", "store", lag)
+
+
+def _clock_offsets(pairs: DataFrame) -> DataFrame:
+    """How long after its sales each site's payments usually appear."""
+    return pairs.groupBy("admsite_code").agg(*named(offset="percentile_approx(lag, 0.5, 1000)"))
+
+
+def _terminal_stores(pairs: DataFrame, master: DataFrame) -> DataFrame:
+    """Each terminal's listed and observed store."""
+    sightings = pairs.groupBy(*TERMINAL, "store").count()
+    observed = sightings.groupBy(*TERMINAL).agg(*named(store="max(struct(count, store)).store"))
+    return observed.union(home_stores(master).dropna()).distinct()
+
+
+def _with_offers(sales: DataFrame, paid: DataFrame, offsets: DataFrame, stores: DataFrame) -> DataFrame:
+    """Every sale with its neighbours of the same and of any amount, and with its undated offers."""
+    of_terminals = lookup(paid.groupBy(*TERMINAL).count(), stores, TERMINAL, "inner").select("store", "count")
+    sizes = staged(sales.groupBy("store").count().union(of_terminals).groupBy("store").agg(*named(size="sum(count)")))
+    in_all, largest = (size or 0 for size in sizes.selectExpr("sum(size)", "max(size)").first())
+    tasks = max(sales.sparkSession.sparkContext.defaultParallelism, in_all // _ROWS_PER_TASK)
+
+    def at_stores(own_sales: DataFrame, terminals: DataFrame) -> DataFrame:
+        return union_all([lookup(own_sales, offsets, ["admsite_code"]), lookup(paid, terminals, TERMINAL, "inner")])
+
+    if largest <= _ROWS_PER_TASK:
+        return _search_whole_stores(at_stores(sales, stores), tasks)
+    busy_stores = staged(sizes.where(f"size > {_ROWS_PER_TASK}").select("store"))
+    ordinary, busy = (
+        at_stores(lookup(sales, busy_stores, ["store"], how), staged(lookup(stores, busy_stores, ["store"], how)))
+        for how in ("left_anti", "left_semi")
     )
-    paired = lookup(paid, own, ["txn_ref"], "inner")
-    return paired.selectExpr(*TERMINAL, "admsite_code", "store", "second - billed AS lag")
+    return union_all([_search_whole_stores(ordinary, tasks), _search_in_slices(busy)])
 
 
-def _on_provider_clock(sales: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Move each sale to the time at which its site's payments usually appear."""
-    offsets = pairs.groupBy("admsite_code").agg(*named(offset="percentile_approx(lag, 0.5, 1000)"))
-    placed = lookup(sales, offsets, ["admsite_code"])
-    return with_columns(placed, second="second + coalesce(offset, 0)").drop("offset")
+def _search_whole_stores(rows: DataFrame, tasks: int) -> DataFrame:
+    """Every step groups by the store or within it, so none needs a shuffle of its own."""
+    events = _events(rows.repartition(tasks, "store"))
+    in_block = {name: f"{figure} OVER (PARTITION BY {', '.join(_BLOCK)})" for name, figure in _UNDATED.items()}
+    timed = with_columns(events, **in_block).where("second IS NOT NULL")
+    return _any_amount_neighbours(_same_amount_neighbours(timed, None), None)
 
 
-def _at_stores(paid: DataFrame, pairs: DataFrame, master: DataFrame) -> DataFrame:
-    """Offer each payment to its terminal's listed and observed store, under its net and its gross amount.
+def _search_in_slices(rows: DataFrame) -> DataFrame:
+    """No task holds a whole store, nor all its rows of one amount."""
+    events = staged(_events(rows))
+    neighbours = staged(_same_amount_neighbours(events.where("second IS NOT NULL"), _SLICE_BITS))
+    undated = events.where("second IS NULL").groupBy(*_BLOCK).agg(*named(**_UNDATED))
+    return lookup(_any_amount_neighbours(neighbours, _SLICE_BITS), undated, _BLOCK)
+
+
+def _events(rows: DataFrame) -> DataFrame:
+    """Each sale on the providers' clock, and each payment as an ``offer`` under its net and its gross amount.
 
     Undated feeds close their day early, so their payments are offered to the evening before as well.
     """
-    sightings = pairs.groupBy(*TERMINAL, "store").count()
-    observed = sightings.groupBy(*TERMINAL).agg(*named(store="max(struct(count, store)).store"))
+    second = f"coalesce({epoch_seconds('billdate')} + coalesce(offset, 0), {epoch_seconds('paid_at')})"
     return (
-        lookup(paid, observed.union(home_stores(master).dropna()).distinct(), TERMINAL, "inner")
+        with_columns(rows.distinct(), second=second, is_sale="billdate IS NOT NULL")
         .selectExpr("*", "explode(if(second IS NULL, array(0, 1), array(0))) AS days_late")
         .selectExpr(
-            "store",
-            "date_sub(business_day, days_late) AS business_day",
-            "explode(if(charged = amount, array(amount), array(charged, amount))) AS amount",
-            "second",
-            "days_late",
-            "struct(second, txn_ref, feed, business_day, charged AS amount) AS offer",
+            *(name for name in [*_SALE, "store", "wanted", "known_ref", "second", "days_late"] if name != "amount"),
+            "if(is_sale, CAST(billdate AS DATE), date_sub(business_day, days_late)) AS business_day",
+            "explode(if(is_sale OR charged = amount, array(amount), array(charged, amount))) AS amount",
+            "if(is_sale, NULL, struct(second, txn_ref, feed, business_day, charged AS amount)) AS offer",
         )
     )
 
 
-def _candidates(sales: DataFrame, offers: DataFrame) -> DataFrame:
-    """Up to six payments per sale, each with the ``route`` that found it and the other ``_EVIDENCE``."""
-    sale = [*_SALE, "second", "known_ref", "wanted"]
-    events = staged(union_all([sales, offers]))
-    neighbours = staged(_same_amount_neighbours(events.where("second IS NOT NULL")))
-    # A mistyped amount leaves both the sale and its payment without a close neighbour of equal amount.
-    lonely = with_neighbours(neighbours.where("lonely"), {"offer": "offer"}, "second", _SLICE_BITS, ["store"], "offer")
-    found = union_all(
-        [
-            neighbours.selectExpr(*sale, _before_and_after("amount_and_time")),
-            lonely.selectExpr(*sale, _before_and_after("time_only")),
-            _undated_offers(events),
-        ]
-    )
-    return found.where("payment IS NOT NULL AND (wanted OR known_ref IS NOT NULL)").select(
-        *_SALE,
-        "wanted",
-        *named(linked_ref="payment.txn_ref", hit="payment.txn_ref = known_ref", apart="abs(payment.second - second)"),
-        *named(plain="route <> 'time_only' AND payment.business_day = CAST(billdate AS DATE)", **_EVIDENCE),
-    )
-
-
-def _same_amount_neighbours(timed: DataFrame) -> DataFrame:
+def _same_amount_neighbours(timed: DataFrame, slice_bits: int | None) -> DataFrame:
     """Every sale with the nearest offers of its store and amount, on whatever day, and the ``lonely`` offers."""
     sides = {"offer": "offer", "sold": "if(offer IS NULL, second, NULL)"}
-    placed = with_neighbours(timed, sides, "second", _SLICE_BITS, ["store", "amount"], "offer")
+    placed = with_neighbours(timed, sides, "second", slice_bits, ["store", "amount"], "offer")
     to_other_side = """if(offer IS NULL, least(second - offer_before.second, offer_after.second - second),
                                          least(second - sold_before, sold_after - second))"""
     judged = with_columns(placed, lonely=f"({to_other_side} <= {_CLOSE_SECONDS}) IS NOT TRUE")
     return judged.where("offer IS NULL OR lonely").drop("sold_before", "sold_after")
 
 
-def _undated_offers(events: DataFrame) -> DataFrame:
-    """Every sale with the first offer without a time, of its store and amount, on its day and on the next."""
-    block = ["store", "business_day", "amount"]
-    firsts = (
-        events.where("second IS NULL")
-        .groupBy(*block, *named(route="if(days_late = 0, 'same_day', 'next_day')"))
-        .agg(*named(payment="min(offer)", rivals="count(*) - 1"))
+def _any_amount_neighbours(neighbours: DataFrame, slice_bits: int | None) -> DataFrame:
+    """Every sale with the nearest lonely offers of its store.
+
+    A mistyped amount leaves both the sale and its payment without a close neighbour of equal amount.
+    """
+    of_sales = {name: f"if(offer IS NULL, {name}, NULL)" for name in ("offer_before", "offer_after")}
+    rows = with_columns(neighbours, **of_sales)
+    return with_neighbours(rows, {"lonely": "offer"}, "second", slice_bits, ["store"], "offer").where("offer IS NULL")
+
+
+def _candidates(sales: DataFrame) -> DataFrame:
+    """Up to six payments per sale, each with the ``route`` that found it and the other ``_EVIDENCE``.
+
+    A known sale's candidate says whether it is a ``hit``. Only that of a wanted sale names its ``link``.
+    """
+    routes = [*_before_and_after("amount_and_time", "offer"), *_before_and_after("time_only", "lonely")]
+    routes += [f"'{route}', {route}_first, {route}_offers - 1" for route in _UNDATED_ROUTES]
+    found = sales.where("wanted OR known_ref IS NOT NULL").selectExpr(
+        "*", f"stack({len(routes)}, {', '.join(routes)}) AS (route, payment, rivals)"
+    )
+    link = f"""struct({", ".join(_SALE)}, payment.txn_ref AS linked_ref, abs(payment.second - second) AS apart,
+        route <> 'time_only' AND payment.business_day = CAST(billdate AS DATE) AS plain)"""
+    return found.where("payment IS NOT NULL AND (lonely OR route <> 'time_only')").select(
+        *named(link=f"if(wanted, {link}, NULL)", hit="payment.txn_ref = known_ref", **_EVIDENCE)
     )
-    return lookup(events.where("offer IS NULL"), firsts, block, "inner")
 
 
-def _before_and_after(route: str) -> str:
+def _before_and_after(route: str, name: str) -> list[str]:
     """A row for each neighbour. It has a rival if the one on the other side is closer."""
-    rows = (
+    return [
         f"'{route}', {one}, if(abs({other}.second - second) < abs({one}.second - second), 1L, 0L)"
-        for one, other in permutations(["offer_before", "offer_after"])
-    )
-    return f"stack(2, {', '.join(rows)}) AS (route, payment, rivals)"
+        for one, other in permutations([f"{name}_before", f"{name}_after"])
+    ]
 
 
 def _hit_rates(candidates: DataFrame) -> DataFrame:

@@ -74,17 +74,28 @@ def _scan(
 
 
 def with_neighbours(
-    rows: DataFrame, values: Mapping[str, str], position: str, slice_bits: int, keys: Sequence[str], ties: str
+    rows: DataFrame, values: Mapping[str, str], position: str, slice_bits: int | None, keys: Sequence[str], ties: str
 ) -> DataFrame:
     """Add ``<name>_before`` and ``<name>_after``: the nearest non-null value of other rows on either side.
 
     Each of ``values`` must sort like ``position`` and ``ties``. A slice that has no such value takes it from
     the summaries of the other slices, so a neighbour is found however far away it is. ``rows`` is read twice.
+
+    Without ``slice_bits``, one window takes a whole group and ``rows`` is read once. That suits small groups, whose
+    summaries would be as many as their rows. Rows with a null key or position are left out either way.
     """
 
     def nearest(shift: str, value: str, partition: Sequence[str], order: str) -> str:
         return f"{shift}({value}) IGNORE NULLS OVER (PARTITION BY {', '.join(partition)} ORDER BY {order})"
 
+    if slice_bits is None:
+        placed = rows.where(" AND ".join(f"({column}) IS NOT NULL" for column in [*keys, position]))
+        in_group = {
+            f"{name}_{side}": nearest(shift, value, keys, f"{position}, {ties}")
+            for (name, value), (side, shift, _) in product(values.items(), _SIDES)
+        }
+        return with_columns(placed, **in_group)
+
     slice_keys = [*keys, "_slice"]
     edges, beyond, found = {}, {}, {}
     for (name, value), (side, shift, edge) in product(values.items(), _SIDES):
