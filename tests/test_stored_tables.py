@@ -5,6 +5,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.support.chain import Chain, january, moment
 from tests.support.seven_stores import DAY, table_rows
@@ -125,6 +126,39 @@ def test_each_step_of_a_merge_reads_only_its_own_rows(spark, tmp_path):
     assert 1000 <= reading.rows <= 3500
 
 
+def test_a_cohort_that_is_resent_in_the_same_batch_is_built_once(spark, tmp_path):
+    chain = Chain("A")
+    for number in range(1000):
+        chain.payment("A", 1, 5, f"ref-{number}")
+    chain.payment("A", 2, 6, "ref-0")
+    data_dir = chain.write(tmp_path / "in")
+    with scanned(spark) as reading:
+        merged = payment_tables.merge_resent_payments(spark, data_dir, str(tmp_path / "out"), cutoff=moment(2))
+    # One pass each over the input, its staged copy, the stored references and the summaries.
+    assert 1000 <= reading.rows < 4100
+    assert_matches_sql(merged, payment_tables.merge_resent_payments, data_dir)
+
+
+def test_cohorts_that_only_the_early_rows_touch_are_rebuilt_even_after_a_stop(spark, tmp_path, monkeypatch):
+    merge, output = payment_tables.merge_resent_payments, str(tmp_path / "out")
+    first, second = Chain("A"), Chain()
+    first.payment("A", 1, 5, "old")
+    for day, amount, txn_ref in [(1, 6, "old"), (1, 6, "old"), (1, 7, "early"), (1, 8, None), (2, 9, "late")]:
+        second.payment(None, day, amount, txn_ref)
+
+    def stop(*_):
+        raise OSError("stopped")
+
+    merge(spark, first.write(tmp_path / "in"), output, moment(2))
+    data_dir = second.write(tmp_path / "in")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(payment_tables, "overwrite_partitions", stop)
+        merge(spark, data_dir, output, moment(2))
+    assert_matches_sql(merge(spark, data_dir, output, moment(2)), merge, data_dir)
+    assert spark.read.parquet(f"{output}/latest").count() == 3
+    assert spark.read.parquet(f"{output}/unreferenced").count() == 1
+
+
 @pytest.mark.parametrize("cutoff_day, parts", [(1, ["late"]), (2, ["early", "late"])])
 def test_repeated_rows_and_rows_without_reference_or_time_reach_their_delivery(spark, tmp_path, cutoff_day, parts):
     chain = Chain("A")

merge_resent_payments: build the latest table once per batch

Symptom: The early payments were read and written to the latest table, then read and written again as soon as the late delivery resent one of them; nothing read the first copy.
Evidence: 2,028,347 input rows took 10,556,248 rows read, with 5 exchanges and 9 sorts.
Fix: Store the early delivery, upsert the late one against it, and rebuild the cohorts of both in one pass. The stored folders end up with the same rows as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 858 -> 677 s, shuffle 1.34 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 1.74 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 403 -> 302 MB; at 6 GB of input CPU 2891 -> 2372 s, shuffle 7.90 -> 8.05 GB, spill 0.00 -> 0.53 GB, read 21.26 -> 11.44 GB, longest task 19 -> 28 s, peak JVM execution memory of a task 705 -> 940 MB; with hot keys, at 1 GB of input CPU 647 -> 704 s, shuffle 1.30 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 1.70 GB, longest task 7 -> 11 s, peak JVM execution memory of a task 403 -> 302 MB.

@@ -1,6 +1,7 @@
 """Stored tables of cleaned payments: every row as it came, and the latest version of each payment."""
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -75,18 +76,27 @@ class LatestPayments:
     spark: SparkSession
     path: str
 
-    def upsert(self, delivered: DataFrame, delivery: str) -> None:
-        """Apply one delivery of ``payments`` with ``txn_ref`` and ``received_at``, under its unique name."""
+    def upsert(self, delivered: DataFrame, delivery: str, stored: Iterable[str] = ()) -> None:
+        """Apply one delivery of ``payments`` with ``txn_ref`` and ``received_at``, under its unique name.
+
+        The deliveries named in ``stored`` reach ``latest`` in the same pass, so no cohort is built twice.
+        """
+        self.store(delivered, delivery)
+        folders = [f"{self.path}/deliveries/delivery={name}" for name in [*stored, delivery]]
+        cohorts = {cohort for folder in folders for cohort in partition_values(self.spark, folder, "cohort")}
+        self._rebuild(sorted(cohorts))
+
+    def store(self, delivered: DataFrame, delivery: str) -> None:
+        """Record a delivery for good, but leave ``latest`` to a following ``upsert`` that names it as ``stored``."""
         if not re.fullmatch(r"[A-Za-z0-9_-]+", delivery):
             raise ValueError(f"A delivery's name takes letters, digits, '_' and '-', not {delivery!r}")
 
-        def merge() -> None:
+        def record() -> None:
             if delivery not in self.deliveries():
                 self._record(delivered.where("txn_ref IS NOT NULL"), delivery)
-            self._rebuild(partition_values(self.spark, f"{self.path}/deliveries/delivery={delivery}", "cohort"))
 
         unreferenced = f"{self.path}/unreferenced/delivery={delivery}"
-        concurrently(self.spark, merge, lambda: write_table(delivered.where("txn_ref IS NULL"), unreferenced))
+        concurrently(self.spark, record, lambda: write_table(delivered.where("txn_ref IS NULL"), unreferenced))
 
     def read(self) -> DataFrame:
         """One row per feed and reference: its latest version, how many came and whether amounts differed."""
@@ -141,8 +151,8 @@ def merge_resent_payments(
 
     A file stream remembers which input files were applied, so a later run reads just the new ones, whatever their
     rows' ``received_at``. Input tables must therefore grow by new files; one that was changed stops the run. The
-    rows received before ``cutoff`` and the rest are upserted into ``LatestPayments`` as two deliveries. Payments
-    without a reference cannot be told apart and are set aside under ``unreferenced``.
+    rows received before ``cutoff`` are stored in ``LatestPayments`` as one delivery, then the rest are upserted as
+    another. Payments without a reference cannot be told apart and are set aside under ``unreferenced``.
     """
     output_dir = output_dir or new_folder(spark, "latest-payments")
     in_time = f"received_at < {literal(cutoff)}"
@@ -154,9 +164,15 @@ def merge_resent_payments(
         labelled = with_columns(arrived, part=f"if({in_time}, 'early', 'late')", referenced="txn_ref IS NOT NULL")
         with using_settings(session, _UNSORTED_WRITES):
             parts = write_table(labelled, folder, "part", "referenced")
-            for part in partition_values(session, folder, "part"):
+            present, stored = partition_values(session, folder, "part"), []
+            for part in present:
                 delivered = parts.where(f"part = {literal(part)}").select(*arrived.columns)
-                table.upsert(delivered, f"batch-{batch_id:08}-{part}")
+                delivery = f"batch-{batch_id:08}-{part}"
+                if part == present[-1]:
+                    table.upsert(delivered, delivery, stored)
+                else:
+                    table.store(delivered, delivery)
+                    stored.append(delivery)
 
     _require_unchanged_files(spark, data_dir, BatchTable(spark, f"{output_dir}/input_files"))
     arriving = payments(stream_tables(spark, data_dir, None, *PROVIDERS), "txn_ref", "received_at")
