@@ -2,9 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A key with fewer rows than this adds only a few megabytes to its task.
+_HOT_ROWS = 50_000
+_MOST_LISTED = 1000
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join detail rows to a lookup table, however many rows share a key.
@@ -32,6 +36,16 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
     return rows.sample(sightings / size, seed=0).groupBy(*keys).count().where(f"count >= {sightings}").drop("count")
 
 
+def is_hot(rows: DataFrame, key: str) -> Column:
+    """A test for the non-null ``hot_keys`` of one column, so that their rows can take a plan of their own.
+
+    Without any it is plain false, and Spark drops that plan. With too many to list, every non-null key passes.
+    """
+    present = F.col(key).isNotNull()
+    found = [row[key] for row in hot_keys(rows.where(present), [key], _HOT_ROWS).take(_MOST_LISTED + 1)]
+    return present & F.col(key).isin(found) if len(found) <= _MOST_LISTED else present
+
+
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], salts: int = 64) -> DataFrame:
     """Inner join in which a key may have many rows on both sides.
 

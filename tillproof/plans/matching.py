@@ -1,21 +1,22 @@
 """Tracing single card tenders to the provider payments that settle them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillproof.functions import money, named
+from tillproof.functions import money, named, with_columns
 from tillproof.ledger.bookings import at_site_store, card_tenders, with_site_store
 from tillproof.ledger.payments import payments
 from tillproof.ledger.providers import PROVIDERS, TIMED_FEEDS
 from tillproof.ledger.terminals import TERMINAL, at_home_store, with_home_store
 from tillproof.operators.closest_pairs import closest_pairs
-from tillproof.operators.skew import lookup
+from tillproof.operators.skew import is_hot, lookup
 from tillproof.sources.tables import Tables, read_tables
 
 _TILL_AND_LISTS = ("pos_tender", "sites", "terminal_master")
 
 
 def settlements(tables: Tables, *details: str) -> DataFrame:
-    """Per ``txn_ref``, the first payment received: ``feed, paid_store, paid_day, paid_amount`` and ``details``.
+    """Per ``txn_ref``, the first payment received: ``feed, terminal, paid_day, paid_amount`` and ``details``.
 
     With one row per reference, a filler reference cannot multiply the tenders that are joined to it.
     """
@@ -28,24 +29,55 @@ def settlements(tables: Tables, *details: str) -> DataFrame:
         .agg(*named(first=f"min(struct({order}))"))
         .select("txn_ref", "first.*")
     )
-    placed = with_home_store(chosen, tables["terminal_master"]).drop("received_at", "unnamed")
-    return placed.withColumnsRenamed({"store": "paid_store", "amount": "paid_amount"})
+    return chosen.drop("received_at", "unnamed").withColumnRenamed("amount", "paid_amount")
+
+
+def with_paid_store(settled: DataFrame, master: DataFrame) -> DataFrame:
+    """Add the payment's home store as ``paid_store``. A ``store`` that the rows already have stays as it is."""
+    placed = with_home_store(settled.withColumnRenamed("store", "_own_store"), master)
+    return placed.withColumnRenamed("store", "paid_store").withColumnRenamed("_own_store", "store")
 
 
 def match_tenders_by_reference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace every card tender to the first payment received with its reference, and say how well they agree."""
     tables = read_tables(spark, data_dir, *PROVIDERS, *_TILL_AND_LISTS)
     tenders = with_site_store(card_tenders(tables["pos_tender"]), tables["sites"])
-    status = """CASE WHEN txn_ref IS NULL THEN 'no_reference'
+    settled, master = settlements(tables), tables["terminal_master"]
+    # Only very common references need a join that can be split. It has to stay a merge join, since a late switch
+    # to a broadcast would leave all tenders of a reference in one task.
+    hot = is_hot(card_tenders(tables["pos_tender"]), "txn_ref")
+    hot_settled = with_paid_store(settled.where(hot), master).hint("merge")
+    common = _compared(lookup(tenders.where(hot), hot_settled, ["txn_ref"]))
+    # For the others the store is looked up last, without references or unclaimed payments to carry along.
+    ordinary = with_paid_store(_compared(_with_settlement(tenders.where(~hot), settled.where(~hot))), master)
+    status = """CASE WHEN unreferenced THEN 'no_reference'
                      WHEN feed IS NULL THEN 'unsettled'
                      WHEN (store = paid_store) IS NOT TRUE THEN 'other_store'
-                     WHEN amount <> paid_amount THEN 'amount_differs'
+                     WHEN amount_differs THEN 'amount_differs'
                      ELSE 'matched' END"""
-    return lookup(tenders, settlements(tables), ["txn_ref"]).select(
+    return ordinary.unionByName(common).select(
         "tender_id", "store", *named(status=status), "feed", "paid_store", "paid_amount"
     )
 
 
+def _with_settlement(tenders: DataFrame, settled: DataFrame) -> DataFrame:
+    """Add each tender's row of ``settlements``, by a plain join that shares the shuffle which chose those rows.
+
+    Tenders without a reference or a payment would all meet in one task, here or in a lookup of their terminal.
+    Their id stands in for the missing key to spread them; the rest of each join's condition rules out a match.
+    """
+    stand_in = "CAST(tender_id AS STRING)"
+    same_ref = F.expr(f"coalesce(txn_ref, {stand_in}) = paid_ref AND txn_ref IS NOT NULL")
+    traced = tenders.join(settled.withColumnRenamed("txn_ref", "paid_ref"), same_ref, "left").drop("paid_ref")
+    return with_columns(traced, terminal=f"if(feed IS NULL, {stand_in}, terminal)")
+
+
+def _compared(traced: DataFrame) -> DataFrame:
+    """Reduce the tender's reference and amount to what its status needs of them."""
+    signs = with_columns(traced, unreferenced="txn_ref IS NULL", amount_differs="amount <> paid_amount")
+    return signs.drop("txn_ref", "amount")
+
+
 def open_items_by_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tick off tenders against payments of the same store, day and amount, and list what is left over."""
     tables = read_tables(spark, data_dir, *PROVIDERS, *_TILL_AND_LISTS)

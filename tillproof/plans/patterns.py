@@ -10,7 +10,7 @@ from tillproof.ledger.report import REPORT_TABLES, STORE_DAY, traded_days_report
 from tillproof.operators.running import numbered
 from tillproof.operators.skew import lookup
 from tillproof.plans.differences import explain_differences
-from tillproof.plans.matching import settlements
+from tillproof.plans.matching import settlements, with_paid_store
 from tillproof.session import checkpoint
 from tillproof.sources.tables import Tables, read_tables
 
@@ -81,7 +81,8 @@ def _clues(tables: Tables) -> DataFrame:
 
     The list has at most one entry per symptom and channel.
     """
-    traced = lookup(referenced_tenders(tables["pos_tender"]), settlements(tables, "fee"), ["txn_ref"])
+    settled = with_paid_store(settlements(tables, "fee"), tables["terminal_master"])
+    traced = lookup(referenced_tenders(tables["pos_tender"]), settled, ["txn_ref"])
     judged = with_columns(with_site_store(traced, tables["sites"]), gross="paid_amount + coalesce(fee, 0)")
     # A tender that strays leaves a clue where it was booked, and another where its money arrived.
     effects = judged.selectExpr(
