double_charges: drop repeated lines in the window's own shuffle

Symptom: Every charge was shuffled twice, first to remove repeated lines and then to find its predecessor.
Evidence: 67 MB of shuffle written and read for 0.02 GB of input, in two shuffles of 31 and 37 MB.
Fix: Copies of a line sort next to each other and fail the test for another reference, so the window removes them itself, and it carries the time only once. Only lines of a very common reference are still made distinct first, so that a flood of copies cannot fill one task.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 208 -> 155 s, shuffle 0.70 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.21 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 101 -> 84 MB; at 6 GB of input CPU 552 -> 382 s, shuffle 4.19 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 1.27 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 268 -> 168 MB; with hot keys, at 1 GB of input CPU 191 -> 162 s, shuffle 0.68 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.21 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 101 -> 84 MB.

@@ -6,12 +6,12 @@ time rather than on all of a card's charges at once.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillproof.functions import cents, epoch_micros, epoch_seconds, named, union_all
+from tillproof.functions import cents, epoch_micros, epoch_seconds, is_blank, named, union_all
 from tillproof.ledger.bookings import at_site_store, card_tenders
 from tillproof.ledger.payments import charge_lines
 from tillproof.ledger.terminals import at_home_store
 from tillproof.operators.running import running
-from tillproof.operators.skew import lookup, salted_join
+from tillproof.operators.skew import is_hot, lookup, salted_join
 from tillproof.operators.slices import in_slices_between, slice_of
 from tillproof.session import checkpoint, staged
 from tillproof.sources.tables import read_table, read_tables
@@ -27,18 +27,25 @@ _FEW_AMOUNTS = 8
 def double_charges(spark: SparkSession, data_dir: str, within_seconds: int = 120) -> DataFrame:
     """Find cards that were charged the same amount again, under another reference, within moments."""
     width = max(30 * within_seconds, 1)
-    charges = charge_lines(read_table(spark, data_dir, "card_net")).where("gross_amount > 0").distinct()
-    timed = charges.selectExpr("*", f"{epoch_seconds('paid_at')} AS second")
+    card_net = read_table(spark, data_dir, "card_net")
+    lines = charge_lines(card_net).where("gross_amount > 0")
+    # Copies of a line sort next to each other, and all but the first follow their own reference and drop out.
+    # Only those of a very common reference are removed beforehand, as they could fill one task.
+    hot = is_hot(card_net.where(f"NOT {is_blank('txn_ref')}"), "txn_ref")
+    charges = lines.where(~hot).union(lines.where(hot).distinct())
+    second = epoch_seconds("paid_at")
+    timed = charges.selectExpr("*", f"{second} AS second")
     # A charge at the very end of a slice also appears in the next, as a possible predecessor.
-    in_order = "OVER (PARTITION BY card_token, terminal, gross_amount, slice ORDER BY second, txn_ref)"
-    compared = in_slices_between(timed, "second", f"second + {within_seconds}", width).selectExpr(
+    sliced = in_slices_between(timed, "second", f"second + {within_seconds}", width).drop("second")
+    in_order = "OVER (PARTITION BY card_token, terminal, gross_amount, slice ORDER BY paid_at, txn_ref)"
+    compared = sliced.selectExpr(
         "*",
         f"lag(txn_ref) {in_order} AS earlier_ref",
-        f"CAST(second - lag(second) {in_order} AS INT) AS seconds_apart",
+        f"CAST({second} - {epoch_seconds(f'lag(paid_at) {in_order}')} AS INT) AS seconds_apart",
     )
     return compared.where(
-        f"slice = {slice_of('second', width)} AND earlier_ref <> txn_ref AND seconds_apart <= {within_seconds}"
-    ).drop("second", "slice")
+        f"earlier_ref <> txn_ref AND seconds_apart <= {within_seconds} AND slice = {slice_of(second, width)}"
+    ).drop("slice")
 
 
 def refund_origins(spark: SparkSession, data_dir: str) -> DataFrame:
